@@ -1,0 +1,182 @@
+"""Run a lending-records job. Each subcommand has its own --help."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date
+from importlib import import_module
+
+from pyspark.sql import SparkSession
+
+from recordflow.errors import RecordflowError
+from recordflow.files.ingest import InboxIngest
+from recordflow.incremental.customer_names import NameHistory
+from recordflow.incremental.delivery_checks import DeliveryAudit
+from recordflow.incremental.loan_tables import LoanTables
+from recordflow.jobs import keyed, strict
+from recordflow.operators.summaries import preview
+from recordflow.session import build_session
+from recordflow.sinks.base import Sink
+from recordflow.sinks.csv_folder import CsvFolder
+from recordflow.sinks.database import Credentials, Database
+from recordflow.sinks.warehouse import Warehouse
+from recordflow.sources.replay import DayRange
+from recordflow.sources.tables import read_table
+from recordflow.workspace import scratch_scope
+
+log = logging.getLogger(__name__)
+
+# The password is taken from the environment, so that it shows in no process list.
+PASSWORD_VARIABLE = "RECORDFLOW_DB_PASSWORD"
+
+_ARGUMENTS = {
+    "loans": {"help": "CSV file or folder with the loan extract"},
+    "customers": {"help": "CSV file or folder with the customer extract"},
+    "target": {"help": "JDBC URL, or folder for catalog tables"},
+    "exports": {"help": "folder for CSV exports"},
+    "data": {"help": "folder of Parquet tables, each named <table>.parquet"},
+    "store": {"help": "folder in which the job keeps its tables from run to run"},
+    "inbox": {"help": "folder into which loan files are dropped"},
+    "first_day": {"type": date.fromisoformat, "help": "first received day, as YYYY-MM-DD"},
+    "last_day": {"type": date.fromisoformat, "help": "last received day, included"},
+    "name": {"help": "area and query, such as reports.monthly_circulation"},
+    "--target": {"help": "JDBC URL, or folder for catalog tables"},
+    "--exports": {"help": "folder for CSV exports"},
+    "--only": {"choices": ["sql", "csv"], "help": "write to one sink instead of both"},
+    "--threshold": {"type": int, "default": keyed.FREQUENT_LOANS, "help": "loans to exceed"},
+    "--stop-on-unreadable": {"action": "store_true", "help": "fail on values that don't convert"},
+    "--local": {"help": "JDBC URL of a trusted database, or folder for catalog tables"},
+    "--remote": {"help": f"JDBC URL that needs --user and ${PASSWORD_VARIABLE}"},
+    "--user": {"help": "user name for the remote database"},
+    "--table-name": {"default": strict.RECORDS_TABLE, "help": "name of the published table"},
+    "--preview": {"action": "store_true", "help": "show the first ten records"},
+    "--output": {"help": "new Parquet folder for the result; without it, rows are shown"},
+}
+
+
+def _sql_sink(spark: SparkSession, target: str | None) -> Sink | None:
+    if target is None:
+        return None
+    return Database(spark, target) if target.startswith("jdbc:") else Warehouse(spark, target)
+
+
+def _options(args: argparse.Namespace) -> keyed.JobOptions:
+    return keyed.JobOptions(stop_on_unreadable=args.stop_on_unreadable)
+
+
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the typed loans as the staging table."""
+    keyed.stage_loans(args.loans, _sql_sink(spark, args.target), _options(args))
+
+
+def _export_loans(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the loans with allowance, duration and flags as CSV."""
+    keyed.export_enriched_loans(args.loans, CsvFolder(spark, args.exports), _options(args))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the loan detail and the customer summary, and show some frequent borrowers."""
+    target = _sql_sink(spark, args.target)
+    found = keyed.build_report(args.loans, args.customers, target, args.threshold, _options(args))
+    preview(found).show(truncate=False)
+
+
+def _export_summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the customer summary to a table, to CSV or to both."""
+    table, export = _sql_sink(spark, args.target), args.exports and CsvFolder(spark, args.exports)
+    keyed.export_summary(args.loans, args.customers, table, export, args.only, _options(args))
+
+
+def _export_detail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the loan detail to a table, to CSV or to both, and export an audit log."""
+    table, export = _sql_sink(spark, args.target), CsvFolder(spark, args.exports)
+    paths = args.loans, args.customers
+    keyed.export_audited_detail(*paths, table, export, args.only, _options(args))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the complete, labelled loan records to databases."""
+    login = Credentials(args.user, os.environ.get(PASSWORD_VARIABLE))
+    strict.publish_strict_records(
+        spark,
+        args.loans,
+        args.customers,
+        local=_sql_sink(spark, args.local),
+        remote=args.remote and Database(spark, args.remote, login),
+        table_name=args.table_name,
+        show_preview=args.preview,
+        stop_on_unreadable=args.stop_on_unreadable,
+    )
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the loan files that have arrived in an inbox since the last run."""
+    InboxIngest(spark, args.inbox, args.store).run()
+
+
+def _apply_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply some days' deliveries to the stored loans, summary, name history and audit."""
+    days = DayRange(args.first_day, args.last_day)
+    customers = read_table(spark, args.data, "customers_raw")
+    deliveries = read_table(spark, args.data, "loan_deliveries")
+    DeliveryAudit(spark, f"{args.store}/audit").audit(deliveries, days)
+    loans = LoanTables(spark, f"{args.store}/loans")
+    loans.create(read_table(spark, args.data, "loans_raw"), customers)
+    loans.apply(deliveries, days)
+    names = NameHistory(spark, f"{args.store}/names")
+    names.create(customers)
+    names.apply(read_table(spark, args.data, "customer_deliveries"), days)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one query over a folder of tables."""
+    area, _, name = args.name.partition(".")
+    try:
+        query = getattr(import_module(f"recordflow.{area}.queries"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise RecordflowError(f"there is no query {args.name}") from error
+    result = query(spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+_STOP = "--stop-on-unreadable"
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
+    "stage": (_stage, f"loans target {_STOP}"),
+    "export-loans": (_export_loans, f"loans exports {_STOP}"),
+    "report": (_report, f"loans customers target --threshold {_STOP}"),
+    "export-summary": (_export_summary, f"loans customers --target --exports --only {_STOP}"),
+    "export-detail": (_export_detail, f"loans customers exports --target --only {_STOP}"),
+    "publish": (_publish, f"loans customers --local --remote --user --table-name --preview {_STOP}"),
+    "ingest": (_ingest, "inbox store"),
+    "apply-deliveries": (_apply_deliveries, "data store first_day last_day"),
+    "query": (_query, "name data --output"),
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the job that ``argv`` names, and return the exit status."""
+    parser = argparse.ArgumentParser(prog="recordflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("recordflow").setLevel(logging.INFO)
+    spark = spark or build_session()
+    try:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except (RecordflowError, ValueError) as error:
+        log.error("%s", error)
+        return 1
+    return 0

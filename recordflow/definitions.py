@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+SHARED_TERMS = "cleaned_records"
+
+
+def _read(package: str, name: str) -> str:
+    return (files("recordflow") / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def shared_terms() -> str:
+    """The ``WITH`` clause that defines loans, customers and the like from the raw tables."""
+    return _read("plans", SHARED_TERMS)
+
 
 def sql_definition(package: str, name: str) -> str:
     """One statement over views named like the lending tables, with the shared terms filled in."""
-    root = files("recordflow")
-    terms = (root / "plans" / "sql" / "cleaned_records.sql").read_text(encoding="utf-8")
-    query = (root / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{query})"
+    return f"{shared_terms()}SELECT * FROM (\n{_read(package, name)})"

@@ -27,3 +27,9 @@ class CredentialsError(RecordflowError):
 
 class PublishError(RecordflowError):
     """One or more outputs could not be written."""
+
+
+def headline(error: Exception) -> str:
+    """The first line of an error's message, without the stack trace that Spark appends."""
+    cause = getattr(error, "java_exception", error)
+    return str(cause).strip().partition("\n")[0]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 from operator import and_
-from typing import Literal
+from typing import Literal, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 OnError = Literal["null", "raise"]
+T = TypeVar("T")
 
 
 def column(value: ColumnOrName) -> Column:
@@ -21,6 +23,16 @@ def column(value: ColumnOrName) -> Column:
     return F.col("`" + value.replace("`", "``") + "`")
 
 
+def built_once(build: Callable[[], T]) -> Callable[[], T]:
+    """Keep the expressions that ``build`` returns for as long as the Spark context lives.
+
+    Each node of an expression costs calls into the JVM, which adds up for the parsing rules that
+    every run and every micro-batch needs again.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _context: build())
+    return wraps(build)(lambda: for_context(SparkContext._active_spark_context))
+
+
 def all_present(values: Iterable[ColumnOrName]) -> Column:
     """True where none of ``values`` is null."""
     return reduce(and_, (column(value).isNotNull() for value in values), F.lit(True))

@@ -38,6 +38,8 @@ def period_days(value: ColumnOrName, errors: OnError = "null") -> Column:
     """
     text = column(value)
     days = _unit_days(text) * F.regexp_extract(text, _LEADING_COUNT, 1).try_cast("long")
+    if errors == "null":
+        return days
     failed = is_unreadable_period(text)
     return apply_error_policy(days, errors, failed=failed, problem="unreadable period", text=text)
 

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import ColumnOrName, column
+from recordflow.functions.columns import ColumnOrName, built_once, column
 
 # What spreadsheets and data tools write for "no value". Only a whole field matches, case and all.
 MISSING_TOKENS = (
@@ -40,15 +40,20 @@ WHITE_SPACE = (
 WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 
+@built_once
+def _missing_literals() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
+
+
 def missing_to_null(value: ColumnOrName) -> Column:
     """The text unchanged, or null if it is a missing-value token."""
     text = column(value)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(_missing_literals()), text)
 
 
 def is_missing(value: ColumnOrName) -> Column:
     """True for null and for a missing-value token; never null."""
-    return F.coalesce(column(value).isin(*MISSING_TOKENS), F.lit(True))
+    return F.coalesce(column(value).isin(_missing_literals()), F.lit(True))
 
 
 def fill_missing(value: ColumnOrName, text: str) -> Column:

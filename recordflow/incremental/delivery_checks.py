@@ -17,8 +17,7 @@ DAY = "delivery_date"
 
 
 def _parsed_by_day(deliveries: DataFrame) -> DataFrame:
-    parsed = keyed.enriched_loans(deliveries.withColumns(keyed.typed_fields()))
-    return parsed.withColumn(DAY, F.col("received_at").cast("date"))
+    return keyed.parsed_rows(deliveries).withColumn(DAY, F.col("received_at").cast("date"))
 
 
 class DeliveryAudit:

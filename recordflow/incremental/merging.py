@@ -38,16 +38,14 @@ def merge_latest(tables: TableGroup, table: str, versions: DataFrame, key: str)
     The table keeps each row's version, so a late or repeated row changes nothing, and the result
     doesn't depend on how the versions are split into runs.
     """
-    version = F.struct(*VERSION_ORDER)
-    winners = latest_per_key(versions, [key], VERSION_ORDER)
+    contenders = versions.withColumn("_stored", F.lit(False))
     if tables.exists(table):
-        delivered_before = tables.read(table).where(F.col("row_id").isNotNull())
-        winners = (
-            winners.join(delivered_before.select(key, version.alias("_stored")), key, "left")
-            .where(F.col("_stored").isNull() | (version > F.col("_stored")))
-            .select(*versions.columns)
-        )
-    return tables.replace_keys(table, winners)
+        stored = tables.read_unresolved(table).where(F.col("row_id").isNotNull())
+        stored = stored.select(key, *VERSION_ORDER, F.lit(True).alias("_stored"))
+        rivals = lookup_join(stored, versions, key, "left_semi", lookup_repeats=True)
+        contenders = contenders.unionByName(rivals, allowMissingColumns=True)
+    winners = latest_per_key(contenders, [key], [*VERSION_ORDER, "_stored"])
+    return tables.replace_keys(table, winners.where(~F.col("_stored")).drop("_stored"))
 
 
 def loan_change_feed(loans: DataFrame, deliveries: DataFrame) -> DataFrame:

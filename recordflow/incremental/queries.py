@@ -13,13 +13,13 @@ from recordflow.incremental.loan_tables import LoanTables
 from recordflow.incremental.month_folders import MonthFolders
 from recordflow.plans.queries import typed_loans
 from recordflow.sources.replay import received_day_ranges
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_for_parsing, read_table
 from recordflow.workspace import scratch_folder
 
 
 def _merged_loans(spark: SparkSession, data_dir: str, customers: DataFrame | None) -> LoanTables:
     stored = LoanTables(spark, scratch_folder(spark, "loan-tables"))
-    stored.create(read_table(spark, data_dir, "loans_raw"), customers)
+    stored.create(read_for_parsing(spark, data_dir, "loans_raw"), customers)
     deliveries = read_table(spark, data_dir, "loan_deliveries")
     for days in received_day_ranges(deliveries):
         stored.apply(deliveries, days)
@@ -39,7 +39,7 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What applying the deliveries does to each folder of loans kept by checkout month."""
     folders = MonthFolders(spark, scratch_folder(spark, "month-folders"))
-    folders.create(read_table(spark, data_dir, "loans_raw"))
+    folders.create(read_for_parsing(spark, data_dir, "loans_raw"))
     return folders.refresh(read_table(spark, data_dir, "loan_deliveries"), "deliveries")
 
 

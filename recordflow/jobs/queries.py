@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.jobs import keyed, saved_tables, strict
+from recordflow.jobs.extracts import load_extract
 from recordflow.plans.keyed import typed_loans
 from recordflow.plans.queries import typed_customers
 from recordflow.plans.strict import with_plain_names
@@ -17,12 +18,12 @@ from recordflow.sinks.csv_folder import CsvFolder
 from recordflow.sinks.database import scratch_database
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.replay import as_csv_extract
-from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS
-from recordflow.sources.tables import read_table
+from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS, LOAN_KEY
+from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def _loans_csv(spark: SparkSession, data_dir: str) -> str:
-    return as_csv_extract(read_table(spark, data_dir, "loans_raw"), LOAN_HEADERS, "loans.csv")
+    return as_csv_extract(read_for_parsing(spark, data_dir, "loans_raw"), LOAN_HEADERS, "loans.csv")
 
 
 def _extract_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -31,7 +32,12 @@ def _extract_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def _loans(spark: SparkSession, data_dir: str, table: str = "loans_raw") -> DataFrame:
-    return typed_loans(read_table(spark, data_dir, table))
+    return typed_loans(read_for_parsing(spark, data_dir, table))
+
+
+def load_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV extract as every keyed job first sees it: plain headers, no rows without an id."""
+    return load_extract(spark, _loans_csv(spark, data_dir), LOAN_KEY).keyed_rows()
 
 
 def staging_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,11 @@ def borrower_segments(loans: DataFrame, today: date, segments: int = 5, seed: in
         )
     )
     borrowers = materialize(borrowers, "borrowers")
-    if borrowers.isEmpty():
+    measures = F.array(F.log("loan_count"), "overdue_share", F.log1p("idle_days"))
+    (all_alike,) = borrowers.agg(F.min(measures).eqNullSafe(F.max(measures))).first()
+    if all_alike:
         return borrowers.withColumn("segment", F.lit(0).cast("long"))
 
-    measures = F.array(F.log("loan_count"), "overdue_share", F.log1p("idle_days"))
     measured = borrowers.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
     points = scaler.transform(measured)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,14 +16,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Deal out a stored table over all cores if it is too small to be scanned by all of them.
+def spread(rows: DataFrame, *by: Column, min_bytes: int = 0) -> DataFrame:
+    """Deal out a stored table over all cores if it is too small to be scanned by half of them.
 
-    Compressed text takes far more work per byte than Spark's split size assumes. A table that
-    fills the cores by itself, or is below ``min_bytes``, is returned as it is.
+    Compressed text takes far more work per byte than Spark's split size assumes. A table of more
+    than a few megabytes per core, or below ``min_bytes``, is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
     too_few_splits = min_bytes <= estimated_bytes(rows) < smallest_split * cores // 2
-    return rows.repartition(cores) if too_few_splits else rows
+    return rows.repartition(cores, *by) if too_few_splits else rows

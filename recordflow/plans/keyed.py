@@ -6,12 +6,12 @@ rather than dropped. The inputs are raw tables with normalised column names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import ColumnOrName, all_present, first_label
+from recordflow.functions.columns import ColumnOrName, all_present, built_once, first_label
 from recordflow.functions.dates import (
     cleaned_date,
     date_order_flag,
@@ -38,7 +38,8 @@ SUMMARY_KEY = ("customer_pk", "customer_name")
 UNKNOWN_CUSTOMER = "Unknown Customer"
 
 
-def typed_fields() -> dict[str, Column]:
+@built_once
+def _typed_fields() -> Mapping[str, Column]:
     """The six typed fields of a raw loan row. Only the checkout date is unquoted and trimmed."""
     return {
         "book_pk": exact_integer("id"),
@@ -52,24 +53,34 @@ def typed_fields() -> dict[str, Column]:
 
 def typed_loans(raw: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per raw row with a readable id: the columns in ``keep``, then its typed fields."""
-    fields = (value.alias(name) for name, value in typed_fields().items())
+    fields = (value.alias(name) for name, value in _typed_fields().items())
     return drop_null_keys(raw.select(*keep, *fields), "book_pk")
 
 
+@built_once
+def _measures() -> Mapping[str, Column]:
+    return {
+        "max_borrow_days": period_days("maximum_days_to_borrow"),
+        "borrow_duration": duration_days("book_checkout_date", "book_returned_date"),
+    }
+
+
+@built_once
+def _flags() -> Mapping[str, Column]:
+    return {
+        "returned_overdue": overdue_flag("borrow_duration", "max_borrow_days"),
+        "returned_before_checkout": date_order_flag("book_checkout_date", "book_returned_date"),
+    }
+
+
 def enriched_loans(loans: DataFrame) -> DataFrame:
-    """Add to typed loans their allowance, their duration and the two flags, which are never null."""
-    measured = loans.withColumns(
-        {
-            "max_borrow_days": period_days("maximum_days_to_borrow"),
-            "borrow_duration": duration_days("book_checkout_date", "book_returned_date"),
-        }
-    )
-    return measured.withColumns(
-        {
-            "returned_overdue": overdue_flag("borrow_duration", "max_borrow_days"),
-            "returned_before_checkout": date_order_flag("book_checkout_date", "book_returned_date"),
-        }
-    )
+    """Add to typed loans their allowance, their duration and two flags that are never null."""
+    return loans.withColumns(_measures()).withColumns(_flags())
+
+
+def parsed_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row, keyless ones too, with the columns of :func:`enriched_loans` beside its own."""
+    return enriched_loans(raw.withColumns(_typed_fields()))
 
 
 def loan_facts(raw: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:

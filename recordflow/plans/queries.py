@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans import keyed, strict
 from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def typed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six typed fields of every loan with a readable id."""
-    return keyed.typed_loans(read_table(spark, data_dir, "loans_raw"))
+    return keyed.typed_loans(read_for_parsing(spark, data_dir, "loans_raw"))
 
 
 def enriched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def enriched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched loans with the folded title and the still-out flag, as reports read them."""
-    return keyed.loan_facts(read_table(spark, data_dir, "loans_raw"))
+    return keyed.loan_facts(read_for_parsing(spark, data_dir, "loans_raw"))
 
 
 def typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _strict_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strict.strict_loans(read_table(spark, data_dir, "loans_raw").toDF(*LOAN_HEADERS))
+    return strict.strict_loans(read_for_parsing(spark, data_dir, "loans_raw").toDF(*LOAN_HEADERS))
 
 
 def _strict_customers(spark: SparkSession, data_dir: str) -> DataFrame:

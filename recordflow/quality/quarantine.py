@@ -27,7 +27,7 @@ def with_reasons(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
     Being overdue or still out breaks no rule. A row with no value at all is only ``empty_row``.
     """
-    loans = keyed.enriched_loans(raw.withColumns(keyed.typed_fields()))
+    loans = keyed.parsed_rows(raw)
     known = keyed.known_customer_ids(customers).withColumn("known", F.lit(True))
     counted = lookup_join(loans, repeated_keys(loans, "book_pk"), "book_pk")
     customer = F.col("book_customer_fk")

@@ -16,13 +16,17 @@ from recordflow.plans.queries import loan_facts, typed_customers, typed_loans
 from recordflow.quality import date_errors, duplicates, quarantine, reconciliation, spellings
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.schemas import CUSTOMER_KEY, EXTRACT_DATE, LOAN_COLUMNS, LOAN_KEY
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def _raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loans_raw")
 
 
+def _loans_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "loans_raw")
+
+
 def _for_both_extracts(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame, str], DataFrame]
 ) -> DataFrame:
@@ -114,14 +118,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats in which ids, dates and periods were typed."""
     formatted = [name for name in LOAN_COLUMNS if name != "books"]
-    return profiling.value_shape_profile(_raw_loans(spark, data_dir), formatted)
+    return profiling.value_shape_profile(_loans_to_parse(spark, data_dir), formatted)
 
 
 def loan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: every raw loan row that breaks a rule, with all its reasons."""
     warehouse = Warehouse.scratch(spark)
     customers = typed_customers(spark, data_dir)
-    quarantine.quarantine_loans(_raw_loans(spark, data_dir), customers, warehouse)
+    quarantine.quarantine_loans(_loans_to_parse(spark, data_dir), customers, warehouse)
     return warehouse.load(quarantine.QUARANTINE_TABLE)
 
 
@@ -148,12 +152,12 @@ def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, why the summary's total differs from the rows loaded."""
     customers = typed_customers(spark, data_dir)
-    return reconciliation.row_count_reconciliation(_raw_loans(spark, data_dir), customers)
+    return reconciliation.row_count_reconciliation(_loans_to_parse(spark, data_dir), customers)
 
 
 def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the keyed and the strict rules treat the same loan rows."""
-    return reconciliation.profile_disagreements(_raw_loans(spark, data_dir))
+    return reconciliation.profile_disagreements(_loans_to_parse(spark, data_dir))
 
 
 def checkout_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from recordflow.functions.columns import all_present
 from recordflow.functions.dates import duration_days, month_label, month_number, unquoted_date
 from recordflow.functions.numbers import truncated_integer
 from recordflow.functions.text import missing_to_null
+from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.keys import total
 from recordflow.plans import keyed, strict
 from recordflow.sources.schemas import LOAN_COLUMNS
@@ -18,23 +19,20 @@ def orphan_customer_ids(
     loans: DataFrame, customers: DataFrame, delivered_customers: DataFrame
 ) -> DataFrame:
     """Customer ids that loans use but ``customers`` lacks, and whether a delivery supplies them."""
-    borrowers = loans.groupBy("book_customer_fk").agg(
-        F.count("book_customer_fk").alias("loan_count"),
-        F.min("book_checkout_date").alias("first_checkout_date"),
-        F.max("book_checkout_date").alias("last_checkout_date"),
-    )
-    known = keyed.known_customer_ids(customers).withColumn("known", F.lit(True))
+    borrower = "book_customer_fk"
     delivered = keyed.known_customer_ids(delivered_customers)
-    # An anti join would be pushed below the aggregation, where one account may hold most rows.
-    orphans = (
-        borrowers.where(F.col("loan_count") > 0)
-        .join(known, "book_customer_fk", "left")
-        .where(F.col("known").isNull())
-        .drop("known")
+    return (
+        drop_null_keys(loans, borrower)
+        .groupBy(borrower)
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.min("book_checkout_date").alias("first_checkout_date"),
+            F.max("book_checkout_date").alias("last_checkout_date"),
+        )
+        .join(keyed.known_customer_ids(customers), borrower, "left_anti")
+        .join(delivered.withColumn("delivered_later", F.lit(True)), borrower, "left")
+        .fillna({"delivered_later": False})
     )
-    return orphans.join(
-        delivered.withColumn("delivered_later", F.lit(True)), "book_customer_fk", "left"
-    ).fillna({"delivered_later": False})
 
 
 def row_count_reconciliation(raw: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,8 +40,7 @@ def row_count_reconciliation(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
     Both sides are counted before they are joined, and the pairs are found by multiplying.
     """
-    typed = raw.withColumns(keyed.typed_fields())
-    groups = typed.groupBy(
+    groups = keyed.parsed_rows(raw).groupBy(
         month_number("book_checkout_date").alias("month"),
         F.col("book_pk").isNotNull().alias("is_loan"),
         F.col("book_customer_fk").alias("customer_pk"),
@@ -72,7 +69,7 @@ def row_count_reconciliation(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
 def profile_disagreements(raw: DataFrame) -> DataFrame:
     """How many raw rows get each pair of verdicts under the keyed and the strict rules."""
-    loans = keyed.enriched_loans(raw.withColumns(keyed.typed_fields())).withColumn(
+    loans = keyed.parsed_rows(raw).withColumn(
         "strict_duration", duration_days(unquoted_date("book_checkout"), "book_returned_date")
     )
     keyed_verdict = F.when(

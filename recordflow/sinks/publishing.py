@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from recordflow.errors import PublishError
+from recordflow.errors import PublishError, headline
 from recordflow.functions.columns import column
 from recordflow.sinks.base import SaveMode, Sink
 from recordflow.sinks.warehouse import Warehouse
@@ -56,7 +56,7 @@ class Publication:
             try:
                 count = sink.save(name, rows.sort(*map(column, csv_order)) if ordered else rows, mode)
             except Exception as error:
-                log.error("could not save %s to %s: %s", name, sink.kind, _headline(error))
+                log.error("could not save %s to %s: %s", name, sink.kind, headline(error))
                 outcomes.append(WriteOutcome(name, sink.kind, error=error))
                 continue
             log.info("saved %d rows of %s to %s", count, name, sink.kind)
@@ -70,7 +70,7 @@ class Publication:
         """Raise :class:`PublishError` if any write failed."""
         failed = [outcome for outcome in self.outcomes if not outcome.saved]
         if failed:
-            details = "; ".join(f"{o.table} to {o.sink_kind}: {_headline(o.error)}" for o in failed)
+            details = "; ".join(f"{o.table} to {o.sink_kind}: {headline(o.error)}" for o in failed)
             raise PublishError(f"could not save {details}") from failed[0].error
 
 
@@ -83,8 +83,3 @@ def choose_sinks(table: Sink | None, export: Sink | None, only: str | None = Non
     if absent := [kind for kind in chosen if offered[kind] is None]:
         raise ValueError(f"no target was given for {' and '.join(absent)}")
     return [offered[kind] for kind in chosen]
-
-
-def _headline(error: Exception) -> str:
-    cause = getattr(error, "java_exception", error)
-    return str(cause).strip().partition("\n")[0]

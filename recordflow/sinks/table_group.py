@@ -81,13 +81,20 @@ class TableGroup:
         if not changed:
             return self._scan(layers)
         key, changes = self._keys[table], self._scan(changed)
-        newest = changes.groupBy(key).agg(F.max("_commit").alias("_commit"))
+        current = changes.where("_live")
         if len(changed) > 1:
-            changes = lookup_join(changes, newest, [key, "_commit"], "left_semi")
-        current = changes.where("_live").drop("_live", "_commit")
+            newest = changes.groupBy(key).agg(F.max("_commit").alias("_commit"))
+            current = lookup_join(current, newest, [key, "_commit"], "left_semi")
+        current = current.drop("_live", "_commit")
         if layers == changed:
             return current
-        return lookup_join(self._scan(layers[:1]), newest, key, "left_anti").unionByName(current)
+        snapshot = self._scan(layers[:1])
+        unchanged = lookup_join(snapshot, changes, key, "left_anti", lookup_repeats=True)
+        return unchanged.unionByName(current)
+
+    def read_unresolved(self, table: str) -> DataFrame:
+        """The current rows among some that they replaced, for questions that a plain scan answers."""
+        return self._scan(self._layers(table)).drop("_live", "_commit")
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder, so that reading it no longer has to apply changes."""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.operators.sizing import spread
 from recordflow.sources.csv import CSV_DIALECT
 from recordflow.workspace import scratch_folder
 
@@ -24,7 +23,7 @@ DEFAULT_PARTS = 3
 def as_csv_extract(rows: DataFrame, headers: Sequence[str], file_name: str) -> str:
     """Write ``rows`` under their source ``headers`` to a scratch CSV and return its path."""
     path = f"{scratch_folder(rows.sparkSession, 'extract')}/{file_name}"
-    spread(rows, min_bytes=1 << 20).toDF(*headers).write.csv(path, **CSV_DIALECT)
+    rows.toDF(*headers).write.csv(path, **CSV_DIALECT)
     return path
 
 

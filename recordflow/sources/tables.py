@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.operators.sizing import spread
 from recordflow.sources.schemas import TABLE_SCHEMAS
 
+_WORTH_SPREADING_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table. The lending tables have declared schemas, which saves inferring them."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """:func:`read_table` for jobs that parse every row: a small table still uses all cores."""
+    rows = read_table(spark, folder, name)
+    row_index = rows.metadataColumn("_metadata")["row_index"]
+    return spread(rows, row_index, min_bytes=_WORTH_SPREADING_BYTES)

@@ -95,7 +95,7 @@ class AuditCountsFeed(FeedJob):
             "reversed_rows": kept & F.col("returned_before_checkout"),
             "overdue_rows": kept & F.col("returned_overdue"),
         }
-        rows = keyed.enriched_loans(batch.where(in_time).withColumns(keyed.typed_fields())).select(
+        rows = keyed.parsed_rows(batch.where(in_time)).select(
             hour_start("exported_at").alias("hour_start"),
             *(value.cast("long").alias(name) for name, value in counts.items()),
         )
