@@ -21,8 +21,8 @@ _LEADING_COUNT = rf"\A{WHITE_SPACE_PATTERN}*+([+-]?[0-9]{{1,9}}){WHITE_SPACE_PAT
 
 
 def _unit_days(text: Column) -> Column:
-    lowered = F.lower(text)
-    return F.coalesce(*(F.when(lowered.contains(unit), days) for unit, days in UNIT_DAYS.items()))
+    mentioned = (F.when(text.rlike(f"(?iu){unit}"), days) for unit, days in UNIT_DAYS.items())
+    return F.coalesce(*mentioned)
 
 
 def is_unreadable_period(value: ColumnOrName) -> Column:

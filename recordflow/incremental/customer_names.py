@@ -44,10 +44,11 @@ class NameHistory:
 
     def apply(self, customer_deliveries: DataFrame, days: DayRange) -> None:
         """Take in the rows received on ``days``. Seeing a row again adds no version."""
+        self.tables.require(HISTORY)
         with self.tables.commit():
             received = self.tables.append(OBSERVED, _dated_names(days.received(customer_deliveries)))
             mentioned = received.select("customer_pk").distinct()
-            observed = lookup_join(self.tables.read(OBSERVED), mentioned, "customer_pk", "left_semi")
+            observed = self.tables.read(OBSERVED, matching=mentioned)
             one_per_instant = latest_per_key(observed, ["customer_pk", "exported_at"], ["row_id"])
             self.tables.replace_keys(HISTORY, self._versions(one_per_instant))
 
@@ -72,10 +73,9 @@ def customer_name_as_of(
     renames = _dated_names(customer_deliveries).withColumnsRenamed(
         {"customer_pk": borrower, "customer_name": "delivered_name"}
     )
-    with_first_name = lookup_join(
-        loans, keyed.customer_names(keyed.typed_customers(raw_customers)), borrower
-    )
-    named = as_of_join(with_first_name, renames, borrower, "moment", VERSION_ORDER)
+    first_names = keyed.customer_names(keyed.typed_customers(raw_customers))
+    renamed = as_of_join(loans, renames, borrower, "moment", VERSION_ORDER)
+    named = lookup_join(renamed, first_names, borrower, probe=loans)
     names = {"delivery": F.col("delivered_name"), "extract": F.col("customer_name")}
     source = first_label({label: name.isNotNull() for label, name in names.items()}, "none")
     return named.select(

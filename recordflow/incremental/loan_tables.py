@@ -41,14 +41,14 @@ class LoanTables:
 
     def apply(self, deliveries: DataFrame, days: DayRange) -> None:
         """Merge the rows received on ``days``, setting aside those without a readable id."""
+        self.tables.require(LOANS)
         received = days.received(deliveries)
-        before = self.tables.read(LOANS)
         with self.tables.commit():
             self.tables.replace_keys(SET_ASIDE, keyless_loans(received))
             versions = keyed.typed_loans(received, keep=VERSION_ORDER)
             merged = merge_latest(self.tables, LOANS, versions, "book_pk")
             if self.tables.exists(SUMMARY):
-                self._refresh_summary(before, merged)
+                self._refresh_summary(merged)
 
     def loans(self) -> DataFrame:
         """The current loans; ``row_id`` is the winning delivered row's, null for the extract's."""
@@ -57,16 +57,14 @@ class LoanTables:
     def summary(self) -> DataFrame:
         return self.tables.read(SUMMARY)
 
-    def _refresh_summary(self, before: DataFrame, merged: DataFrame) -> None:
-        """Summarise anew the customers who lost or gained a loan.
+    def _refresh_summary(self, merged: DataFrame) -> None:
+        """Summarise anew the customers named by any stored version of the ``merged`` loans.
 
         A replaced loan may have held a customer's first or last date, which no arithmetic on the
         stored summary could take back.
         """
-        borrower = "book_customer_fk"
-        replaced = lookup_join(before, merged, "book_pk", "left_semi")
-        affected = replaced.select(borrower).union(merged.select(borrower)).dropna().distinct()
-        affected = materialize(affected, "affected-customers")
-        their_loans = lookup_join(self.tables.read(LOANS), affected, borrower, "left_semi")
+        versions = lookup_join(self.tables.read_unresolved(LOANS), merged, "book_pk", "left_semi")
+        affected = materialize(versions.select("book_customer_fk").dropna().distinct(), "affected")
+        their_loans = self.tables.read(LOANS, matching=affected)
         summary = keyed.loans_per_customer(their_loans, self.tables.read(CUSTOMERS))
         self.tables.replace_keys(SUMMARY, summary, keys=affected.toDF("customer_pk"))

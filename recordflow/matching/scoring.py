@@ -19,7 +19,7 @@ from recordflow.functions.columns import first_label
 from recordflow.functions.names import name_words
 from recordflow.models.habits import keeping_time
 from recordflow.operators.cleaning import drop_null_keys
-from recordflow.operators.joins import lookup_join
+from recordflow.operators.joins import lookup_join, with_lookups
 from recordflow.operators.similarity import single_edit_links
 from recordflow.session import shuffle_partitions
 from recordflow.workspace import materialize
@@ -120,30 +120,30 @@ def _candidate_pairs(names: DataFrame, cards: int) -> DataFrame:
     rated = materialize(rated, "rated-names")
 
     def side(end: str) -> DataFrame:
-        return rated.select(F.col("node").alias(end), F.struct("card", "name", "rarity").alias(end * 2))
+        return rated.select(F.col("node").alias(end), F.struct("card", "name", "rarity").alias(f"end_{end}"))
 
     same = lookup_join(names.toDF("other", "name"), rated, "name").select(
-        F.struct("card", "name", "rarity").alias("aa"),
-        F.struct(F.col("other").alias("card"), "name", "rarity").alias("bb"),
+        F.struct("card", "name", "rarity").alias("end_a"),
+        F.struct(F.col("other").alias("card"), "name", "rarity").alias("end_b"),
     )
     # A typo in a first letter can change the order of the sorted words.
     reordered = F.array_join(F.reverse(F.split("name", " ")), " ")
     spellings = rated.select("node", F.explode(F.array("name", reordered)).alias("text"))
-    links = single_edit_links(spellings, "node", "text").distinct()
-    mistyped = lookup_join(lookup_join(links, side("a"), "a"), side("b"), "b").select("aa", "bb")
+    links = materialize(single_edit_links(spellings, "node", "text").distinct(), "typo-links")
+    mistyped = with_lookups(links, {end: side(end) for end in "ab"}).select("end_a", "end_b")
 
-    first, second = F.least("aa", "bb"), F.greatest("aa", "bb")
+    first, second = F.least("end_a", "end_b"), F.greatest("end_a", "end_b")
     is_same = first["name"] == second["name"]
     possible_typos = F.when(is_same, 1).otherwise(2 * _LETTERS * F.length(first["name"]))
     evidence = F.struct(
-        (F.greatest("aa.rarity", "bb.rarity") - F.log(possible_typos)).alias("name_rarity"),
+        (F.greatest("end_a.rarity", "end_b.rarity") - F.log(possible_typos)).alias("name_rarity"),
         F.when(is_same, "same").otherwise("one_typo").alias("name_agreement"),
         first["name"].alias("name_a"),
         second["name"].alias("name_b"),
     )
     return (
         same.unionByName(mistyped)
-        .where("aa.card != bb.card")
+        .where("end_a.card != end_b.card")
         .groupBy(first["card"].alias("card_a"), second["card"].alias("card_b"))
         .agg(F.max(evidence).alias("evidence"))
         .select(*_PAIR, "evidence.*")

@@ -54,11 +54,15 @@ def with_habits(loans: DataFrame, habits: DataFrame, own_excess: Column | None =
     For loans that ``habits`` was made from, ``own_excess`` takes each loan's own part out again,
     so that a model trained on them cannot read the answer off its features.
     """
+    featured = loans
     for (factor, prior), key, habit in zip(PRIOR_LOANS.items(), HABIT_KEYS, HABITS):
         known = habits.where(F.col("factor") == factor).drop("factor").withColumnRenamed("key", key)
         seen, excess = F.col("loans"), F.col("excess")
         if own_excess is not None:
             seen, excess = seen - 1, excess - own_excess
-        shrunk = F.coalesce(excess / (seen + prior), F.lit(0.0))
-        loans = lookup_join(loans, known, key).withColumn(habit, shrunk).drop("loans", "excess")
-    return loans
+        featured = (
+            lookup_join(featured, known, key, probe=loans)
+            .withColumn(habit, F.coalesce(excess / (seen + prior), F.lit(0.0)))
+            .drop("loans", "excess")
+        )
+    return featured

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import lookup_join
+from recordflow.operators.joins import lookup_join, with_lookups
 from recordflow.workspace import materialize
 
 
@@ -24,9 +24,8 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         labels = materialize(_merge_targets(edges, seed=len(passes)), "merge-targets")
         passes.append(labels)
-        for end in ("a", "b"):
-            edges = lookup_join(edges, labels.toDF(end, f"new_{end}"), end, "inner")
-        edges = _stored_edges(edges.select("new_a", "new_b").toDF("a", "b"))
+        merged = with_lookups(edges, {end: labels.toDF(end, f"new_{end}") for end in "ab"})
+        edges = _stored_edges(merged.select("new_a", "new_b").toDF("a", "b"))
 
     # Folding from the last pass, the smallest, joins each table of labels only once.
     components = None

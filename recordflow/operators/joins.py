@@ -8,7 +8,7 @@ customer), so hot keys are found and salted explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,41 +73,58 @@ def lookup_join(
     how: str = "left",
     *,
     lookup_repeats: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` on equally named and typed keys, keeping the column order.
 
     A lookup within the broadcast threshold is broadcast. Beyond it, the key columns of ``rows``
-    are probed at once for hot keys, which are then salted. Pass ``lookup_repeats`` if one key may
+    are probed at once for hot keys, which are then salted. Where ``rows`` is costly to compute,
+    ``probe`` can name a cheaper table with the same keys. Pass ``lookup_repeats`` if one key may
     also have very many lookup rows; those are then spread in the same way.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     added = [name for name in lookup.columns if name not in keys]
-    if how in ("left_semi", "left_anti"):
+    only_filters = how in ("left_semi", "left_anti")
+    if only_filters:
         lookup, added = lookup.select(*map(column, keys)), []
+
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
+    elif any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        # Equal values of different types hash differently, so they could not be salted alike.
+        joined = rows.join(lookup, keys, how)
     else:
-        joined = _salted_join(rows, lookup.where(all_present(keys)), keys, how, lookup_repeats)
+        lookup, hot_in_lookup = lookup.where(all_present(keys)), None
+        if lookup_repeats and only_filters:
+            lookup = lookup.distinct()
+        elif lookup_repeats:
+            hot_in_lookup = HotKeys.find(lookup, keys)
+        hot_in_rows = HotKeys.find(rows if probe is None else probe, keys)
+        joined = _salted_join(rows, lookup, keys, how, hot_in_rows, hot_in_lookup)
     return joined.select(*map(column, rows.columns + added))
 
 
+def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join several lookups, each with one row per value of the key that names it."""
+    joined = rows
+    for key, lookup in lookups.items():
+        joined = lookup_join(joined, lookup, key, probe=rows)
+    return joined
+
+
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, lookup_repeats: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_in_rows: HotKeys | None,
+    hot_in_lookup: HotKeys | None,
 ) -> DataFrame:
-    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
-    if any(row_types[key] != lookup_types[key] for key in keys):
-        # Equal values of different types hash differently, so they could not be salted alike.
-        return rows.join(lookup, keys, how)
-    hot_in_lookup = None
-    if lookup_repeats and how in ("left_semi", "left_anti"):
-        lookup = lookup.distinct()
-    elif lookup_repeats:
-        hot_in_lookup = HotKeys.find(lookup, keys)
-
-    if hot := HotKeys.find(rows, keys):
-        rows, lookup = hot.scatter(rows, "_row_salt"), hot.replicate(lookup, "_row_salt")
+    if hot_in_rows:
+        rows = hot_in_rows.scatter(rows, "_row_salt")
+        lookup = hot_in_rows.replicate(lookup, "_row_salt")
         keys = [*keys, "_row_salt"]
     if not hot_in_lookup:
         return rows.join(lookup, keys, how)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.columns import column
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.keys import duplicate_key_rows
 from recordflow.operators.sizing import spread
+from recordflow.workspace import materialize
 
 
 def shared_value_links(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -29,8 +31,9 @@ def single_edit_links(rows: DataFrame, node: str, text: str) -> DataFrame:
     smallest connects exactly what comparing all pairs would. A pattern has at most as many texts
     as there are characters.
 
-    Patterns are compared by two 64-bit hashes. What lies outside the stretch that holds the blank
-    is hashed once per stretch, so a text of length n costs n^1.5 rather than n^2.
+    Patterns are compared by two 64-bit hashes. A text is first cut into stretches, and blanks are
+    tried only in those outside which it agrees with another text. A text of length n thus costs
+    n^1.5 rather than n^2, and most patterns are never made.
     """
     whole, width, start, filled = F.col("text"), F.col("width"), F.col("start"), F.col("filled")
     step = F.ceil(F.sqrt(width)).cast("int")
@@ -51,9 +54,11 @@ def single_edit_links(rows: DataFrame, node: str, text: str) -> DataFrame:
             (end - start).alias("blanks"),
         )
     )
+    stretches = materialize(stretches, "stretches")
+    contested = duplicate_key_rows(stretches, "outside_1")
     blank = F.col("blank")
     around = [blank, F.left("inside", blank), F.substr("inside", blank + 1 + filled)]
-    patterns = stretches.withColumn(
+    patterns = contested.withColumn(
         "blank", F.explode(F.sequence(F.lit(0), F.col("blanks") - 1))
     ).select(
         "b",

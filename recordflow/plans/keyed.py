@@ -153,7 +153,7 @@ def loan_totals(loans: DataFrame) -> DataFrame:
 def name_loan_totals(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Turn :func:`loan_totals` into summary rows, one per customer id and present name."""
     names = grouped_summary(customers, SUMMARY_KEY, listings=F.count("*"))
-    return lookup_join(names, totals, "customer_pk", "inner").select(
+    return lookup_join(names, totals, "customer_pk", "inner", probe=customers).select(
         *SUMMARY_KEY,
         (F.col("loan_count") * F.col("listings")).alias("total_books_borrowed"),
         "first_checkout_date",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.columns import joined_labels
 from recordflow.functions.text import is_missing, missing_to_null
-from recordflow.operators.joins import lookup_join
+from recordflow.operators.joins import with_lookups
 from recordflow.operators.keys import repeated_keys
 from recordflow.plans import keyed
 from recordflow.sinks.base import Sink
@@ -27,9 +27,12 @@ def with_reasons(raw: DataFrame, customers: DataFrame) -> DataFrame:
 
     Being overdue or still out breaks no rule. A row with no value at all is only ``empty_row``.
     """
-    loans = keyed.parsed_rows(raw)
-    known = keyed.known_customer_ids(customers).withColumn("known", F.lit(True))
-    counted = lookup_join(loans, repeated_keys(loans, "book_pk"), "book_pk")
+    # Only the ids are parsed before the joins, so that the rows that move stay narrow.
+    with_ids = keyed.parsed_rows(raw).select(*raw.columns, "book_pk", "book_customer_fk")
+    lookups = {
+        "book_pk": repeated_keys(with_ids, "book_pk"),
+        "book_customer_fk": keyed.known_customer_ids(customers).withColumn("known", F.lit(True)),
+    }
     customer = F.col("book_customer_fk")
     rules = {
         "bad_id": F.col("book_pk").isNull(),
@@ -44,7 +47,7 @@ def with_reasons(raw: DataFrame, customers: DataFrame) -> DataFrame:
     }
     is_empty = F.coalesce(*map(missing_to_null, LOAN_COLUMNS)).isNull()
     reasons = F.when(is_empty, "empty_row").otherwise(joined_labels(rules))
-    return lookup_join(counted, known, "book_customer_fk").select(
+    return keyed.parsed_rows(with_lookups(with_ids, lookups)).select(
         *raw.columns, *keyed.TYPED_FIELDS, reasons.alias("reasons")
     )
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.columns import OnError
 from recordflow.functions.numbers import exact_integer
 from recordflow.operators import audit, cleaning, keys, profiling, sampling
 from recordflow.operators.joins import lookup_join
@@ -79,9 +80,9 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.date_spellings(_raw_loans(spark, data_dir), ["book_checkout", "book_returned"])
 
 
-def period_to_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_to_days(spark: SparkSession, data_dir: str, errors: OnError = "null") -> DataFrame:
     """The days allowed by every spelling of the borrowing period, or why it gives none."""
-    return spellings.period_spellings(_raw_loans(spark, data_dir), "days_allowed_to_borrow")
+    return spellings.period_spellings(_raw_loans(spark, data_dir), "days_allowed_to_borrow", errors)
 
 
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:

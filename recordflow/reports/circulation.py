@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.dates import duration_days, month_number, period_labels
+from recordflow.functions.dates import duration_days, month_label, year_label
 from recordflow.operators.keys import total
 from recordflow.operators.summaries import histogram_percentiles
 from recordflow.plans.keyed import completed_loans, completed_or_open_loans
@@ -16,10 +16,11 @@ from recordflow.plans.keyed import completed_loans, completed_or_open_loans
 def monthly_circulation(loans: DataFrame) -> DataFrame:
     """Loans, borrowers, titles, overdue returns and date errors per month, per year and overall.
 
-    The loans are read once and reduced to one row per month and borrower and one per month and
-    title. Only those rows, not the loans, are repeated for the longer periods.
+    The loans are read once and reduced to one row per month, one per year and borrower and one per
+    year and title, the last two with a bit for each month in which they occur. Only those rows,
+    not the loans, are repeated for the periods.
     """
-    borrower, title = F.col("book_customer_fk"), F.col("title")
+    borrower, title, year, month = map(F.col, ["book_customer_fk", "title", "year", "month"])
     completed_days = F.when(F.col("borrow_duration") >= 0, F.col("borrow_duration"))
     measures = {
         "loan_count": F.count("*"),
@@ -28,24 +29,41 @@ def monthly_circulation(loans: DataFrame) -> DataFrame:
         "completed_count": F.count(completed_days),
         "completed_days": F.sum(completed_days),
     }
-    per_month = (
-        loans.withColumn("month", month_number("book_checkout_date"))
-        .groupingSets([["month", borrower], ["month", title]], "month", borrower, title)
+    checkout_month = F.coalesce(F.month("book_checkout_date") - 1, F.lit(0))
+    reduced = (
+        loans.withColumns({"year": F.year("book_checkout_date"), "month": checkout_month})
+        .withColumn("month_bit", F.expr("shiftleft(1, month)"))
+        .groupingSets([[year, month], [year, borrower], [year, title]], year, month, borrower, title)
         .agg(
-            (F.grouping(title) == 1).alias("of_borrower"),
-            *(value.alias(name) for name, value in measures.items()),
+            F.bit_or("month_bit").alias("months"),
+            *(F.when(month.isNotNull(), value).alias(name) for name, value in measures.items()),
         )
     )
-    # Both groupings cover every loan, so the measures are taken from one of them.
-    per_period = (
-        per_month.withColumn("checkout_period", F.explode(period_labels("month")))
-        .groupBy("checkout_period", borrower, title)
-        .agg(*(F.sum(F.when(F.col("of_borrower"), F.col(name))).alias(name) for name in measures))
+
+    # Slots 0 to 11 are the months of a row's year, 12 is that year and 13 is all time. Only over
+    # all time can a borrower or a title occur twice, so only there are they still told apart.
+    slot = F.col("slot")
+    is_year, is_all = slot == 12, slot == 13
+    per_slot = (
+        reduced.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(13))))
+        .where((F.getbit("months", slot) == 1) | (is_year & year.isNotNull()) | is_all)
+        .groupBy(slot, F.when(~is_all, year).alias("year"), F.when(is_all, borrower), F.when(is_all, title))
+        .agg(
+            F.count(borrower).alias("borrowers"),
+            F.count(title).alias("titles"),
+            *(F.sum(name).alias(name) for name in measures),
+        )
     )
-    return per_period.groupBy("checkout_period").agg(
+
+    def distinct(members: str) -> Column:
+        return F.sum(F.when(is_all, F.least(members, F.lit(1))).otherwise(F.col(members)))
+
+    period = F.when(is_all, "all").when(is_year, year_label(year * 12))
+    period = period.otherwise(month_label(year * 12 + slot))
+    return per_slot.groupBy(period.alias("checkout_period")).agg(
         F.sum("loan_count").alias("loan_count"),
-        F.count(borrower).alias("borrower_count"),
-        F.count(title).alias("title_count"),
+        distinct("borrowers").alias("borrower_count"),
+        distinct("titles").alias("title_count"),
         F.sum("overdue_count").alias("overdue_count"),
         F.sum("reversed_count").alias("reversed_count"),
         F.try_divide(F.sum("completed_days"), F.sum("completed_count")).alias("mean_duration"),

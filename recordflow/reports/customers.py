@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import duration_days, month_label, month_number
@@ -19,9 +19,8 @@ from recordflow.workspace import materialize
 BORROWER = "book_customer_fk"
 
 
-def _with_customer_name(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    named = lookup_join(rows, keyed.customer_names(customers), BORROWER)
-    return named.withColumn("customer_name", fill_missing("customer_name", keyed.UNKNOWN_CUSTOMER))
+def _name_or_unknown() -> Column:
+    return fill_missing("customer_name", keyed.UNKNOWN_CUSTOMER).alias("customer_name")
 
 
 def overdue_by_customer(loans: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,9 +41,7 @@ def overdue_by_customer(loans: DataFrame, customers: DataFrame) -> DataFrame:
         .where(F.col("overdue_count") > 0)
     )
     named = late.join(keyed.customer_names(customers), BORROWER, "left").select(
-        BORROWER,
-        fill_missing("customer_name", keyed.UNKNOWN_CUSTOMER).alias("customer_name"),
-        *totals,
+        BORROWER, _name_or_unknown(), *totals
     )
     return with_descending_rank(named, "days_overdue", BORROWER, "overdue_rank")
 
@@ -67,7 +64,8 @@ def open_loans_past_due(loans: DataFrame, customers: DataFrame, report_date: dat
         "left_semi",
     )
     unreturned = lookup_join(past_due, returns.distinct(), same_loan, "left_anti")
-    return _with_customer_name(unreturned, customers).select(*fields, "customer_name", "days_late")
+    named = lookup_join(unreturned, keyed.customer_names(customers), BORROWER, probe=past_due)
+    return named.select(*fields, _name_or_unknown(), "days_late")
 
 
 def peak_loans_per_customer(loans: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.dates import month_label, month_number
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.cooccurrence import frequent_pairs
-from recordflow.operators.joins import lookup_join
+from recordflow.operators.joins import lookup_join, with_lookups
 from recordflow.operators.summaries import top_per_group
 from recordflow.workspace import materialize
 
@@ -92,10 +92,10 @@ def titles_borrowed_together(
     entries = lookup_join(borrowed, titles, "title", "inner").select("basket", "item")
     pairs = frequent_pairs(materialize(entries, "entries"), needed)
 
-    pairs = pairs.withColumnRenamed("count", "both_count")
-    for side in "ab":
-        named = titles.toDF(f"title_{side}", f"{side}_count", f"item_{side}")
-        pairs = lookup_join(pairs, named, f"item_{side}", "inner")
+    pairs = with_lookups(
+        materialize(pairs.withColumnRenamed("count", "both_count"), "title-pairs"),
+        {f"item_{end}": titles.toDF(f"title_{end}", f"{end}_count", f"item_{end}") for end in "ab"},
+    )
     by_chance = F.col("a_count").cast("double") * F.col("b_count")
     lift = F.col("both_count").cast("double") * customers / by_chance
     return pairs.select("title_a", "title_b", "both_count", "a_count", "b_count", lift.alias("lift"))

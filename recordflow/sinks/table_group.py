@@ -55,6 +55,13 @@ class TableGroup:
     def exists(self, table: str) -> bool:
         return bool(self._layers(table))
 
+    def require(self, table: str) -> list[str]:
+        """The folders that make up a table, which must have been created."""
+        layers = self._layers(table)
+        if not layers:
+            raise SourceError(f"{self.folder} has no table {table} yet")
+        return layers
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, return them as stored."""
         return self._write(table, _SNAPSHOT, rows)
@@ -72,29 +79,39 @@ class TableGroup:
         changes = changes.withColumn("_commit", F.lit(len(self._markers())))
         return self._write(table, _CHANGED, changes).where("_live").drop("_live", "_commit")
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as of now; later commits don't affect the result."""
-        layers = self._layers(table)
-        if not layers:
-            raise SourceError(f"{self.folder} has no table {table} yet")
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of now; later commits don't affect the result.
+
+        ``matching`` keeps only the rows that agree with one of its rows in all its columns. They
+        are picked before the changes are applied, which is much cheaper than picking afterwards.
+        """
+
+        def picked(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return lookup_join(rows, matching, matching.columns, "left_semi")
+
+        layers = self.require(table)
         changed = [layer for layer in layers if layer.endswith(_CHANGED)]
         if not changed:
-            return self._scan(layers)
+            return picked(self._scan(layers))
         key, changes = self._keys[table], self._scan(changed)
-        current = changes.where("_live")
+        current = picked(changes.where("_live"))
         if len(changed) > 1:
             newest = changes.groupBy(key).agg(F.max("_commit").alias("_commit"))
-            current = lookup_join(current, newest, [key, "_commit"], "left_semi")
+            current = lookup_join(current, newest, [key, "_commit"], "left_semi", probe=changes)
         current = current.drop("_live", "_commit")
         if layers == changed:
             return current
         snapshot = self._scan(layers[:1])
-        unchanged = lookup_join(snapshot, changes, key, "left_anti", lookup_repeats=True)
+        unchanged = lookup_join(
+            picked(snapshot), changes, key, "left_anti", lookup_repeats=True, probe=snapshot
+        )
         return unchanged.unionByName(current)
 
     def read_unresolved(self, table: str) -> DataFrame:
         """The current rows among some that they replaced, for questions that a plain scan answers."""
-        return self._scan(self._layers(table)).drop("_live", "_commit")
+        return self._scan(self.require(table)).drop("_live", "_commit")
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder, so that reading it no longer has to apply changes."""

@@ -30,6 +30,7 @@ class CustomerUpsertFeed(FeedJob):
                 self.tables.replace(CUSTOMERS, unversioned(typed_customers(raw_customers)))
 
     def store(self, batch: DataFrame) -> None:
+        self.tables.require(CUSTOMERS)
         unusable = exact_integer(CUSTOMER_KEY).isNull() | is_missing("customer_name")
         self.tables.append(REJECTED, batch.where(unusable))
         versions = typed_customers(batch, keep=VERSION_ORDER).dropna(subset=["customer_name"])

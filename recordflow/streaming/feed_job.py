@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.session import is_single_process
 from recordflow.sinks.table_group import TableGroup
 
 # State grows with the number of loans or customers, so it belongs on disk, not on the heap.
@@ -69,7 +70,11 @@ class FeedJob(ABC):
             .foreachBatch(self._store_once)
             .trigger(**trigger)
         )
-        with _defaults(feed.sparkSession, _STATE_SETTINGS):
+        spark, state_settings = feed.sparkSession, dict(_STATE_SETTINGS)
+        if is_single_process(spark):
+            # Each partition opens a database, and Spark cannot merge the partitions of state.
+            state_settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _defaults(spark, state_settings):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> None:
