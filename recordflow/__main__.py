@@ -1,4 +1,4 @@
-"""Makes ``python -m recordflow`` and ``spark-submit recordflow/__main__.py`` run the command line."""
+"""The entry point for ``python -m recordflow`` and for ``spark-submit``."""
 
 import sys
 

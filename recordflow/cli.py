@@ -152,7 +152,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], s
     "report": (_report, f"loans customers target --threshold {_STOP}"),
     "export-summary": (_export_summary, f"loans customers --target --exports --only {_STOP}"),
     "export-detail": (_export_detail, f"loans customers exports --target --only {_STOP}"),
-    "publish": (_publish, f"loans customers --local --remote --user --table-name --preview {_STOP}"),
+    "publish": (
+        _publish,
+        f"loans customers --local --remote --user --table-name --preview {_STOP}",
+    ),
     "ingest": (_ingest, "inbox store"),
     "apply-deliveries": (_apply_deliveries, "data store first_day last_day"),
     "query": (_query, "name data --output"),

@@ -18,7 +18,7 @@ _HLL_PRECISION = 14
 
 
 def monthly_sketches(loans: DataFrame) -> DataFrame:
-    """One row per checkout month: its loan count and HyperLogLog sketches of borrowers and titles."""
+    """Per checkout month, its loan count and HyperLogLog sketches of borrowers and titles."""
     by_month = drop_null_keys(loans, "book_checkout_date").groupBy(
         F.trunc("book_checkout_date", "month").alias("month_start")
     )
@@ -64,7 +64,8 @@ def heavy_keys(loans: DataFrame, one_loan_in: int = 2000, min_loans: int = 10) -
     """The ids, accounts and titles that hold at least one loan in ``one_loan_in``."""
     fields = loans.select("book_pk", "book_customer_fk", "title").toDF("id", "customer_id", "title")
     heavy = frequent_values(fields, fields.columns, one_loan_in)
-    return heavy.where(F.col("estimate") >= min_loans).withColumnRenamed("estimate", "loan_estimate")
+    heavy = heavy.where(F.col("estimate") >= min_loans)
+    return heavy.withColumnRenamed("estimate", "loan_estimate")
 
 
 def screen_unknown_customers(loans: DataFrame, digest: DataFrame) -> DataFrame:

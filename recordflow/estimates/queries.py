@@ -32,6 +32,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unknown_customer_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown customers among the delivered loans, found through a stored digest of known ids."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.save(loans.DIGEST_TABLE, bloom_digest(typed_customers(spark, data_dir), "customer_pk"))
+    digest = bloom_digest(typed_customers(spark, data_dir), "customer_pk")
+    warehouse.save(loans.DIGEST_TABLE, digest)
     delivered = typed_loans(read_table(spark, data_dir, "loan_deliveries"))
     return loans.screen_unknown_customers(delivered, warehouse.load(loans.DIGEST_TABLE))

@@ -74,7 +74,8 @@ def _all_records(judged: DataFrame, keep: Sequence[str], wanted: Mapping[str, Co
     records = (
         judged.where(F.col("status") == SOUND)
         .withColumns({name: place.cast("int") for name, place in places.items()})
-        .select(*keep, *places, F.posexplode(csv_text.records(_body())).alias("record_no", "record"))
+        .select(*keep, *places, F.posexplode(csv_text.records(_body())))
+        .toDF(*keep, *places, "record_no", "record")
         .withColumn("fields", csv_text.raw_fields("record"))
     )
     values = {alias: csv_text.field_value(F.get("fields", f"_at_{alias}")) for alias in wanted}
@@ -108,7 +109,7 @@ def check_files(files: DataFrame, report_to: Sink, stop_on_failure: bool = False
     shapes = materialize(shapes, "file-shapes")
     failed = shapes.where(~sound).select("file_id", "file_path", "status")
     if failures := report_to.save(FAILED_FILES_TABLE, failed):
-        log.warning("%d files cannot be loaded; they are listed in %s", failures, FAILED_FILES_TABLE)
+        log.warning("%d files cannot be loaded; see %s", failures, FAILED_FILES_TABLE)
         if stop_on_failure:
             first = failed.orderBy("file_id").first()
             raise SourceError(f"cannot load {first.file_path}: {first.status}")
@@ -124,14 +125,16 @@ def audit_files(files: DataFrame) -> DataFrame:
     records = _all_records(described, per_file, {"key": _key_column()})
     counts = key_statistics(records.withColumn("key", exact_integer("key")), ["key"], by=per_file)
     # The header was counted as a keyless record, so that a file with nothing else is logged too.
-    counts = counts.withColumns({name: F.col(name) - 1 for name in ("loaded_rows", "filtered_rows")})
+    for figure in ("loaded_rows", "filtered_rows"):
+        counts = counts.withColumn(figure, F.col(figure) - 1)
     entries = audit.load_entries(F.col("file_name"), F.col("column_count"))
     return audit.AuditLog(by=["file_id"]).record(counts, *entries).entries()
 
 
 def header_names(files: DataFrame) -> DataFrame:
     """Each header field with its normalised name, and whether another field gets the same one."""
-    fields = with_header(files).select("file_id", F.posexplode_outer("header").alias("at", "raw_name"))
+    each_field = F.posexplode_outer("header").alias("at", "raw_name")
+    fields = with_header(files).select("file_id", each_field)
     named = fields.where(F.col("at").isNotNull()).select(
         "file_id",
         (F.col("at") + 1).cast("long").alias("column_no"),
@@ -143,7 +146,7 @@ def header_names(files: DataFrame) -> DataFrame:
 
 
 def header_drift(files: DataFrame) -> DataFrame:
-    """Columns that are absent, unexpected, repeated or moved, against each file's expected layout."""
+    """Per file, the columns that are absent, unexpected, repeated or moved."""
     expected = F.when(is_customer_file(), F.lit(list(CUSTOMER_COLUMNS))).otherwise(
         F.lit(list(LOAN_COLUMNS))
     )

@@ -19,7 +19,7 @@ _STAMPED_NAME = r"(?:\A|/)(\d{4}-\d\d-\d\d)/(\d\d-\d\d-\d\d(?:\.\d+)?)_(-?\d+)(?
 
 
 def stamped_path(received_at: Column, file_id: Column) -> Column:
-    """``<day>/<time>_<file id>.csv``, the name by which a file states its arrival and its number."""
+    """``<day>/<time>_<file id>.csv``, a name that states a file's arrival and its number."""
     stamp = F.translate(received_at.cast("string"), " :", "/-")
     return F.concat(stamp, F.lit("_"), file_id.cast("string"), F.lit(".csv"))
 
@@ -66,7 +66,7 @@ class InboxIngest:
             self.tables.append(STAGING, typed_loans(records, keep=["file_id"]))
             self.tables.append(
                 QUARANTINE,
-                unsound.select("file_id", "file_path", F.col("status").alias("reason"), "file_text"),
+                unsound.selectExpr("file_id", "file_path", "status AS reason", "file_text"),
             )
 
     def _ledger_entries(self, files: DataFrame) -> DataFrame:

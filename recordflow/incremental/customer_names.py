@@ -46,7 +46,8 @@ class NameHistory:
         """Take in the rows received on ``days``. Seeing a row again adds no version."""
         self.tables.require(HISTORY)
         with self.tables.commit():
-            received = self.tables.append(OBSERVED, _dated_names(days.received(customer_deliveries)))
+            names = _dated_names(days.received(customer_deliveries))
+            received = self.tables.append(OBSERVED, names)
             mentioned = received.select("customer_pk").distinct()
             observed = self.tables.read(OBSERVED, matching=mentioned)
             one_per_instant = latest_per_key(observed, ["customer_pk", "exported_at"], ["row_id"])

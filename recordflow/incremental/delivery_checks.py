@@ -38,7 +38,8 @@ class DeliveryAudit:
             "quotes": character_count("book_checkout"),
             "reversed_rows": F.col("returned_before_checkout"),
         }
-        counts = key_statistics(_parsed_by_day(days.received(deliveries)), ["book_pk"], [DAY], totals)
+        rows = _parsed_by_day(days.received(deliveries))
+        counts = key_statistics(rows, ["book_pk"], by=[DAY], kept_totals=totals)
         log = audit.AuditLog(by=[DAY]).record(
             counts,
             *audit.load_entries(self.source_name),

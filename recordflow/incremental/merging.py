@@ -33,7 +33,7 @@ def latest_loans(deliveries: DataFrame) -> DataFrame:
 
 
 def merge_latest(tables: TableGroup, table: str, versions: DataFrame, key: str) -> DataFrame:
-    """Store the latest of ``versions`` per key unless the table has a later one; return those stored.
+    """Store, and return, the latest of ``versions`` per key unless the table has a later one.
 
     The table keeps each row's version, so a late or repeated row changes nothing, and the result
     doesn't depend on how the versions are split into runs.
@@ -49,7 +49,7 @@ def merge_latest(tables: TableGroup, table: str, versions: DataFrame, key: str)
 
 
 def loan_change_feed(loans: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """For each delivered loan, whether merging it would insert, update or leave the typed ``loans``.
+    """Whether each delivered loan is new, changed or unchanged against the typed ``loans``.
 
     ``changed_fields`` names the fields that differ from at least one stored row of the id.
     """

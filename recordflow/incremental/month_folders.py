@@ -91,7 +91,7 @@ class MonthFolders:
             no_rows.write.mode("overwrite").parquet(f"{self.folder}/{MONTH}={month}")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers each month into few files, but splits one that is too large for a task.
+        # Rebalancing gathers each month into few files, but splits one too large for a task.
         writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder)
 

@@ -27,4 +27,5 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_match_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of cards with similar names, and the probability that one person holds both."""
-    return scoring.score_card_pairs(_all_customer_rows(spark, data_dir), loan_facts(spark, data_dir))
+    customers, loans = _all_customer_rows(spark, data_dir), loan_facts(spark, data_dir)
+    return scoring.score_card_pairs(customers, loans)

@@ -44,7 +44,8 @@ class MatchWeights:
     @classmethod
     def fit(cls, patterns: pd.DataFrame, cards: int) -> MatchWeights:
         """Learn from the ``count`` of pairs per comparison pattern, a table of bounded size."""
-        candidates, unrelated = patterns[patterns["is_candidate"]], patterns[~patterns["is_candidate"]]
+        candidates = patterns[patterns["is_candidate"]]
+        unrelated = patterns[~patterns["is_candidate"]]
 
         def totals(rows: pd.DataFrame, mass: pd.Series, feature: str, levels) -> pd.Series:
             return mass.groupby(rows[feature]).sum().reindex(levels, fill_value=0) + 1.0
@@ -79,7 +80,8 @@ def score_card_pairs(customers: DataFrame, loans: DataFrame) -> DataFrame:
     those that differ from it in the same place, so a name held by very many cards stays cheap.
     """
     names = customers.select(
-        F.col("customer_pk").alias("card"), F.array_join(name_words("customer_name"), " ").alias("name")
+        F.col("customer_pk").alias("card"),
+        F.array_join(name_words("customer_name"), " ").alias("name"),
     )
     names = materialize(drop_null_keys(names, "name").where("name != ''").distinct(), "card-names")
     cards = names.count()
@@ -120,7 +122,8 @@ def _candidate_pairs(names: DataFrame, cards: int) -> DataFrame:
     rated = materialize(rated, "rated-names")
 
     def side(end: str) -> DataFrame:
-        return rated.select(F.col("node").alias(end), F.struct("card", "name", "rarity").alias(f"end_{end}"))
+        described = F.struct("card", "name", "rarity").alias(f"end_{end}")
+        return rated.select(F.col("node").alias(end), described)
 
     same = lookup_join(names.toDF("other", "name"), rated, "name").select(
         F.struct("card", "name", "rarity").alias("end_a"),
@@ -185,7 +188,8 @@ def _compare_habits(pairs: DataFrame, loans: DataFrame) -> DataFrame:
         F.when(a_is_shorter, F.col("card_b")).otherwise(F.col("card_a")).alias("longer"),
     )
     asked = lookup_join(lookups, borrowed, "card", "inner", lookup_repeats=True)
-    found = lookup_join(asked, borrowed.withColumnRenamed("card", "longer"), ["longer", "title"], "left_semi")
+    in_longer = borrowed.withColumnRenamed("card", "longer")
+    found = lookup_join(asked, in_longer, ["longer", "title"], "left_semi")
     sharing = found.select(*_PAIR, F.lit(True).alias("shares")).distinct()
 
     gap = F.abs(F.col("keeping_a") - F.col("keeping_b"))

@@ -33,13 +33,13 @@ def keeping_time() -> Column:
 
 
 def with_habit_keys(loans: DataFrame) -> DataFrame:
-    """Add a narrow key per factor. A missing customer, title or period is a value like any other."""
+    """Add a narrow key per factor; a missing customer, title or period counts as one value."""
     values = [F.col("book_customer_fk"), F.col("title"), fold_text("maximum_days_to_borrow")]
     return loans.withColumns({key: F.xxhash64(value) for key, value in zip(HABIT_KEYS, values)})
 
 
 def summarise_habits(loans: DataFrame, excess: Column) -> DataFrame:
-    """Per ``factor`` and ``key``, the number of ``loans`` and their total ``excess`` keeping time."""
+    """Per ``factor`` and ``key``, the ``loans`` and their total ``excess`` keeping time."""
     keys = loans.select(*map(F.col, HABIT_KEYS), excess).toDF(*PRIOR_LOANS, "excess")
     return (
         keys.unpivot(["excess"], list(PRIOR_LOANS), "factor", "key")

@@ -17,7 +17,9 @@ LAST_HALF_YEAR = date(EXTRACT_DATE.year, 7, 1)
 LAST_QUARTER = date(EXTRACT_DATE.year, 10, 1)
 
 
-def overdue_risk_model(spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
+def overdue_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
+) -> DataFrame:
     """The probability of a late return for checkouts from ``cutoff`` on, beside what happened."""
     model = OverdueRiskModel(spark, scratch_folder(spark, "overdue-risk-model"))
     scored, _ = model.backtest(loan_facts(spark, data_dir), cutoff)

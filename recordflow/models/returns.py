@@ -153,7 +153,8 @@ class OverdueRiskModel(ReturnModel):
 
     def _quality(self, scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
         labelled = scored.withColumn("label", self._label())
-        loans, share, mean = labelled.agg(F.count("*"), F.avg("label"), F.avg(self.prediction)).first()
+        totals = labelled.agg(F.count("*"), F.avg("label"), F.avg(self.prediction))
+        loans, share, mean = totals.first()
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=self.prediction)
         return {
             "held_out_loans": loans,

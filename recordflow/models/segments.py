@@ -15,7 +15,9 @@ from recordflow.operators.cleaning import drop_null_keys
 from recordflow.workspace import cached, materialize
 
 
-def borrower_segments(loans: DataFrame, today: date, segments: int = 5, seed: int = 42) -> DataFrame:
+def borrower_segments(
+    loans: DataFrame, today: date, segments: int = 5, seed: int = 42
+) -> DataFrame:
     """Cluster borrowers by how much, how late and how recently they borrowed up to ``today``.
 
     Counts and days are taken as logarithms, so that an institutional account doesn't claim a

@@ -89,5 +89,6 @@ def _pairs_of_large_baskets_alone(large: DataFrame, min_baskets: int) -> DataFra
     return (
         lookup_join(a, b, "basket", "inner", lookup_repeats=True)
         .where(F.col("item_a") < F.col("item_b"))
-        .select(*_PAIR, F.lit(0).alias("count"), F.least("large_a", "large_b").alias("at_most_large"))
+        .withColumns({"count": F.lit(0), "at_most_large": F.least("large_a", "large_b")})
+        .select(*_PAIR, "count", "at_most_large")
     )

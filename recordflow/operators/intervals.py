@@ -52,6 +52,7 @@ def chain_ranges(ranges: DataFrame, keys: Sequence[str], start: str, end: str) -
     return (
         daily.withColumn("_opening", F.when(opens_chain, column(start)))
         .withColumn("chain_start", F.max("_opening").over(in_order))
-        .withColumns({"chain_end": F.max("_end").over(chain), "chain_starts": F.count("*").over(chain)})
+        .withColumn("chain_end", F.max("_end").over(chain))
+        .withColumn("chain_starts", F.count("*").over(chain))
         .drop("_end", "_opening")
     )

@@ -24,7 +24,7 @@ def shared_value_links(rows: DataFrame, node: str, value: str) -> DataFrame:
 
 
 def single_edit_links(rows: DataFrame, node: str, text: str) -> DataFrame:
-    """Edges ``a < b`` that connect distinct texts one inserted, deleted or replaced code point apart.
+    """Edges ``a < b`` among distinct texts one inserted, deleted or replaced code point apart.
 
     Each text is written with a blank in place of each of its code points, and with a blank in each
     gap. Texts that share such a pattern are all one edit from each other, so linking each to the

@@ -39,6 +39,8 @@ def frequent_values(rows: DataFrame, names: Sequence[str], one_row_in: int) -> D
             F.count("*").alias("_rows"),
             *(sketch("approx_top_k_accumulate", column(n).cast("string"), n) for n in names),
         )
+        # With a group, no input gives no row; Spark cannot combine an empty set of sketches.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("_rows").alias("_rows"),
             *(sketch("approx_top_k_combine", column(name), name) for name in names),
@@ -50,7 +52,8 @@ def frequent_values(rows: DataFrame, names: Sequence[str], one_row_in: int) -> D
         merged.withColumns(tops)
         .unpivot(["_rows"], [column(name) for name in names], "field_name", "_top")
         .select("_rows", "field_name", F.inline("_top").alias("field_value", "estimate"))
-        .where(F.col("field_value").isNotNull() & (F.col("estimate") * one_row_in >= F.col("_rows")))
+        .where(F.col("field_value").isNotNull())
+        .where(F.col("estimate") * one_row_in >= F.col("_rows"))
         .drop("_rows")
     )
 

@@ -79,7 +79,7 @@ def enriched_loans(loans: DataFrame) -> DataFrame:
 
 
 def parsed_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row, keyless ones too, with the columns of :func:`enriched_loans` beside its own."""
+    """Every raw row, keyless ones too, with the columns of :func:`enriched_loans` added."""
     return enriched_loans(raw.withColumns(_typed_fields()))
 
 
@@ -96,7 +96,11 @@ def loan_facts(raw: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
 
 def return_verdict(duration: Column, allowed: Column) -> Column:
     """How a loan ended: ``undated``, ``reversed``, ``overdue`` or ``on_time``."""
-    verdicts = {"undated": duration.isNull(), "reversed": duration < 0, "overdue": duration > allowed}
+    verdicts = {
+        "undated": duration.isNull(),
+        "reversed": duration < 0,
+        "overdue": duration > allowed,
+    }
     return first_label(verdicts, otherwise="on_time")
 
 

@@ -86,7 +86,7 @@ def period_to_days(spark: SparkSession, data_dir: str, errors: OnError = "null")
 
 
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of both extracts that aren't plain integers, and what each conversion makes of them."""
+    """The ids in both extracts that aren't plain integers, under each of the two conversions."""
 
     def check(raw: DataFrame, key: str) -> DataFrame:
         return spellings.unusual_id_spellings(raw, list(dict.fromkeys([key, CUSTOMER_KEY])))

@@ -11,10 +11,15 @@ counted AS (
            count(text) OVER (PARTITION BY table_name, column_name, raw) AS uses
     FROM cells, tokens
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(text) AS missing_count,
+SELECT table_name, column_name, count(uses) AS row_count, count(uses) - count(text) AS missing_count,
        count(DISTINCT text) AS distinct_count, count(*) FILTER (is_padded) AS padded_count,
        coalesce(sum(length(text) - length(replace(text, '"', ''))), 0)::BIGINT AS quote_total,
        min(length(text)) AS min_length, max(length(text)) AS max_length,
-       first(text ORDER BY uses DESC, text) AS top_value, max(uses) AS top_count
-FROM counted
+       first(text ORDER BY uses DESC, text) AS top_value, coalesce(max(uses), 0) AS top_count
+FROM (
+    SELECT 'loans_raw' AS table_name, column_name FROM (DESCRIBE loans_raw)
+    UNION ALL
+    SELECT 'customers_raw', column_name FROM (DESCRIBE customers_raw)
+)
+LEFT JOIN counted USING (table_name, column_name)
 GROUP BY ALL

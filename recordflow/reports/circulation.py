@@ -33,7 +33,9 @@ def monthly_circulation(loans: DataFrame) -> DataFrame:
     reduced = (
         loans.withColumns({"year": F.year("book_checkout_date"), "month": checkout_month})
         .withColumn("month_bit", F.expr("shiftleft(1, month)"))
-        .groupingSets([[year, month], [year, borrower], [year, title]], year, month, borrower, title)
+        .groupingSets(
+            [[year, month], [year, borrower], [year, title]], year, month, borrower, title
+        )
         .agg(
             F.bit_or("month_bit").alias("months"),
             *(F.when(month.isNotNull(), value).alias(name) for name, value in measures.items()),
@@ -47,7 +49,12 @@ def monthly_circulation(loans: DataFrame) -> DataFrame:
     per_slot = (
         reduced.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(13))))
         .where((F.getbit("months", slot) == 1) | (is_year & year.isNotNull()) | is_all)
-        .groupBy(slot, F.when(~is_all, year).alias("year"), F.when(is_all, borrower), F.when(is_all, title))
+        .groupBy(
+            slot,
+            F.when(~is_all, year).alias("year"),
+            F.when(is_all, borrower),
+            F.when(is_all, title),
+        )
         .agg(
             F.count(borrower).alias("borrowers"),
             F.count(title).alias("titles"),

@@ -67,7 +67,11 @@ def top_titles_per_month(loans: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.count("*").alias("previous_place"))
     )
     return chart.join(F.broadcast(previous_places), ["month", "place"], "left").select(
-        month_label("month").alias("checkout_month"), "place", "title", "loan_count", "previous_place"
+        month_label("month").alias("checkout_month"),
+        "place",
+        "title",
+        "loan_count",
+        "previous_place",
     )
 
 
@@ -98,4 +102,6 @@ def titles_borrowed_together(
     )
     by_chance = F.col("a_count").cast("double") * F.col("b_count")
     lift = F.col("both_count").cast("double") * customers / by_chance
-    return pairs.select("title_a", "title_b", "both_count", "a_count", "b_count", lift.alias("lift"))
+    return pairs.select(
+        "title_a", "title_b", "both_count", "a_count", "b_count", lift.alias("lift")
+    )

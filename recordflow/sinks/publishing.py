@@ -52,9 +52,9 @@ class Publication:
         """
         outcomes = []
         for sink in sinks:
-            ordered = sink.kind == "csv" and csv_order
+            order = [column(key) for key in csv_order] if sink.kind == "csv" else []
             try:
-                count = sink.save(name, rows.sort(*map(column, csv_order)) if ordered else rows, mode)
+                count = sink.save(name, rows.sort(*order) if order else rows, mode)
             except Exception as error:
                 log.error("could not save %s to %s: %s", name, sink.kind, headline(error))
                 outcomes.append(WriteOutcome(name, sink.kind, error=error))

@@ -72,7 +72,7 @@ class TableGroup:
         return self._write(table, _ADDED, rows)
 
     def replace_keys(self, table: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace all stored rows of their keys. Other keys in ``keys`` are removed."""
+        """Let ``rows`` replace all stored rows of their keys, and remove the other ``keys``."""
         changes = rows.withColumn("_live", F.lit(True))
         if keys is not None:
             changes = changes.unionByName(keys.select(self._keys[table]), allowMissingColumns=True)
@@ -110,7 +110,7 @@ class TableGroup:
         return unchanged.unionByName(current)
 
     def read_unresolved(self, table: str) -> DataFrame:
-        """The current rows among some that they replaced, for questions that a plain scan answers."""
+        """A plain scan: the current rows together with replaced ones not yet compacted away."""
         return self._scan(self.require(table)).drop("_live", "_commit")
 
     def compact(self, table: str) -> None:

@@ -23,7 +23,8 @@ class Warehouse(Sink):
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         super().__init__(spark)
         self.location = filesystem.qualified(spark, location)
-        self.database = database or f"recordflow_{uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex}"
+        fingerprint = uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex
+        self.database = database or f"recordflow_{fingerprint}"
         quoted_location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{quoted_location}'")
 
@@ -33,7 +34,7 @@ class Warehouse(Sink):
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table_name(self, name: str) -> str:
-        """The catalog's name for a table. The catalog allows no hyphens; they become underscores."""
+        """The table's name in the catalog, where a hyphen has to become an underscore."""
         return f"`{self.database}`.`{self._identifier(name)}`"
 
     def exists(self, name: str) -> bool:
@@ -50,7 +51,9 @@ class Warehouse(Sink):
         # Without a table to keep, overwriting also clears what an interrupted first save left.
         mode = "append" if spark_mode == "append" and self.exists(name) else "overwrite"
         table, path = self.table_name(name), self._path(name)
-        return count_while_writing(rows, lambda to: to.saveAsTable(table, "parquet", mode, path=path))
+        return count_while_writing(
+            rows, lambda writer: writer.saveAsTable(table, "parquet", mode, path=path)
+        )
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{self._identifier(name)}"

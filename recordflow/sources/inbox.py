@@ -69,7 +69,8 @@ class Inbox:
             F.lit(False).alias("is_file"),
         )
         entries = listed(self._dealt_out(listed(top, recursive=False)), recursive=True)
-        return entries.where(F.col("is_file") & ~F.col("file_path").rlike("(^|/)[._]")).drop("is_file")
+        is_hidden = F.col("file_path").rlike("(^|/)[._]")
+        return entries.where(F.col("is_file") & ~is_hidden).drop("is_file")
 
     def read_files(self, listing: DataFrame) -> DataFrame:
         """Add ``file_text``: the whole file, or null if it cannot be opened or is not UTF-8."""
@@ -98,7 +99,7 @@ class Inbox:
         return self._dealt_out(listing).mapInArrow(add_texts, schema)
 
     def deliver(self, files: DataFrame) -> None:
-        """Write each ``file_text`` to its ``file_path``, byte for byte; null gives an empty file."""
+        """Write each ``file_text`` to its ``file_path`` exactly; null gives an empty file."""
         system, root = self._system, self._root
 
         def write_files(batches):

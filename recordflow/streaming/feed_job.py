@@ -73,7 +73,8 @@ class FeedJob(ABC):
         spark, state_settings = feed.sparkSession, dict(_STATE_SETTINGS)
         if is_single_process(spark):
             # Each partition opens a database, and Spark cannot merge the partitions of state.
-            state_settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            cores = spark.sparkContext.defaultParallelism
+            state_settings["spark.sql.shuffle.partitions"] = str(cores)
         with _defaults(spark, state_settings):
             return writer.start()
 

@@ -78,7 +78,9 @@ class AuditCountsFeed(FeedJob):
     happened to be in the batch, and one mistyped export time could make it drop good rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=48)):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=48)
+    ):
         super().__init__(spark, folder)
         self.max_delay = max_delay
 
@@ -101,7 +103,8 @@ class AuditCountsFeed(FeedJob):
         )
         if self.tables.exists(HOURLY_COUNTS):
             rows = rows.unionByName(self.result())
-        hourly = rows.groupBy("hour_start").agg(*(total(F.col(name)).alias(name) for name in counts))
+        sums = (total(F.col(name)).alias(name) for name in counts)
+        hourly = rows.groupBy("hour_start").agg(*sums)
         self.tables.replace(HOURLY_COUNTS, hourly)
 
     def result(self) -> DataFrame:
@@ -119,7 +122,9 @@ class ResentRowFilter(FeedJob):
         fields = ["exported_at", *LOAN_COLUMNS]
         export_day = F.coalesce(F.unix_date(F.col("exported_at").cast("date")), F.lit(-(1 << 31)))
         keyed_rows = batch.where(exact_integer(LOAN_KEY).isNotNull())
-        rows = keyed_rows.select(*fields, export_day.alias("export_day"), F.lit(True).alias("is_new"))
+        rows = keyed_rows.select(
+            *fields, export_day.alias("export_day"), F.lit(True).alias("is_new")
+        )
         if self.tables.exists(DISTINCT_ROWS):
             days = [day for (day,) in batch.select(export_day).distinct().collect()]
             stored = self.tables.read(DISTINCT_ROWS).where(F.col("export_day").isin(days))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.incremental.merging import merge_latest
@@ -16,6 +16,12 @@ from recordflow.streaming.feed_job import FeedJob
 ALERTS = "overdue_alerts"
 LOAN_STATES = "loan_states"
 
+_BEFORE_ALL_DAYS = -(1 << 31)
+
+
+def _received_day() -> Column:
+    return F.unix_date(F.col("received_at").cast("date"))
+
 
 def _loan_versions(deliveries: DataFrame) -> DataFrame:
     """Each delivered row with the days, as numbers, on which it arrived and on which it is due."""
@@ -24,19 +30,19 @@ def _loan_versions(deliveries: DataFrame) -> DataFrame:
         "book_pk",
         *VERSION_ORDER,
         "book_customer_fk",
-        F.unix_date(F.col("received_at").cast("date")).alias("received_day"),
+        _received_day().alias("received_day"),
         F.when(F.col("still_out"), due_day).alias("due_day"),
     )
 
 
-def _first_alerts(versions: DataFrame, last_closed: date) -> DataFrame:
+def _first_alerts(versions: DataFrame, last_closed: Column) -> DataFrame:
     """Per loan, the first closed day at whose end its latest known version was past due.
 
     Versions are reduced to one per loan and day before they are put in order.
     """
     by_day = Window.partitionBy("book_pk").orderBy("received_day")
     state = F.max(F.struct(*VERSION_ORDER, "book_customer_fk", "due_day")).over(by_day)
-    holds_until = F.least(F.lead("received_day").over(by_day) - 1, F.unix_date(F.lit(last_closed)))
+    holds_until = F.least(F.lead("received_day").over(by_day) - 1, last_closed)
     due_day = F.col("state.due_day")
     alert_day = F.greatest("received_day", due_day + 1)
     return (
@@ -66,8 +72,8 @@ class OverdueAlertFeed(FeedJob):
     keyed_tables = {LOAN_STATES: "book_pk"}
 
     def store(self, batch: DataFrame) -> None:
-        (open_day,) = batch.agg(F.max(F.col("received_at").cast("date"))).first()
-        last_closed = open_day - timedelta(days=1) if open_day else date.min
+        (open_day,) = batch.agg(F.max(_received_day())).first()
+        last_closed = F.lit(_BEFORE_ALL_DAYS if open_day is None else open_day - 1)
         received = _loan_versions(batch)
         versions = received
         if self.tables.exists(LOAN_STATES):
@@ -82,7 +88,7 @@ class OverdueAlertFeed(FeedJob):
         """Declare, while the stream is stopped, that nothing more will arrive up to ``day``."""
         pending = self.tables.read(LOAN_STATES).where(F.col("due_day").isNotNull())
         with self.tables.commit("closing"):
-            self._send(_first_alerts(pending, day))
+            self._send(_first_alerts(pending, F.unix_date(F.lit(day))))
 
     def result(self) -> DataFrame:
         return self.tables.read(ALERTS)

@@ -20,7 +20,7 @@ from recordflow.sources.schemas import (
 
 MISSING = [None, "", "NaN", "NULL", "n/a", "-1.#IND"]
 IDS = [
-    *("7", "007", "7.0", " 7 ", "+7", "7.5", "7.", "\t7", "7\n", "L-7", "-3", "-0.5", " ", "\u0667"),
+    *("7", "007", "7.0", " 7 ", "+7", "7.5", "7.", "\t7", "7\n", "L-7", "-3", "-0.5", " ", "٧"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808"),
     *("300000000000000001", "300000000000000002.0"),
 ]
@@ -68,7 +68,7 @@ class _Maker(random.Random):
         return self.mostly(str(self.randrange(60)), IDS), name
 
     def delivered(self, rows: list[tuple]) -> list[tuple]:
-        """Rows with times around a daylight-saving change; some are tied, late, undated or resent."""
+        """Rows timed around a daylight-saving change; some are tied, late, undated or resent."""
         delays = [timedelta(0), timedelta(minutes=9), timedelta(hours=48), timedelta(hours=-3)]
         delays += [timedelta(hours=48, microseconds=1), timedelta(days=9)]
         sent = []
@@ -140,7 +140,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     def moment() -> datetime | None:
         return make.choice([None, *(datetime(1995, 1, 1, hour) for hour in range(4))])
 
-    write("orders", [("o_orderkey", number), ("o_orderdate", time)], [(n, moment()) for n in range(9)])
+    orders = [(key, moment()) for key in range(9)]
+    write("orders", [("o_orderkey", number), ("o_orderdate", time)], orders)
     write(
         "lineitem",
         [("l_orderkey", number), ("l_linenumber", pa.int32()), ("l_shipdate", time)],

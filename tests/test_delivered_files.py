@@ -29,7 +29,8 @@ def sound(files, loans_only=False):
     return [
         file
         for file in files
-        if plain_csv.status(file[3], file[2]) == "ok" and not (loans_only and file[2] == "customers")
+        if plain_csv.status(file[3], file[2]) == "ok"
+        and not (loans_only and file[2] == "customers")
     ]
 
 
@@ -62,7 +63,7 @@ def test_every_short_text_is_read_like_the_plain_reader(spark):
 def test_long_files_and_fields_do_not_overflow_the_stack(spark):
     text = "id,books\n" + '1,"' + 'a""\n' * 100_000 + '"\n' + "2,b\r\n" * 100_000
     table = frame(spark, "text string", [(text,)])
-    (closed, records) = table.select(csv_text.quotes_close("text"), csv_text.records("text")).first()
+    closed, records = table.select(csv_text.quotes_close("text"), csv_text.records("text")).first()
     assert closed and len(records) == 100_002
 
 

@@ -45,7 +45,8 @@ def test_duration_quantiles(spark, folder):
 
 def test_heavy_keys(spark, folder):
     loans = ask(folder, "SELECT book_pk::VARCHAR, book_customer_fk::VARCHAR, title FROM loans")
-    exact = bag(pair for row in loans for pair in zip(["id", "customer_id", "title"], row) if pair[1])
+    fields = ["id", "customer_id", "title"]
+    exact = bag(pair for row in loans for pair in zip(fields, row) if pair[1])
     found = {row[:2]: row[2] for row in tuples(queries.approx_heavy_keys(spark, folder))}
     threshold = max(len(loans) / 2000, 10)
     assert {key for key, count in exact.items() if count >= threshold} <= found.keys()

@@ -59,7 +59,7 @@ def test_header_names_are_the_same_in_python_and_in_spark(spark):
 def test_exact_and_truncated_integers(spark):
     whole = {"7": 7, " 007 ": 7, "+7.00": 7, "-3": -3, "300000000000000001.0": 300000000000000001}
     whole |= {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "0" * 50 + "1": 1}
-    never = dict.fromkeys([None, "NaN", "L-7", "7.", ".5", "1e3", "\t7", "7\n", "\u0667", str(2**63)])
+    never = dict.fromkeys([None, "NaN", "L-7", "7.", ".5", "1e3", "\t7", "7\n", "٧", str(2**63)])
     check(spark, numbers.exact_integer, whole | never | {"7.5": None})
     check(spark, numbers.truncated_integer, whole | never | {"7.9": 7, "-7.9": -7, "-0.5": 0})
 

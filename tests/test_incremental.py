@@ -63,7 +63,8 @@ def test_loans_and_summary_follow_deliveries(spark, tmp_path):
 def test_month_refresh_spares_untouched_months_and_finishes_after_a_stop(spark, tmp_path):
     folders = MonthFolders(spark, str(tmp_path))
     checkouts = {"1": "01/10/2024", "2": "01/11/2024", "3": "01/12/2024", "4": "02/12/2024"}
-    folders.create(frame(spark, "loans_raw", [loan(id_, out=day) for id_, day in checkouts.items()]))
+    extract = [loan(id_, out=day) for id_, day in checkouts.items()]
+    folders.create(frame(spark, "loans_raw", extract))
     deliveries = frame(
         spark,
         "loan_deliveries",

@@ -10,7 +10,7 @@ from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings
 
 
 def skewed(spark, size: int, hot: int, name: str):
-    """A third of the rows share the key ``hot``, a sixth have none and the rest nearly all differ."""
+    """A third of the rows share the key ``hot``, a sixth have none and most others differ."""
     number = F.col("id")
     key = F.when(number % 3 == 0, hot).when(number % 6 != 1, number % (size - 50))
     return spark.range(size, numPartitions=8).select(number.alias(name), key.alias("key"))

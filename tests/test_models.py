@@ -60,7 +60,7 @@ def test_predicted_durations_beat_the_median(spark, medium_tables):
 
 
 @pytest.mark.parametrize("model_class", [OverdueRiskModel, LoanDurationModel])
-def test_a_saved_model_scores_alike_without_later_returns(spark, small_tables, tmp_path, model_class):
+def test_a_saved_model_needs_no_later_returns(spark, small_tables, tmp_path, model_class):
     loans = loan_facts(spark, small_tables)
     scored, quality = model_class(spark, f"{tmp_path}/all").backtest(loans, CUTOFF)
     assert quality["held_out_loans"] > 100
@@ -84,7 +84,8 @@ def test_one_period_for_all_loans_does_not_leak_the_outcome(spark, medium_tables
 @pytest.mark.parametrize("history", [[], [loan("1", out="01/01/2024", back="05/01/2024")]])
 def test_predictions_exist_with_next_to_no_history(spark, tmp_path, model_class, history):
     stranger = loan("2", title=None, back="02/01/2025", period="-1 week", customer=None)
-    scored, _ = model_class(spark, str(tmp_path)).backtest(facts(spark, [*history, stranger]), CUTOFF)
+    loans = facts(spark, [*history, stranger])
+    scored, _ = model_class(spark, str(tmp_path)).backtest(loans, CUTOFF)
     assert 0 <= scored.first()[model_class.prediction] <= 1
 
 
@@ -176,7 +177,8 @@ def test_forecast_beats_last_quarter_and_ignores_the_future(spark, medium_tables
 
 def test_planted_second_cards_outscore_namesakes(spark):
     # Names made up for the test: sixteen common ones, and three rare ones that occur twice.
-    common = [f"{a} {b}" for a in ("Ann", "Boris", "Cy", "Dee") for b in ("Lee", "Roy", "Fox", "Wu")]
+    first_names, surnames = ("Ann", "Boris", "Cy", "Dee"), ("Lee", "Roy", "Fox", "Wu")
+    common = [f"{first} {last}" for first in first_names for last in surnames]
     planted = [
         ("Quillon Vashti", "VASHTI, Quillon"),
         ("Orlaith Brunhov", 'Órlaith "Orla" Brunhøv'),
@@ -184,7 +186,8 @@ def test_planted_second_cards_outscore_namesakes(spark):
     ]
     names = [name for pair in planted for name in pair] + common * 10
     cards = frame(spark, "customer_pk bigint, customer_name string", enumerate(names))
-    loans = facts(spark, [loan("1", f"V{n}", back="09/01/2025", customer=str(n)) for n in range(99)])
+    history = [loan("1", f"V{n}", back="09/01/2025", customer=str(n)) for n in range(99)]
+    loans = facts(spark, history)
     scores = {row[:2]: row[-1] for row in tuples(score_card_pairs(cards, loans))}
     assert all(scores.pop(pair) > 0.9 for pair in [(0, 1), (2, 3), (4, 5)])
     assert len(scores) == 16 * 9 and max(scores.values()) < 0.1

@@ -67,7 +67,8 @@ def test_positions_ranks_and_medians_span_partitions(spark):
     rows = frame(spark, "id bigint, value bigint", enumerate(values)).repartition(5)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = tuples(ordering.with_descending_rank(rows, "value", "id", "rank"))
-        smoothed = tuples(ordering.with_sliding_median(rows, ["id"], "value", 10, "m", block_rows=7))
+        medians = ordering.with_sliding_median(rows, ["id"], "value", 10, "median", block_rows=7)
+        smoothed = tuples(medians)
     assert sorted(ranked) == [(i, v, 1 + sum(o > v for o in values)) for i, v in enumerate(values)]
     assert sorted(smoothed) == [
         (i, v, median_low(values[max(i - 10, 0) : i + 11])) for i, v in enumerate(values)
@@ -122,7 +123,8 @@ def test_single_edit_links_connect_what_all_pairs_would(spark):
     for _ in range(400):
         text = chance.choice(sorted(texts))
         at = chance.randint(0, len(text))
-        texts.add(text[:at] + chance.choice(["", "c", "🦊", "cc"]) + text[at + chance.randrange(3) :])
+        inserted = chance.choice(["", "c", "🦊", "cc"])
+        texts.add(text[:at] + inserted + text[at + chance.randrange(3) :])
     texts = sorted(texts)
     table = frame(spark, "id bigint, text string", enumerate(texts))
     links = set(tuples(single_edit_links(table, "id", "text")))
@@ -173,6 +175,12 @@ def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark):
     assert 600 <= found["-1"] <= 900 and 990 <= found["-2"] <= 1290
 
 
+@pytest.mark.parametrize("size", [0, 3])
+def test_nothing_is_frequent_among_nulls(spark, size):
+    rows = frame(spark, "value string", [(None,)] * size)
+    assert tuples(sketches.frequent_values(rows, ["value"], 100)) == []
+
+
 def test_bloom_digest_never_calls_a_present_key_absent(spark):
     digest = sketches.bloom_digest(spark.range(0, 40_000, 2), "id")
     absent = [key for (key,) in tuples(sketches.surely_absent(spark.range(40_000), "id", digest))]

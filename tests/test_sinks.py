@@ -50,7 +50,10 @@ def test_save_modes(spark, sink):
 
 def test_sql_over_saved_tables_compares_text_exactly(spark, sink):
     sink.save("names", frame(spark, "id bigint, name string", [(1, "Ann"), (2, "Ann "), (3, "{}")]))
-    question = "WITH n AS (FROM names) SELECT id FROM n WHERE name IN (:name, '{}') ORDER BY id DESC;"
+    question = """
+        WITH listed AS (FROM names)
+        SELECT id FROM listed WHERE name IN (:name, '{}') ORDER BY id DESC;
+    """
     assert tuples(sink.query(question, ["names"], {"name": "Ann"})) == [(3,), (1,)]
     assert not spark.catalog.tableExists("names")
 

@@ -29,7 +29,9 @@ def test_quotes_tokens_and_short_records(spark, tmp_path, options):
     path.write_bytes(text.encode())
     rows = read_csv(spark, str(path), **options)
     assert rows.columns == ["Id", "No. of days"]
-    assert bag(rows) == bag([("1", '"2," x'), (None, None), (None, None), (" 3 ", None), ("4", "a\\")])
+    assert bag(rows) == bag(
+        [("1", '"2," x'), (None, None), (None, None), (" 3 ", None), ("4", "a\\")]
+    )
 
 
 @pytest.mark.parametrize("options", WAYS_TO_READ)
@@ -57,7 +59,8 @@ def test_stray_quotes_do_not_confuse_the_splits(spark, tmp_path):
     (tmp_path / "noise.csv").write_text(text)
     with settings(spark, splits_of(97)):
         records = tuples(read_records(spark, str(tmp_path)))
-    assert bag(plain_csv.read(record)[0][0] for record, _ in records) == bag(plain_csv.read(text)[0])
+    expected, _ = plain_csv.read(text)
+    assert bag(plain_csv.read(record)[0][0] for record, _ in records) == bag(expected)
 
 
 def test_a_split_read_refuses_a_quote_that_never_closes(spark, tmp_path):
@@ -75,7 +78,9 @@ def test_absent_and_empty_files_are_reported(spark, tmp_path, caplog):
     assert "absent.csv" in caplog.text
 
 
-@pytest.mark.parametrize(("days", "expected"), [([], []), ([3], [(3, 3)]), ([1, 7], [(1, 2), (3, 4), (5, 7)])])
+@pytest.mark.parametrize(
+    ("days", "expected"), [([], []), ([3], [(3, 3)]), ([1, 7], [(1, 2), (3, 4), (5, 7)])]
+)
 def test_day_ranges_cover_all_received_days(spark, days, expected):
     deliveries = frame(spark, "received_at timestamp_ntz", [(january(day, 23),) for day in days])
     ranges = replay.received_day_ranges(deliveries)

@@ -89,6 +89,7 @@ def test_an_alert_waits_for_the_end_of_the_day_but_for_no_further_row(spark, tmp
 
     batches = [
         [notice(1, 1, 9, "1"), notice(2, 1, 9, "2"), notice(3, 3, 9, "no id")],
+        [],
         [notice(4, 3, 17, "2", back="03/01/2025")],
         [notice(5, 8, 9, "1", back="08/01/2025"), notice(6, 8, 9, "3")],
     ]
@@ -97,14 +98,17 @@ def test_an_alert_waits_for_the_end_of_the_day_but_for_no_further_row(spark, tmp
         job.catch_up(feed)
         alerts_so_far.append(tuples(job.result()))
     first_alert = (1, date(2025, 1, 3), 1, 1, 1)
-    assert alerts_so_far == [[], [], [first_alert]]
+    assert alerts_so_far == [[], [], [], [first_alert]]
     for _ in range(2):
         job.close_day(date(2025, 1, 8))
     assert sorted(tuples(job.result())) == [first_alert, (3, date(2025, 1, 8), 6, 1, 6)]
 
 
 def test_a_job_can_keep_running(spark, tmp_path):
-    notices = [(1, january(2), january(2), *loan("1", back="x")), (2, january(1), january(3), *loan("1"))]
+    notices = [
+        (1, january(2), january(2), *loan("1", back="x")),
+        (2, january(1), january(3), *loan("1")),
+    ]
     feeds = as_feed([frame(spark, "loan_deliveries", [row]) for row in notices])
     job = loans.ReturnMatcher(spark, str(tmp_path))
     query = job.start(next(feeds), interval="100 milliseconds")
