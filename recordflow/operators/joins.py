@@ -39,7 +39,7 @@ class HotKeys:
         """The keys that hold over half of one task's fair share of ``rows``, if there are any."""
         counts = (
             rows.select(F.xxhash64(*map(column, keys)).alias("hash"))
-            .sample(_PROBE_FRACTION, seed=1)
+            .sample(fraction=_PROBE_FRACTION, seed=1)
             .rollup("hash")
             .count()
             .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
@@ -77,7 +77,7 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` on equally named and typed keys, keeping the column order.
 
-    A lookup within the broadcast threshold is broadcast. Beyond it, the key columns of ``rows``
+    Spark broadcasts a lookup that is within its threshold. Beyond it, the key columns of ``rows``
     are probed at once for hot keys, which are then salted. Where ``rows`` is costly to compute,
     ``probe`` can name a cheaper table with the same keys. Pass ``lookup_repeats`` if one key may
     also have very many lookup rows; those are then spread in the same way.
@@ -90,10 +90,7 @@ def lookup_join(
     if only_filters:
         lookup, added = lookup.select(*map(column, keys)), []
 
-    if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(lookup), keys, how)
-    elif any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
-        # Equal values of different types hash differently, so they could not be salted alike.
+    if fits_broadcast(lookup) or not _hash_alike(rows, lookup, keys):
         joined = rows.join(lookup, keys, how)
     else:
         lookup, hot_in_lookup = lookup.where(all_present(keys)), None
@@ -114,6 +111,11 @@ def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
     return joined
 
 
+def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Equal values of different types hash differently, so they cannot be salted alike."""
+    return all(dict(rows.dtypes)[key] == dict(lookup.dtypes)[key] for key in keys)
+
+
 def _salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -31,6 +31,12 @@ def test_salting_changes_no_result(spark, how, hot_in_lookup):
         assert digest(salted) == digest(rows.join(lookup, "key", how))
 
 
+def test_the_probe_finds_the_same_keys_every_time(spark):
+    near_the_line = spark.range(6000, numPartitions=4).select((F.col("id") % 8).alias("key"))
+    found = [HotKeys.find(near_the_line, ["key"]) for _ in range(3)]
+    assert found[0] and found == [found[0]] * 3
+
+
 def test_no_task_gets_a_whole_hot_key(spark):
     rows = skewed(spark, 60_000, 2, "row").repartition(32)
     counts = rows.groupBy("key").count()
