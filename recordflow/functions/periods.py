@@ -17,6 +17,9 @@ from recordflow.functions.text import WHITE_SPACE_PATTERN
 # Days per unit. The first unit that the text mentions anywhere, in this order, applies.
 UNIT_DAYS = {"week": 7, "day": 1}
 
+# Most loans are for a few whole weeks. Spelt plainly, these are looked up instead of being parsed.
+_PLAIN_PERIODS = {"2 weeks": 14, "3 weeks": 21, "1 week": 7, "4 weeks": 28}
+
 _LEADING_COUNT = rf"\A{WHITE_SPACE_PATTERN}*+([+-]?[0-9]{{1,9}}){WHITE_SPACE_PATTERN}"
 
 
@@ -37,7 +40,8 @@ def period_days(value: ColumnOrName, errors: OnError = "null") -> Column:
     An unreadable period gives null too, or stops the job with ``errors="raise"``.
     """
     text = column(value)
-    days = _unit_days(text) * F.regexp_extract(text, _LEADING_COUNT, 1).try_cast("long")
+    parsed = _unit_days(text) * F.regexp_extract(text, _LEADING_COUNT, 1).try_cast("long")
+    days = F.coalesce(*(F.when(text == plain, n) for plain, n in _PLAIN_PERIODS.items()), parsed)
     if errors == "null":
         return days
     failed = is_unreadable_period(text)

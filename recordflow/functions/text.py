@@ -69,8 +69,11 @@ def trim_text(value: ColumnOrName) -> Column:
 def fold_text(value: ColumnOrName) -> Column:
     """The form in which case and spacing don't matter; null if there is only white space."""
     text = column(value)
-    spaced = F.trim(F.regexp_replace(text, f"{WHITE_SPACE_PATTERN}+", " "))
-    return F.when(text.rlike(f"[^{WHITE_SPACE_PATTERN}]"), F.lower(spaced))
+    # Replacing costs far more than checking, and single-spaced ASCII has nothing to replace.
+    is_tidy = text.rlike(r"\A[!-~][ -~]*\z") & ~text.contains("  ")
+    has_content = text.rlike(f"[^{WHITE_SPACE_PATTERN}]")
+    respaced = F.regexp_replace(text, f"{WHITE_SPACE_PATTERN}+", " ")
+    return F.lower(F.trim(F.when(is_tidy, text).when(has_content, respaced)))
 
 
 def strip_quotes(value: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.keys import duplicate_key_rows
+from recordflow.operators.keys import repeated_keys
 from recordflow.plans.keyed import TYPED_FIELDS
 from recordflow.sinks.base import Sink
 from recordflow.workspace import materialize
@@ -23,23 +23,22 @@ def deduplicate_loans(loans: DataFrame, target: Sink) -> None:
     smallest customer, title and period; null always loses. ``key_rows`` says how many competed.
     Only the rows of repeated ids are ranked.
     """
-    numbered = materialize(loans.withColumn("row_no", F.monotonically_increasing_id()), "loans")
+    counted = lookup_join(loans, repeated_keys(loans, "book_pk"), "book_pk").fillna({"key_rows": 1})
+    counted = materialize(counted.withColumn("row_no", F.monotonically_increasing_id()), "loans")
+    alone, contested = counted.where("key_rows = 1"), counted.where("key_rows > 1")
     smallest_wins = [
         -F.unix_date("book_returned_date"),
         -F.unix_date("book_checkout_date"),
         *map(F.col, ["book_customer_fk", "book_name", "maximum_days_to_borrow", "row_no"]),
     ]
     ranking = F.struct(*(part for value in smallest_wins for part in (value.isNull(), value)))
-    winners = (
-        duplicate_key_rows(numbered, "book_pk")
-        .groupBy("book_pk", "key_rows")
-        .agg(F.min_by("row_no", ranking).alias("winner"))
-    )
-    judged = lookup_join(numbered, materialize(winners, "winners"), "book_pk")
-    survives = F.col("winner").isNull() | (F.col("winner") == F.col("row_no"))
-    key_rows = F.coalesce("key_rows", F.lit(1)).alias("key_rows")
-    target.save(DISCARDED_TABLE, judged.where(~survives).select(*TYPED_FIELDS))
-    target.save(SURVIVORS_TABLE, judged.where(survives).select(*TYPED_FIELDS, key_rows))
+    winners = contested.groupBy("book_pk").agg(F.min_by("row_no", ranking).alias("row_no"))
+    # Row numbers are unique, so these joins are balanced even where one id is everywhere.
+    winners = materialize(winners.select("row_no"), "winners")
+    discarded = contested.join(winners, "row_no", "left_anti")
+    survivors = alone.unionByName(contested.join(winners, "row_no", "left_semi"))
+    target.save(DISCARDED_TABLE, discarded.select(*TYPED_FIELDS))
+    target.save(SURVIVORS_TABLE, survivors.select(*TYPED_FIELDS, "key_rows"))
 
 
 def double_entered_loans(loans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import joined_labels
+from recordflow.functions.columns import column, joined_labels
 from recordflow.functions.text import is_missing, missing_to_null
 from recordflow.operators.joins import with_lookups
 from recordflow.operators.keys import repeated_keys
@@ -57,11 +57,18 @@ def quarantine_loans(raw: DataFrame, customers: DataFrame, target: Sink) -> dict
 
     Returns, and logs, the number of rows per reason.
     """
-    judged = materialize(with_reasons(raw, customers), "judged-loans")
     is_clean = F.col("reasons") == ""
+    # Each row is stored in only the form in which it will be saved.
+    judged = with_reasons(raw, customers).select(
+        *(F.when(is_clean, column(name)).alias(name) for name in keyed.TYPED_FIELDS),
+        *(F.when(~is_clean, column(name)).alias(name) for name in raw.columns),
+        "reasons",
+    )
+    judged = materialize(judged, "judged-loans")
+    quarantined = judged.where(~is_clean).drop(*keyed.TYPED_FIELDS)
     target.save(ACCEPTED_TABLE, judged.where(is_clean).select(*keyed.TYPED_FIELDS))
-    target.save(QUARANTINE_TABLE, judged.where(~is_clean).select(*raw.columns, "reasons"))
-    reasons = judged.where(~is_clean).select(F.explode(F.split("reasons", ",")).alias("reason"))
+    target.save(QUARANTINE_TABLE, quarantined)
+    reasons = quarantined.select(F.explode(F.split("reasons", ",")).alias("reason"))
     rows_per_reason = dict(sorted(reasons.groupBy("reason").count().collect()))
     for reason, count in rows_per_reason.items():
         log.warning("%d rows were quarantined as %s", count, reason)

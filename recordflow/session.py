@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Compressed text takes far more work per byte than the default split size assumes.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Successive runs and micro-batches repeat their plans, so they can share generated code.
