@@ -1,7 +1,11 @@
-"""Folder bookkeeping on whichever file system Spark is configured to reach."""
+"""Small bookkeeping files on whichever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,18 +26,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside ``folder`` in ascending order; none if there is no such folder."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``; none if there is no such folder."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        for entry in system.listStatus(location):
+            yield entry.getPath().getName()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file appear with all its ``text`` at once, or raise ``FileExistsError``."""
     system, location = resolve(spark, path)
-    system.create(location, False).close()
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def file_name(path: str) -> str:

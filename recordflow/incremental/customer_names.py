@@ -31,14 +31,14 @@ class NameHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tables = TableGroup(spark, folder, {HISTORY: "customer_pk"})
+        self.tables = TableGroup(spark, folder)
 
     def create(self, raw_customers: DataFrame) -> None:
         """Start from each customer's smallest name in the full extract, unless already started."""
         if self.tables.exists(HISTORY):
             return
         names = keyed.customer_names(keyed.typed_customers(raw_customers)).dropna()
-        with self.tables.commit("extract"):
+        with self.tables.commit():
             observed = self.tables.append(OBSERVED, unversioned(names.toDF(*keyed.SUMMARY_KEY)))
             self.tables.replace(HISTORY, self._versions(observed))
 
@@ -51,7 +51,7 @@ class NameHistory:
             mentioned = received.select("customer_pk").distinct()
             observed = self.tables.read(OBSERVED, matching=mentioned)
             one_per_instant = latest_per_key(observed, ["customer_pk", "exported_at"], ["row_id"])
-            self.tables.replace_keys(HISTORY, self._versions(one_per_instant))
+            self.tables.replace_keys(HISTORY, self._versions(one_per_instant), "customer_pk")
 
     def history(self) -> DataFrame:
         return self.tables.read(HISTORY)

@@ -26,14 +26,13 @@ class LoanTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        keys = {LOANS: "book_pk", SET_ASIDE: "row_id", SUMMARY: "customer_pk"}
-        self.tables = TableGroup(spark, folder, keys)
+        self.tables = TableGroup(spark, folder)
 
     def create(self, raw_loans: DataFrame, raw_customers: DataFrame | None = None) -> None:
         """Start from the full extracts, unless that has been done already."""
         if self.tables.exists(LOANS):
             return
-        with self.tables.commit("extract"):
+        with self.tables.commit():
             loans = self.tables.replace(LOANS, unversioned(keyed.typed_loans(raw_loans)))
             if raw_customers is not None:
                 customers = self.tables.replace(CUSTOMERS, keyed.typed_customers(raw_customers))
@@ -44,7 +43,7 @@ class LoanTables:
         self.tables.require(LOANS)
         received = days.received(deliveries)
         with self.tables.commit():
-            self.tables.replace_keys(SET_ASIDE, keyless_loans(received))
+            self.tables.replace_keys(SET_ASIDE, keyless_loans(received), "row_id")
             versions = keyed.typed_loans(received, keep=VERSION_ORDER)
             merged = merge_latest(self.tables, LOANS, versions, "book_pk")
             if self.tables.exists(SUMMARY):
@@ -67,4 +66,4 @@ class LoanTables:
         affected = materialize(versions.select("book_customer_fk").dropna().distinct(), "affected")
         their_loans = self.tables.read(LOANS, matching=affected)
         summary = keyed.loans_per_customer(their_loans, self.tables.read(CUSTOMERS))
-        self.tables.replace_keys(SUMMARY, summary, keys=affected.toDF("customer_pk"))
+        self.tables.replace_keys(SUMMARY, summary, "customer_pk", affected.toDF("customer_pk"))

@@ -32,20 +32,25 @@ def latest_loans(deliveries: DataFrame) -> DataFrame:
     return latest_per_key(typed_loans(deliveries, keep=VERSION_ORDER), ["book_pk"], VERSION_ORDER)
 
 
+def newer_versions(versions: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The latest of ``versions`` per key, unless ``stored`` has that version or a later one."""
+    delivered_before = stored.where(F.col("row_id").isNotNull()).select(key, *VERSION_ORDER)
+    rivals = lookup_join(delivered_before, versions, key, "left_semi", lookup_repeats=True)
+    contenders = versions.withColumn("_stored", F.lit(False)).unionByName(
+        rivals.withColumn("_stored", F.lit(True)), allowMissingColumns=True
+    )
+    winners = latest_per_key(contenders, [key], [*VERSION_ORDER, "_stored"])
+    return winners.where(~F.col("_stored")).drop("_stored")
+
+
 def merge_latest(tables: TableGroup, table: str, versions: DataFrame, key: str) -> DataFrame:
-    """Store, and return, the latest of ``versions`` per key unless the table has a later one.
+    """Let the :func:`newer_versions` replace the stored rows of their keys, and return them.
 
     The table keeps each row's version, so a late or repeated row changes nothing, and the result
     doesn't depend on how the versions are split into runs.
     """
-    contenders = versions.withColumn("_stored", F.lit(False))
-    if tables.exists(table):
-        stored = tables.read_unresolved(table).where(F.col("row_id").isNotNull())
-        stored = stored.select(key, *VERSION_ORDER, F.lit(True).alias("_stored"))
-        rivals = lookup_join(stored, versions, key, "left_semi", lookup_repeats=True)
-        contenders = contenders.unionByName(rivals, allowMissingColumns=True)
-    winners = latest_per_key(contenders, [key], [*VERSION_ORDER, "_stored"])
-    return tables.replace_keys(table, winners.where(~F.col("_stored")).drop("_stored"))
+    winners = newer_versions(versions, tables.read_unresolved(table), key)
+    return tables.replace_keys(table, winners, key)
 
 
 def loan_change_feed(loans: DataFrame, deliveries: DataFrame) -> DataFrame:

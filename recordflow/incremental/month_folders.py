@@ -2,42 +2,53 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.errors import SourceError
 from recordflow.functions.dates import month_label, month_number
-from recordflow.incremental.merging import latest_loans
+from recordflow.incremental.merging import newer_versions, unversioned
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.keys import total
 from recordflow.plans.keyed import TYPED_FIELDS, typed_loans
 from recordflow.sinks.table_group import TableGroup
+from recordflow.sources.schemas import VERSION_ORDER
 from recordflow.workspace import materialize
 
 MONTH = "checkout_month"
 
 _SCHEMA = (
     "book_pk bigint, book_name string, book_checkout_date date, book_returned_date date, "
-    f"maximum_days_to_borrow string, book_customer_fk bigint, {MONTH} string"
+    "maximum_days_to_borrow string, book_customer_fk bigint, exported_at timestamp_ntz, "
+    f"row_id bigint, {MONTH} string"
 )
 _COUNTS = ("rows_before", "rows_removed", "rows_added")
 
 
 def _with_month(loans: DataFrame) -> DataFrame:
-    return loans.select(*TYPED_FIELDS, month_label(month_number("book_checkout_date")).alias(MONTH))
+    month = month_number("book_checkout_date").alias(MONTH)
+    return loans.select(*TYPED_FIELDS, *VERSION_ORDER, month).withColumn(MONTH, month_label(MONTH))
 
 
 class MonthFolders:
-    """Loans under ``<folder>/checkout_month=YYYY-MM``; those without a date are in ``unknown``."""
+    """Loans under ``<folder>/checkout_month=YYYY-MM``; those without a date are in ``unknown``.
+
+    Swapping folders is not atomic, so a refresh first saves the new rows of its months in a
+    journal. If it is stopped after that, the next refresh begins by finishing it from the journal.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._journal = TableGroup(spark, f"{self.folder}/_journal")
 
     def create(self, raw_loans: DataFrame) -> None:
-        """Replace everything stored by the loans of a full extract."""
-        self._write(_with_month(typed_loans(raw_loans)), "static")
+        """Start from the loans of a full extract, unless that has been done already."""
+        if self._journal.note("created"):
+            return
+        with self._journal.commit():
+            self._replace_months(_with_month(unversioned(typed_loans(raw_loans))))
+            self._journal.set_note("created", True)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.folder)
@@ -45,31 +56,30 @@ class MonthFolders:
     def refresh(self, deliveries: DataFrame, name: str) -> DataFrame:
         """Replace the rows of each delivered id by its latest version, and report on every month.
 
-        Only months that lose or gain a row are rewritten. Their new rows are first saved under the
-        refresh's ``name``, because swapping folders is not atomic: repeating a stopped refresh by
-        that name finishes it from the saved rows, whatever state the folders were left in.
+        Only months that lose or gain a row are rewritten, and a version no newer than the stored
+        one changes nothing. Repeating the last refresh under its ``name`` gives its report again.
         """
-        if not re.fullmatch(r"[\w-]+", name):
-            raise ValueError(f"{name!r} is not a usable name for a refresh")
-        journal = TableGroup(self.spark, f"{self.folder}/_refreshes/{name}")
-        if not journal.has_commit("planned"):
-            with journal.commit("planned"):
-                self._plan(_with_month(latest_loans(deliveries)), journal)
-        months = journal.read("months")
-        if not journal.has_commit("applied"):
-            with journal.commit("applied"):
-                self._apply(months, journal.read("rows"))
+        if not self._journal.note("created"):
+            raise SourceError(f"{self.folder} has not been created from a full extract yet")
+        self._finish_pending()
+        if self._journal.note("refresh") != name:
+            with self._journal.commit():
+                self._plan(typed_loans(deliveries, keep=VERSION_ORDER))
+                self._journal.set_note("refresh", name)
+                self._journal.set_note("pending", True)
+            self._finish_pending()
         stored = self.read().groupBy(MONTH).agg(F.count("*").alias("rows_after"))
-        report = months.join(stored, MONTH, "left").fillna(0, ["rows_after"])
+        report = self._journal.read("months").join(stored, MONTH, "left").fillna(0, ["rows_after"])
         return report.select(MONTH, *_COUNTS, "rows_after", "rewritten")
 
-    def _plan(self, delivered: DataFrame, journal: TableGroup) -> None:
-        delivered = materialize(delivered, "latest-loans")
-        replaced = delivered.select("book_pk", F.lit("removed").alias("fate"))
+    def _plan(self, versions: DataFrame) -> None:
+        stored = self.read()
+        added = materialize(_with_month(newer_versions(versions, stored, "book_pk")), "new-loans")
+        replaced = added.select("book_pk", F.lit("removed").alias("fate"))
         rows = (
-            lookup_join(self.read(), replaced, "book_pk")
+            lookup_join(stored, replaced, "book_pk")
             .fillna({"fate": "kept"})
-            .unionByName(delivered.withColumn("fate", F.lit("added")))
+            .unionByName(added.withColumn("fate", F.lit("added")))
         )
         fate = F.col("fate")
         counts = rows.groupBy(MONTH).agg(
@@ -78,23 +88,30 @@ class MonthFolders:
             total(fate == "added").alias("rows_added"),
             F.bool_or(fate != "kept").alias("rewritten"),
         )
-        touched = self._month_names(journal.replace("months", counts).where("rewritten"))
+        touched = self._month_names(self._journal.replace("months", counts).where("rewritten"))
         staying = rows.where(F.col(MONTH).isin(touched) & (fate != "removed"))
-        journal.replace("rows", staying.drop("fate"))
+        self._journal.replace("rows", staying.drop("fate"))
+
+    def _finish_pending(self) -> None:
+        if self._journal.note("pending"):
+            with self._journal.commit():
+                self._apply(self._journal.read("months"), self._journal.read("rows"))
+                self._journal.set_note("pending", False)
 
     def _apply(self, months: DataFrame, rows: DataFrame) -> None:
-        self._write(rows, "dynamic")
+        self._replace_months(rows)
         # A dynamic overwrite passes over a month that gets no rows.
         emptied = months.where("rows_added = 0 AND rows_removed = rows_before")
         for month in self._month_names(emptied):
             no_rows = rows.drop(MONTH).where(F.lit(False))
             no_rows.write.mode("overwrite").parquet(f"{self.folder}/{MONTH}={month}")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _replace_months(self, rows: DataFrame) -> None:
         # Rebalancing gathers each month into few files, but splits one too large for a task.
         writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.folder)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
     @staticmethod
     def _month_names(months: DataFrame) -> list[str]:
+        """At most as many names as the calendar has months."""
         return [month for (month,) in months.select(MONTH).collect()]

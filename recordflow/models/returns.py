@@ -12,16 +12,15 @@ from datetime import date
 from typing import ClassVar
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.models import habits
-from recordflow.operators.sizing import spread
+from recordflow.models.metrics import probability_quality
 from recordflow.sinks.table_group import TableGroup
-from recordflow.workspace import materialize
+from recordflow.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ class ReturnModel(ABC):
         scored = materialize(scored, "scored-loans")
         quality = self._quality(scored.dropna(subset=[self.actual]), training)
         log.info("%s on checkouts from %s: %s", type(self).__name__, cutoff, quality)
-        with self.tables.commit("backtest"):
+        with self.tables.commit():
             figures = (F.lit(value).cast("double").alias(name) for name, value in quality.items())
             self.tables.replace("quality", self._one_row(*figures))
         return scored, quality
@@ -79,22 +78,25 @@ class ReturnModel(ABC):
         training = inputs.dropna(subset=[self.actual]).where(F.col("book_returned_date") < before)
         (average,) = training.agg(F.avg(habits.keeping_time())).first()
         excess = habits.keeping_time() - (average or 0.0)
-        with self.tables.commit("training"):
+        with self.tables.commit():
             known = self.tables.replace("habits", habits.summarise_habits(training, excess))
             intercept, weights = 0.0, [0.0] * len(_features())
             if average is not None:
-                examples = habits.with_habits(spread(training), known, own_excess=excess).select(
-                    array_to_vector(F.array(*_features())).alias("features"),
-                    self._label().alias("label"),
-                )
-                fitted = self._estimator().fit(examples)
-                intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+                intercept, weights = self._fit(habits.with_habits(training, known, excess))
             self.tables.replace(
                 "weights",
                 self._one_row(F.lit(intercept).alias("intercept"), F.lit(weights).alias("weights")),
             )
         return training
 
+    def _fit(self, featured: DataFrame) -> tuple[float, list[float]]:
+        examples = featured.select(F.array(*_features()).alias("values"), self._label().alias("label"))
+        # An estimator makes several passes, each of which would repeat the joins.
+        with cached(examples):
+            vectors = examples.select(array_to_vector("values").alias("features"), "label")
+            fitted = self._estimator().fit(vectors)
+        return fitted.intercept, fitted.coefficients.toArray().tolist()
+
     def _score(self, inputs: DataFrame) -> DataFrame:
         intercept, weights = self.tables.read("weights").first()
         margin = sum((feature * weight for feature, weight in zip(_features(), weights)), intercept)
@@ -152,15 +154,12 @@ class OverdueRiskModel(ReturnModel):
         return 1 / (1 + F.exp(-margin))
 
     def _quality(self, scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
-        labelled = scored.withColumn("label", self._label())
-        totals = labelled.agg(F.count("*"), F.avg("label"), F.avg(self.prediction))
-        loans, share, mean = totals.first()
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=self.prediction)
+        quality = probability_quality(scored, self.actual, self.prediction)
         return {
-            "held_out_loans": loans,
-            "overdue_share": share,
-            "mean_probability": mean,
-            "area_under_roc": evaluator.evaluate(labelled) if loans else None,
+            "held_out_loans": quality.cases,
+            "overdue_share": quality.positive_share,
+            "mean_probability": quality.mean_probability,
+            "area_under_roc": quality.area_under_roc,
         }
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,70 +17,120 @@ from recordflow import filesystem
 from recordflow.errors import PublishError, SourceError
 from recordflow.operators.joins import lookup_join
 
-_SNAPSHOT, _ADDED, _CHANGED = "snapshot", "added", "changed"
+# Beside its own columns, a change says whether it is a row or only removes its key, and which
+# write to the table it belongs to.
+_LIVE, _REVISION = "_live", "_revision"
+
+
+@dataclass
+class _Table:
+    """Where a table lies: folders of plain ``rows``, then folders of ``changes`` by ``key``."""
+
+    schema: dict[str, Any]
+    rows: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    key: str | None = None
+    revision: int = 0
+
+
+@dataclass
+class _Manifest:
+    """The state of all tables after ``number`` commits."""
+
+    number: int = 0
+    tables: dict[str, _Table] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Manifest:
+        saved = json.loads(text)
+        tables = {name: _Table(**table) for name, table in saved["tables"].items()}
+        return cls(saved["number"], tables, saved["notes"])
 
 
 class TableGroup:
     """Tables under one folder whose writes become visible together or not at all.
 
-    Each write goes to a new subfolder of its table, and an empty marker file then commits all the
-    writes of a run. Nothing is overwritten, so a run that stops halfway leaves the last good state
-    readable, and a run writes only the rows it changes, however large the table is.
+    Spark writes each result to a new subfolder of its table, and one small JSON file then names
+    the folders that count. Nothing is overwritten, so a run that stops halfway leaves the last good
+    state readable, and a run writes only the rows it changes, however large the table is.
 
-    Tables named in ``keys`` are changed by key; the others are appended to. There may be any
-    number of readers but only one writer at a time.
+    A table is either appended to or changed by key. Its changes are merged into one folder
+    whenever there are more than ``max_change_folders``. There may be any number of readers but only
+    one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, max_change_folders: int = 16):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._keys = dict(keys or {})
-        self._schemas: dict[str, StructType] = {}
-        self._open_commit: str | None = None
+        self._max_change_folders = max_change_folders
+        self._uncommitted: _Manifest | None = None
+        self._last_seen = 0
 
     @contextmanager
-    def commit(self, label: str = "run") -> Iterator[None]:
+    def commit(self) -> Iterator[None]:
         """Commit the block's writes if it ends without an error. Its own reads already see them."""
-        earlier = self._markers()
-        self._open_commit = f"{len(earlier):010d}_{uuid.uuid4().hex}"
+        manifest = self._uncommitted = self._manifest()
+        manifest.number += 1
         try:
             yield
-            if self._markers() != earlier:
-                raise PublishError(f"another job has written to {self.folder} in the meantime")
-            marker = f"{self.folder}/_commits/{self._open_commit}-{label}"
-            filesystem.create_marker(self.spark, marker)
         finally:
-            self._open_commit = None
+            self._uncommitted = None
+        path = self._commit_file(manifest.number)
+        try:
+            filesystem.create_file(self.spark, path, json.dumps(asdict(manifest)))
+        except FileExistsError as error:
+            raise PublishError(f"another job has written to {self.folder} meanwhile") from error
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """A small value that was committed with the tables, such as how far a feed was read."""
+        return self._manifest().notes.get(name, default)
+
+    def set_note(self, name: str, value: Any) -> None:
+        self._writable().notes[name] = value
 
-    def has_commit(self, label: str) -> bool:
-        return any(marker.partition("-")[2] == label for marker in self._markers())
+    def names(self) -> list[str]:
+        return sorted(self._manifest().tables)
 
     def exists(self, table: str) -> bool:
-        return bool(self._layers(table))
+        return table in self.names()
 
-    def require(self, table: str) -> list[str]:
-        """The folders that make up a table, which must have been created."""
-        layers = self._layers(table)
-        if not layers:
-            raise SourceError(f"{self.folder} has no table {table} yet")
-        return layers
+    def require(self, table: str) -> None:
+        """Raise :class:`SourceError` unless the table has been created."""
+        self._table(table)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, return them as stored."""
-        return self._write(table, _SNAPSHOT, rows)
+        folder = self._write(table, "snapshot", rows)
+        stored = self._writable().tables[table] = _Table(rows.schema.jsonValue(), [folder])
+        return self._scan(stored, [folder])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        if table in self._keys:
-            raise ValueError(f"{table} is changed by key, not appended to")
-        return self._write(table, _ADDED, rows)
-
-    def replace_keys(self, table: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace all stored rows of their keys, and remove the other ``keys``."""
-        changes = rows.withColumn("_live", F.lit(True))
-        if keys is not None:
-            changes = changes.unionByName(keys.select(self._keys[table]), allowMissingColumns=True)
-        changes = changes.withColumn("_commit", F.lit(len(self._markers())))
-        return self._write(table, _CHANGED, changes).where("_live").drop("_live", "_commit")
+        stored = self._writable().tables.setdefault(table, _Table(rows.schema.jsonValue()))
+        if stored.key:
+            raise ValueError(f"{table} is changed by {stored.key}, not appended to")
+        stored.rows.append(self._write(table, "added", rows))
+        return self._scan(stored, stored.rows[-1:])
+
+    def replace_keys(
+        self, table: str, rows: DataFrame, key: str, clear: DataFrame | None = None
+    ) -> DataFrame:
+        """Let ``rows`` replace the stored rows of their ``key`` and of the keys in ``clear``."""
+        stored = self._writable().tables.setdefault(table, _Table(rows.schema.jsonValue()))
+        if stored.key not in (None, key):
+            raise ValueError(f"{table} is changed by {stored.key}, not by {key}")
+        stored.key, stored.revision = key, stored.revision + 1
+        changes = rows.withColumn(_LIVE, F.lit(True))
+        if clear is not None:
+            changes = changes.unionByName(clear.select(key), allowMissingColumns=True)
+        changes = changes.withColumn(_REVISION, F.lit(stored.revision))
+        folder = self._write(table, "changed", changes)
+        stored.changes.append(folder)
+        if len(stored.changes) > self._max_change_folders:
+            every_change = self._scan_changes(stored, stored.changes)
+            newest = _newest_changes(every_change, every_change, key)
+            stored.changes = [self._write(table, "changed", newest)]
+        return _live_rows(self._scan_changes(stored, [folder]))
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows as of now; later commits don't affect the result.
@@ -91,55 +144,81 @@ class TableGroup:
                 return rows
             return lookup_join(rows, matching, matching.columns, "left_semi")
 
-        layers = self.require(table)
-        changed = [layer for layer in layers if layer.endswith(_CHANGED)]
-        if not changed:
-            return picked(self._scan(layers))
-        key, changes = self._keys[table], self._scan(changed)
-        current = picked(changes.where("_live"))
-        if len(changed) > 1:
-            newest = changes.groupBy(key).agg(F.max("_commit").alias("_commit"))
-            current = lookup_join(current, newest, [key, "_commit"], "left_semi", probe=changes)
-        current = current.drop("_live", "_commit")
-        if layers == changed:
-            return current
-        snapshot = self._scan(layers[:1])
+        stored = self._table(table)
+        if not stored.changes:
+            return picked(self._scan(stored, stored.rows))
+        key, changes = stored.key, self._scan_changes(stored, stored.changes)
+        changed = picked(changes)
+        if len(stored.changes) > 1:
+            changed = _newest_changes(changed, changes, key)
+        if not stored.rows:
+            return _live_rows(changed)
+        snapshot = self._scan(stored, stored.rows)
         unchanged = lookup_join(
             picked(snapshot), changes, key, "left_anti", lookup_repeats=True, probe=snapshot
         )
-        return unchanged.unionByName(current)
+        return unchanged.unionByName(_live_rows(changed))
 
     def read_unresolved(self, table: str) -> DataFrame:
         """A plain scan: the current rows together with replaced ones not yet compacted away."""
-        return self._scan(self.require(table)).drop("_live", "_commit")
+        stored = self._table(table)
+        return self._scan(stored, stored.rows + stored.changes)
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder, so that reading it no longer has to apply changes."""
-        with self.commit("compaction"):
+        with self.commit():
             self.replace(table, self.read(table))
 
-    def _markers(self) -> list[str]:
-        return filesystem.child_names(self.spark, f"{self.folder}/_commits")
+    def _manifest(self) -> _Manifest:
+        if self._uncommitted:
+            return self._uncommitted
+        # Commits are numbered without gaps, so the latest is found without listing them all.
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._commit_file(self._last_seen + step)):
+                self._last_seen += step
+                step *= 2
+            else:
+                step //= 2
+        if not self._last_seen:
+            return _Manifest()
+        text = filesystem.read_text(self.spark, self._commit_file(self._last_seen))
+        return _Manifest.from_json(text)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}.json"
+
+    def _writable(self) -> _Manifest:
+        if self._uncommitted is None:
+            raise ValueError("tables can only be written inside commit()")
+        return self._uncommitted
 
-    def _layers(self, table: str) -> list[str]:
-        """The paths of the table's last snapshot and of all that was committed after it."""
-        visible = {marker.partition("-")[0] for marker in self._markers()} | {self._open_commit}
-        names = filesystem.child_names(self.spark, f"{self.folder}/{table}")
-        names = [name for name in names if name.partition("-")[0] in visible]
-        last_snapshot = max((name for name in names if name.endswith(_SNAPSHOT)), default="")
-        return [f"{self.folder}/{table}/{name}" for name in names if name >= last_snapshot]
+    def _table(self, table: str) -> _Table:
+        stored = self._manifest().tables.get(table)
+        if stored is None:
+            raise SourceError(f"{self.folder} has no table {table} yet")
+        return stored
 
-    def _write(self, table: str, kind: str, rows: DataFrame) -> DataFrame:
-        if self._open_commit is None:
-            raise ValueError("tables can only be written inside commit()")
-        if any(f"/{table}/{self._open_commit}-" in path for path in self._schemas):
-            raise ValueError(f"{table} has already been written in this commit")
-        path = f"{self.folder}/{table}/{self._open_commit}-{kind}"
-        rows.write.parquet(path)
-        self._schemas[path] = rows.schema
-        return self._scan([path])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if paths[-1] not in self._schemas:
-            self._schemas[paths[-1]] = self.spark.read.parquet(paths[-1]).schema
-        return self.spark.read.schema(self._schemas[paths[-1]]).parquet(*paths)
+    def _write(self, table: str, kind: str, rows: DataFrame) -> str:
+        folder = f"{table}/{self._writable().number:010d}_{uuid.uuid4().hex}-{kind}"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        return folder
+
+    def _scan(self, stored: _Table, folders: Sequence[str], **extra_types: str) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        for name, kind in extra_types.items():
+            schema.add(name, kind)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
+
+    def _scan_changes(self, stored: _Table, folders: Sequence[str]) -> DataFrame:
+        return self._scan(stored, folders, **{_LIVE: "boolean", _REVISION: "integer"})
+
+
+def _live_rows(changes: DataFrame) -> DataFrame:
+    return changes.where(_LIVE).drop(_LIVE, _REVISION)
+
+
+def _newest_changes(wanted: DataFrame, every_change: DataFrame, key: str) -> DataFrame:
+    """Those of the ``wanted`` changes that no later change of their key has overtaken."""
+    newest = every_change.groupBy(key).agg(F.max(_REVISION).alias(_REVISION))
+    return lookup_join(wanted, newest, [key, _REVISION], "left_semi", probe=every_change)

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.session import is_single_process
 from recordflow.sinks.table_group import TableGroup
 
+_LAST_BATCH = "last_batch"
+
 # State grows with the number of loans or customers, so it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,15 +40,14 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class FeedJob(ABC):
     """A streaming job whose tables and checkpoint lie together in ``folder``.
 
-    Spark may hand over a batch again after a stop. All writes of a batch are one commit, labelled
-    with its number, so a batch is either stored whole or not at all, and never twice.
+    Spark may hand over a batch again after a stop. All writes of a batch are one commit, which
+    notes its number, so a batch is either stored whole or not at all, and never twice.
     """
 
-    keyed_tables: ClassVar[Mapping[str, str]] = {}
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tables = TableGroup(spark, folder, self.keyed_tables)
+        self.tables = TableGroup(spark, folder)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
@@ -83,10 +84,10 @@ class FeedJob(ABC):
         self.start(feed).awaitTermination()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if self.tables.has_commit(label):
+        if batch_id <= self.tables.note(_LAST_BATCH, -1):
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.tables.commit(label):
+        with self.tables.commit():
             self.store(batch)
+            self.tables.set_note(_LAST_BATCH, batch_id)

@@ -53,7 +53,6 @@ class CustomerSummaryFeed(FeedJob):
     The state is one row per customer id. Names are joined only to the totals that changed.
     """
 
-    keyed_tables = {TOTALS: "customer_pk", SUMMARY: "customer_pk"}
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, raw_customers: DataFrame):
@@ -64,8 +63,9 @@ class CustomerSummaryFeed(FeedJob):
         return keyed.loan_totals(drop_null_keys(keyed.typed_loans(feed), "book_customer_fk"))
 
     def store(self, batch: DataFrame) -> None:
-        changed = self.tables.replace_keys(TOTALS, batch)
-        self.tables.replace_keys(SUMMARY, keyed.name_loan_totals(changed, self.customers))
+        changed = self.tables.replace_keys(TOTALS, batch, "customer_pk")
+        summary = keyed.name_loan_totals(changed, self.customers)
+        self.tables.replace_keys(SUMMARY, summary, "customer_pk")
 
     def result(self) -> DataFrame:
         return self.tables.read(SUMMARY)
@@ -145,7 +145,6 @@ class ReturnMatcher(FeedJob):
     bound on how far apart the two arrive, and resent notices cost nothing.
     """
 
-    keyed_tables = {STATUSES: "book_pk"}
     output_mode = "update"
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ class ReturnMatcher(FeedJob):
         return times.withColumn("status", first_label(problems, otherwise="matched"))
 
     def store(self, batch: DataFrame) -> None:
-        self.tables.replace_keys(STATUSES, batch)
+        self.tables.replace_keys(STATUSES, batch, "book_pk")
 
     def result(self) -> DataFrame:
         return self.tables.read(STATUSES)

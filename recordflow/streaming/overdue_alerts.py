@@ -7,93 +7,104 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.incremental.merging import merge_latest
 from recordflow.operators.keys import latest_per_key
 from recordflow.plans.keyed import loan_facts
 from recordflow.sources.schemas import VERSION_ORDER
 from recordflow.streaming.feed_job import FeedJob
 
 ALERTS = "overdue_alerts"
-LOAN_STATES = "loan_states"
+VERSIONS = "loan_versions"
 
-_BEFORE_ALL_DAYS = -(1 << 31)
+# Days are handled as their numbers since 1970, because a mistyped period can put a due day
+# millions of years away.
+_EPOCH = date(1970, 1, 1)
+_BEFORE_ALL_DAYS = (date.min - _EPOCH).days - 1
+_CLOSED_DAY = "closed_day"
 
 
 def _received_day() -> Column:
     return F.unix_date(F.col("received_at").cast("date"))
 
 
-def _loan_versions(deliveries: DataFrame) -> DataFrame:
-    """Each delivered row with the days, as numbers, on which it arrived and on which it is due."""
-    due_day = F.unix_date("book_checkout_date") + F.col("max_borrow_days")
-    return loan_facts(deliveries, keep=[*VERSION_ORDER, "received_at"]).select(
-        "book_pk",
-        *VERSION_ORDER,
-        "book_customer_fk",
-        _received_day().alias("received_day"),
-        F.when(F.col("still_out"), due_day).alias("due_day"),
+def _loan_versions(deliveries: DataFrame, first_open_day: int) -> DataFrame:
+    """Each delivered row with the day it arrived, its due day, and the day it would be alerted.
+
+    The last two are null for a book that is back or has no known due day.
+    """
+    due_day = F.when(F.col("still_out"), F.unix_date("book_checkout_date") + F.col("max_borrow_days"))
+    alert_day = F.greatest("received_day", F.col("due_day") + 1)
+    return (
+        loan_facts(deliveries, keep=[*VERSION_ORDER, "received_at"])
+        .select(
+            "book_pk",
+            *VERSION_ORDER,
+            "book_customer_fk",
+            F.greatest(_received_day(), F.lit(first_open_day)).alias("received_day"),
+            due_day.alias("due_day"),
+        )
+        .withColumn("alert_day", F.when(F.col("due_day").isNotNull(), alert_day))
     )
 
 
-def _first_alerts(versions: DataFrame, last_closed: Column) -> DataFrame:
-    """Per loan, the first closed day at whose end its latest known version was past due.
+def _first_alerts(versions: DataFrame) -> DataFrame:
+    """Per loan, the earliest version that was still the latest known at the end of its alert day.
 
     Versions are reduced to one per loan and day before they are put in order.
     """
-    by_day = Window.partitionBy("book_pk").orderBy("received_day")
-    state = F.max(F.struct(*VERSION_ORDER, "book_customer_fk", "due_day")).over(by_day)
-    holds_until = F.least(F.lead("received_day").over(by_day) - 1, last_closed)
-    due_day = F.col("state.due_day")
-    alert_day = F.greatest("received_day", due_day + 1)
+    of_loan = Window.partitionBy("book_pk")
+    newest_first = of_loan.orderBy(*map(F.desc_nulls_last, VERSION_ORDER), "received_day")
+    overtaken_on = F.min("received_day").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
         latest_per_key(versions, ["book_pk", "received_day"], VERSION_ORDER)
-        .withColumns({"state": state, "holds_until": holds_until})
-        .where(due_day.isNotNull() & (alert_day <= F.col("holds_until")))
-        .withColumn("occasion", F.row_number().over(by_day))
+        .withColumn("overtaken_on", overtaken_on)
+        .where("alert_day IS NOT NULL AND (overtaken_on IS NULL OR alert_day < overtaken_on)")
+        .withColumn("occasion", F.row_number().over(of_loan.orderBy("alert_day")))
         .where(F.col("occasion") == 1)
-        .select(
-            "book_pk",
-            F.date_from_unix_date(alert_day.cast("int")).alias("alert_date"),
-            "state.row_id",
-            "state.book_customer_fk",
-            (alert_day - due_day).alias("days_late"),
-        )
     )
 
 
 class OverdueAlertFeed(FeedJob):
     """Raises one alert per loan, for the first day that ends with it known to be past due and out.
 
-    The feed must come in order of ``received_at``: a day is closed once a later day's row is seen,
-    or by :meth:`close_day`. A loan needs no further row to be alerted, and a later row neither
-    withdraws nor repeats its alert.
-    """
+    A day is closed once a later day's row is seen, or by :meth:`close_day`; a row that turns up for
+    a closed day counts as received on the first open one. A loan needs no further row to be
+    alerted, and a later row neither withdraws nor repeats its alert.
 
-    keyed_tables = {LOAN_STATES: "book_pk"}
+    Most batches only append their rows. When days close, just the loans that would fall due on them
+    are looked at again.
+    """
 
     def store(self, batch: DataFrame) -> None:
-        (open_day,) = batch.agg(F.max(_received_day())).first()
-        last_closed = F.lit(_BEFORE_ALL_DAYS if open_day is None else open_day - 1)
-        received = _loan_versions(batch)
-        versions = received
-        if self.tables.exists(LOAN_STATES):
-            mentioned = received.select("book_pk", F.lit(True).alias("mentioned")).distinct()
-            states = self.tables.read(LOAN_STATES).join(mentioned, "book_pk", "left")
-            relevant = states.where(F.col("mentioned") | F.col("due_day").isNotNull())
-            versions = received.unionByName(relevant.drop("mentioned"))
-        self._send(_first_alerts(versions, last_closed))
-        merge_latest(self.tables, LOAN_STATES, received, "book_pk")
+        self.tables.append(VERSIONS, _loan_versions(batch, self._first_open_day()))
+        (latest_day,) = batch.agg(F.max(_received_day())).first()
+        self._close_up_to(_BEFORE_ALL_DAYS if latest_day is None else latest_day - 1)
 
     def close_day(self, day: date) -> None:
         """Declare, while the stream is stopped, that nothing more will arrive up to ``day``."""
-        pending = self.tables.read(LOAN_STATES).where(F.col("due_day").isNotNull())
-        with self.tables.commit("closing"):
-            self._send(_first_alerts(pending, F.unix_date(F.lit(day))))
+        with self.tables.commit():
+            self._close_up_to((day - _EPOCH).days)
 
     def result(self) -> DataFrame:
         return self.tables.read(ALERTS)
 
-    def _send(self, alerts: DataFrame) -> None:
-        if self.tables.exists(ALERTS):
-            alerts = alerts.join(self.result(), "book_pk", "left_anti")
-        self.tables.append(ALERTS, alerts)
+    def _first_open_day(self) -> int:
+        return self.tables.note(_CLOSED_DAY, _BEFORE_ALL_DAYS) + 1
+
+    def _close_up_to(self, last_day: int) -> None:
+        first_day = self._first_open_day()
+        if last_day < first_day and self.tables.exists(ALERTS):
+            return
+        falls_due = F.col("alert_day").between(first_day, last_day)
+        due_loans = self.tables.read(VERSIONS).where(falls_due).select("book_pk").distinct()
+        alerts = _first_alerts(self.tables.read(VERSIONS, matching=due_loans)).where(falls_due)
+        self.tables.append(
+            ALERTS,
+            alerts.select(
+                "book_pk",
+                F.date_from_unix_date(F.col("alert_day").cast("int")).alias("alert_date"),
+                "row_id",
+                "book_customer_fk",
+                (F.col("alert_day") - F.col("due_day")).alias("days_late"),
+            ),
+        )
+        self.tables.set_note(_CLOSED_DAY, last_day)

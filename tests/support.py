@@ -74,7 +74,7 @@ def settings(spark, values: dict[str, str]):
 def stop_before_commit():
     """Let the block write all its files, and expect it to die just before it commits them."""
     stop = RuntimeError("stopped by the test")
-    with patch("recordflow.filesystem.create_marker", side_effect=stop):
+    with patch("recordflow.filesystem.create_file", side_effect=stop):
         with pytest.raises(Exception, match=str(stop)):
             yield
 

@@ -125,25 +125,30 @@ def test_choosing_no_sink_means_both():
         choose_sinks(None, "export")
 
 
-def test_table_group_applies_changes_by_key(spark, tmp_path):
+@pytest.mark.parametrize("max_change_folders", [1, 16])
+def test_table_group_applies_changes_by_key(spark, tmp_path, max_change_folders):
     def rows(*values):
         return frame(spark, "key bigint, value string", values)
 
-    tables = TableGroup(spark, str(tmp_path), {"t": "key"})
+    tables = TableGroup(spark, str(tmp_path), max_change_folders)
     with tables.commit():
         tables.replace("t", rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d")))
     first_state = tables.read("t")
     with tables.commit():
-        tables.replace_keys("t", rows((3, "e"), (4, "f"), (5, "g")))
+        tables.replace_keys("t", rows((3, "e"), (4, "f"), (5, "g")), "key")
     with tables.commit():
-        tables.replace_keys("t", rows((4, "h"), (4, "i")), keys=rows((2, ""), (4, ""), (5, "")))
+        tables.replace_keys("t", rows((4, "h"), (4, "i")), "key", rows((2, ""), (4, ""), (5, "")))
+        tables.set_note("runs", 3)
     with stop_before_commit(), tables.commit():
-        tables.replace_keys("t", rows((1, "lost")))
+        tables.replace_keys("t", rows((1, "lost")), "key")
         tables.append("log", rows((1, "lost")))
+        tables.set_note("runs", 4)
 
-    reader = TableGroup(spark, str(tmp_path), {"t": "key"})
+    reader = TableGroup(spark, str(tmp_path))
     expected = bag([(1, "a"), (1, "a"), (3, "e"), (4, "h"), (4, "i")])
-    assert bag(reader.read("t")) == expected
+    assert bag(reader.read("t")) == expected and reader.note("runs") == 3
+    folders = {Path(file).parent.name for file in reader.read("t").inputFiles()}
+    assert sum(name.endswith("changed") for name in folders) == min(2, max_change_folders)
     with pytest.raises(SourceError):
         reader.read("log")
     tables.compact("t")

@@ -42,13 +42,13 @@ SIDE_TABLES = {
 @contextmanager
 def stop_after_commit():
     """Expect the block to die once its batch is stored, before Spark has noted that."""
-    create_marker = filesystem.create_marker
+    create_file = filesystem.create_file
 
     def commit_and_die(*arguments):
-        create_marker(*arguments)
+        create_file(*arguments)
         raise RuntimeError("stopped by the test")
 
-    with patch("recordflow.filesystem.create_marker", commit_and_die):
+    with patch("recordflow.filesystem.create_file", commit_and_die):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
