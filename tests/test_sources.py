@@ -58,11 +58,23 @@ def test_stray_quotes_do_not_confuse_the_splits(spark, tmp_path):
     text += '"' if plain_csv.read(text)[1] else ""
     (tmp_path / "noise.csv").write_text(text)
     with settings(spark, splits_of(97)):
-        records = tuples(read_records(spark, str(tmp_path)))
+        records = tuples(read_records(spark, str(tmp_path), ["left", "right"]))
     expected, _ = plain_csv.read(text)
     assert bag(plain_csv.read(record)[0][0] for record, _ in records) == bag(expected)
 
 
+@pytest.mark.parametrize("value", ["two\nlines", "three\n\nlines", "a pasted\n7,record\nin it"])
+def test_regular_lines_bypass_the_shuffle_unless_one_lies_inside_quotes(spark, tmp_path, value):
+    rows = [(str(n), value if n % 40 == 0 else f'Volume "{n}"') for n in range(400)]
+    with open(tmp_path / "loans.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "title"), *rows])
+    with settings(spark, splits_of(211)):
+        read = read_csv(spark, str(tmp_path), max_task_bytes=1)
+        assert bag(read) == bag(rows)
+    stored = spark.read.parquet(*(file for file in read.inputFiles() if file.endswith("parquet")))
+    assert (stored.count() < len(rows) / 2) == ("pasted" not in value)
+
+
 def test_a_split_read_refuses_a_quote_that_never_closes(spark, tmp_path):
     (tmp_path / "cut.csv").write_text('a,b\n1,"cut\noff')
     with pytest.raises(Exception, match="still open"):
