@@ -6,33 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.estimates import loans
 from recordflow.operators.sketches import bloom_digest
-from recordflow.plans.keyed import typed_loans
-from recordflow.plans.queries import loan_facts, typed_customers
+from recordflow.plans.inputs import read_customers, read_loan_facts, read_loans
 from recordflow.sinks.warehouse import Warehouse
-from recordflow.sources.tables import read_table
 
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct borrowers and titles per month, year and overall, from stored monthly sketches."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.save(loans.SKETCHES_TABLE, loans.monthly_sketches(loan_facts(spark, data_dir)))
+    warehouse.save(loans.SKETCHES_TABLE, loans.monthly_sketches(read_loan_facts(spark, data_dir)))
     return loans.combine_months(warehouse.load(loans.SKETCHES_TABLE))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of how long each title is kept."""
-    return loans.duration_quantiles(loan_facts(spark, data_dir))
+    return loans.duration_quantiles(read_loan_facts(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder ids, institutional borrowers and best sellers that dominate the extract."""
-    return loans.heavy_keys(loan_facts(spark, data_dir))
+    return loans.heavy_keys(read_loan_facts(spark, data_dir))
 
 
 def approx_unknown_customer_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown customers among the delivered loans, found through a stored digest of known ids."""
     warehouse = Warehouse.scratch(spark)
-    digest = bloom_digest(typed_customers(spark, data_dir), "customer_pk")
+    digest = bloom_digest(read_customers(spark, data_dir), "customer_pk")
     warehouse.save(loans.DIGEST_TABLE, digest)
-    delivered = typed_loans(read_table(spark, data_dir, "loan_deliveries"))
+    delivered = read_loans(spark, data_dir, "loan_deliveries")
     return loans.screen_unknown_customers(delivered, warehouse.load(loans.DIGEST_TABLE))

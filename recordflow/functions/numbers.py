@@ -42,8 +42,3 @@ def truncated_integer(value: ColumnOrName, errors: OnError = "null") -> Column:
     number = _integer_part(text, _NUMERAL)
     failed = number.isNull()
     return apply_error_policy(number, errors, failed=failed, problem="not a number", text=text)
-
-
-def is_unreadable_id(value: ColumnOrName) -> Column:
-    """True where something was typed but it is not a whole number."""
-    return ~is_missing(value) & exact_integer(value).isNull()

@@ -12,7 +12,7 @@ from recordflow.operators.keys import latest_per_key
 from recordflow.operators.timeline import as_of_join, change_history
 from recordflow.plans import keyed
 from recordflow.sinks.table_group import TableGroup
-from recordflow.sources.replay import DayRange
+from recordflow.sources.deliveries import DayRange
 from recordflow.sources.schemas import VERSION_ORDER
 
 OBSERVED, HISTORY = "observed_names", "customer_name_history"

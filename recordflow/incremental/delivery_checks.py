@@ -11,7 +11,7 @@ from recordflow.operators import audit
 from recordflow.operators.keys import key_statistics
 from recordflow.plans import keyed
 from recordflow.session import shuffle_partitions
-from recordflow.sources.replay import DayRange
+from recordflow.sources.deliveries import DayRange
 
 DAY = "delivery_date"
 

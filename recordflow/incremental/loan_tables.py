@@ -8,7 +8,7 @@ from recordflow.incremental.merging import keyless_loans, merge_latest, unversio
 from recordflow.operators.joins import lookup_join
 from recordflow.plans import keyed
 from recordflow.sinks.table_group import TableGroup
-from recordflow.sources.replay import DayRange
+from recordflow.sources.deliveries import DayRange
 from recordflow.sources.schemas import VERSION_ORDER
 from recordflow.workspace import materialize
 

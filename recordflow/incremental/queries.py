@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.incremental import customer_names, delivery_checks, merging
 from recordflow.incremental.loan_tables import LoanTables
 from recordflow.incremental.month_folders import MonthFolders
-from recordflow.plans.queries import typed_loans
+from recordflow.plans.inputs import read_loans
 from recordflow.sources.replay import received_day_ranges
 from recordflow.sources.tables import read_for_parsing, read_table
 from recordflow.workspace import scratch_folder
@@ -46,7 +46,7 @@ def month_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered loans are new, changed or unchanged against the full extract."""
     deliveries = read_table(spark, data_dir, "loan_deliveries")
-    return merging.loan_change_feed(typed_loans(spark, data_dir), deliveries)
+    return merging.loan_change_feed(read_loans(spark, data_dir), deliveries)
 
 
 def customer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from recordflow.jobs import keyed, saved_tables, strict
 from recordflow.jobs.extracts import load_extract
-from recordflow.plans.keyed import typed_loans
-from recordflow.plans.queries import typed_customers
+from recordflow.operators.cleaning import normalize_headers
+from recordflow.plans.inputs import read_customers, read_loans
 from recordflow.plans.strict import with_plain_names
 from recordflow.sinks.csv_folder import CsvFolder
 from recordflow.sinks.database import scratch_database
 from recordflow.sinks.warehouse import Warehouse
+from recordflow.sources.csv import read_csv
 from recordflow.sources.replay import as_csv_extract
 from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS, LOAN_KEY
 from recordflow.sources.tables import read_for_parsing, read_table
@@ -31,15 +32,16 @@ def _extract_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return _loans_csv(spark, data_dir), as_csv_extract(customers, CUSTOMER_HEADERS, "customers.csv")
 
 
-def _loans(spark: SparkSession, data_dir: str, table: str = "loans_raw") -> DataFrame:
-    return typed_loans(read_for_parsing(spark, data_dir, table))
-
-
 def load_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract as every keyed job first sees it: plain headers, no rows without an id."""
     return load_extract(spark, _loans_csv(spark, data_dir), LOAN_KEY).keyed_rows()
 
 
+def load_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the CSV extract, read the way that a file too large for one task is read."""
+    return normalize_headers(read_csv(spark, _loans_csv(spark, data_dir), max_task_bytes=0))
+
+
 def staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of typed loans, built from the CSV extract."""
     warehouse = Warehouse.scratch(spark)
@@ -86,15 +88,15 @@ def strict_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of enriched loans with their customers."""
-    loans, customers = _loans(spark, data_dir), typed_customers(spark, data_dir)
+    loans, customers = read_loans(spark, data_dir), read_customers(spark, data_dir)
     return saved_tables.save_loan_detail(loans, customers, Warehouse.scratch(spark))
 
 
 def saved_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overdue loans of frequent borrowers, asked in SQL of the tables saved in a database."""
     return saved_tables.save_and_ask(
-        _loans(spark, data_dir),
-        typed_customers(spark, data_dir),
+        read_loans(spark, data_dir),
+        read_customers(spark, data_dir),
         scratch_database(spark),
         saved_tables.OVERDUE_LOANS_OF_FREQUENT_BORROWERS,
         {"threshold": keyed.FREQUENT_LOANS},
@@ -103,7 +105,7 @@ def saved_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the staging table holds after it is created, appended to, protected and replaced."""
-    extract, delivered = _loans(spark, data_dir), _loans(spark, data_dir, "loan_deliveries")
+    extract, delivered = read_loans(spark, data_dir), read_loans(spark, data_dir, "loan_deliveries")
     saves = [(extract, "fail"), (delivered, "append"), (extract, "fail"), (delivered, "replace")]
     figures = {
         "row_count": F.count("*"),

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.matching import clusters, scoring
-from recordflow.plans import keyed
-from recordflow.plans.queries import loan_facts, typed_customers
-from recordflow.sources.tables import read_table
+from recordflow.plans.inputs import read_customers, read_loan_facts
 
 
 def _all_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    delivered = keyed.typed_customers(read_table(spark, data_dir, "customer_deliveries"))
-    return typed_customers(spark, data_dir).unionByName(delivered)
+    delivered = read_customers(spark, data_dir, "customer_deliveries")
+    return read_customers(spark, data_dir).unionByName(delivered)
 
 
 def title_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title with the most borrowed spelling among its typos, and the typos of those."""
-    return clusters.title_variant_clusters(loan_facts(spark, data_dir))
+    return clusters.title_variant_clusters(read_loan_facts(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +25,5 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_match_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of cards with similar names, and the probability that one person holds both."""
-    customers, loans = _all_customer_rows(spark, data_dir), loan_facts(spark, data_dir)
+    customers, loans = _all_customer_rows(spark, data_dir), read_loan_facts(spark, data_dir)
     return scoring.score_card_pairs(customers, loans)

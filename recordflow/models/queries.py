@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.models import demand, segments
 from recordflow.models.recommendations import backtest_recommendations
 from recordflow.models.returns import LoanDurationModel, OverdueRiskModel
-from recordflow.plans.queries import loan_facts
+from recordflow.plans.inputs import read_loan_facts
 from recordflow.sources.schemas import EXTRACT_DATE
 from recordflow.workspace import scratch_folder
 
@@ -22,7 +22,7 @@ def overdue_risk_model(
 ) -> DataFrame:
     """The probability of a late return for checkouts from ``cutoff`` on, beside what happened."""
     model = OverdueRiskModel(spark, scratch_folder(spark, "overdue-risk-model"))
-    scored, _ = model.backtest(loan_facts(spark, data_dir), cutoff)
+    scored, _ = model.backtest(read_loan_facts(spark, data_dir), cutoff)
     return scored
 
 
@@ -31,7 +31,7 @@ def loan_duration_model(
 ) -> DataFrame:
     """The predicted days out for every checkout from ``cutoff`` on, open loans included."""
     model = LoanDurationModel(spark, scratch_folder(spark, "loan-duration-model"))
-    scored, _ = model.backtest(loan_facts(spark, data_dir), cutoff)
+    scored, _ = model.backtest(read_loan_facts(spark, data_dir), cutoff)
     return scored
 
 
@@ -39,17 +39,17 @@ def title_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
 ) -> DataFrame:
     """Ten titles for each customer that they had not borrowed before ``cutoff``."""
-    recommendations, _ = backtest_recommendations(loan_facts(spark, data_dir), cutoff)
+    recommendations, _ = backtest_recommendations(read_loan_facts(spark, data_dir), cutoff)
     return recommendations
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, today: date = EXTRACT_DATE) -> DataFrame:
     """Borrowers in five segments by volume, lateness and recency."""
-    return segments.borrower_segments(loan_facts(spark, data_dir), today)
+    return segments.borrower_segments(read_loan_facts(spark, data_dir), today)
 
 
 def title_demand_forecast(
     spark: SparkSession, data_dir: str, quarter_start: date = LAST_QUARTER
 ) -> DataFrame:
     """Each title's forecast loans for a quarter, beside the quarter before and the real figure."""
-    return demand.title_demand_forecast(loan_facts(spark, data_dir), quarter_start)
+    return demand.title_demand_forecast(read_loan_facts(spark, data_dir), quarter_start)

@@ -90,7 +90,7 @@ class ReturnModel(ABC):
         return training
 
     def _fit(self, featured: DataFrame) -> tuple[float, list[float]]:
-        examples = featured.select(F.array(*_features()).alias("values"), self._label().alias("label"))
+        examples = featured.select(F.array(*_features()), self._label()).toDF("values", "label")
         # An estimator makes several passes, each of which would repeat the joins.
         with cached(examples):
             vectors = examples.select(array_to_vector("values").alias("features"), "label")

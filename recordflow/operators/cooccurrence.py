@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.sizing import measured
 from recordflow.session import shuffle_partitions
 from recordflow.workspace import materialize
 
@@ -22,7 +23,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, small_basket: int = 512
     about the pairs that could reach the threshold, so the counts are still exact.
     """
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = sizes.where(F.col("size") > small_basket)
+    large_baskets = measured(sizes.where(F.col("size") > small_basket))
     small = lookup_join(entries, large_baskets, "basket", "left_anti")
     large = materialize(lookup_join(entries, large_baskets, "basket", "inner"), "large-baskets")
     large_per_item = large.groupBy("item").agg(F.count("*").alias("large"))

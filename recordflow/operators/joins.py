@@ -77,10 +77,13 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` on equally named and typed keys, keeping the column order.
 
-    Spark broadcasts a lookup that is within its threshold. Beyond it, the key columns of ``rows``
-    are probed at once for hot keys, which are then salted. Where ``rows`` is costly to compute,
-    ``probe`` can name a cheaper table with the same keys. Pass ``lookup_repeats`` if one key may
-    also have very many lookup rows; those are then spread in the same way.
+    Spark broadcasts a lookup that is within its threshold. If only ``rows`` is that small, as a
+    micro-batch may be, the lookup is cut down to its keys before anything is shuffled. If neither
+    is, the key columns of ``rows`` are probed at once for hot keys, which are then salted.
+
+    Where ``rows`` is costly to compute, ``probe`` can name a cheaper table that has all its keys.
+    Pass ``lookup_repeats`` if one key may also have very many lookup rows; those are then spread in
+    the same way.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -89,18 +92,22 @@ def lookup_join(
     only_filters = how in ("left_semi", "left_anti")
     if only_filters:
         lookup, added = lookup.select(*map(column, keys)), []
-
+    columns = [column(name) for name in rows.columns + added]
     if fits_broadcast(lookup) or not _hash_alike(rows, lookup, keys):
-        joined = rows.join(lookup, keys, how)
+        return rows.join(lookup, keys, how).select(*columns)
+
+    lookup = lookup.where(all_present(keys))
+    probe = rows if probe is None else probe
+    hot_in_rows = hot_in_lookup = None
+    if fits_broadcast(probe):
+        lookup = lookup.join(probe, keys, "left_semi")
     else:
-        lookup, hot_in_lookup = lookup.where(all_present(keys)), None
-        if lookup_repeats and only_filters:
-            lookup = lookup.distinct()
-        elif lookup_repeats:
-            hot_in_lookup = HotKeys.find(lookup, keys)
-        hot_in_rows = HotKeys.find(rows if probe is None else probe, keys)
-        joined = _salted_join(rows, lookup, keys, how, hot_in_rows, hot_in_lookup)
-    return joined.select(*map(column, rows.columns + added))
+        hot_in_rows = HotKeys.find(probe, keys)
+    if lookup_repeats and only_filters:
+        lookup = lookup.distinct()
+    elif lookup_repeats:
+        hot_in_lookup = HotKeys.find(lookup, keys)
+    return _salted_join(rows, lookup, keys, how, hot_in_rows, hot_in_lookup).select(*columns)
 
 
 def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

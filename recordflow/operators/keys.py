@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.columns import all_present, column, joined_labels
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.sizing import measured
 
 
 def total(value: Column) -> Column:
@@ -46,7 +47,7 @@ def key_statistics(
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that several rows hold, with their number as ``key_rows``."""
     counts = rows.groupBy(column(key)).agg(F.count(column(key)).alias("key_rows"))
-    return counts.where(F.col("key_rows") > 1)
+    return measured(counts.where(F.col("key_rows") > 1))
 
 
 def duplicate_key_rows(rows: DataFrame, key: str) -> DataFrame:

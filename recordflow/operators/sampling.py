@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.columns import column
 from recordflow.operators.summaries import top_per_group
-from recordflow.workspace import materialize
+
+# With this many to spare, the chance that too few rows arrive in time is below 1e-200.
+_SPARE_ARRIVALS = 1000
 
 
 def _exponential(*seeds: Column) -> Column:
@@ -24,26 +26,31 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     Every row gets a random arrival time and the earliest are drawn. Identical rows cannot be told
     apart by value, so they are counted, and the first few of their times are generated in order:
     with n copies left, the wait for the next is exponential with rate n.
+
+    The share of a stratum that has arrived by any time is known, so only its earliest rows need to
+    be sorted. The strata must be a small, fixed set of labels.
     """
     fields = [column(name) for name in rows.columns]
     copies, fingerprint = F.col("_copies"), F.col("_fingerprint")
-    distinct = rows.groupBy(*fields).agg(F.count("*").alias("_copies"))
-    distinct = materialize(
-        distinct.withColumn(
-            "_fingerprint", F.xxhash64(F.lit(seed), *fields, *(field.isNull() for field in fields))
-        ),
-        "distinct-rows",
+    distinct = rows.groupBy(*fields).agg(
+        F.count("*").alias("_copies"),
+        F.xxhash64(F.lit(seed), *fields, *(f.isNull() for f in fields)).alias("_fingerprint"),
     )
+    sizes = distinct.groupBy(column(stratum)).agg(F.sum(copies).alias("stratum_rows"))
 
     def wait(copy: Column) -> Column:
         return _exponential(fingerprint, copy.cast("long")) / (copies - copy)
 
-    contenders = top_per_group(distinct, [stratum], [wait(F.lit(0)), *fields], size, "_contender")
+    first_arrival = wait(F.lit(0))
+    expected_place = -F.expm1(-first_arrival) * F.col("stratum_rows")
+    # One row per label is broadcast.
+    sized = distinct.join(F.broadcast(sizes), stratum)
+    early = sized.where(expected_place < 4 * size + _SPARE_ARRIVALS)
+    contenders = top_per_group(early, [stratum], [first_arrival, *fields], size, "_contender")
     by_copy = Window.partitionBy(column(stratum), "_contender").orderBy("_copy")
     arrivals = contenders.withColumn(
         "_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1))
     ).withColumn("_time", F.sum(wait(F.col("_copy"))).over(by_copy))
     picks = top_per_group(arrivals, [stratum], [F.col("_time"), *fields], size, "pick_no")
-    sizes = distinct.groupBy(column(stratum)).agg(F.sum(copies).alias("stratum_rows"))
     others = [column(name) for name in rows.columns if name != stratum]
-    return picks.join(sizes, stratum).select(column(stratum), "pick_no", "stratum_rows", *others)
+    return picks.select(column(stratum), "pick_no", "stratum_rows", *others)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.columns import column
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.keys import duplicate_key_rows
-from recordflow.operators.sizing import spread
+from recordflow.operators.sizing import measured, spread
 from recordflow.workspace import materialize
 
 
@@ -19,7 +19,7 @@ def shared_value_links(rows: DataFrame, node: str, value: str) -> DataFrame:
     """
     holders = rows.select(column(node).alias("b"), column(value).alias("value")).dropna()
     groups = holders.groupBy("value").agg(F.min("b").alias("a"), F.max("b").alias("largest"))
-    shared = groups.where("a < largest")
+    shared = measured(groups.where("a < largest"))
     return lookup_join(holders, shared, "value", "inner").where("a < b").select("a", "b")
 
 

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from recordflow.session import size_setting
+from recordflow.workspace import materialize
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate of the size of ``rows``, which starts from the size of its files."""
+    """The size that ``explain("cost")`` shows for ``rows``, which starts from that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= threshold
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that may be far smaller than its input, unless it is known to be small.
+
+    Spark estimates a filtered aggregate to be as large as what it was made from, and by the time it
+    knows better it has shuffled the other side of the join. A stored table shows its true size.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
 
 
 def spread(rows: DataFrame, *by: Column, min_bytes: int = 0) -> DataFrame:
@@ -24,6 +36,6 @@ def spread(rows: DataFrame, *by: Column, min_bytes: int = 0) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    smallest_split = size_setting(spark, "spark.sql.files.openCostInBytes")
     too_few_splits = min_bytes <= estimated_bytes(rows) < smallest_split * cores // 2
     return rows.repartition(cores, *by) if too_few_splits else rows

@@ -39,22 +39,36 @@ UNKNOWN_CUSTOMER = "Unknown Customer"
 
 
 @built_once
-def _typed_fields() -> Mapping[str, Column]:
-    """The six typed fields of a raw loan row. Only the checkout date is unquoted and trimmed."""
+def parsed_fields() -> Mapping[str, Column]:
+    """The ids and dates of a raw loan row. Only the checkout date is unquoted and trimmed."""
     return {
         "book_pk": exact_integer("id"),
-        "book_name": missing_to_null("books"),
         "book_checkout_date": cleaned_date("book_checkout"),
         "book_returned_date": day_first_date("book_returned"),
-        "maximum_days_to_borrow": missing_to_null("days_allowed_to_borrow"),
         "book_customer_fk": exact_integer("customer_id"),
     }
 
 
+@built_once
+def _text_fields() -> Mapping[str, Column]:
+    return {
+        "book_name": missing_to_null("books"),
+        "maximum_days_to_borrow": missing_to_null("days_allowed_to_borrow"),
+    }
+
+
+def _with_typed_fields(raw: DataFrame) -> DataFrame:
+    fields = {**parsed_fields(), **_text_fields()}
+    parsed = {name for name, kind in raw.dtypes if kind != "string"}
+    return raw.withColumns({name: fields[name] for name in TYPED_FIELDS if name not in parsed})
+
+
 def typed_loans(raw: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One row per raw row with a readable id: the columns in ``keep``, then its typed fields."""
-    fields = (value.alias(name) for name, value in _typed_fields().items())
-    return drop_null_keys(raw.select(*keep, *fields), "book_pk")
+    """One row per raw row with a readable id: the columns in ``keep``, then its typed fields.
+
+    Any :func:`parsed_fields` that are already stored beside the raw columns are not parsed again.
+    """
+    return drop_null_keys(_with_typed_fields(raw).select(*keep, *TYPED_FIELDS), "book_pk")
 
 
 @built_once
@@ -80,7 +94,7 @@ def enriched_loans(loans: DataFrame) -> DataFrame:
 
 def parsed_rows(raw: DataFrame) -> DataFrame:
     """Every raw row, keyless ones too, with the columns of :func:`enriched_loans` added."""
-    return enriched_loans(raw.withColumns(_typed_fields()))
+    return enriched_loans(_with_typed_fields(raw))
 
 
 def loan_facts(raw: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans import keyed, strict
+from recordflow.plans.inputs import read_customers, read_loans
 from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS
 from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def typed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six typed fields of every loan with a readable id."""
-    return keyed.typed_loans(read_for_parsing(spark, data_dir, "loans_raw"))
+    return read_loans(spark, data_dir)
 
 
 def enriched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +20,9 @@ def enriched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.enriched_loans(typed_loans(spark, data_dir))
 
 
-def loan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched loans with the folded title and the still-out flag, as reports read them."""
-    return keyed.loan_facts(read_for_parsing(spark, data_dir, "loans_raw"))
-
-
 def typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer id and name of every customer row with a readable id."""
-    return keyed.typed_customers(read_table(spark, data_dir, "customers_raw"))
+    return read_customers(spark, data_dir)
 
 
 def loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:

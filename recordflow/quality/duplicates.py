@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.keys import repeated_keys
+from recordflow.operators.sizing import measured
 from recordflow.plans.keyed import TYPED_FIELDS
 from recordflow.sinks.base import Sink
 from recordflow.workspace import materialize
@@ -58,7 +59,7 @@ def double_entered_loans(loans: DataFrame) -> DataFrame:
         .where(F.col("original_pk") < F.col("last_pk"))
     )
     return (
-        lookup_join(entries, originals, "loan", "inner")
+        lookup_join(entries, measured(originals), "loan", "inner")
         .where(F.col("book_pk") != F.col("original_pk"))
         .select("book_pk", "original_pk", "loan.*")
         .distinct()

@@ -13,7 +13,7 @@ from recordflow.functions.numbers import exact_integer
 from recordflow.operators import audit, cleaning, keys, profiling, sampling
 from recordflow.operators.joins import lookup_join
 from recordflow.plans import keyed
-from recordflow.plans.queries import loan_facts, typed_customers, typed_loans
+from recordflow.plans.inputs import read_customers, read_loan_facts, read_loans
 from recordflow.quality import date_errors, duplicates, quarantine, reconciliation, spellings
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.schemas import CUSTOMER_KEY, EXTRACT_DATE, LOAN_COLUMNS, LOAN_KEY
@@ -125,7 +125,7 @@ def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: every raw loan row that breaks a rule, with all its reasons."""
     warehouse = Warehouse.scratch(spark)
-    customers = typed_customers(spark, data_dir)
+    customers = read_customers(spark, data_dir)
     quarantine.quarantine_loans(_loans_to_parse(spark, data_dir), customers, warehouse)
     return warehouse.load(quarantine.QUARANTINE_TABLE)
 
@@ -133,26 +133,26 @@ def loan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with one row per loan id, preferring the latest return."""
     warehouse = Warehouse.scratch(spark)
-    duplicates.deduplicate_loans(typed_loans(spark, data_dir), warehouse)
+    duplicates.deduplicate_loans(read_loans(spark, data_dir), warehouse)
     return warehouse.load(duplicates.SURVIVORS_TABLE)
 
 
 def double_entered_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans entered a second time under a new id, which no key check can see."""
-    return duplicates.double_entered_loans(loan_facts(spark, data_dir))
+    return duplicates.double_entered_loans(read_loan_facts(spark, data_dir))
 
 
 def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers that the customer extract lacks, and whether they were delivered later."""
-    delivered = keyed.typed_customers(read_table(spark, data_dir, "customer_deliveries"))
+    delivered = read_customers(spark, data_dir, "customer_deliveries")
     return reconciliation.orphan_customer_ids(
-        typed_loans(spark, data_dir), typed_customers(spark, data_dir), delivered
+        read_loans(spark, data_dir), read_customers(spark, data_dir), delivered
     )
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, why the summary's total differs from the rows loaded."""
-    customers = typed_customers(spark, data_dir)
+    customers = read_customers(spark, data_dir)
     return reconciliation.row_count_reconciliation(_loans_to_parse(spark, data_dir), customers)
 
 
@@ -163,18 +163,18 @@ def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid checkout dates that lie months away from those of neighbouring loan numbers."""
-    return date_errors.checkout_date_outliers(typed_loans(spark, data_dir))
+    return date_errors.checkout_date_outliers(read_loans(spark, data_dir))
 
 
 def date_error_repairs(
     spark: SparkSession, data_dir: str, extract_date: date = EXTRACT_DATE
 ) -> DataFrame:
     """A proposed correction for each loan returned before its checkout."""
-    return date_errors.date_error_repairs(typed_loans(spark, data_dir), extract_date)
+    return date_errors.date_error_repairs(read_loans(spark, data_dir), extract_date)
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> DataFrame:
     """A repeatable sample of on-time, overdue, reversed and undated loans to check by hand."""
     verdict = keyed.return_verdict(F.col("borrow_duration"), F.col("max_borrow_days"))
-    loans = loan_facts(spark, data_dir).select(verdict.alias("stratum"), *keyed.TYPED_FIELDS)
+    loans = read_loan_facts(spark, data_dir).select(verdict.alias("stratum"), *keyed.TYPED_FIELDS)
     return sampling.stratified_sample(loans, "stratum", size, seed)

@@ -13,6 +13,7 @@ from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.intervals import chain_ranges, peak_overlap
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.ordering import with_descending_rank
+from recordflow.operators.sizing import measured
 from recordflow.plans import keyed
 from recordflow.workspace import materialize
 
@@ -83,7 +84,7 @@ def renewal_chains(loans: DataFrame) -> DataFrame:
     )
     completed = materialize(completed, "completed-loans")
     chains = chain_ranges(completed, holding, "book_checkout_date", "book_returned_date")
-    renewed = chains.where(F.col("chain_starts") > 1)
+    renewed = measured(chains.where(F.col("chain_starts") > 1))
     return (
         lookup_join(completed, renewed, [*holding, "book_checkout_date"], "inner")
         .groupBy(

@@ -6,19 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans.queries import loan_facts, typed_customers
+from recordflow.plans.inputs import read_customers, read_loan_facts
 from recordflow.reports import circulation, customers, titles
 from recordflow.sources.schemas import EXTRACT_DATE
 
 
 def monthly_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals by checkout month, by year and overall."""
-    return circulation.monthly_circulation(loan_facts(spark, data_dir))
+    return circulation.monthly_circulation(read_loan_facts(spark, data_dir))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long books are really kept under each allowed period."""
-    return circulation.duration_percentiles(loan_facts(spark, data_dir))
+    return circulation.duration_percentiles(read_loan_facts(spark, data_dir))
 
 
 def daily_loans_out(
@@ -26,12 +26,12 @@ def daily_loans_out(
 ) -> DataFrame:
     """Checkouts, returns, books out and books past due on every day of the last calendar years."""
     first_day = date(last_day.year - years + 1, 1, 1)
-    return circulation.daily_loans_out(loan_facts(spark, data_dir), first_day, last_day)
+    return circulation.daily_loans_out(read_loan_facts(spark, data_dir), first_day, last_day)
 
 
 def overdue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by their total days overdue."""
-    loans, registered = loan_facts(spark, data_dir), typed_customers(spark, data_dir)
+    loans, registered = read_loan_facts(spark, data_dir), read_customers(spark, data_dir)
     return customers.overdue_by_customer(loans, registered)
 
 
@@ -39,43 +39,43 @@ def open_loans_past_due(
     spark: SparkSession, data_dir: str, report_date: date = EXTRACT_DATE
 ) -> DataFrame:
     """Books that are still out and past due, with their borrowers."""
-    loans, registered = loan_facts(spark, data_dir), typed_customers(spark, data_dir)
+    loans, registered = read_loan_facts(spark, data_dir), read_customers(spark, data_dir)
     return customers.open_loans_past_due(loans, registered, report_date)
 
 
 def peak_loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most books each customer held at once."""
-    return customers.peak_loans_per_customer(loan_facts(spark, data_dir))
+    return customers.peak_loans_per_customer(read_loan_facts(spark, data_dir))
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books kept far longer than any single loan shows, through back-to-back loans."""
-    return customers.renewal_chains(loan_facts(spark, data_dir))
+    return customers.renewal_chains(read_loan_facts(spark, data_dir))
 
 
 def dormant_customers(
     spark: SparkSession, data_dir: str, year: int = EXTRACT_DATE.year
 ) -> DataFrame:
     """Registered customers who borrowed nothing in the year."""
-    loans, registered = loan_facts(spark, data_dir), typed_customers(spark, data_dir)
+    loans, registered = read_loan_facts(spark, data_dir), read_customers(spark, data_dir)
     return customers.dormant_customers(loans, registered, year)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new borrowers come back in each later month."""
-    return customers.cohort_retention(loan_facts(spark, data_dir))
+    return customers.cohort_retention(read_loan_facts(spark, data_dir))
 
 
 def title_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lending per title."""
-    return titles.title_circulation(loan_facts(spark, data_dir))
+    return titles.title_circulation(read_loan_facts(spark, data_dir))
 
 
 def top_titles_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten most borrowed titles and where they stood the month before."""
-    return titles.top_titles_per_month(loan_facts(spark, data_dir))
+    return titles.top_titles_per_month(read_loan_facts(spark, data_dir))
 
 
 def titles_borrowed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of titles that many of the same customers borrow."""
-    return titles.titles_borrowed_together(loan_facts(spark, data_dir))
+    return titles.titles_borrowed_together(read_loan_facts(spark, data_dir))

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(
     app_name: str = "recordflow",
@@ -42,3 +44,10 @@ def is_single_process(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as ``10MB``, ``512k`` or ``-1`` stands for."""
+    text = spark.conf.get(name).strip().lower().removesuffix("b")
+    unit = text[-1] if text[-1] in _BYTE_UNITS else ""
+    return int(text.removesuffix(unit)) * 1024 ** _BYTE_UNITS.index(unit)

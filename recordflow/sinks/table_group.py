@@ -169,6 +169,14 @@ class TableGroup:
         with self.commit():
             self.replace(table, self.read(table))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were superseded or never committed. They are listed, never removed."""
+        unused = []
+        for table, stored in self._manifest().tables.items():
+            names = filesystem.child_names(self.spark, f"{self.folder}/{table}")
+            unused += {f"{table}/{name}" for name in names} - {*stored.rows, *stored.changes}
+        return [f"{self.folder}/{folder}" for folder in sorted(unused)]
+
     def _manifest(self) -> _Manifest:
         if self._uncommitted:
             return self._uncommitted

@@ -7,14 +7,13 @@ a sequence of runs or a feed of files.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recordflow.sources.csv import CSV_DIALECT
+from recordflow.sources.deliveries import DayRange, read_feed
 from recordflow.workspace import scratch_folder
 
 DEFAULT_PARTS = 3
@@ -27,22 +26,6 @@ def as_csv_extract(rows: DataFrame, headers: Sequence[str], file_name: str) -> s
     return path
 
 
-@dataclass(frozen=True)
-class DayRange:
-    """The days from ``first`` to ``last``, both included."""
-
-    first: date
-    last: date
-
-    def __post_init__(self) -> None:
-        if self.last < self.first:
-            raise ValueError(f"the range ends on {self.last}, before it starts on {self.first}")
-
-    def received(self, deliveries: DataFrame) -> DataFrame:
-        """The rows whose ``received_at`` falls on one of these days."""
-        return deliveries.where(F.col("received_at").cast("date").between(self.first, self.last))
-
-
 def received_day_ranges(deliveries: DataFrame, parts: int = DEFAULT_PARTS) -> list[DayRange]:
     """Up to ``parts`` consecutive, equally long ranges that cover all received days."""
     day = F.col("received_at").cast("date")
@@ -69,11 +52,6 @@ def in_any_order(rows: DataFrame, parts: int = DEFAULT_PARTS) -> list[DataFrame]
     return [rows.where(part == number) for number in range(parts)]
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``."""
-    return spark.readStream.schema(schema).parquet(folder)
-
-
 def as_feed(parts: Sequence[DataFrame]) -> Iterator[DataFrame]:
     """Land ``parts`` in a scratch folder one by one, yielding the folder's stream after each."""
     spark = parts[0].sparkSession

@@ -8,27 +8,24 @@ from recordflow.functions.numbers import exact_integer
 from recordflow.functions.text import is_missing
 from recordflow.incremental.merging import merge_latest, unversioned
 from recordflow.plans.keyed import typed_customers
-from recordflow.sources.schemas import CUSTOMER_KEY, VERSION_ORDER
-from recordflow.streaming.feed_job import FeedJob
+from recordflow.sources.schemas import CUSTOMER_KEY, TABLE_SCHEMAS, VERSION_ORDER
+from recordflow.streaming.feed_job import FeedJobWithCustomers
 
 CUSTOMERS = "customers"
 REJECTED = "rejected"
 
 
-class CustomerUpsertFeed(FeedJob):
+class CustomerUpsertFeed(FeedJobWithCustomers):
     """Keeps the customer table current; the latest delivered row of an id replaces all others.
 
-    Rows without a readable id or without a name go to ``rejected``.
+    The table starts as the full extract. Rows without a readable id or a name go to ``rejected``.
     """
 
-    def create(self, raw_customers: DataFrame) -> None:
-        """Start from the full extract, unless the table has been started already."""
-        if not self.tables.exists(CUSTOMERS):
-            with self.tables.commit():
-                self.tables.replace(CUSTOMERS, unversioned(typed_customers(raw_customers)))
+    feed_schema = TABLE_SCHEMAS["customer_deliveries"]
 
     def store(self, batch: DataFrame) -> None:
-        self.tables.require(CUSTOMERS)
+        if not self.tables.exists(CUSTOMERS):
+            self.tables.replace(CUSTOMERS, unversioned(self.customers))
         unusable = exact_integer(CUSTOMER_KEY).isNull() | is_missing("customer_name")
         self.tables.append(REJECTED, batch.where(unusable))
         versions = typed_customers(batch, keep=VERSION_ORDER).dropna(subset=["customer_name"])

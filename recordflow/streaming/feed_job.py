@@ -10,8 +10,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.plans.keyed import typed_customers
 from recordflow.session import is_single_process
 from recordflow.sinks.table_group import TableGroup
+from recordflow.sources.schemas import TABLE_SCHEMAS
 
 _LAST_BATCH = "last_batch"
 
@@ -44,6 +46,7 @@ class FeedJob(ABC):
     notes its number, so a batch is either stored whole or not at all, and never twice.
     """
 
+    feed_schema: ClassVar[str] = TABLE_SCHEMAS["loan_deliveries"]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -91,3 +94,11 @@ class FeedJob(ABC):
         with self.tables.commit():
             self.store(batch)
             self.tables.set_note(_LAST_BATCH, batch_id)
+
+
+class FeedJobWithCustomers(FeedJob):
+    """A streaming job that also needs the full customer extract."""
+
+    def __init__(self, spark: SparkSession, folder: str, raw_customers: DataFrame):
+        super().__init__(spark, folder)
+        self.customers = typed_customers(raw_customers)

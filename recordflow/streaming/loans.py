@@ -15,8 +15,8 @@ from recordflow.incremental.merging import keyless_loans
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.keys import total
 from recordflow.plans import keyed
-from recordflow.sources.schemas import LOAN_COLUMNS, LOAN_KEY
-from recordflow.streaming.feed_job import FeedJob
+from recordflow.sources.schemas import LOAN_COLUMNS, LOAN_KEY, TABLE_SCHEMAS
+from recordflow.streaming.feed_job import FeedJob, FeedJobWithCustomers
 
 DETAIL = "books_with_customers"
 SUMMARY = "books_per_customer"
@@ -27,17 +27,16 @@ DIVERTED = "diverted"
 DISTINCT_ROWS = "loan_versions"
 STATUSES = "loan_status"
 
+_VERSION_FIELDS = ("exported_at", *LOAN_COLUMNS)
+_NO_DAY = -(1 << 31)
 
-class LoanDetailFeed(FeedJob):
+
+class LoanDetailFeed(FeedJobWithCustomers):
     """Cleans, flags and names delivered loan rows, and appends them to the detail table.
 
     Rows without a readable id go to ``rejected``. No row is too late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, raw_customers: DataFrame):
-        super().__init__(spark, folder)
-        self.customers = keyed.typed_customers(raw_customers)
-
     def store(self, batch: DataFrame) -> None:
         loans = keyed.enriched_loans(keyed.typed_loans(batch, keep=["row_id"]))
         self.tables.append(DETAIL, keyed.loan_detail(loans, self.customers))
@@ -47,18 +46,15 @@ class LoanDetailFeed(FeedJob):
         return self.tables.read(DETAIL)
 
 
-class CustomerSummaryFeed(FeedJob):
+class CustomerSummaryFeed(FeedJobWithCustomers):
     """Keeps the per-customer summary equal to that of all raw loan rows seen so far.
 
     The state is one row per customer id. Names are joined only to the totals that changed.
     """
 
+    feed_schema = TABLE_SCHEMAS["loans_raw"]
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, raw_customers: DataFrame):
-        super().__init__(spark, folder)
-        self.customers = keyed.typed_customers(raw_customers)
-
     def transform(self, feed: DataFrame) -> DataFrame:
         return keyed.loan_totals(drop_null_keys(keyed.typed_loans(feed), "book_customer_fk"))
 
@@ -115,27 +111,31 @@ class ResentRowFilter(FeedJob):
     """Stores each version of a loan once, however long after it a copy is sent.
 
     Copies agree in ``exported_at`` and in all six columns as typed. The stored table is the only
-    memory, so no state grows, and a batch is compared only with stored rows of its export days.
+    memory, so no state grows. A batch is compared in full only with the stored rows that share an
+    export day and a fingerprint with it.
     """
 
     def store(self, batch: DataFrame) -> None:
-        fields = ["exported_at", *LOAN_COLUMNS]
-        export_day = F.coalesce(F.unix_date(F.col("exported_at").cast("date")), F.lit(-(1 << 31)))
-        keyed_rows = batch.where(exact_integer(LOAN_KEY).isNotNull())
-        rows = keyed_rows.select(
-            *fields, export_day.alias("export_day"), F.lit(True).alias("is_new")
+        export_day = F.coalesce(F.unix_date(F.col("exported_at").cast("date")), F.lit(_NO_DAY))
+        versions = batch.where(exact_integer(LOAN_KEY).isNotNull()).select(
+            *_VERSION_FIELDS,
+            export_day.alias("export_day"),
+            F.xxhash64(*_VERSION_FIELDS).alias("fingerprint"),
         )
+        rows = versions.withColumn("is_new", F.lit(True))
         if self.tables.exists(DISTINCT_ROWS):
             days = [day for (day,) in batch.select(export_day).distinct().collect()]
             stored = self.tables.read(DISTINCT_ROWS).where(F.col("export_day").isin(days))
-            rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
-        versions = rows.groupBy(*fields, "export_day").agg(F.bool_and("is_new").alias("is_new"))
-        new = versions.where("is_new").drop("is_new")
+            fingerprints = versions.select("fingerprint").distinct()
+            alike = stored.join(fingerprints, "fingerprint", "left_semi")
+            rows = rows.unionByName(alike.withColumn("is_new", F.lit(False)))
+        copies = rows.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
+        new = copies.where("is_new").drop("is_new")
         # Sorted by day, Parquet's statistics let later batches skip the days they don't need.
         self.tables.append(DISTINCT_ROWS, new.sortWithinPartitions("export_day"))
 
     def result(self) -> DataFrame:
-        return self.tables.read(DISTINCT_ROWS).drop("export_day")
+        return self.tables.read(DISTINCT_ROWS).select(*_VERSION_FIELDS)
 
 
 class ReturnMatcher(FeedJob):

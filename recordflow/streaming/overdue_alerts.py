@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.keys import latest_per_key
+from recordflow.operators.sizing import measured
 from recordflow.plans.keyed import loan_facts
 from recordflow.sources.schemas import VERSION_ORDER
 from recordflow.streaming.feed_job import FeedJob
@@ -31,7 +32,7 @@ def _loan_versions(deliveries: DataFrame, first_open_day: int) -> DataFrame:
 
     The last two are null for a book that is back or has no known due day.
     """
-    due_day = F.when(F.col("still_out"), F.unix_date("book_checkout_date") + F.col("max_borrow_days"))
+    due_day = F.unix_date("book_checkout_date") + F.col("max_borrow_days")
     alert_day = F.greatest("received_day", F.col("due_day") + 1)
     return (
         loan_facts(deliveries, keep=[*VERSION_ORDER, "received_at"])
@@ -40,7 +41,7 @@ def _loan_versions(deliveries: DataFrame, first_open_day: int) -> DataFrame:
             *VERSION_ORDER,
             "book_customer_fk",
             F.greatest(_received_day(), F.lit(first_open_day)).alias("received_day"),
-            due_day.alias("due_day"),
+            F.when(F.col("still_out"), due_day).alias("due_day"),
         )
         .withColumn("alert_day", F.when(F.col("due_day").isNotNull(), alert_day))
     )
@@ -53,10 +54,10 @@ def _first_alerts(versions: DataFrame) -> DataFrame:
     """
     of_loan = Window.partitionBy("book_pk")
     newest_first = of_loan.orderBy(*map(F.desc_nulls_last, VERSION_ORDER), "received_day")
-    overtaken_on = F.min("received_day").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    newer_versions = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
         latest_per_key(versions, ["book_pk", "received_day"], VERSION_ORDER)
-        .withColumn("overtaken_on", overtaken_on)
+        .withColumn("overtaken_on", F.min("received_day").over(newer_versions))
         .where("alert_day IS NOT NULL AND (overtaken_on IS NULL OR alert_day < overtaken_on)")
         .withColumn("occasion", F.row_number().over(of_loan.orderBy("alert_day")))
         .where(F.col("occasion") == 1)
@@ -96,7 +97,8 @@ class OverdueAlertFeed(FeedJob):
             return
         falls_due = F.col("alert_day").between(first_day, last_day)
         due_loans = self.tables.read(VERSIONS).where(falls_due).select("book_pk").distinct()
-        alerts = _first_alerts(self.tables.read(VERSIONS, matching=due_loans)).where(falls_due)
+        their_versions = self.tables.read(VERSIONS, matching=measured(due_loans))
+        alerts = _first_alerts(their_versions).where(falls_due)
         self.tables.append(
             ALERTS,
             alerts.select(

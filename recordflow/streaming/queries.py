@@ -64,8 +64,8 @@ def stream_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the feed of new and renamed customers."""
-    job = CustomerUpsertFeed(spark, scratch_folder(spark, "customers"))
-    job.create(read_table(spark, data_dir, "customers_raw"))
+    customers = read_table(spark, data_dir, "customers_raw")
+    job = CustomerUpsertFeed(spark, scratch_folder(spark, "customers"), customers)
     return _replay(job, in_arrival_order(read_table(spark, data_dir, "customer_deliveries")))
 
 

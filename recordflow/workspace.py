@@ -47,10 +47,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the result can also be pruned by column and
     has a known size, from which joins decide whether it may be broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for a table that is needed only inside the block, and then removed."""
+    made_here = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, made_here)
+    finally:
+        _remove_scratch(rows.sparkSession, made_here)
 
 
 @contextmanager
@@ -67,8 +74,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_scopes.pop()
         for path in made_here:
-            system, location = filesystem.resolve(spark, path)
-            system.delete(location, True)
+            _remove_scratch(spark, path)
 
 
 @contextmanager
@@ -79,3 +85,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_scratch(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that :func:`scratch_folder` made for this run."""
+    system, location = filesystem.resolve(spark, own_folder)
+    system.delete(location, True)

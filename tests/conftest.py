@@ -10,6 +10,7 @@ import pytest
 from recordflow.session import build_session
 from recordflow.workspace import scratch_scope
 from tests.awkward_tables import write_awkward_tables
+from tests.sample_extracts import CUSTOMERS, LOANS
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +60,10 @@ def awkward_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def extracts(tmp_path) -> tuple[str, str]:
+    (tmp_path / "loans.csv").write_text(LOANS)
+    (tmp_path / "all customers.csv").write_text(CUSTOMERS)
+    return str(tmp_path / "loans.csv"), str(tmp_path / "all customers.csv")

@@ -14,7 +14,7 @@ from recordflow.incremental.month_folders import MonthFolders
 from recordflow.plans.keyed import typed_customers, typed_loans
 from recordflow.quality import duplicates, quarantine
 from recordflow.sinks.warehouse import Warehouse
-from recordflow.sources.replay import DayRange
+from recordflow.sources.deliveries import DayRange
 from tests.support import bag, frame, january, loan, stop_before_commit, tuples
 
 
@@ -100,6 +100,20 @@ def test_month_refresh_spares_untouched_months_and_finishes_after_a_stop(spark,
     assert untouched and october_files() == untouched
 
 
+def test_the_next_month_refresh_finishes_a_stopped_one_and_ignores_older_rows(spark, tmp_path):
+    def delivery(row_id: int, exported_on: int, title: str):
+        row = (row_id, january(exported_on), january(9), *loan("1", title))
+        return frame(spark, "loan_deliveries", [row])
+
+    folders = MonthFolders(spark, str(tmp_path))
+    folders.create(frame(spark, "loans_raw", [loan("1"), loan("2")]))
+    with patch.object(MonthFolders, "_apply", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            folders.refresh(delivery(1, 5, "Newer"), "first")
+    assert not folders.refresh(delivery(2, 4, "Older"), "second").first().rewritten
+    assert sorted(row[:2] for row in tuples(folders.read())) == [(1, "Newer"), (2, "Low Tide")]
+
+
 def test_a_late_row_revives_a_name_that_had_changed_nothing(spark, tmp_path):
     deliveries = frame(
         spark,

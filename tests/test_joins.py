@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import HotKeys, left_join_keys, left_join_using, lookup_join
+from recordflow.operators.keys import duplicate_key_rows
 from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings
 
 
@@ -47,10 +50,32 @@ def test_no_task_gets_a_whole_hot_key(spark):
         assert max(row[1] for row in per_task.collect()) < 60_000 / 10
 
 
-def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
-    rows = spark.range(100)
-    assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, spark.range(10), "id"))
-    assert "Broadcast" not in physical_plan(lookup_join(rows, spark.range(10**9), "id"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_narrows_a_large_lookup_before_it_is_shuffled(spark, how):
+    batch = frame(spark, "row bigint, key bigint", [(1, 2), (2, 4), (3, 4), (4, -1), (5, None)])
+    lookup = skewed(spark, 3000, 2, "partner")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup_join(batch, lookup, "key", how, lookup_repeats=True)
+        assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(joined))
+        assert bag(joined) == bag(batch.join(lookup, "key", how).select(*joined.columns))
+
+
+def test_a_lookup_that_proves_small_spares_the_rows_their_shuffle(spark):
+    rows = spark.range(200_000).withColumn("key", F.greatest("id", F.lit(5)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        repeated = duplicate_key_rows(rows, "key")
+        assert "Exchange hashpartitioning" not in physical_plan(repeated)
+        assert repeated.count() == 6
+
+
+def test_only_a_side_within_the_threshold_is_broadcast(spark):
+    def broadcast_sizes(rows: int, lookup: int) -> list[str]:
+        plan = physical_plan(lookup_join(spark.range(rows), spark.range(lookup), "id"))
+        return re.findall(r"(?s)BroadcastExchange.*?Range \(0, (\d+)", plan)
+
+    assert broadcast_sizes(100, 10) == ["10"]
+    assert broadcast_sizes(100, 10**9) == ["100"]
+    assert broadcast_sizes(10**7, 10**9) == []
 
 
 def test_left_joins_keep_column_order_and_multiply_on_repeated_keys(spark):

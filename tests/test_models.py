@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from recordflow.matching.queries import customer_match_scoring
 from recordflow.matching.scoring import score_card_pairs
 from recordflow.models import demand, queries, segments
+from recordflow.models.metrics import probability_quality
 from recordflow.models.recommendations import backtest_recommendations
 from recordflow.models.returns import LoanDurationModel, OverdueRiskModel
 from recordflow.plans import keyed
-from recordflow.plans.queries import loan_facts
+from recordflow.plans.inputs import read_loan_facts
 from tests.support import ask, bag, frame, loan, tuples
 
 CUTOFF = date(2024, 7, 1)
@@ -41,6 +42,14 @@ def test_overdue_risk_ranks_and_is_calibrated(spark, medium_tables):
     assert probability.mean() == pytest.approx(late.mean(), abs=0.04)
 
 
+def test_probability_quality_counts_ties_as_half(spark):
+    cases = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)]
+    scored = frame(spark, "late boolean, chance double", cases)
+    assert probability_quality(scored, "late", "chance") == pytest.approx((4, 0.5, 0.5, 0.875))
+    assert probability_quality(scored.where("late"), "late", "chance").area_under_roc is None
+    assert probability_quality(scored.limit(0), "late", "chance") == (0, None, None, None)
+
+
 def test_predicted_durations_beat_the_median(spark, medium_tables):
     scored = queries.loan_duration_model(spark, medium_tables)
     usable = "CASE WHEN borrow_duration BETWEEN 0 AND 365 THEN borrow_duration END"
@@ -61,7 +70,7 @@ def test_predicted_durations_beat_the_median(spark, medium_tables):
 
 @pytest.mark.parametrize("model_class", [OverdueRiskModel, LoanDurationModel])
 def test_a_saved_model_needs_no_later_returns(spark, small_tables, tmp_path, model_class):
-    loans = loan_facts(spark, small_tables)
+    loans = read_loan_facts(spark, small_tables)
     scored, quality = model_class(spark, f"{tmp_path}/all").backtest(loans, CUTOFF)
     assert quality["held_out_loans"] > 100
 
@@ -74,7 +83,7 @@ def test_a_saved_model_needs_no_later_returns(spark, small_tables, tmp_path, mod
 
 
 def test_one_period_for_all_loans_does_not_leak_the_outcome(spark, medium_tables, tmp_path):
-    loans = loan_facts(spark, medium_tables).where("maximum_days_to_borrow = '2 weeks'")
+    loans = read_loan_facts(spark, medium_tables).where("maximum_days_to_borrow = '2 weeks'")
     _, quality = OverdueRiskModel(spark, str(tmp_path)).backtest(loans, CUTOFF)
     assert quality["area_under_roc"] >= 0.7
     assert quality["mean_probability"] == pytest.approx(quality["overdue_share"], abs=0.04)
@@ -101,7 +110,7 @@ def test_recommendations_are_full_new_and_counted_right(spark, request, tables):
     readers = Counter(title for titles in earlier.values() for title in titles)
     by_popularity = sorted(readers, key=lambda title: (-readers[title], title))
 
-    recommendations, hits = backtest_recommendations(loan_facts(spark, folder), CUTOFF)
+    recommendations, hits = backtest_recommendations(read_loan_facts(spark, folder), CUTOFF)
     lists = defaultdict(list)
     for customer, *entry in sorted(tuples(recommendations)):
         lists[customer].append(entry)
@@ -170,7 +179,7 @@ def test_forecast_beats_last_quarter_and_ignores_the_future(spark, medium_tables
     assert predicted.min() >= 0
     assert abs(actual - predicted).sum() <= 0.85 * abs(actual - previous).sum()
 
-    history = loan_facts(spark, medium_tables).where("book_checkout_date < '2024-10-01'")
+    history = read_loan_facts(spark, medium_tables).where("book_checkout_date < '2024-10-01'")
     blind = demand.title_demand_forecast(history, date(2024, 10, 1))
     assert bag(blind.drop("actual_loans")) == bag(forecast.drop("actual_loans"))
 

@@ -17,7 +17,7 @@ from recordflow.sinks.publishing import Publication, choose_sinks
 from recordflow.sinks.table_group import TableGroup
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.workspace import materialize, scratch_scope, shared_folder
-from tests.support import bag, frame, stop_before_commit, tuples
+from tests.support import bag, frame, physical_plan, settings, stop_before_commit, tuples
 
 SCHEMA = "id bigint, `Name (full)` string, day date, late boolean"
 ROWS = [
@@ -66,6 +66,24 @@ def test_every_short_text_survives_a_csv_export(spark):
     assert bag(export.load("texts")) == bag(rows)
 
 
+def test_control_characters_survive_every_sink(spark, sink):
+    marks = [*map(chr, range(33)), "\x7f", "\x85", "\u2028", "\ufeff", "\uffff"]
+    rows = [(text, text) for m in marks for text in (m, f"{m}a", f"a{m}", f'a{m}"{m},{m}')]
+    sink.save("texts", frame(spark, "first string, last string", rows))
+    assert bag(sink.load("texts")) == bag(rows)
+
+
+def test_only_filters_on_text_are_kept_from_the_database(spark):
+    database = scratch_database(spark)
+    names = [(1, "Ann"), (2, "Ann"), (3, "Ann ")]
+    database.save("t", frame(spark, "id bigint, name string", names))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = database.load("t").where("id > 1 AND name = 'Ann'")
+        pushed = physical_plan(found).partition("PushedFilters")[2]
+    assert "GreaterThan(id,1)" in pushed and "Ann" not in pushed
+    assert tuples(found) == [(2, "Ann")]
+
+
 def test_csv_layout(spark, tmp_path):
     CsvFolder(spark, str(tmp_path)).save("t", frame(spark, SCHEMA, ROWS[::2]).coalesce(1))
     (part,) = (tmp_path / "t").glob("*.csv")

@@ -11,6 +11,7 @@ import pytest
 from recordflow.errors import SourceError
 from recordflow.sources import replay
 from recordflow.sources.csv import read_csv, try_read_csv
+from recordflow.sources.deliveries import DayRange
 from recordflow.sources.split_csv import read_records
 from tests import plain_csv
 from tests.support import bag, frame, january, settings, tuples
@@ -102,4 +103,4 @@ def test_day_ranges_cover_all_received_days(spark, days, expected):
 
 def test_a_day_range_cannot_run_backward():
     with pytest.raises(ValueError, match="before it starts"):
-        replay.DayRange(date(2025, 1, 2), date(2025, 1, 1))
+        DayRange(date(2025, 1, 2), date(2025, 1, 1))

@@ -14,6 +14,7 @@ from recordflow.definitions import sql_definition
 from recordflow.sources.replay import as_feed
 from recordflow.sources.tables import read_table
 from recordflow.streaming import customers, loans
+from recordflow.streaming.feed_job import FeedJobWithCustomers
 from recordflow.streaming.overdue_alerts import OverdueAlertFeed
 from tests.support import ask, bag, frame, january, loan, run_sql, stop_before_commit, tuples
 
@@ -59,11 +60,9 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward_tables, t
     raw_customers = read_table(spark, awkward_tables, "customers_raw")
 
     def restarted():
-        joins_customers = job_class in (loans.LoanDetailFeed, loans.CustomerSummaryFeed)
-        return job_class(spark, str(tmp_path), *([raw_customers] if joins_customers else []))
+        needs_customers = issubclass(job_class, FeedJobWithCustomers)
+        return job_class(spark, str(tmp_path), *([raw_customers] if needs_customers else []))
 
-    if job_class is customers.CustomerUpsertFeed:
-        restarted().create(raw_customers)
     rows = read_table(spark, awkward_tables, table)
     mid_feed = "books < 'Volume 5'" if table == "loans_raw" else "received_at < '2025-03-12 13:00'"
     early = F.expr(mid_feed).eqNullSafe(True)
@@ -104,6 +103,16 @@ def test_an_alert_waits_for_the_end_of_the_day_but_for_no_further_row(spark, tmp
     assert sorted(tuples(job.result())) == [first_alert, (3, date(2025, 1, 8), 6, 1, 6)]
 
 
+def test_a_row_for_a_closed_day_is_alerted_on_the_first_open_one(spark, tmp_path):
+    notices = [(n, january(1), january(1), *loan(str(n), period="1 day")) for n in (1, 2)]
+    job = OverdueAlertFeed(spark, str(tmp_path))
+    feeds = as_feed([frame(spark, "loan_deliveries", [row]) for row in notices])
+    for feed, closed in zip(feeds, [5, 9]):
+        job.catch_up(feed)
+        job.close_day(date(2025, 1, closed))
+    assert {row[0]: row[1].day for row in tuples(job.result())} == {1: 3, 2: 6}
+
+
 def test_a_job_can_keep_running(spark, tmp_path):
     notices = [
         (1, january(2), january(2), *loan("1", back="x")),
