@@ -11,24 +11,39 @@ from recordflow.sinks.warehouse import Warehouse
 
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct borrowers and titles per month, year and overall, from stored monthly sketches."""
+    """Distinct borrowers and titles per month, year and overall, from stored monthly sketches.
+
+    A month takes at most 32 KB, and any range of months can be answered from those alone, typically
+    within 2%.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.save(loans.SKETCHES_TABLE, loans.monthly_sketches(read_loan_facts(spark, data_dir)))
     return loans.combine_months(warehouse.load(loans.SKETCHES_TABLE))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of how long each title is kept."""
+    """The median and upper percentiles of how long each title is kept.
+
+    Each is a duration that really occurred, within 0.1% of the title's loans from the exact rank.
+    """
     return loans.duration_quantiles(read_loan_facts(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placeholder ids, institutional borrowers and best sellers that dominate the extract."""
+    """Placeholder ids, institutional borrowers and best sellers that dominate the extract.
+
+    Every value with at least one loan in 2,000 and at least ten loans is listed. These are the keys
+    that distort averages and unbalance joins.
+    """
     return loans.heavy_keys(read_loan_facts(spark, data_dir))
 
 
 def approx_unknown_customer_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown customers among the delivered loans, found through a stored digest of known ids."""
+    """Unknown customers among the delivered loans, found through a stored digest of known ids.
+
+    The digest takes two bytes per customer and holds no names. A known customer is never listed;
+    about one unknown in a thousand is missed.
+    """
     warehouse = Warehouse.scratch(spark)
     digest = bloom_digest(read_customers(spark, data_dir), "customer_pk")
     warehouse.save(loans.DIGEST_TABLE, digest)

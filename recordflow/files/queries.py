@@ -22,32 +22,56 @@ def _loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all sound loan files as one table of text, whatever their headers."""
+    """The records of all sound loan files as one table of text, whatever their headers.
+
+    Branches reorder, recase and add columns, so fields are matched by normalised header. Each
+    record keeps its ``file_id`` and its number within the file.
+    """
     return contents.file_records(contents.with_status(_loan_files(spark, data_dir)))
 
 
 def csv_scan_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file's shape, or the reason why it cannot be loaded."""
+    """Every file's shape, or the reason why it cannot be loaded.
+
+    One bad file stops nothing. A sound file has the status ``ok`` with its columns and rows
+    counted; the others are also saved with their paths, to be sent back to the branch.
+    """
     return contents.check_files(_files(spark, data_dir), Warehouse.scratch(spark))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every header of every file with its normalised name, marking names that collide."""
+    """Every header of every file with its normalised name, marking names that collide.
+
+    Two headers that differ only in case or padding would load into one column, which makes the file
+    unusable.
+    """
     return contents.header_names(_files(spark, data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each file's header departs from the expected layout."""
+    """Where each file's header departs from the expected layout.
+
+    A column is ``absent``, ``unexpected``, ``repeated`` or ``moved``. This shows that a branch has
+    changed its export before that shows as missing values.
+    """
     return contents.header_drift(_files(spark, data_dir))
 
 
 def audit_load_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four load-audit entries for each sound file."""
+    """Four load-audit entries for each sound file.
+
+    They count the records loaded, the columns renamed, the records without a key and the surplus
+    records of repeated keys, so that a problem can be traced to one delivery.
+    """
     return contents.audit_files(_files(spark, data_dir))
 
 
 def folder_ingest_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after the archived loan files have come through an inbox in two runs."""
+    """The staging table after the archived loan files have come through an inbox in two runs.
+
+    Each run opens only the files that its ledger lacks. Unsound files are quarantined, and a file
+    whose text was seen before is skipped as resent.
+    """
     inbox, target = scratch_folder(spark, "inbox"), scratch_folder(spark, "ingest")
     job = ingest.InboxIngest(spark, inbox, target)
     path = ingest.stamped_path(F.col("received_at"), F.col("file_id"))

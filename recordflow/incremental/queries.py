@@ -27,30 +27,50 @@ def _merged_loans(spark: SparkSession, data_dir: str, customers: DataFrame | Non
 
 
 def loan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged loans after all deliveries, the newest version of each loan having won."""
+    """The staged loans after all deliveries, the newest version of each loan having won.
+
+    The table starts as the extract. A delivered loan replaces all stored rows of its id unless a
+    newer version is already there, so runs can be repeated or reordered.
+    """
     return _merged_loans(spark, data_dir, customers=None).loans()
 
 
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer summary after it has followed all deliveries."""
+    """The stored customer summary after it has followed all deliveries.
+
+    Each run rewrites only the customers who gained, lost or changed a loan. Counts can fall, and a
+    customer left without loans disappears.
+    """
     return _merged_loans(spark, data_dir, read_table(spark, data_dir, "customers_raw")).summary()
 
 
 def month_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What applying the deliveries does to each folder of loans kept by checkout month."""
+    """What applying the deliveries does to each folder of loans kept by checkout month.
+
+    Per month it counts the rows before, removed, added and after. The files of a month that no
+    delivery touches are left as they are.
+    """
     folders = MonthFolders(spark, scratch_folder(spark, "month-folders"))
     folders.create(read_for_parsing(spark, data_dir, "loans_raw"))
     return folders.refresh(read_table(spark, data_dir, "loan_deliveries"), "deliveries")
 
 
 def loan_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which delivered loans are new, changed or unchanged against the full extract."""
+    """Which delivered loans are new, changed or unchanged against the full extract.
+
+    This is a dry run of the merge. Dates and ids are compared by value, so a respelling is no
+    change.
+    """
     deliveries = read_table(spark, data_dir, "loan_deliveries")
     return merging.loan_change_feed(read_loans(spark, data_dir), deliveries)
 
 
 def customer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's names with their periods of validity."""
+    """Each customer's names with their periods of validity.
+
+    A version runs from its export time to that of the next. A row that arrives late corrects the
+    periods already stored.
+    """
     stored = customer_names.NameHistory(spark, scratch_folder(spark, "name-history"))
     stored.create(read_table(spark, data_dir, "customers_raw"))
     deliveries = read_table(spark, data_dir, "customer_deliveries")
@@ -60,7 +80,11 @@ def customer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered loan row with the name that its customer had at the time."""
+    """Each delivered loan row with the name that its customer had at the time.
+
+    A later rename never changes an earlier row. Without a delivered name, that of the extract is
+    used.
+    """
     return customer_names.customer_name_as_of(
         read_table(spark, data_dir, "loan_deliveries"),
         read_table(spark, data_dir, "customer_deliveries"),
@@ -69,7 +93,10 @@ def customer_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lasting audit table, with five entries for each day's loan delivery."""
+    """The lasting audit table, with five entries for each day's loan delivery.
+
+    Auditing a day again replaces its entries and leaves the other days alone.
+    """
     stored = delivery_checks.DeliveryAudit(spark, scratch_folder(spark, "delivery-audit"))
     deliveries = read_table(spark, data_dir, "loan_deliveries")
     for days in received_day_ranges(deliveries):
@@ -78,5 +105,9 @@ def delivery_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day and column of the deliveries, whether it was much dirtier than usual."""
+    """For each day and column of the deliveries, whether it was much dirtier than usual.
+
+    A day alerts if it has at least five bad values, at more than twice the rate of the two weeks
+    before. That usually means a change at the source.
+    """
     return delivery_checks.delivery_quality_alerts(read_table(spark, data_dir, "loan_deliveries"))

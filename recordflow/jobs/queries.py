@@ -43,26 +43,42 @@ def load_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table of typed loans, built from the CSV extract."""
+    """The staging table of typed loans, built from the CSV extract.
+
+    Later jobs can start from typed ids and dates instead of text. Rows without a readable id are
+    dropped; repeated ids stay, and are listed with unreadable values in a findings table.
+    """
     warehouse = Warehouse.scratch(spark)
     keyed.stage_loans(_loans_csv(spark, data_dir), warehouse)
     return warehouse.load(keyed.LOANS_TABLE)
 
 
 def enriched_loans_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV export of loans with allowance, duration and flags."""
+    """The CSV export of loans with allowance, duration and flags.
+
+    It is meant for staff who work in spreadsheets. Suspicious loans are flagged rather than
+    dropped, and titles come back from the export exactly as they were typed.
+    """
     export = CsvFolder.scratch(spark)
     keyed.export_enriched_loans(_loans_csv(spark, data_dir), export)
     return export.load(keyed.LOANS_TABLE)
 
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with more than two loans, from the freshly saved summary."""
+    """The customers with more than two loans, from the freshly saved summary.
+
+    The job replaces the loan detail and the per-customer summary, tries both even if one write
+    fails, and answers from the saved summary, so the answer is what analysts will also find there.
+    """
     return keyed.build_report(*_extract_paths(spark, data_dir), Warehouse.scratch(spark))
 
 
 def summary_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer summary as the table holds it and as the CSV export holds it."""
+    """The customer summary as the table holds it and as the CSV export holds it.
+
+    ``sink`` says which of the two a row was read from; both should hold the same rows. The export
+    is in order of customer id and name.
+    """
     warehouse, export = Warehouse.scratch(spark), CsvFolder.scratch(spark)
     keyed.export_summary(*_extract_paths(spark, data_dir), warehouse, export)
     in_table, in_export = (
@@ -73,27 +89,43 @@ def summary_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audited_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit log of exporting the loan detail to both a table and CSV."""
+    """The audit log of exporting the loan detail to both a table and CSV.
+
+    Its numbered entries say how many records each step loaded, dropped, cleaned, flagged and wrote,
+    so that a figure on a dashboard can be traced back to the files.
+    """
     export = CsvFolder.scratch(spark)
     keyed.export_audited_detail(*_extract_paths(spark, data_dir), Warehouse.scratch(spark), export)
     return export.load(keyed.AUDIT_LOG)
 
 
 def strict_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict records as a database holds them after publishing."""
+    """The strict records as a database holds them after publishing.
+
+    Only complete rows are published, each labelled overdue or not against two weeks. The stored
+    table keeps the files' headers; they are made plain here for ease of use.
+    """
     database = scratch_database(spark)
     strict.publish_strict_records(spark, *_extract_paths(spark, data_dir), local=database)
     return with_plain_names(database.load(strict.RECORDS_TABLE))
 
 
 def loan_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved table of enriched loans with their customers."""
+    """The saved table of enriched loans with their customers.
+
+    No loan is lost: one with an unknown customer appears once without a name, and a customer who is
+    listed twice doubles their loans.
+    """
     loans, customers = read_loans(spark, data_dir), read_customers(spark, data_dir)
     return saved_tables.save_loan_detail(loans, customers, Warehouse.scratch(spark))
 
 
 def saved_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overdue loans of frequent borrowers, asked in SQL of the tables saved in a database."""
+    """The overdue loans of frequent borrowers, asked in SQL of the tables saved in a database.
+
+    The detail and the summary are saved first. The statement and its threshold are arguments of the
+    job, so any other question can be put in the same way.
+    """
     return saved_tables.save_and_ask(
         read_loans(spark, data_dir),
         read_customers(spark, data_dir),
@@ -104,7 +136,12 @@ def saved_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the staging table holds after it is created, appended to, protected and replaced."""
+    """What the staging table holds after it is created, appended to, protected and replaced.
+
+    The extract and the deliveries are saved in turn in ``fail``, ``append``, ``fail`` and
+    ``replace`` mode. The figures after each step are read from the stored table; the third save is
+    refused.
+    """
     extract, delivered = read_loans(spark, data_dir), read_loans(spark, data_dir, "loan_deliveries")
     saves = [(extract, "fail"), (delivered, "append"), (extract, "fail"), (delivered, "replace")]
     figures = {

@@ -14,16 +14,28 @@ def _all_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every title with the most borrowed spelling among its typos, and the typos of those."""
+    """Every title with the most borrowed spelling among its typos, and the typos of those.
+
+    Titles of eight or more characters are linked if one inserted, deleted or replaced character
+    turns one into the other.
+    """
     return clusters.title_variant_clusters(read_loan_facts(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids grouped by the names they have shared at any time."""
+    """Customer ids grouped by the names they have shared at any time.
+
+    Renames chain groups together. A cluster is a list for staff to review, since namesakes fall
+    into it too.
+    """
     return clusters.customer_identity_clusters(_all_customer_rows(spark, data_dir))
 
 
 def customer_match_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of cards with similar names, and the probability that one person holds both."""
+    """Pairs of cards with similar names, and the probability that one person holds both.
+
+    Word order, accents and a single typo are allowed for. A rare name counts for more than a common
+    one, and similar borrowing adds to it.
+    """
     customers, loans = _all_customer_rows(spark, data_dir), read_loan_facts(spark, data_dir)
     return scoring.score_card_pairs(customers, loans)

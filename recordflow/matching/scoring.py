@@ -7,7 +7,6 @@ much similar borrowing adds is learned against pairs of unrelated cards.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import first_label
-from recordflow.functions.names import name_words
+from recordflow.matching.candidates import PAIR, candidate_pairs, card_names
 from recordflow.models.habits import keeping_time
 from recordflow.operators.cleaning import drop_null_keys
-from recordflow.operators.joins import lookup_join, with_lookups
-from recordflow.operators.similarity import single_edit_links
+from recordflow.operators.joins import lookup_join
 from recordflow.session import shuffle_partitions
 from recordflow.workspace import materialize
 
@@ -30,9 +28,7 @@ HABIT_LEVELS = {
 }
 NAME_LEVELS = ("same", "one_typo")
 
-_LETTERS = 27
 _EM_STEPS = 50
-_PAIR = ["card_a", "card_b"]
 
 
 @dataclass(frozen=True)
@@ -76,16 +72,11 @@ class MatchWeights:
 def score_card_pairs(customers: DataFrame, loans: DataFrame) -> DataFrame:
     """Score the cards that ever had the same name, in any word order, or names one typo apart.
 
-    Each card is compared with the smallest card of its name, and each name with the first of
-    those that differ from it in the same place, so a name held by very many cards stays cheap.
+    Each pair comes with the two names, how their borrowing compares and ``match_probability``.
     """
-    names = customers.select(
-        F.col("customer_pk").alias("card"),
-        F.array_join(name_words("customer_name"), " ").alias("name"),
-    )
-    names = materialize(drop_null_keys(names, "name").where("name != ''").distinct(), "card-names")
+    names = materialize(card_names(customers), "card-names")
     cards = names.count()
-    candidates = materialize(_candidate_pairs(names, cards), "candidate-cards")
+    candidates = materialize(candidate_pairs(names, cards), "candidate-cards")
     pairs = materialize(_compare_habits(_with_unrelated_pairs(candidates), loans), "compared-cards")
     rarity_band = F.least(F.greatest(F.rint("name_rarity"), F.lit(-30)), F.lit(30))
     patterns = pairs.groupBy(
@@ -103,59 +94,9 @@ def score_card_pairs(customers: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def _rated_names(names: DataFrame, cards: int) -> DataFrame:
-    """Each name with its smallest card and its rarity: minus the log of its expected namesakes."""
-    per_name = names.groupBy("name").agg(F.min("card").alias("card"), F.count("*").alias("holders"))
-    words = per_name.withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
-    uses = words.groupBy("word").agg(F.sum("holders").alias("uses"))
-    # A word that no other name has is as likely as its letters typed at random.
-    elsewhere = F.col("uses") - F.col("holders")
-    log_share = F.when(elsewhere > 0, F.log(elsewhere / cards)).otherwise(
-        -F.length("word") * math.log(_LETTERS)
-    )
-    rarity = -F.sum(log_share) - math.log(max(cards, 1))
-    return lookup_join(words, uses, "word").groupBy("name", "card").agg(rarity.alias("rarity"))
-
-
-def _candidate_pairs(names: DataFrame, cards: int) -> DataFrame:
-    rated = _rated_names(names, cards).withColumn("node", F.monotonically_increasing_id())
-    rated = materialize(rated, "rated-names")
-
-    def side(end: str) -> DataFrame:
-        described = F.struct("card", "name", "rarity").alias(f"end_{end}")
-        return rated.select(F.col("node").alias(end), described)
-
-    same = lookup_join(names.toDF("other", "name"), rated, "name").select(
-        F.struct("card", "name", "rarity").alias("end_a"),
-        F.struct(F.col("other").alias("card"), "name", "rarity").alias("end_b"),
-    )
-    # A typo in a first letter can change the order of the sorted words.
-    reordered = F.array_join(F.reverse(F.split("name", " ")), " ")
-    spellings = rated.select("node", F.explode(F.array("name", reordered)).alias("text"))
-    links = materialize(single_edit_links(spellings, "node", "text").distinct(), "typo-links")
-    mistyped = with_lookups(links, {end: side(end) for end in "ab"}).select("end_a", "end_b")
-
-    first, second = F.least("end_a", "end_b"), F.greatest("end_a", "end_b")
-    is_same = first["name"] == second["name"]
-    possible_typos = F.when(is_same, 1).otherwise(2 * _LETTERS * F.length(first["name"]))
-    evidence = F.struct(
-        (F.greatest("end_a.rarity", "end_b.rarity") - F.log(possible_typos)).alias("name_rarity"),
-        F.when(is_same, "same").otherwise("one_typo").alias("name_agreement"),
-        first["name"].alias("name_a"),
-        second["name"].alias("name_b"),
-    )
-    return (
-        same.unionByName(mistyped)
-        .where("end_a.card != end_b.card")
-        .groupBy(first["card"].alias("card_a"), second["card"].alias("card_b"))
-        .agg(F.max(evidence).alias("evidence"))
-        .select(*_PAIR, "evidence.*")
-    )
-
-
 def _with_unrelated_pairs(candidates: DataFrame) -> DataFrame:
     """Add as many pairs again, in which the same cards have swapped partners at random."""
-    draw = F.xxhash64(*_PAIR)
+    draw = F.xxhash64(*PAIR)
     lot = F.pmod(draw, F.lit(shuffle_partitions(candidates.sparkSession)))
     swapped = candidates.select(
         "card_a", F.lag("card_b").over(Window.partitionBy(lot).orderBy(draw)).alias("card_b")
@@ -183,19 +124,19 @@ def _compare_habits(pairs: DataFrame, loans: DataFrame) -> DataFrame:
     # The shorter history is looked up in the longer one.
     a_is_shorter = F.col("size_a") <= F.col("size_b")
     lookups = pairs.where(a_is_shorter.isNotNull()).select(
-        *_PAIR,
+        *PAIR,
         F.when(a_is_shorter, F.col("card_a")).otherwise(F.col("card_b")).alias("card"),
         F.when(a_is_shorter, F.col("card_b")).otherwise(F.col("card_a")).alias("longer"),
     )
     asked = lookup_join(lookups, borrowed, "card", "inner", lookup_repeats=True)
     in_longer = borrowed.withColumnRenamed("card", "longer")
     found = lookup_join(asked, in_longer, ["longer", "title"], "left_semi")
-    sharing = found.select(*_PAIR, F.lit(True).alias("shares")).distinct()
+    sharing = found.select(*PAIR, F.lit(True).alias("shares")).distinct()
 
     gap = F.abs(F.col("keeping_a") - F.col("keeping_b"))
     within_noise = gap < F.sqrt(1 / F.col("size_a") + 1 / F.col("size_b")) / 2
     titles = {"shared": F.col("shares"), "disjoint": a_is_shorter.isNotNull()}
-    return pairs.join(sharing, _PAIR, "left").withColumns(
+    return pairs.join(sharing, PAIR, "left").withColumns(
         {
             "titles": first_label(titles, otherwise="unknown"),
             "punctuality": first_label({"alike": within_noise, "unlike": ~within_noise}, "unknown"),

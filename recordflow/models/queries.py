@@ -20,7 +20,11 @@ LAST_QUARTER = date(EXTRACT_DATE.year, 10, 1)
 def overdue_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
 ) -> DataFrame:
-    """The probability of a late return for checkouts from ``cutoff`` on, beside what happened."""
+    """The probability of a late return for checkouts from ``cutoff`` on, beside what happened.
+
+    The model learns from the loans returned before ``cutoff`` and is saved, so that reminders can
+    be aimed at new checkouts without training again.
+    """
     model = OverdueRiskModel(spark, scratch_folder(spark, "overdue-risk-model"))
     scored, _ = model.backtest(read_loan_facts(spark, data_dir), cutoff)
     return scored
@@ -29,7 +33,11 @@ def overdue_risk_model(
 def loan_duration_model(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
 ) -> DataFrame:
-    """The predicted days out for every checkout from ``cutoff`` on, open loans included."""
+    """The predicted days out for every checkout from ``cutoff`` on, open loans included.
+
+    It estimates when an open loan will come back, and stands in where a return date is unusable.
+    Only loans returned before ``cutoff`` are learned from.
+    """
     model = LoanDurationModel(spark, scratch_folder(spark, "loan-duration-model"))
     scored, _ = model.backtest(read_loan_facts(spark, data_dir), cutoff)
     return scored
@@ -38,18 +46,29 @@ def loan_duration_model(
 def title_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_HALF_YEAR
 ) -> DataFrame:
-    """Ten titles for each customer that they had not borrowed before ``cutoff``."""
+    """Ten titles for each customer that they had not borrowed before ``cutoff``.
+
+    They are titles that others borrowed around the same time as the customer's own. How many were
+    borrowed later is logged beside the figure for plain popularity.
+    """
     recommendations, _ = backtest_recommendations(read_loan_facts(spark, data_dir), cutoff)
     return recommendations
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, today: date = EXTRACT_DATE) -> DataFrame:
-    """Borrowers in five segments by volume, lateness and recency."""
+    """Borrowers in five segments by volume, lateness and recency.
+
+    The segments separate, for instance, regulars from lapsed and habitually late borrowers. Their
+    numbers carry no meaning.
+    """
     return segments.borrower_segments(read_loan_facts(spark, data_dir), today)
 
 
 def title_demand_forecast(
     spark: SparkSession, data_dir: str, quarter_start: date = LAST_QUARTER
 ) -> DataFrame:
-    """Each title's forecast loans for a quarter, beside the quarter before and the real figure."""
+    """Each title's forecast loans for a quarter, beside the quarter before and the real figure.
+
+    It guides how many copies to hold. Only checkouts before the quarter are used.
+    """
     return demand.title_demand_forecast(read_loan_facts(spark, data_dir), quarter_start)

@@ -111,7 +111,7 @@ def lookup_join(
 
 
 def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join several lookups, each with one row per value of the key that names it."""
+    """Left-join several lookups, each with few rows per value of the key that names it."""
     joined = rows
     for key, lookup in lookups.items():
         joined = lookup_join(joined, lookup, key, probe=rows)

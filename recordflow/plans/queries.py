@@ -26,7 +26,10 @@ def typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many loans each named customer took, with the first checkout and the last return."""
+    """How many loans each named customer took, with the first checkout and the last return.
+
+    Loans of unknown or nameless customers are left out, and a customer listed twice counts double.
+    """
     return keyed.loans_per_customer(typed_loans(spark, data_dir), typed_customers(spark, data_dir))
 
 
@@ -59,5 +62,9 @@ def strict_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable ten-row look at the strict records before they are published."""
+    """A repeatable ten-row look at the strict records before they are published.
+
+    The records are ordered by loan number and then by their other fields, so the same ten appear
+    however the input is ordered or split.
+    """
     return strict.with_plain_names(strict.preview_records(_strict_records(spark, data_dir)))

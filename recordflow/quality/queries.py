@@ -55,7 +55,11 @@ def key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loan row whose id, as an integer, occurs more than once."""
+    """Every loan row whose id, as an integer, occurs more than once.
+
+    The first occurrence is listed too, with the number of rows as ``key_rows``, so that staff can
+    decide which one is right.
+    """
     loans = _with_integer_key(_raw_loans(spark, data_dir), LOAN_KEY)
     return keys.duplicate_key_rows(loans, LOAN_KEY).select(
         F.col(LOAN_KEY).alias("book_pk"), "key_rows", *LOAN_COLUMNS[1:]
@@ -63,30 +67,49 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated keys of both extracts, telling plain copies from rows that disagree."""
+    """The repeated keys of both extracts, telling plain copies from rows that disagree.
+
+    Copies can be dropped safely. Where rows disagree, ``conflict_columns`` names the fields that
+    someone has to settle.
+    """
     return _for_both_extracts(
         spark, data_dir, lambda raw, key: keys.key_conflicts(_with_integer_key(raw, key), key)
     )
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw loans with an id, a checkout and a customer; unreturned and untitled ones stay."""
+    """The raw loans with an id, a checkout and a customer; unreturned and untitled ones stay.
+
+    Nothing is parsed: a value that is present counts even if it is unreadable.
+    """
     essential = ["id", "book_checkout", "customer_id"]
     return cleaning.drop_incomplete_rows(_raw_loans(spark, data_dir), essential)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every spelling of a checkout or return date reads as at each stage of cleaning."""
+    """What every spelling of a checkout or return date reads as at each stage of cleaning.
+
+    Comparing the raw, the unquoted and the trimmed reading shows how many dates each cleaning step
+    rescues, and which spellings none does.
+    """
     return spellings.date_spellings(_raw_loans(spark, data_dir), ["book_checkout", "book_returned"])
 
 
 def period_to_days(spark: SparkSession, data_dir: str, errors: OnError = "null") -> DataFrame:
-    """The days allowed by every spelling of the borrowing period, or why it gives none."""
+    """The days allowed by every spelling of the borrowing period, or why it gives none.
+
+    ``other_unit`` means that neither weeks nor days are named, and ``unreadable`` that the count is
+    no integer. With ``errors="raise"`` the latter stops the job.
+    """
     return spellings.period_spellings(_raw_loans(spark, data_dir), "days_allowed_to_borrow", errors)
 
 
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids in both extracts that aren't plain integers, under each of the two conversions."""
+    """The ids in both extracts that aren't plain integers, under each of the two conversions.
+
+    The keyed rules accept only whole numbers, while the strict rules cut ``7.5`` to 7. This lists
+    the spellings for which that choice, or any conversion at all, matters.
+    """
 
     def check(raw: DataFrame, key: str) -> DataFrame:
         return spellings.unusual_id_spellings(raw, list(dict.fromkeys([key, CUSTOMER_KEY])))
@@ -97,7 +120,11 @@ def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_other_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and date-order audit applied to order lines: which shipped before their order."""
+    """The key and date-order audit applied to order lines: which shipped before their order.
+
+    The audit takes its label, key and date columns as arguments, so it serves tables other than
+    loans.
+    """
     orders = read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), "o_orderdate"
     )
@@ -112,18 +139,29 @@ def audit_other_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and distinct values, padding, quotes, lengths and top value of every raw column."""
+    """Missing and distinct values, padding, quotes, lengths and top value of every raw column.
+
+    This is the first look at a new extract. All figures are exact, and nothing is parsed.
+    """
     return _for_both_extracts(spark, data_dir, lambda raw, _: profiling.column_profile(raw))
 
 
 def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats in which ids, dates and periods were typed."""
+    """The formats in which ids, dates and periods were typed.
+
+    A shape writes each digit as 9 and each letter as a. Rare shapes, each with an example, show
+    what the cleaning rules have yet to cover.
+    """
     formatted = [name for name in LOAN_COLUMNS if name != "books"]
     return profiling.value_shape_profile(_loans_to_parse(spark, data_dir), formatted)
 
 
 def loan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine: every raw loan row that breaks a rule, with all its reasons."""
+    """The stored quarantine: every raw loan row that breaks a rule, with all its reasons.
+
+    The other rows are saved typed in a table of accepted loans, so the two tables together hold
+    every input row once.
+    """
     warehouse = Warehouse.scratch(spark)
     customers = read_customers(spark, data_dir)
     quarantine.quarantine_loans(_loans_to_parse(spark, data_dir), customers, warehouse)
@@ -131,19 +169,31 @@ def loan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table with one row per loan id, preferring the latest return."""
+    """The stored table with one row per loan id, preferring the latest return.
+
+    Fields of different rows are never mixed. ``key_rows`` says how many rows competed, and the
+    losers are kept in a side table.
+    """
     warehouse = Warehouse.scratch(spark)
     duplicates.deduplicate_loans(read_loans(spark, data_dir), warehouse)
     return warehouse.load(duplicates.SURVIVORS_TABLE)
 
 
 def double_entered_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans entered a second time under a new id, which no key check can see."""
+    """Loans entered a second time under a new id, which no key check can see.
+
+    Rows are the same loan if customer, title and both dates agree. Each later id is listed against
+    the smallest, ``original_pk``.
+    """
     return duplicates.double_entered_loans(read_loan_facts(spark, data_dir))
 
 
 def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Borrowers that the customer extract lacks, and whether they were delivered later."""
+    """Borrowers that the customer extract lacks, and whether they were delivered later.
+
+    Their loans are missing from the customer summary. An id that no delivery supplies is probably a
+    typo or a deleted card.
+    """
     delivered = read_customers(spark, data_dir, "customer_deliveries")
     return reconciliation.orphan_customer_ids(
         read_loans(spark, data_dir), read_customers(spark, data_dir), delivered
@@ -151,30 +201,50 @@ def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, why the summary's total differs from the rows loaded."""
+    """Month by month, why the summary's total differs from the rows loaded.
+
+    Rows are lost for want of an id, a customer or a name, and gained where a customer is listed
+    twice. The counts add up exactly.
+    """
     customers = read_customers(spark, data_dir)
     return reconciliation.row_count_reconciliation(_loans_to_parse(spark, data_dir), customers)
 
 
 def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the keyed and the strict rules treat the same loan rows."""
+    """How the keyed and the strict rules treat the same loan rows.
+
+    Each row is ``dropped``, ``undated``, ``reversed``, ``overdue`` or ``on_time`` under each set.
+    The pairs that differ explain why their reports do.
+    """
     return reconciliation.profile_disagreements(_loans_to_parse(spark, data_dir))
 
 
 def checkout_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid checkout dates that lie months away from those of neighbouring loan numbers."""
+    """Valid checkout dates that lie months away from those of neighbouring loan numbers.
+
+    Loan numbers are issued in order, so such a date usually has a mistyped year. It is compared
+    with the median of the ten loans on either side.
+    """
     return date_errors.checkout_date_outliers(read_loans(spark, data_dir))
 
 
 def date_error_repairs(
     spark: SparkSession, data_dir: str, extract_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """A proposed correction for each loan returned before its checkout."""
+    """A proposed correction for each loan returned before its checkout.
+
+    A swapped day and month is tried first and then a mistyped year; ``repair`` is ``none`` if
+    neither gives a plausible loan. Nothing is changed.
+    """
     return date_errors.date_error_repairs(read_loans(spark, data_dir), extract_date)
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> DataFrame:
-    """A repeatable sample of on-time, overdue, reversed and undated loans to check by hand."""
+    """A repeatable sample of on-time, overdue, reversed and undated loans to check by hand.
+
+    Each kind gets ``size`` rows, so that rare problems are not drowned out. The same seed and rows
+    give the same sample in any order.
+    """
     verdict = keyed.return_verdict(F.col("borrow_duration"), F.col("max_borrow_days"))
     loans = read_loan_facts(spark, data_dir).select(verdict.alias("stratum"), *keyed.TYPED_FIELDS)
     return sampling.stratified_sample(loans, "stratum", size, seed)

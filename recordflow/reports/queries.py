@@ -12,25 +12,39 @@ from recordflow.sources.schemas import EXTRACT_DATE
 
 
 def monthly_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard totals by checkout month, by year and overall."""
+    """Dashboard totals by checkout month, by year and overall.
+
+    Borrowers and titles are counted exactly for each period, since distinct counts cannot be added
+    up from months. Loans without a date are under ``unknown``.
+    """
     return circulation.monthly_circulation(read_loan_facts(spark, data_dir))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long books are really kept under each allowed period."""
+    """How long books are really kept under each allowed period.
+
+    Exact percentiles and the share kept too long show whether a period is realistic.
+    """
     return circulation.duration_percentiles(read_loan_facts(spark, data_dir))
 
 
 def daily_loans_out(
     spark: SparkSession, data_dir: str, last_day: date = EXTRACT_DATE, years: int = 3
 ) -> DataFrame:
-    """Checkouts, returns, books out and books past due on every day of the last calendar years."""
+    """Checkouts, returns, books out and books past due on every day of the last calendar years.
+
+    Open loans count as out; loans with unusable dates are left out. Days without activity appear
+    too, so the series can be charted as it is.
+    """
     first_day = date(last_day.year - years + 1, 1, 1)
     return circulation.daily_loans_out(read_loan_facts(spark, data_dir), first_day, last_day)
 
 
 def overdue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers ranked by their total days overdue."""
+    """Customers ranked by their total days overdue.
+
+    Everyone with a late return is listed, and equal totals share a rank.
+    """
     loans, registered = read_loan_facts(spark, data_dir), read_customers(spark, data_dir)
     return customers.overdue_by_customer(loans, registered)
 
@@ -38,44 +52,73 @@ def overdue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_loans_past_due(
     spark: SparkSession, data_dir: str, report_date: date = EXTRACT_DATE
 ) -> DataFrame:
-    """Books that are still out and past due, with their borrowers."""
+    """Books that are still out and past due, with their borrowers.
+
+    The overdue flag needs a return date, so it misses exactly the books that most need a reminder.
+    """
     loans, registered = read_loan_facts(spark, data_dir), read_customers(spark, data_dir)
     return customers.open_loans_past_due(loans, registered, report_date)
 
 
 def peak_loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most books each customer held at once."""
+    """The most books each customer held at once.
+
+    This shows whom a borrowing limit would affect. A book is not held on the day it is returned.
+    """
     return customers.peak_loans_per_customer(read_loan_facts(spark, data_dir))
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books kept far longer than any single loan shows, through back-to-back loans."""
+    """Books kept far longer than any single loan shows, through back-to-back loans.
+
+    Loans of one title by one customer form a spell if their dates touch or overlap. Only spells
+    with more than one checkout day are listed.
+    """
     return customers.renewal_chains(read_loan_facts(spark, data_dir))
 
 
 def dormant_customers(
     spark: SparkSession, data_dir: str, year: int = EXTRACT_DATE.year
 ) -> DataFrame:
-    """Registered customers who borrowed nothing in the year."""
+    """Registered customers who borrowed nothing in the year.
+
+    Those who never borrowed at all are included, although the customer summary has no row for them.
+    """
     loans, registered = read_loan_facts(spark, data_dir), read_customers(spark, data_dir)
     return customers.dormant_customers(loans, registered, year)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new borrowers come back in each later month."""
+    """How many of each month's new borrowers come back in each later month.
+
+    A cohort is everyone whose first checkout fell in one month, and ``retention`` is the share of
+    it that is active ``months_since`` later.
+    """
     return customers.cohort_retention(read_loan_facts(spark, data_dir))
 
 
 def title_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lending per title."""
+    """Lending per title.
+
+    Spellings that differ only in case or spacing count together, and the commonest is given as
+    ``usual_spelling``.
+    """
     return titles.title_circulation(read_loan_facts(spark, data_dir))
 
 
 def top_titles_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten most borrowed titles and where they stood the month before."""
+    """Each month's ten most borrowed titles and where they stood the month before.
+
+    ``previous_place`` is the place among all titles, even far below the tenth, which shows the
+    climbers.
+    """
     return titles.top_titles_per_month(read_loan_facts(spark, data_dir))
 
 
 def titles_borrowed_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of titles that many of the same customers borrow."""
+    """Pairs of titles that many of the same customers borrow.
+
+    A ``lift`` above 1 means that more customers borrowed both than the two titles' popularity alone
+    would explain.
+    """
     return titles.titles_borrowed_together(read_loan_facts(spark, data_dir))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PARTITION_COLUMN = "received_date"
+
 
 @dataclass(frozen=True)
 class DayRange:
@@ -25,8 +27,13 @@ class DayRange:
         return f"{self.first} to {self.last}"
 
     def received(self, deliveries: DataFrame) -> DataFrame:
-        """The rows whose ``received_at`` falls on one of these days."""
-        return deliveries.where(F.col("received_at").cast("date").between(self.first, self.last))
+        """The rows whose ``received_at`` falls on one of these days.
+
+        If the table is partitioned by that day as ``received_date``, no other day's files are read.
+        """
+        is_partitioned = PARTITION_COLUMN in deliveries.columns
+        day = F.col(PARTITION_COLUMN if is_partitioned else "received_at").cast("date")
+        return deliveries.where(day.between(self.first, self.last)).drop(PARTITION_COLUMN)
 
 
 def read_feed(

@@ -31,46 +31,72 @@ def _loan_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def stream_loan_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail table built from the loan feed: every delivered version, flagged and named."""
+    """The detail table built from the loan feed: every delivered version, flagged and named.
+
+    Rows without a readable id go to a side table, and no row is dropped for being late.
+    """
     customers = read_table(spark, data_dir, "customers_raw")
     job = loans.LoanDetailFeed(spark, scratch_folder(spark, "loan-detail"), customers)
     return _replay(job, _loan_deliveries(spark, data_dir))
 
 
 def stream_loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer summary after the whole loan extract has streamed in."""
+    """The customer summary after the whole loan extract has streamed in.
+
+    It equals the batch summary, however the rows are ordered or cut into batches.
+    """
     customers = read_table(spark, data_dir, "customers_raw")
     job = loans.CustomerSummaryFeed(spark, scratch_folder(spark, "customer-summary"), customers)
     return _replay(job, in_any_order(read_table(spark, data_dir, "loans_raw")))
 
 
 def stream_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit counts per hour of export time, without the rows that arrived too late."""
+    """Audit counts per hour of export time, without the rows that arrived too late.
+
+    A row without an export time, or received over 48 hours after it, goes to a side table, so an
+    hour's figures stop changing after two days.
+    """
     job = loans.AuditCountsFeed(spark, scratch_folder(spark, "audit-counts"))
     return _replay(job, _loan_deliveries(spark, data_dir))
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan feed with each version once, resent copies removed."""
+    """The loan feed with each version once, resent copies removed.
+
+    A copy is recognised however long after the original it comes. A row that differs in any field
+    or in its export time is a new version.
+    """
     job = loans.ResentRowFilter(spark, scratch_folder(spark, "loan-versions"))
     return _replay(job, _loan_deliveries(spark, data_dir))
 
 
 def stream_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each loan in the feed, whether both its checkout and its return were announced."""
+    """For each loan in the feed, whether both its checkout and its return were announced.
+
+    The notices may come in either order. A status other than ``matched`` points to a book still out
+    or to a notice that was lost.
+    """
     job = loans.ReturnMatcher(spark, scratch_folder(spark, "return-matching"))
     return _replay(job, _loan_deliveries(spark, data_dir))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table after the feed of new and renamed customers."""
+    """The customer table after the feed of new and renamed customers.
+
+    The latest exported row of an id wins, whenever it arrives. Rows without an id or a name go to a
+    side table.
+    """
     customers = read_table(spark, data_dir, "customers_raw")
     job = CustomerUpsertFeed(spark, scratch_folder(spark, "customers"), customers)
     return _replay(job, in_arrival_order(read_table(spark, data_dir, "customer_deliveries")))
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each loan that was ever past due, up to the end of the feed's last day."""
+    """One alert for each loan that was ever past due, up to the end of the feed's last day.
+
+    Days are closed as the feed moves on, so a loan is alerted even if no further row arrives for
+    it.
+    """
     job = OverdueAlertFeed(spark, scratch_folder(spark, "overdue-alerts"))
     parts = _loan_deliveries(spark, data_dir)
     _replay(job, parts)

@@ -202,6 +202,15 @@ def test_planted_second_cards_outscore_namesakes(spark):
     assert len(scores) == 16 * 9 and max(scores.values()) < 0.1
 
 
+def test_all_holders_of_a_rare_name_are_paired_and_a_placeholder_proves_nothing(spark):
+    # Names made up for the test.
+    names = ["Quillon Vashti"] * 3 + ["Unnamed Visitor"] * 60
+    cards = frame(spark, "customer_pk bigint, customer_name string", enumerate(names))
+    scores = {row[:2]: row[-1] for row in tuples(score_card_pairs(cards, facts(spark, [])))}
+    assert all(scores.pop(pair) > 0.9 for pair in [(0, 1), (0, 2), (1, 2)])
+    assert len(scores) == 59 and max(scores.values()) < 0.01
+
+
 def test_card_pairs_are_listed_once_with_a_probability(spark, awkward_tables):
     pairs = tuples(customer_match_scoring(spark, awkward_tables))
     assert len({row[:2] for row in pairs}) == len(pairs) > 0

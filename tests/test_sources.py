@@ -13,6 +13,7 @@ from recordflow.sources import replay
 from recordflow.sources.csv import read_csv, try_read_csv
 from recordflow.sources.deliveries import DayRange
 from recordflow.sources.split_csv import read_records
+from recordflow.sources.tables import read_table
 from tests import plain_csv
 from tests.support import bag, frame, january, settings, tuples
 
@@ -101,6 +102,19 @@ def test_day_ranges_cover_all_received_days(spark, days, expected):
     assert sum(part.count() for part in replay.in_arrival_order(deliveries)) == len(days)
 
 
+def test_a_day_range_opens_only_its_own_partitions(spark, tmp_path):
+    rows = [(day, None, january(day), "1", "Ann") for day in (1, 2, 3)]
+    table = tmp_path / "customer_deliveries.parquet"
+    dated = frame(spark, "customer_deliveries", rows).selectExpr(
+        "*", "date(received_at) AS received_date"
+    )
+    dated.write.parquet(str(table), partitionBy="received_date")
+    # Corrupted on purpose, so that opening it would fail the test.
+    (table / "received_date=2025-01-01" / "broken.parquet").write_text("not Parquet")
+    deliveries = read_table(spark, str(tmp_path), "customer_deliveries")
+    assert bag(DayRange(date(2025, 1, 2), date(2025, 1, 5)).received(deliveries)) == bag(rows[1:])
+
+
 def test_a_day_range_cannot_run_backward():
     with pytest.raises(ValueError, match="before it starts"):
         DayRange(date(2025, 1, 2), date(2025, 1, 1))
