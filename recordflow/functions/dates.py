@@ -79,11 +79,6 @@ def period_labels(month: ColumnOrName) -> Column:
     return F.array_compact(F.array(month_label(month), year_label(month), F.lit("all")))
 
 
-def hour_number(moment: ColumnOrName) -> Column:
-    """Hours since 1970 of a timestamp without time zone, whatever the session's zone."""
-    return F.unix_date(column(moment).cast("date")).cast("long") * 24 + F.hour(column(moment))
-
-
 def hour_start(moment: ColumnOrName) -> Column:
     """The start of the clock hour of a timestamp without time zone, whatever the session's zone."""
     midnight = column(moment).cast("date").cast("timestamp_ntz")

@@ -40,7 +40,14 @@ class NameHistory:
         names = keyed.customer_names(keyed.typed_customers(raw_customers)).dropna()
         with self.tables.commit():
             observed = self.tables.append(OBSERVED, unversioned(names.toDF(*keyed.SUMMARY_KEY)))
-            self.tables.replace(HISTORY, self._versions(observed))
+            first_versions = observed.selectExpr(
+                "customer_pk",
+                "1L AS version_no",
+                "customer_name",
+                "CAST(NULL AS timestamp_ntz) AS valid_from",
+                "CAST(NULL AS timestamp_ntz) AS valid_to",
+            )
+            self.tables.replace(HISTORY, first_versions)
 
     def apply(self, customer_deliveries: DataFrame, days: DayRange) -> None:
         """Take in the rows received on ``days``. Seeing a row again adds no version."""
@@ -50,16 +57,13 @@ class NameHistory:
             received = self.tables.append(OBSERVED, names)
             mentioned = received.select("customer_pk").distinct()
             observed = self.tables.read(OBSERVED, matching=mentioned)
-            one_per_instant = latest_per_key(observed, ["customer_pk", "exported_at"], ["row_id"])
-            self.tables.replace_keys(HISTORY, self._versions(one_per_instant), "customer_pk")
+            per_instant = latest_per_key(observed, ["customer_pk", "exported_at"], ["row_id"])
+            versions = change_history(per_instant, "customer_pk", "exported_at", "customer_name")
+            self.tables.replace_keys(HISTORY, versions, "customer_pk")
 
     def history(self) -> DataFrame:
         return self.tables.read(HISTORY)
 
-    @staticmethod
-    def _versions(observed: DataFrame) -> DataFrame:
-        return change_history(observed, "customer_pk", "exported_at", "customer_name")
-
 
 def customer_name_as_of(
     loan_deliveries: DataFrame, customer_deliveries: DataFrame, raw_customers: DataFrame

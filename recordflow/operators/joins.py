@@ -8,6 +8,7 @@ customer), so hot keys are found and salted explicitly.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,47 +24,51 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # The probe only decides how rows are routed to tasks; every row is joined whatever it finds.
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 5
-_MAX_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys too frequent for one task, and the number of tasks over which to spread each."""
+    """Keys too frequent for one task: their hashes, by the number of tasks to spread them over."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    ways: int
+    hashes_by_ways: Mapping[int, Sequence[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """The keys that hold over half of one task's fair share of ``rows``, if there are any."""
+        """The keys that hold over half of one task's fair share of ``rows``, if there are any.
+
+        There cannot be more of them than twice the number of tasks.
+        """
+        half_shares = 2 * shuffle_partitions(rows.sparkSession)
         counts = (
             rows.select(F.xxhash64(*map(column, keys)).alias("hash"))
             .sample(fraction=_PROBE_FRACTION, seed=1)
             .rollup("hash")
             .count()
+            .where(F.col("count") > _MIN_PROBE_HITS)
             .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-            .take(1 + _MAX_HOT_KEYS)
+            .take(1 + half_shares)
         )
-        if not counts:
-            return None
-        (_, total), *by_key = counts
-        allowed = max(total / (2 * shuffle_partitions(rows.sparkSession)), _MIN_PROBE_HITS)
-        hot = {key_hash: hits for key_hash, hits in by_key if hits > allowed}
-        return cls(keys, list(hot), 2 * math.ceil(max(hot.values()) / allowed)) if hot else None
-
-    def matches(self) -> Column:
-        return F.xxhash64(*map(column, self.keys)).isin(*self.hashes)
+        hashes_by_ways = defaultdict(list)
+        for key_hash, hits in counts[1:]:
+            held = hits * half_shares / counts[0]["count"]
+            if held > 1:
+                hashes_by_ways[2 ** math.ceil(math.log2(2 * held))].append(key_hash)
+        return cls(keys, dict(hashes_by_ways)) if hashes_by_ways else None
+
+    def ways(self) -> Column:
+        """The number of salts for a row's key, which is 1 unless the key is hot."""
+        key_hash = F.xxhash64(*map(column, self.keys))
+        hot = (F.when(key_hash.isin(hashes), ways) for ways, hashes in self.hashes_by_ways.items())
+        return F.coalesce(*hot, F.lit(1))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Give the hot rows of each input partition one salt, the same again if it is retried."""
-        slot = F.pmod(F.spark_partition_id(), F.lit(self.ways))
-        return rows.withColumn(salt, F.when(self.matches(), slot).otherwise(0))
+        """Give a key's rows in each input partition one salt, the same again if it is retried."""
+        return rows.withColumn(salt, F.pmod(F.spark_partition_id(), self.ways()))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Repeat the rows of hot keys under every salt."""
-        last_salt = F.when(self.matches(), self.ways - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat each row under every salt of its key."""
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.ways() - 1)))
 
 
 def lookup_join(
@@ -142,7 +147,8 @@ def _salted_join(
     lookup = hot_in_lookup.scatter(lookup, "_lookup_salt").withColumn("_found", F.lit(True))
     joined = rows.join(lookup, [*keys, "_lookup_salt"], how)
     # Such a key has partners under some salt, so a replica that found none is no unmatched row.
-    return joined.where(F.col("_found") | ~(hot_in_lookup.matches() & all_present(keys)))
+    is_replica = (hot_in_lookup.ways() > 1) & all_present(keys)
+    return joined.where(F.col("_found") | ~is_replica)
 
 
 def left_join_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

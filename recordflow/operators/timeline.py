@@ -1,8 +1,8 @@
 """Values that change over time.
 
-One key may have a third of all events, so no window here spans a key's whole timeline. Events are
-ordered within their key and clock hour, and a second window over one row per hour carries what
-each hour needs from the others.
+One key may have a third of all events, even within one hour, so no window here spans a key's whole
+timeline. The events are cut into evenly sized segments by key and time, and ordered within those. A
+second window, over one row per key and segment, carries what each segment needs from the others.
 """
 
 from __future__ import annotations
@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import all_present, column
-from recordflow.functions.dates import hour_number
 from recordflow.operators.joins import lookup_join
+from recordflow.workspace import materialize
 
-_BEFORE_ALL_HOURS = -(1 << 62)
 _ALL_EARLIER = (Window.unboundedPreceding, -1)
 
 
+def _in_segments(events: DataFrame, key: str, moment: str) -> DataFrame:
+    """Number the events' ranges in ``_segment``, and store them so that every use sees the same."""
+    ranges = events.repartitionByRange(column(key), column(moment))
+    return materialize(ranges.withColumn("_segment", F.spark_partition_id()), "segments")
+
+
 def as_of_join(
     probes: DataFrame, changes: DataFrame, key: str, moment: str, order: Sequence[str]
 ) -> DataFrame:
@@ -30,24 +35,26 @@ def as_of_join(
     """
     payload = [name for name in changes.columns if name != key and name not in order]
     change = F.struct(*map(column, [*order, *payload])).alias("_change")
-    events = (
+    instants = (
         changes.select(column(key), column(order[0]).alias(moment), change)
         .unionByName(probes.select(column(key), column(moment)), allowMissingColumns=True)
         .where(all_present([key, moment]))
-        .groupBy(column(key), hour_number(moment).alias("_hour"), column(moment))
+        .groupBy(column(key), column(moment))
         .agg(F.max("_change").alias("_change"))
     )
-    within_hour = Window.partitionBy(column(key), "_hour").orderBy(column(moment))
-    earlier_hours = Window.partitionBy(column(key)).orderBy("_hour").rowsBetween(*_ALL_EARLIER)
+    events = _in_segments(instants, key, moment)
+    within_segment = Window.partitionBy(column(key), "_segment").orderBy(column(moment))
+    earlier = Window.partitionBy(column(key)).orderBy("_segment").rowsBetween(*_ALL_EARLIER)
     carried = (
-        events.groupBy(column(key), "_hour")
+        events.groupBy(column(key), "_segment")
         .agg(F.max("_change").alias("_last"))
-        .select(column(key), "_hour", F.max("_last").over(earlier_hours).alias("_carried"))
+        .select(column(key), "_segment", F.max("_last").over(earlier).alias("_carried"))
     )
-    latest = F.coalesce(F.max("_change").over(within_hour), "_carried")
-    resolved = events.join(carried, [key, "_hour"]).withColumn("_change", latest)
+    latest = F.coalesce(F.max("_change").over(within_segment), "_carried")
+    resolved = events.join(carried, [key, "_segment"]).withColumn("_change", latest)
     fields = (F.col("_change")[name].alias(name) for name in payload)
-    return lookup_join(probes, resolved.select(column(key), column(moment), *fields), [key, moment])
+    answers = resolved.where("_change IS NOT NULL").select(column(key), column(moment), *fields)
+    return lookup_join(probes, answers, [key, moment])
 
 
 def change_history(observations: DataFrame, key: str, moment: str, value: str) -> DataFrame:
@@ -56,43 +63,42 @@ def change_history(observations: DataFrame, key: str, moment: str, value: str) -
     There is one non-null ``value`` per key and ``moment``; a null moment precedes all others. A
     version starts wherever the value differs from the one before.
     """
-    hour = Window.partitionBy(column(key), "_hour")
-    within_hour = hour.orderBy(column(moment))
-    whole_hour = within_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_segment = Window.partitionBy(column(key), "_segment").orderBy(column(moment))
+    whole_segment = within_segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     steps = (
-        observations.withColumn("_hour", F.coalesce(hour_number(moment), F.lit(_BEFORE_ALL_HOURS)))
-        .withColumn("_repeats", column(value).eqNullSafe(F.lag(column(value)).over(within_hour)))
+        _in_segments(observations.select(*map(column, [key, moment, value])), key, moment)
+        .withColumn("_repeats", column(value).eqNullSafe(F.lag(column(value)).over(within_segment)))
         .where(~F.col("_repeats"))
         .withColumns(
             {
-                "_step": F.row_number().over(within_hour),
-                "_next": F.lead(column(moment)).over(within_hour),
-                "_steps": F.count("*").over(whole_hour),
-                "_closing": F.last(column(value)).over(whole_hour),
+                "_step": F.row_number().over(within_segment),
+                "_next": F.lead(column(moment)).over(within_segment),
+                "_steps": F.count("*").over(whole_segment),
+                "_closing": F.last(column(value)).over(whole_segment),
             }
         )
     )
 
-    # An hour's first step starts no version if it only continues the hour before.
+    # A segment's first step starts no version if it only continues the segment before.
     of_key = Window.partitionBy(column(key))
-    continues = column(value).eqNullSafe(F.lag("_closing").over(of_key.orderBy("_hour")))
+    continues = column(value).eqNullSafe(F.lag("_closing").over(of_key.orderBy("_segment")))
     skipped = F.col("_skipped")
-    versions_so_far = F.sum(F.col("_steps") - skipped).over(of_key.orderBy("_hour"))
+    versions_so_far = F.sum(F.col("_steps") - skipped).over(of_key.orderBy("_segment"))
     first_start = F.when(skipped == 1, F.col("_next")).otherwise(column(moment))
-    later_hours = of_key.orderBy(F.desc("_hour")).rowsBetween(*_ALL_EARLIER)
-    hours = (
+    later = of_key.orderBy(F.desc("_segment")).rowsBetween(*_ALL_EARLIER)
+    segments = (
         steps.where(F.col("_step") == 1)
         .withColumn("_skipped", continues.cast("int"))
         .select(
             column(key),
-            "_hour",
+            "_segment",
             skipped,
             (versions_so_far - F.col("_steps")).alias("_offset"),
-            F.min(first_start).over(later_hours).alias("_next_start"),
+            F.min(first_start).over(later).alias("_next_start"),
         )
     )
     return (
-        steps.join(hours, [key, "_hour"])
+        steps.join(segments, [key, "_segment"])
         .where(F.col("_step") > skipped)
         .select(
             column(key),

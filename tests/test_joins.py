@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.joins import HotKeys, left_join_keys, left_join_using, lookup_join
 from recordflow.operators.keys import duplicate_key_rows
-from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings
+from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings, tuples
 
 
 def skewed(spark, size: int, hot: int, name: str):
@@ -40,6 +40,16 @@ def test_the_probe_finds_the_same_keys_every_time(spark):
     assert found[0] and found == [found[0]] * 3
 
 
+def test_each_hot_key_is_spread_in_proportion_to_its_rows(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 30 == 1, -2).otherwise(number)
+    rows = spark.range(300_000).select(key.alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        hot = HotKeys.find(rows, ["key"])
+    ways = frame(spark, "key bigint", [(-1,), (-2,), (5,)]).select("key", hot.ways())
+    assert dict(tuples(ways)) == {-1: 64, -2: 8, 5: 1}
+
+
 def test_no_task_gets_a_whole_hot_key(spark):
     rows = skewed(spark, 60_000, 2, "row").repartition(32)
     counts = rows.groupBy("key").count()

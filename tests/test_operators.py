@@ -75,7 +75,16 @@ def test_positions_ranks_and_medians_span_partitions(spark):
     ]
 
 
-def test_change_history_and_as_of_join_across_hours(spark):
+@pytest.fixture(params=[1, 40])
+def segmented(request, spark):
+    """A session that cuts even a small timeline into this many segments."""
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged | {"spark.sql.shuffle.partitions": str(request.param)}):
+        yield
+
+
+@pytest.mark.usefixtures("segmented")
+def test_change_history_and_as_of_join_across_segments(spark):
     chance, start = random.Random(4), datetime(2025, 1, 1)
     moments = [start + timedelta(minutes=m) for m in sorted(chance.sample(range(5000), 200))]
     seen = [(1, moment, chance.choice("aaab")) for moment in [None, *moments]]
