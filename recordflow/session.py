@@ -6,13 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that only take effect when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Compressed text takes far more work per byte than the default split size assumes.
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Successive runs and micro-batches repeat their plans, so they can share generated code.
@@ -20,6 +16,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has made a choice.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Compressed text takes far more work per byte than the default split size assumes.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -32,7 +37,17 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_open(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_if_open(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that nobody has set, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.plans.keyed import typed_customers
-from recordflow.session import is_single_process
+from recordflow.session import is_single_process, set_if_open
 from recordflow.sinks.table_group import TableGroup
 from recordflow.sources.schemas import TABLE_SCHEMAS
 
@@ -29,13 +29,11 @@ _STATE_SETTINGS = {
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = set_if_open(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
