@@ -82,7 +82,7 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` on equally named and typed keys, keeping the column order.
 
-    Spark broadcasts a lookup that is within its threshold. If only ``rows`` is that small, as a
+    A lookup within the session's threshold is broadcast. If only ``rows`` is that small, as a
     micro-batch may be, the lookup is cut down to its keys before anything is shuffled. If neither
     is, the key columns of ``rows`` are probed at once for hot keys, which are then salted.
 
@@ -98,14 +98,17 @@ def lookup_join(
     if only_filters:
         lookup, added = lookup.select(*map(column, keys)), []
     columns = [column(name) for name in rows.columns + added]
-    if fits_broadcast(lookup) or not _hash_alike(rows, lookup, keys):
+    if fits_broadcast(lookup):
+        # Left to itself, Spark may estimate differently within the join, and shuffle it unsalted.
+        return rows.join(F.broadcast(lookup), keys, how).select(*columns)
+    if not _hash_alike(rows, lookup, keys):
         return rows.join(lookup, keys, how).select(*columns)
 
     lookup = lookup.where(all_present(keys))
     probe = rows if probe is None else probe
     hot_in_rows = hot_in_lookup = None
     if fits_broadcast(probe):
-        lookup = lookup.join(probe, keys, "left_semi")
+        lookup = lookup.join(F.broadcast(probe), keys, "left_semi")
     else:
         hot_in_rows = HotKeys.find(probe, keys)
     if lookup_repeats and only_filters:

@@ -88,6 +88,12 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark):
     assert broadcast_sizes(10**7, 10**9) == []
 
 
+def test_a_join_that_is_not_salted_is_really_broadcast(spark):
+    joined = lookup_join(spark.range(10**7), spark.range(10), "id")
+    with settings(spark, NO_BROADCAST):
+        assert "BroadcastHashJoin" in physical_plan(joined)
+
+
 def test_left_joins_keep_column_order_and_multiply_on_repeated_keys(spark):
     loans = frame(spark, "loan string, card bigint", [("a", 1), ("b", 2), ("c", None)])
     cards = frame(spark, "id bigint, name string", [(1, "x"), (1, "y"), (None, "z")])
