@@ -42,10 +42,6 @@ def _strict_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict.strict_customers(raw.toDF(*CUSTOMER_HEADERS))
 
 
-def _strict_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strict.strict_records(_strict_loans(spark, data_dir), _strict_customers(spark, data_dir))
-
-
 def strict_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete loans, labelled overdue against the fixed two weeks."""
     return strict.with_plain_names(_strict_loans(spark, data_dir))
@@ -58,7 +54,8 @@ def strict_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete loans with their borrowers' names, as the strict job would publish them."""
-    return strict.with_plain_names(_strict_records(spark, data_dir))
+    loans, customers = _strict_loans(spark, data_dir), _strict_customers(spark, data_dir)
+    return strict.with_plain_names(strict.strict_records(loans, customers))
 
 
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +64,5 @@ def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The records are ordered by loan number and then by their other fields, so the same ten appear
     however the input is ordered or split.
     """
-    return strict.with_plain_names(strict.preview_records(_strict_records(spark, data_dir)))
+    loans, customers = _strict_loans(spark, data_dir), _strict_customers(spark, data_dir)
+    return strict.with_plain_names(strict.preview_records(loans, customers))

@@ -17,10 +17,10 @@ from recordflow.operators.keys import total
 from recordflow.plans import keyed
 from recordflow.sources.schemas import LOAN_COLUMNS, LOAN_KEY, TABLE_SCHEMAS
 from recordflow.streaming.feed_job import FeedJob, FeedJobWithCustomers
+from recordflow.workspace import temporary_table
 
 DETAIL = "books_with_customers"
 SUMMARY = "books_per_customer"
-TOTALS = "loan_totals"
 REJECTED = "rejected"
 HOURLY_COUNTS = "hourly_counts"
 DIVERTED = "diverted"
@@ -59,9 +59,9 @@ class CustomerSummaryFeed(FeedJobWithCustomers):
         return keyed.loan_totals(drop_null_keys(keyed.typed_loans(feed), "book_customer_fk"))
 
     def store(self, batch: DataFrame) -> None:
-        changed = self.tables.replace_keys(TOTALS, batch, "customer_pk")
-        summary = keyed.name_loan_totals(changed, self.customers)
-        self.tables.replace_keys(SUMMARY, summary, "customer_pk")
+        with temporary_table(batch, "changed-totals") as changed:
+            summary = keyed.name_loan_totals(changed, self.customers)
+            self.tables.replace_keys(SUMMARY, summary, "customer_pk")
 
     def result(self) -> DataFrame:
         return self.tables.read(SUMMARY)
