@@ -6,10 +6,11 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from recordflow.cli import analysis, batch, stored
-from recordflow.errors import RecordflowError
+from recordflow.errors import RecordflowError, headline
 from recordflow.session import build_session
 from recordflow.workspace import scratch_scope
 
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (RecordflowError, ValueError) as error:
-        log.error("%s", error)
+    except (RecordflowError, AnalysisException, ValueError) as error:
+        log.error("%s", headline(error))
         return 1
     return 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -48,6 +49,12 @@ class _Manifest:
         return cls(saved["number"], tables, saved["notes"])
 
 
+class _OpenCommit(threading.local):
+    """The commit that a thread is making. Other threads go on reading the last finished one."""
+
+    manifest: _Manifest | None = None
+
+
 class TableGroup:
     """Tables under one folder whose writes become visible together or not at all.
 
@@ -64,18 +71,18 @@ class TableGroup:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._max_change_folders = max_change_folders
-        self._uncommitted: _Manifest | None = None
+        self._open = _OpenCommit()
         self._last_seen = 0
 
     @contextmanager
     def commit(self) -> Iterator[None]:
         """Commit the block's writes if it ends without an error. Its own reads already see them."""
-        manifest = self._uncommitted = self._manifest()
+        manifest = self._open.manifest = self._manifest()
         manifest.number += 1
         try:
             yield
         finally:
-            self._uncommitted = None
+            self._open.manifest = None
         path = self._commit_file(manifest.number)
         try:
             filesystem.create_file(self.spark, path, json.dumps(asdict(manifest)))
@@ -178,28 +185,27 @@ class TableGroup:
         return [f"{self.folder}/{folder}" for folder in sorted(unused)]
 
     def _manifest(self) -> _Manifest:
-        if self._uncommitted:
-            return self._uncommitted
+        if self._open.manifest:
+            return self._open.manifest
         # Commits are numbered without gaps, so the latest is found without listing them all.
-        step = 1
+        latest, step = self._last_seen, 1
         while step:
-            if filesystem.exists(self.spark, self._commit_file(self._last_seen + step)):
-                self._last_seen += step
-                step *= 2
+            if filesystem.exists(self.spark, self._commit_file(latest + step)):
+                latest, step = latest + step, step * 2
             else:
                 step //= 2
-        if not self._last_seen:
+        self._last_seen = latest
+        if not latest:
             return _Manifest()
-        text = filesystem.read_text(self.spark, self._commit_file(self._last_seen))
-        return _Manifest.from_json(text)
+        return _Manifest.from_json(filesystem.read_text(self.spark, self._commit_file(latest)))
 
     def _commit_file(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}.json"
 
     def _writable(self) -> _Manifest:
-        if self._uncommitted is None:
+        if self._open.manifest is None:
             raise ValueError("tables can only be written inside commit()")
-        return self._uncommitted
+        return self._open.manifest
 
     def _table(self, table: str) -> _Table:
         stored = self._manifest().tables.get(table)

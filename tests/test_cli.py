@@ -48,6 +48,7 @@ def test_job_makes_its_output(run, tmp_path, command, made):
 def test_errors_are_reported_by_exit_status(run, caplog):
     assert run("stage gone.csv OUT") == 1
     assert run("query reports.unheard_of OUT") == 1
+    assert run("query typed_loans OUT") == 1 and "loans_raw.parquet" in caplog.text
     assert run("stream loan-detail OUT OUT") == 1
     assert run("score overdue-risk LOANS OUT") == 1
     for message in ("gone.csv", "there is no query", "needs --customers", "has no table weights"):

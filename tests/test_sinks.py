@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -174,6 +175,23 @@ def test_table_group_applies_changes_by_key(spark, tmp_path, max_change_folders)
     assert first_state.count() == 5
 
 
+def test_other_threads_do_not_see_an_open_commit(spark, tmp_path):
+    tables = TableGroup(spark, str(tmp_path))
+    with ThreadPoolExecutor(1) as reader:
+        with tables.commit():
+            tables.append("t", spark.range(1))
+            assert tables.names() == ["t"] and reader.submit(tables.names).result() == []
+        assert reader.submit(tables.names).result() == ["t"]
+
+
+def test_a_new_reader_finds_the_latest_of_many_commits(spark, tmp_path):
+    writer = TableGroup(spark, str(tmp_path))
+    for run in range(20):
+        with writer.commit():
+            writer.set_note("run", run)
+        assert TableGroup(spark, str(tmp_path)).note("run") == run
+
+
 def test_table_group_refuses_a_second_writer(spark, tmp_path):
     slow, fast = TableGroup(spark, str(tmp_path)), TableGroup(spark, str(tmp_path))
     with pytest.raises(PublishError, match="another job"), slow.commit():
