@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import all_present, column
+from recordflow.functions.columns import ColumnOrName, all_present, column
 from recordflow.operators.sizing import fits_broadcast
 from recordflow.session import shuffle_partitions
 
@@ -30,11 +30,11 @@ _MIN_PROBE_HITS = 5
 class HotKeys:
     """Keys too frequent for one task: their hashes, by the number of tasks to spread them over."""
 
-    keys: Sequence[str]
+    keys: Sequence[ColumnOrName]
     hashes_by_ways: Mapping[int, Sequence[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    def find(cls, rows: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys | None:
         """The keys that hold over half of one task's fair share of ``rows``, if there are any.
 
         There cannot be more of them than twice the number of tasks.
@@ -62,9 +62,10 @@ class HotKeys:
         hot = (F.when(key_hash.isin(hashes), ways) for ways, hashes in self.hashes_by_ways.items())
         return F.coalesce(*hot, F.lit(1))
 
-    def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Give a key's rows in each input partition one salt, the same again if it is retried."""
-        return rows.withColumn(salt, F.pmod(F.spark_partition_id(), self.ways()))
+    def scatter(self, rows: DataFrame, salt: str, by: str | None = None) -> DataFrame:
+        """Salt each row by its value of ``by`` or else its partition, the same again on a retry."""
+        lot = F.spark_partition_id() if by is None else F.xxhash64(column(by))
+        return rows.withColumn(salt, F.pmod(lot, self.ways()).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row under every salt of its key."""
@@ -79,8 +80,9 @@ def lookup_join(
     *,
     lookup_repeats: bool = False,
     probe: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Equi-join ``rows`` to ``lookup`` on equally named and typed keys, keeping the column order.
+    """Equi-join ``rows`` to ``lookup`` on equally named keys, keeping the column order.
 
     A lookup within the session's threshold is broadcast. If only ``rows`` is that small, as a
     micro-batch may be, the lookup is cut down to its keys before anything is shuffled. If neither
@@ -88,7 +90,8 @@ def lookup_join(
 
     Where ``rows`` is costly to compute, ``probe`` can name a cheaper table that has all its keys.
     Pass ``lookup_repeats`` if one key may also have very many lookup rows; those are then spread in
-    the same way.
+    the same way. ``spread_by`` names a column that tells a key's rows apart, such as a row number,
+    and makes the salts even however the rows are partitioned.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -101,21 +104,24 @@ def lookup_join(
     if fits_broadcast(lookup):
         # Left to itself, Spark may estimate differently within the join, and shuffle it unsalted.
         return rows.join(F.broadcast(lookup), keys, how).select(*columns)
-    if not _hash_alike(rows, lookup, keys):
-        return rows.join(lookup, keys, how).select(*columns)
 
+    values = _comparable(rows, lookup, keys)
     lookup = lookup.where(all_present(keys))
     probe = rows if probe is None else probe
     hot_in_rows = hot_in_lookup = None
     if fits_broadcast(probe):
         lookup = lookup.join(F.broadcast(probe), keys, "left_semi")
     else:
-        hot_in_rows = HotKeys.find(probe, keys)
+        hot_in_rows = HotKeys.find(probe, values)
     if lookup_repeats and only_filters:
         lookup = lookup.distinct()
     elif lookup_repeats:
-        hot_in_lookup = HotKeys.find(lookup, keys)
-    return _salted_join(rows, lookup, keys, how, hot_in_rows, hot_in_lookup).select(*columns)
+        hot_in_lookup = HotKeys.find(lookup, values)
+    if hot_in_rows:
+        rows = hot_in_rows.scatter(rows, "_row_salt", spread_by)
+        lookup = hot_in_rows.replicate(lookup, "_row_salt")
+        keys = [*keys, "_row_salt"]
+    return _join_spreading_lookup(rows, lookup, keys, how, hot_in_lookup).select(*columns)
 
 
 def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
@@ -126,23 +132,16 @@ def with_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame
     return joined
 
 
-def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal values of different types hash differently, so they cannot be salted alike."""
-    return all(dict(rows.dtypes)[key] == dict(lookup.dtypes)[key] for key in keys)
+def _comparable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in a type that holds both sides, since equal values must hash alike to be salted."""
+    values = [column(key) for key in keys]
+    both = rows.select(*values).union(lookup.select(*values))
+    return [value.cast(field.dataType) for value, field in zip(values, both.schema)]
 
 
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_in_rows: HotKeys | None,
-    hot_in_lookup: HotKeys | None,
+def _join_spreading_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_in_lookup: HotKeys | None
 ) -> DataFrame:
-    if hot_in_rows:
-        rows = hot_in_rows.scatter(rows, "_row_salt")
-        lookup = hot_in_rows.replicate(lookup, "_row_salt")
-        keys = [*keys, "_row_salt"]
     if not hot_in_lookup:
         return rows.join(lookup, keys, how)
 
