@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import lookup_join, with_lookups
-from recordflow.workspace import materialize
+from recordflow.workspace import materialize, materialize_if_any
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     edges = _stored_edges(edges.toDF("a", "b"))
-    while not edges.isEmpty():
+    while edges is not None:
         labels = materialize(_merge_targets(edges, seed=len(passes)), "merge-targets")
         passes.append(labels)
         merged = with_lookups(edges, {end: labels.toDF(end, f"new_{end}") for end in "ab"})
@@ -37,9 +37,9 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return components
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
+def _stored_edges(edges: DataFrame) -> DataFrame | None:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where("a != b").select(*ends).distinct(), "edges")
+    return materialize_if_any(edges.where("a != b").select(*ends).distinct(), "edges")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow import filesystem
 from recordflow.errors import RecordflowError
@@ -50,6 +51,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
+    """:func:`materialize`, but ``None`` if there are no rows, which the write itself notices."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")), label)
+    return stored if written.get["rows"] else None
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """:func:`materialize` for a table that is needed only inside the block, and then removed."""
