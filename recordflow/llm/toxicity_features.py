@@ -29,11 +29,12 @@ STEM_LETTERS = 5
 # Evidence is in nats; a term reaches this much by chance about once in a million times.
 STRONG_EVIDENCE = 14.0
 
+# Of equally good features a tree takes the first, so those that a long text cannot dilute lead.
 FEATURES = (
     *(
         f"{kind}_{measure}"
         for kind in TERM_KINDS
-        for measure in ("strong_density", "weak_density", "strong_hits", "top_evidence")
+        for measure in ("strong_hits", "top_evidence", "strong_density", "weak_density")
     ),
     "second_person_density",
     "second_person_proximity",
