@@ -27,12 +27,12 @@ _POSITION_BITS = 31
 class QualityRules:
     """The limits of :func:`judge_quality`.
 
-    By default a document goes if its n-grams are on average a tenth rarer in trusted text.
+    By default a document goes if its n-grams are on average over 5% rarer in trusted text.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = math.log(0.9)
+    min_score: float = math.log(0.95)
 
 
 @dataclass(frozen=True)
