@@ -7,21 +7,20 @@ than the window.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from recordflow.functions.columns import column
-from recordflow.llm.batches import TOKEN_ID, Memo, map_slices, once_per_worker
+from recordflow.llm.batches import TOKEN_ID, map_slices, once_per_worker
 from recordflow.llm.packing_plan import Pattern, plan_packing
 from recordflow.llm.rows import columns_with, numbered, or_empty, spare_name
+from recordflow.llm.word_encoder import WordEncoder
 from recordflow.operators.ordering import with_position
 
 WINDOW = 2048
@@ -45,20 +44,18 @@ def cut_pieces(
     ``tokenizer_path`` is a file of the ``tokenizers`` library that this process can read.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = once_per_worker(docs.sparkSession, _text_encoder, definition)
+    encoder = once_per_worker(docs.sparkSession, WordEncoder, definition)
     ending = np.array([end_id], TOKEN_ID).tobytes()
     step = window * TOKEN_ID.itemsize
 
     def pieces(texts: pa.Array) -> pa.Array:
-        documents = [ids + ending for ids in map(encoder(), texts.to_pylist())]
+        documents = [ids + ending for ids in encoder().encode(texts).to_pylist()]
         cuts = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
         sizes = [len(ids) // TOKEN_ID.itemsize for ids in documents]
         arrays = [pa.array(sizes, pa.int64()), pa.array(cuts, pa.list_(pa.binary()))]
         return pa.StructArray.from_arrays(arrays, ["size", "pieces"])
 
-    cut = map_slices(
-        pieces, "struct<size:bigint,pieces:array<binary>>", or_empty(text).cast("binary")
-    )
+    cut = map_slices(pieces, "struct<size:bigint,pieces:array<binary>>", or_empty(text))
     return (
         docs.select(column(key).alias("id"), cut.alias("cut"))
         .select("id", "cut.size", F.posexplode_outer("cut.pieces").alias("number", "ids"))
@@ -121,30 +118,6 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     )
 
 
-def _text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids.
-
-    A tokenizer that drops white space encodes each word alike wherever it stands, so the words are
-    remembered, which is several times faster. Any other tokenizer is given whole texts.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(data: bytes) -> bytes:
-        ids = tokenizer.encode(data.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, TOKEN_ID).tobytes()
-
-    words = Memo(encode)
-
-    def encode_by_words(data: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, data.split()))
-
-    probe = b" It's 12 o'clock,  in the\tafternoon .\r\n\nThe end "
-    return encode_by_words if encode_by_words(probe) == encode(probe) else encode
-
-
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     """Which positions, among all pieces sorted by length, go to each length of each pattern."""
     by_length = defaultdict(list)
