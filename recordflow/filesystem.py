@@ -34,6 +34,31 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entry.getPath().getName()
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths that a glob ``pattern`` matches within ``folder``, starting with it as given."""
+    system, location = resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    for entry in system.globStatus(location) or ():
+        yield "/".join([folder, *entry.getPath().toString().split("/")[-depth:]])
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at or anywhere below ``path`` that Spark would not take for hidden."""
+    system, location = resolve(spark, path)
+    if not system.isDirectory(location):
+        return system.exists(location)
+    visible = (name for name in child_names(spark, path) if name[0] not in "._" or "=" in name)
+    return any(holds_data(spark, f"{path}/{name}") for name in visible)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist yet."""
+    system, location = resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:

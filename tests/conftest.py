@@ -55,6 +55,11 @@ def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

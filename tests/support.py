@@ -10,22 +10,31 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from recordflow import filesystem
 from recordflow.definitions import shared_terms
+from recordflow.sinks.table_group import KEYS_PER_RANGE_SETTING
 from recordflow.sources.schemas import TABLE_SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_RANGES = {KEYS_PER_RANGE_SETTING: "20"}
 
 
-def frame(spark, schema: str, rows) -> DataFrame:
-    """A DataFrame from tuples; ``schema`` is DDL or the name of a lending table."""
+def arrow_table(schema: str, rows) -> pa.Table:
+    """An Arrow table from tuples; ``schema`` is DDL or the name of a lending table."""
     fields = StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def frame(spark, schema: str, rows) -> DataFrame:
+    """The :func:`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), TABLE_SCHEMAS.get(schema, schema))
 
 
 def tuples(rows) -> list[tuple]:
@@ -60,23 +69,56 @@ def ask(folder: str, query: str) -> list[tuple]:
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 @contextmanager
+def _stop_at_commit(after: bool):
+    create_file = filesystem.create_file
+
+    def create_or_die(spark, path: str, text: str) -> None:
+        if after or "/_commits/" not in path:
+            create_file(spark, path, text)
+        if "/_commits/" in path:
+            raise RuntimeError("stopped by the test")
+
+    with patch("recordflow.filesystem.create_file", create_or_die):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def stop_before_commit():
     """Let the block write all its files, and expect it to die just before it commits them."""
-    stop = RuntimeError("stopped by the test")
-    with patch("recordflow.filesystem.create_file", side_effect=stop):
-        with pytest.raises(Exception, match=str(stop)):
-            yield
+    return _stop_at_commit(after=False)
+
+
+def stop_after_commit():
+    """Expect the block to die once its writes are committed, before Spark has noted that."""
+    return _stop_at_commit(after=True)
+
+
+@contextmanager
+def unreadable_unless(folder: Path, is_needed):
+    """Corrupt, for the block, each Parquet file under ``folder`` in which no row ``is_needed``."""
+    files = [
+        file
+        for file in folder.rglob("*.parquet")
+        if (rows := pq.ParquetFile(file).read().to_pylist()) and not any(map(is_needed, rows))
+    ]
+    assert files
+    originals = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_text("corrupted on purpose, so that opening it fails the test")
+    yield
+    for file, content in originals.items():
+        file.write_bytes(content)
 
 
 def physical_plan(rows: DataFrame) -> str:
