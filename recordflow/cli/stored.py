@@ -49,10 +49,14 @@ DAYS = (
 commands = Commands()
 
 
-@commands.job(Argument("inbox", help="folder into which loan files are dropped"), STORE)
+@commands.job(
+    Argument("inbox", help="folder into which loan files are dropped"),
+    STORE,
+    Argument("--start-at", default="", help="pass over names before this, such as earlier days"),
+)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the loan files that have arrived in an inbox since the last run."""
-    InboxIngest(spark, args.inbox, args.store).run()
+    InboxIngest(spark, args.inbox, args.store).run(args.start_at)
 
 
 @commands.job(DATA, STORE, *DAYS)
@@ -124,12 +128,6 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.job(STORE)
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table of a stopped job as one folder, which makes reading it cheaper.
-
-    The folders that are no longer needed are listed, for your retention policy to remove.
-    """
-    tables = TableGroup(spark, args.store)
-    for table in tables.names():
-        tables.compact(table)
-    print("\n".join(tables.unused_folders()))
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a stopped job no longer needs, for your retention policy to remove."""
+    print("\n".join(TableGroup(spark, args.store).unused_folders()))

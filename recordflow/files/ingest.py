@@ -49,18 +49,24 @@ class InboxIngest:
         self.inbox = Inbox(spark, inbox)
         self.tables = TableGroup(spark, target)
 
-    def run(self) -> None:
-        """Take the files that the ledger doesn't have yet; the others are not opened again."""
-        listing = self.inbox.list_files()
+    def run(self, start_at: str = "") -> None:
+        """Take the files that the ledger doesn't have yet; the others are not opened again.
+
+        Files and subfolders of the inbox whose names sort before ``start_at`` are not even listed.
+        With a subfolder per day, that keeps a run's work from growing with the inbox's age.
+        """
+        listing = self.inbox.list_files(start_at)
         if self.tables.exists(LEDGER):
-            listing = listing.join(self.tables.read(LEDGER), "file_path", "left_anti")
+            known = self.tables.read(LEDGER).where(F.col("file_path") >= start_at)
+            listing = listing.join(known, "file_path", "left_anti")
         files = _with_arrival(self.inbox.read_files(listing)).withColumns(
             {"file_kind": F.lit("loans"), "text_hash": F.sha2("file_text", 256)}
         )
         files = materialize(with_status(files), "new-files")
         unsound = files.where(F.col("status") != SOUND)
         with self.tables.commit():
-            entries = self.tables.append(LEDGER, self._ledger_entries(files))
+            entries = materialize(self._ledger_entries(files), "ledger-entries")
+            self.tables.append(LEDGER, entries)
             to_load = entries.where(F.col("outcome") == "loaded")
             records = file_records(lookup_join(files, to_load, "file_path", "left_semi"))
             self.tables.append(STAGING, typed_loans(records, keep=["file_id"]))
@@ -74,7 +80,9 @@ class InboxIngest:
         new = files.select(*fields, F.lit(True).alias("is_new"))
         seen = new
         if self.tables.exists(LEDGER):
-            seen = new.union(self.tables.read(LEDGER).select(*fields, F.lit(False)))
+            loaded = self.tables.read(LEDGER).where(F.col("outcome") == "loaded")
+            earlier = lookup_join(loaded, new, "text_hash", "left_semi", lookup_repeats=True)
+            seen = new.union(earlier.select(*fields, F.lit(False)))
         arrival = F.struct("is_new", "received_at", "file_id", "file_path")
         originals = seen.groupBy("text_hash").agg(F.min_by("file_path", arrival).alias("original"))
         outcomes = {

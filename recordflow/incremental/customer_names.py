@@ -39,26 +39,27 @@ class NameHistory:
             return
         names = keyed.customer_names(keyed.typed_customers(raw_customers)).dropna()
         with self.tables.commit():
-            observed = self.tables.append(OBSERVED, unversioned(names.toDF(*keyed.SUMMARY_KEY)))
-            first_versions = observed.selectExpr(
+            observed = unversioned(names.toDF(*keyed.SUMMARY_KEY))
+            self.tables.replace_keys(OBSERVED, observed, "customer_pk")
+            first_versions = self.tables.read(OBSERVED).selectExpr(
                 "customer_pk",
                 "1L AS version_no",
                 "customer_name",
                 "CAST(NULL AS timestamp_ntz) AS valid_from",
                 "CAST(NULL AS timestamp_ntz) AS valid_to",
             )
-            self.tables.replace(HISTORY, first_versions)
+            self.tables.replace_keys(HISTORY, first_versions, "customer_pk")
 
     def apply(self, customer_deliveries: DataFrame, days: DayRange) -> None:
         """Take in the rows received on ``days``. Seeing a row again adds no version."""
         self.tables.require(HISTORY)
         with self.tables.commit():
             names = _dated_names(days.received(customer_deliveries))
-            received = self.tables.append(OBSERVED, names)
-            mentioned = received.select("customer_pk").distinct()
-            observed = self.tables.read(OBSERVED, matching=mentioned)
+            observed = self.tables.read(OBSERVED, names).unionByName(names)
             per_instant = latest_per_key(observed, ["customer_pk", "exported_at"], ["row_id"])
-            versions = change_history(per_instant, "customer_pk", "exported_at", "customer_name")
+            self.tables.replace_keys(OBSERVED, per_instant, "customer_pk")
+            mentioned = self.tables.read(OBSERVED, names)
+            versions = change_history(mentioned, "customer_pk", "exported_at", "customer_name")
             self.tables.replace_keys(HISTORY, versions, "customer_pk")
 
     def history(self) -> DataFrame:

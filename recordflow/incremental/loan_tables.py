@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordflow.incremental.merging import keyless_loans, merge_latest, unversioned
-from recordflow.operators.joins import lookup_join
+from recordflow.incremental.merging import keyless_loans, newer_versions, unversioned
 from recordflow.plans import keyed
 from recordflow.sinks.table_group import TableGroup
 from recordflow.sources.deliveries import DayRange
 from recordflow.sources.schemas import VERSION_ORDER
-from recordflow.workspace import materialize
+from recordflow.workspace import temporary_table
 
 LOANS = "books_ideal"
 SET_ASIDE = "set_aside"
 CUSTOMERS = "customers"
+LOAN_DATES = "loan_dates_by_customer"
 SUMMARY = "books_per_customer"
 
+_DATES = ("book_checkout_date", "book_returned_date")
+
 
 class LoanTables:
     """Loans in ``folder`` in which the latest delivered version of each id replaces all others.
 
     If they are created with customers, the per-customer summary is kept current too. Runs may be
-    repeated, overlap or come in any order.
+    repeated, overlap or come in any order. Each opens only the ranges of loan ids that it delivers
+    and of the customers it affects.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,10 +37,11 @@ class LoanTables:
         if self.tables.exists(LOANS):
             return
         with self.tables.commit():
-            loans = self.tables.replace(LOANS, unversioned(keyed.typed_loans(raw_loans)))
+            self.tables.replace_keys(LOANS, unversioned(keyed.typed_loans(raw_loans)), "book_pk")
             if raw_customers is not None:
-                customers = self.tables.replace(CUSTOMERS, keyed.typed_customers(raw_customers))
-                self.tables.replace(SUMMARY, keyed.loans_per_customer(loans, customers))
+                customers = keyed.typed_customers(raw_customers)
+                self.tables.replace_keys(CUSTOMERS, customers, "customer_pk")
+                self._summarise(_loan_dates(self.tables.read(LOANS), 1), affected=None)
 
     def apply(self, deliveries: DataFrame, days: DayRange) -> None:
         """Merge the rows received on ``days``, setting aside those without a readable id."""
@@ -45,9 +50,11 @@ class LoanTables:
         with self.tables.commit():
             self.tables.replace_keys(SET_ASIDE, keyless_loans(received), "row_id")
             versions = keyed.typed_loans(received, keep=VERSION_ORDER)
-            merged = merge_latest(self.tables, LOANS, versions, "book_pk")
-            if self.tables.exists(SUMMARY):
-                self._refresh_summary(merged)
+            newer = newer_versions(versions, self.tables.read(LOANS, versions), "book_pk")
+            with temporary_table(newer, "newer-loans") as winners:
+                if self.tables.exists(SUMMARY):
+                    self._follow(self.tables.read(LOANS, winners), winners)
+                self.tables.replace_keys(LOANS, winners, "book_pk")
 
     def loans(self) -> DataFrame:
         """The current loans; ``row_id`` is the winning delivered row's, null for the extract's."""
@@ -56,14 +63,31 @@ class LoanTables:
     def summary(self) -> DataFrame:
         return self.tables.read(SUMMARY)
 
-    def _refresh_summary(self, merged: DataFrame) -> None:
-        """Summarise anew the customers named by any stored version of the ``merged`` loans.
+    def _follow(self, replaced: DataFrame, winners: DataFrame) -> None:
+        """Take the ``replaced`` loans from their customers, and give the ``winners`` to theirs."""
+        changes = _loan_dates(replaced, -1).unionByName(_loan_dates(winners, 1))
+        with temporary_table(changes, "date-changes") as changes:
+            self._summarise(self.tables.read(LOAN_DATES, changes).unionByName(changes), changes)
+
+    def _summarise(self, loan_dates: DataFrame, affected: DataFrame | None) -> None:
+        """Store the ``loan_dates`` and the summary of the ``affected`` customers, or of all.
 
         A replaced loan may have held a customer's first or last date, which no arithmetic on the
-        stored summary could take back.
+        summary could take back. So each customer's loans are also counted per pair of dates.
         """
-        versions = lookup_join(self.tables.read_unresolved(LOANS), merged, "book_pk", "left_semi")
-        affected = materialize(versions.select("book_customer_fk").dropna().distinct(), "affected")
-        their_loans = self.tables.read(LOANS, matching=affected)
-        summary = keyed.loans_per_customer(their_loans, self.tables.read(CUSTOMERS))
-        self.tables.replace_keys(SUMMARY, summary, "customer_pk", affected.toDF("customer_pk"))
+        counted = loan_dates.groupBy("customer_pk", *_DATES).agg(F.sum("loans").alias("loans"))
+        self.tables.replace_keys(LOAN_DATES, counted.where("loans > 0"), "customer_pk", affected)
+        totals = self.tables.read(LOAN_DATES, affected).groupBy("customer_pk")
+        totals = totals.agg(
+            F.sum("loans").alias("loan_count"),
+            F.min("book_checkout_date").alias("first_checkout_date"),
+            F.max("book_returned_date").alias("last_return_date"),
+        )
+        summary = keyed.name_loan_totals(totals, self.tables.read(CUSTOMERS, affected))
+        self.tables.replace_keys(SUMMARY, summary, "customer_pk", affected)
+
+
+def _loan_dates(loans: DataFrame, sign: int) -> DataFrame:
+    """The customer and dates of those ``loans`` that have a customer, each counting as ``sign``."""
+    borrower, count = F.col("book_customer_fk"), F.lit(sign).cast("long").alias("loans")
+    return loans.where(borrower.isNotNull()).select(borrower.alias("customer_pk"), *_DATES, count)

@@ -33,9 +33,11 @@ def latest_loans(deliveries: DataFrame) -> DataFrame:
 
 
 def newer_versions(versions: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The latest of ``versions`` per key, unless ``stored`` has that version or a later one."""
-    delivered_before = stored.where(F.col("row_id").isNotNull()).select(key, *VERSION_ORDER)
-    rivals = lookup_join(delivered_before, versions, key, "left_semi", lookup_repeats=True)
+    """The latest of ``versions`` per key, unless ``stored`` has that version or a later one.
+
+    ``stored`` need only hold the rows of those keys.
+    """
+    rivals = stored.where(F.col("row_id").isNotNull()).select(key, *VERSION_ORDER)
     contenders = versions.withColumn("_stored", F.lit(False)).unionByName(
         rivals.withColumn("_stored", F.lit(True)), allowMissingColumns=True
     )
@@ -43,14 +45,13 @@ def newer_versions(versions: DataFrame, stored: DataFrame, key: str) -> DataFram
     return winners.where(~F.col("_stored")).drop("_stored")
 
 
-def merge_latest(tables: TableGroup, table: str, versions: DataFrame, key: str) -> DataFrame:
-    """Let the :func:`newer_versions` replace the stored rows of their keys, and return them.
+def merge_latest(tables: TableGroup, table: str, versions: DataFrame, key: str) -> None:
+    """Let the :func:`newer_versions` replace the stored rows of their keys.
 
     The table keeps each row's version, so a late or repeated row changes nothing, and the result
     doesn't depend on how the versions are split into runs.
     """
-    winners = newer_versions(versions, tables.read_unresolved(table), key)
-    return tables.replace_keys(table, winners, key)
+    tables.replace_keys(table, newer_versions(versions, tables.read(table, versions), key), key)
 
 
 def loan_change_feed(loans: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -57,15 +57,17 @@ class MonthFolders:
         """Replace the rows of each delivered id by its latest version, and report on every month.
 
         Only months that lose or gain a row are rewritten, and a version no newer than the stored
-        one changes nothing. Repeating the last refresh under its ``name`` gives its report again.
+        one changes nothing. Repeating the last refresh, under its ``name`` and with the same rows,
+        gives its report again.
         """
         if not self._journal.note("created"):
             raise SourceError(f"{self.folder} has not been created from a full extract yet")
         self._finish_pending()
-        if self._journal.note("refresh") != name:
+        contents = deliveries.agg(F.count("*"), F.bit_xor(F.xxhash64(*deliveries.columns))).first()
+        if self._journal.note("refresh") != [name, *contents]:
             with self._journal.commit():
                 self._plan(typed_loans(deliveries, keep=VERSION_ORDER))
-                self._journal.set_note("refresh", name)
+                self._journal.set_note("refresh", [name, *contents])
                 self._journal.set_note("pending", True)
             self._finish_pending()
         stored = self.read().groupBy(MONTH).agg(F.count("*").alias("rows_after"))
@@ -74,7 +76,8 @@ class MonthFolders:
 
     def _plan(self, versions: DataFrame) -> None:
         stored = self.read()
-        added = materialize(_with_month(newer_versions(versions, stored, "book_pk")), "new-loans")
+        rivals = lookup_join(stored, versions, "book_pk", "left_semi", lookup_repeats=True)
+        added = materialize(_with_month(newer_versions(versions, rivals, "book_pk")), "new-loans")
         replaced = added.select("book_pk", F.lit("removed").alias("fate"))
         rows = (
             lookup_join(stored, replaced, "book_pk")

@@ -1,103 +1,57 @@
-"""Parquet tables that a long-lived job changes together, a little at a time."""
+"""Partitioned Parquet tables that a long-lived job changes together, behind one commit pointer."""
 
 from __future__ import annotations
 
-import json
-import threading
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import filesystem
-from recordflow.errors import PublishError, SourceError
+from recordflow.errors import SourceError
 from recordflow.operators.joins import lookup_join
+from recordflow.sinks.commit_log import CommitLog
+from recordflow.sinks.key_ranges import LOWEST_KEY, range_start, starts_a_range
+from recordflow.workspace import temporary_table
 
-# Beside its own columns, a change says whether it is a row or only removes its key, and which
-# write to the table it belongs to.
-_LIVE, _REVISION = "_live", "_revision"
+KEYS_PER_RANGE_SETTING = "spark.recordflow.keysPerRange"
+
+_WRITE, _RANGE = "write_no", "from_key"
 
 
 @dataclass
 class _Table:
-    """Where a table lies: folders of plain ``rows``, then folders of ``changes`` by ``key``."""
+    """Which of a table's numbered writes count.
+
+    For an appended table, all up to ``last_write`` do, except those of runs that were ``stopped``.
+    Any other table has ``ranges``: the first key of each, and its write unless it is empty.
+    """
 
     schema: dict[str, Any]
-    rows: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
     key: str | None = None
-    revision: int = 0
-
-
-@dataclass
-class _Manifest:
-    """The state of all tables after ``number`` commits."""
-
-    number: int = 0
-    tables: dict[str, _Table] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+    ranges: list[tuple[int, int | None]] = field(default_factory=list)
+    last_write: int = 0
+    stopped: list[int] = field(default_factory=list)
 
-    @classmethod
-    def from_json(cls, text: str) -> _Manifest:
-        saved = json.loads(text)
-        tables = {name: _Table(**table) for name, table in saved["tables"].items()}
-        return cls(saved["number"], tables, saved["notes"])
 
-
-class _OpenCommit(threading.local):
-    """The commit that a thread is making. Other threads go on reading the last finished one."""
-
-    manifest: _Manifest | None = None
-
-
-class TableGroup:
+class TableGroup(CommitLog):
     """Tables under one folder whose writes become visible together or not at all.
 
-    Spark writes each result to a new subfolder of its table, and one small JSON file then names
-    the folders that count. Nothing is overwritten, so a run that stops halfway leaves the last good
-    state readable, and a run writes only the rows it changes, however large the table is.
-
-    A table is either appended to or changed by key. Its changes are merged into one folder
-    whenever there are more than ``max_change_folders``. There may be any number of readers but only
-    one writer at a time.
+    Every write goes to new partitions, so a run that stops halfway leaves the last good state
+    readable, and every read is a plain scan. A table is either appended to, or partitioned by
+    ranges of an integer key, of which a run reads and rewrites only those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_change_folders: int = 16):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self._max_change_folders = max_change_folders
-        self._open = _OpenCommit()
-        self._last_seen = 0
-
-    @contextmanager
-    def commit(self) -> Iterator[None]:
-        """Commit the block's writes if it ends without an error. Its own reads already see them."""
-        manifest = self._open.manifest = self._manifest()
-        manifest.number += 1
-        try:
-            yield
-        finally:
-            self._open.manifest = None
-        path = self._commit_file(manifest.number)
-        try:
-            filesystem.create_file(self.spark, path, json.dumps(asdict(manifest)))
-        except FileExistsError as error:
-            raise PublishError(f"another job has written to {self.folder} meanwhile") from error
-
-    def note(self, name: str, default: Any = None) -> Any:
-        """A small value that was committed with the tables, such as how far a feed was read."""
-        return self._manifest().notes.get(name, default)
-
-    def set_note(self, name: str, value: Any) -> None:
-        self._writable().notes[name] = value
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._keys_per_range = int(spark.conf.get(KEYS_PER_RANGE_SETTING, "5000000"))
 
     def names(self) -> list[str]:
-        return sorted(self._manifest().tables)
+        return sorted(self.note("tables", {}))
 
     def exists(self, table: str) -> bool:
         return table in self.names()
@@ -106,133 +60,143 @@ class TableGroup:
         """Raise :class:`SourceError` unless the table has been created."""
         self._table(table)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Like the other writes, return them as stored."""
-        folder = self._write(table, "snapshot", rows)
-        stored = self._writable().tables[table] = _Table(rows.schema.jsonValue(), [folder])
-        return self._scan(stored, [folder])
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        stored = self._writable().tables.setdefault(table, _Table(rows.schema.jsonValue()))
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add ``rows``. ``partition_by`` may name an integer column with few values per run."""
+        stored = self._table(table, _Table(rows.schema.jsonValue(), partition_by))
+        if stored.ranges:
+            raise ValueError(f"{table} is replaced, not appended to")
+        stored.stopped += self._begin_write(table, stored)
         if stored.key:
-            raise ValueError(f"{table} is changed by {stored.key}, not appended to")
-        stored.rows.append(self._write(table, "added", rows))
-        return self._scan(stored, stored.rows[-1:])
+            writer = rows.withColumn(_WRITE, F.lit(stored.last_write)).write.mode("append")
+            writer.partitionBy(stored.key, _WRITE).parquet(f"{self.folder}/{table}")
+        else:
+            rows.write.parquet(self._write_folder(table, stored.last_write))
+        self._record(table, stored)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole of a table without a key, and return them as stored."""
+        stored = _Table(rows.schema.jsonValue())
+        stored.last_write = self._table(table, stored).last_write
+        self._write_ranges(table, stored, rows, [LOWEST_KEY])
+        return self.read(table)
 
     def replace_keys(
-        self, table: str, rows: DataFrame, key: str, clear: DataFrame | None = None
-    ) -> DataFrame:
-        """Let ``rows`` replace the stored rows of their ``key`` and of the keys in ``clear``."""
-        stored = self._writable().tables.setdefault(table, _Table(rows.schema.jsonValue()))
-        if stored.key not in (None, key):
-            raise ValueError(f"{table} is changed by {stored.key}, not by {key}")
-        stored.key, stored.revision = key, stored.revision + 1
-        changes = rows.withColumn(_LIVE, F.lit(True))
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str,
+        clear: DataFrame | None = None,
+        keys_per_range: int | None = None,
+    ) -> None:
+        """Let ``rows`` replace the stored rows of their non-null ``key`` and of those in ``clear``."""
+        stored = self._table(table, _Table(rows.schema.jsonValue(), key, [(LOWEST_KEY, None)]))
+        if stored.key != key or not stored.ranges:
+            raise ValueError(f"{table} is not kept by ranges of {key}")
+        changes = rows.withColumn("_is_row", F.lit(True))
         if clear is not None:
             changes = changes.unionByName(clear.select(key), allowMissingColumns=True)
-        changes = changes.withColumn(_REVISION, F.lit(stored.revision))
-        folder = self._write(table, "changed", changes)
-        stored.changes.append(folder)
-        if len(stored.changes) > self._max_change_folders:
-            every_change = self._scan_changes(stored, stored.changes)
-            newest = _newest_changes(every_change, every_change, key)
-            stored.changes = [self._write(table, "changed", newest)]
-        return _live_rows(self._scan_changes(stored, [folder]))
+
+        starts = Observation()
+        is_start = starts_a_range(F.col(key), keys_per_range or self._keys_per_range)
+        old = F.collect_set(range_start(F.col(key), dict(stored.ranges)))
+        new = F.collect_set(F.when(is_start, F.col(key).cast("long")))
+        changes = changes.observe(starts, F.array_join(F.array_union(old, new), " ").alias("all"))
+        with temporary_table(changes, "changes") as changes:
+            touched = [int(start) for start in starts.get["all"].split()]
+            rows = changes.where("_is_row").drop("_is_row")
+            if len(touched) > 1:
+                rows = rows.withColumn(_RANGE, range_start(F.col(key), touched))
+                rows = rows.hint("rebalance", _RANGE).drop(_RANGE)
+            if self._folders(table, stored, touched):
+                before = self._scan(table, stored, touched)
+                kept = lookup_join(before, changes, key, "left_anti", lookup_repeats=True)
+                rows = kept.unionByName(rows)
+            self._write_ranges(table, stored, rows, touched)
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows as of now; later commits don't affect the result.
 
-        ``matching`` keeps only the rows that agree with one of its rows in all its columns. They
-        are picked before the changes are applied, which is much cheaper than picking afterwards.
+        ``matching`` keeps only the rows whose key it has too, and no other partition is opened.
         """
-
-        def picked(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return lookup_join(rows, matching, matching.columns, "left_semi")
-
         stored = self._table(table)
-        if not stored.changes:
-            return picked(self._scan(stored, stored.rows))
-        key, changes = stored.key, self._scan_changes(stored, stored.changes)
-        changed = picked(changes)
-        if len(stored.changes) > 1:
-            changed = _newest_changes(changed, changes, key)
-        if not stored.rows:
-            return _live_rows(changed)
-        snapshot = self._scan(stored, stored.rows)
-        unchanged = lookup_join(
-            picked(snapshot), changes, key, "left_anti", lookup_repeats=True, probe=snapshot
-        )
-        return unchanged.unionByName(_live_rows(changed))
-
-    def read_unresolved(self, table: str) -> DataFrame:
-        """A plain scan: the current rows together with replaced ones not yet compacted away."""
+        if matching is None:
+            return self._scan(table, stored)
+        wanted, key = None, F.col(stored.key)
+        if len(stored.ranges) != 1:
+            partition = range_start(key, dict(stored.ranges)) if stored.ranges else key
+            wanted = [value for (value,) in matching.select(partition).distinct().collect()]
+        rows = self._scan(table, stored, wanted)
+        if not stored.ranges:
+            return rows
+        return lookup_join(rows, matching, stored.key, "left_semi", lookup_repeats=True)
+
+    def read_between(self, table: str, first: int, last: int) -> DataFrame:
+        """The rows with keys from ``first`` to ``last``, opening only the ranges that hold those."""
         stored = self._table(table)
-        return self._scan(stored, stored.rows + stored.changes)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one folder, so that reading it no longer has to apply changes."""
-        with self.commit():
-            self.replace(table, self.read(table))
+        lowest = max(start for start, _ in stored.ranges if start <= first)
+        wanted = [start for start, _ in stored.ranges if lowest <= start <= last]
+        return self._scan(table, stored, wanted).where(F.col(stored.key).between(first, last))
 
     def unused_folders(self) -> list[str]:
-        """The folders that were superseded or never committed. They are listed, never removed."""
-        unused = []
-        for table, stored in self._manifest().tables.items():
-            names = filesystem.child_names(self.spark, f"{self.folder}/{table}")
-            unused += {f"{table}/{name}" for name in names} - {*stored.rows, *stored.changes}
-        return [f"{self.folder}/{folder}" for folder in sorted(unused)]
-
-    def _manifest(self) -> _Manifest:
-        if self._open.manifest:
-            return self._open.manifest
-        # Commits are numbered without gaps, so the latest is found without listing them all.
-        latest, step = self._last_seen, 1
-        while step:
-            if filesystem.exists(self.spark, self._commit_file(latest + step)):
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        self._last_seen = latest
-        if not latest:
-            return _Manifest()
-        return _Manifest.from_json(filesystem.read_text(self.spark, self._commit_file(latest)))
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self.folder}/_commits/{number:010d}.json"
-
-    def _writable(self) -> _Manifest:
-        if self._open.manifest is None:
-            raise ValueError("tables can only be written inside commit()")
-        return self._open.manifest
-
-    def _table(self, table: str) -> _Table:
-        stored = self._manifest().tables.get(table)
-        if stored is None:
+        """The ranges that were superseded or never committed. They are listed, never removed."""
+        unused = set()
+        for table in self.names():
+            written = filesystem.matching_paths(self.spark, self.folder, f"{table}/*/{_RANGE}=*")
+            unused |= set(written) - set(self._folders(table, self._table(table)))
+        return sorted(unused)
+
+    def _table(self, table: str, default: _Table | None = None) -> _Table:
+        saved = self.note("tables", {}).get(table)
+        if not (saved or default):
             raise SourceError(f"{self.folder} has no table {table} yet")
-        return stored
-
-    def _write(self, table: str, kind: str, rows: DataFrame) -> str:
-        folder = f"{table}/{self._writable().number:010d}_{uuid.uuid4().hex}-{kind}"
-        rows.write.parquet(f"{self.folder}/{folder}")
-        return folder
-
-    def _scan(self, stored: _Table, folders: Sequence[str], **extra_types: str) -> DataFrame:
-        schema = StructType.fromJson(stored.schema)
-        for name, kind in extra_types.items():
-            schema.add(name, kind)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
-
-    def _scan_changes(self, stored: _Table, folders: Sequence[str]) -> DataFrame:
-        return self._scan(stored, folders, **{_LIVE: "boolean", _REVISION: "integer"})
-
-
-def _live_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(_LIVE).drop(_LIVE, _REVISION)
-
-
-def _newest_changes(wanted: DataFrame, every_change: DataFrame, key: str) -> DataFrame:
-    """Those of the ``wanted`` changes that no later change of their key has overtaken."""
-    newest = every_change.groupBy(key).agg(F.max(_REVISION).alias(_REVISION))
-    return lookup_join(wanted, newest, [key, _REVISION], "left_semi", probe=every_change)
+        return _Table(**saved) if saved else default
+
+    def _record(self, table: str, stored: _Table) -> None:
+        self.set_note("tables", {**self.note("tables", {}), table: asdict(stored)})
+
+    def _begin_write(self, table: str, stored: _Table) -> range:
+        """Claim the next write number that no run has used, and return those passed over."""
+        first = stored.last_write + 1
+        for number in count(first):
+            claim = f"{self.folder}/{table}/_writes/{number}"
+            if not filesystem.exists(self.spark, claim):
+                filesystem.create_file(self.spark, claim, "")
+                stored.last_write = number
+                return range(first, number)
+
+    def _write_ranges(self, table: str, stored: _Table, rows: DataFrame, starts: list[int]) -> None:
+        """Make ``rows`` all that the ranges with these ``starts`` hold."""
+        self._begin_write(table, stored)
+        folder = self._write_folder(table, stored.last_write)
+        if len(starts) == 1:
+            rows.write.parquet(f"{folder}/{_RANGE}={starts[0]}")
+        elif starts:
+            by_range = rows.withColumn(_RANGE, range_start(F.col(stored.key), starts))
+            by_range.write.partitionBy(_RANGE).parquet(folder)
+        filled, ranges = set(filesystem.child_names(self.spark, folder)), dict(stored.ranges)
+        for start in starts:
+            ranges[start] = stored.last_write if f"{_RANGE}={start}" in filled else None
+        stored.ranges = sorted(ranges.items())
+        self._record(table, stored)
+
+    def _write_folder(self, table: str, number: int) -> str:
+        return f"{self.folder}/{table}/{_WRITE}={number}"
+
+    def _folders(self, table: str, stored: _Table, wanted: Iterable[int] | None = None) -> list[str]:
+        """Where the ``wanted`` partitions lie, or all of them."""
+        if writes := dict(stored.ranges):
+            starts = [start for start in (writes if wanted is None else wanted) if writes.get(start)]
+            return [f"{self._write_folder(table, writes[s])}/{_RANGE}={s}" for s in starts]
+        if wanted is None:
+            return [f"{self.folder}/{table}"]
+        folders = (f"{self.folder}/{table}/{stored.key}={value}" for value in wanted)
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
+    def _scan(self, table: str, stored: _Table, wanted: Iterable[int] | None = None) -> DataFrame:
+        schema, folders = StructType.fromJson(stored.schema), self._folders(table, stored, wanted)
+        if stored.ranges:
+            return self.spark.read.schema(schema).parquet(*folders)
+        names, write = schema.fieldNames(), F.col(_WRITE)
+        reader = self.spark.read.schema(schema.add(_WRITE, "long"))
+        rows = reader.option("basePath", f"{self.folder}/{table}").parquet(*folders)
+        return rows.where((write <= stored.last_write) & ~write.isin(stored.stopped)).select(names)

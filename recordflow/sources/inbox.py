@@ -9,7 +9,9 @@ The task functions are nested so that they travel by value and executors need on
 
 from __future__ import annotations
 
+import os
 import re
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ from recordflow.errors import SourceError
 from recordflow.session import shuffle_partitions
 
 _BYTES_PER_BATCH = 16 << 20
+_ENTRIES_PER_BATCH = 10_000
+_NOT_UTF8 = b"\xff"
 
 
 class Inbox:
@@ -33,11 +37,13 @@ class Inbox:
         uri = re.sub(r"^s3[an]:", "s3:", filesystem.qualified(spark, folder))
         self._system, self._root = fs.FileSystem.from_uri(quote(uri, safe="/:@"))
 
-    def list_files(self) -> DataFrame:
+    def list_files(self, start_at: str = "") -> DataFrame:
         """``file_path`` and ``modified_at`` (UTC) of every file; subfolders are listed in parallel.
 
-        As everywhere in Spark, names that start with a dot or an underscore are hidden, so a
-        sender can upload under such a name and rename the file when it is complete.
+        Names directly in the inbox that sort before ``start_at`` are passed over. As everywhere in
+        Spark, names that start with a dot or an underscore are hidden, so a sender can upload under
+        such a name and rename the file when it is complete. A mounted folder's entries are streamed;
+        of a remote store, Arrow hands over one folder's at a time.
         """
         if not filesystem.exists(self.spark, self.folder):
             raise SourceError(f"the inbox {self.folder} does not exist")
@@ -45,6 +51,20 @@ class Inbox:
         fields = [("file_path", pa.string()), ("modified_at", pa.timestamp("us"))]
         schema = pa.schema([*fields, ("is_file", pa.bool_())])
 
+        def children(folder: str):
+            if isinstance(system, fs.LocalFileSystem):
+                with os.scandir(folder) as entries:
+                    yield from (system.get_file_info(entry.path) for entry in entries)
+            else:
+                yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+        def walk(folder: str, recursive: bool):
+            for info in children(folder):
+                is_file = info.type != fs.FileType.Directory
+                yield info.path[len(root) + 1 :], (info.mtime_ns or 0) // 1000, is_file
+                if recursive and not is_file:
+                    yield from walk(info.path, recursive)
+
         def listed(entries: DataFrame, recursive: bool) -> DataFrame:
             def expand_folders(batches):
                 for batch in batches:
@@ -52,14 +72,9 @@ class Inbox:
                     for entry in batch.to_pylist():
                         if entry["is_file"]:
                             continue
-                        folder = f"{root}/{entry['file_path']}".rstrip("/")
-                        found = system.get_file_info(fs.FileSelector(folder, True, recursive))
-                        columns = [
-                            [info.path[len(root) + 1 :] for info in found],
-                            [(info.mtime_ns or 0) // 1000 for info in found],
-                            [info.type != fs.FileType.Directory for info in found],
-                        ]
-                        yield pa.record_batch(columns, schema=schema)
+                        found = walk(f"{root}/{entry['file_path']}".rstrip("/"), recursive)
+                        while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                            yield pa.record_batch(list(zip(*some)), schema=schema)
 
             return entries.mapInArrow(expand_folders, entries.schema.toNullable())
 
@@ -68,7 +83,8 @@ class Inbox:
             F.lit(None).cast("timestamp_ntz").alias("modified_at"),
             F.lit(False).alias("is_file"),
         )
-        entries = listed(self._dealt_out(listed(top, recursive=False)), recursive=True)
+        recent = listed(top, recursive=False).where(F.col("file_path") >= start_at)
+        entries = listed(self._dealt_out(recent), recursive=True)
         is_hidden = F.col("file_path").rlike("(^|/)[._]")
         return entries.where(F.col("is_file") & ~is_hidden).drop("is_file")
 
@@ -99,7 +115,7 @@ class Inbox:
         return self._dealt_out(listing).mapInArrow(add_texts, schema)
 
     def deliver(self, files: DataFrame) -> None:
-        """Write each ``file_text`` to its ``file_path`` exactly; null gives an empty file."""
+        """Write each ``file_text`` to its ``file_path`` exactly; null gives an unreadable file."""
         system, root = self._system, self._root
 
         def write_files(batches):
@@ -110,7 +126,8 @@ class Inbox:
                     path = f"{root}/{file['file_path']}"
                     system.create_dir(path.rpartition("/")[0])
                     with system.open_output_stream(path, compression=None) as stream:
-                        stream.write((file["file_text"] or "").encode())
+                        text = file["file_text"]
+                        stream.write(_NOT_UTF8 if text is None else text.encode())
                 yield batch.select(["file_path"])
 
         system.create_dir(root)

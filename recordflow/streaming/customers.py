@@ -25,7 +25,7 @@ class CustomerUpsertFeed(FeedJobWithCustomers):
 
     def store(self, batch: DataFrame) -> None:
         if not self.tables.exists(CUSTOMERS):
-            self.tables.replace(CUSTOMERS, unversioned(self.customers))
+            self.tables.replace_keys(CUSTOMERS, unversioned(self.customers), "customer_pk")
         unusable = exact_integer(CUSTOMER_KEY).isNull() | is_missing("customer_name")
         self.tables.append(REJECTED, batch.where(unusable))
         versions = typed_customers(batch, keep=VERSION_ORDER).dropna(subset=["customer_name"])

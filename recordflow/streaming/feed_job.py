@@ -17,7 +17,7 @@ from recordflow.sources.schemas import TABLE_SCHEMAS
 
 _LAST_BATCH = "last_batch"
 
-# State grows with the number of loans or customers, so it belongs on disk, not on the heap.
+# State grows with the number of customers, so it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,6 +84,10 @@ class FeedJob(ABC):
         """Take in what has arrived since the last run, then stop."""
         self.start(feed).awaitTermination()
 
+    def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` and, once ``table`` exists, its rows with the same keys."""
+        return rows.unionByName(self.tables.read(table, rows)) if self.tables.exists(table) else rows
+
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.note(_LAST_BATCH, -1):
             # Spark saves a batch's state only as its rows are consumed.

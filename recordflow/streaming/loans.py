@@ -29,6 +29,7 @@ STATUSES = "loan_status"
 
 _VERSION_FIELDS = ("exported_at", *LOAN_COLUMNS)
 _NO_DAY = -(1 << 31)
+_HOURS_PER_RANGE = 31 * 24
 
 
 class LoanDetailFeed(FeedJobWithCustomers):
@@ -97,22 +98,22 @@ class AuditCountsFeed(FeedJob):
             hour_start("exported_at").alias("hour_start"),
             *(value.cast("long").alias(name) for name, value in counts.items()),
         )
-        if self.tables.exists(HOURLY_COUNTS):
-            rows = rows.unionByName(self.result())
+        hour_no = F.unix_date(F.col("hour_start").cast("date")) * 24 + F.hour("hour_start")
+        rows = self.with_stored(HOURLY_COUNTS, rows.withColumn("hour_no", hour_no))
         sums = (total(F.col(name)).alias(name) for name in counts)
-        hourly = rows.groupBy("hour_start").agg(*sums)
-        self.tables.replace(HOURLY_COUNTS, hourly)
+        hourly = rows.groupBy("hour_no", "hour_start").agg(*sums)
+        self.tables.replace_keys(HOURLY_COUNTS, hourly, "hour_no", keys_per_range=_HOURS_PER_RANGE)
 
     def result(self) -> DataFrame:
-        return self.tables.read(HOURLY_COUNTS)
+        return self.tables.read(HOURLY_COUNTS).drop("hour_no")
 
 
 class ResentRowFilter(FeedJob):
     """Stores each version of a loan once, however long after it a copy is sent.
 
     Copies agree in ``exported_at`` and in all six columns as typed. The stored table is the only
-    memory, so no state grows. A batch is compared in full only with the stored rows that share an
-    export day and a fingerprint with it.
+    memory, so no state grows. It is partitioned by export day; a batch opens only its own days, and
+    is compared in full only with the rows there that share a fingerprint with it.
     """
 
     def store(self, batch: DataFrame) -> None:
@@ -124,15 +125,13 @@ class ResentRowFilter(FeedJob):
         )
         rows = versions.withColumn("is_new", F.lit(True))
         if self.tables.exists(DISTINCT_ROWS):
-            days = [day for (day,) in batch.select(export_day).distinct().collect()]
-            stored = self.tables.read(DISTINCT_ROWS).where(F.col("export_day").isin(days))
+            stored = self.tables.read(DISTINCT_ROWS, batch.select(export_day.alias("export_day")))
             fingerprints = versions.select("fingerprint").distinct()
             alike = stored.join(fingerprints, "fingerprint", "left_semi")
             rows = rows.unionByName(alike.withColumn("is_new", F.lit(False)))
         copies = rows.groupBy(*versions.columns).agg(F.bool_and("is_new").alias("is_new"))
         new = copies.where("is_new").drop("is_new")
-        # Sorted by day, Parquet's statistics let later batches skip the days they don't need.
-        self.tables.append(DISTINCT_ROWS, new.sortWithinPartitions("export_day"))
+        self.tables.append(DISTINCT_ROWS, new.hint("rebalance", "export_day"), "export_day")
 
     def result(self) -> DataFrame:
         return self.tables.read(DISTINCT_ROWS).select(*_VERSION_FIELDS)
@@ -142,26 +141,27 @@ class ReturnMatcher(FeedJob):
     """Matches each loan's checkout notice with its return notice, whichever comes first.
 
     Only the earliest time of each kind is kept per loan, so unlike a stream-stream join it needs no
-    bound on how far apart the two arrive, and resent notices cost nothing.
+    bound on how far apart the two arrive, and resent notices cost nothing. The stored table is the
+    only memory, and a batch opens just the ranges of its own loan ids there.
     """
 
-    output_mode = "update"
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        notices = keyed.loan_facts(feed.dropna(subset=["exported_at"]), keep=["exported_at"])
-        times = notices.groupBy("book_pk").agg(
-            F.min(F.when(F.col("still_out"), F.col("exported_at"))).alias("opened_at"),
-            F.min(F.when(~F.col("still_out"), F.col("exported_at"))).alias("closed_at"),
+    def store(self, batch: DataFrame) -> None:
+        notices = keyed.loan_facts(batch.dropna(subset=["exported_at"]), keep=["exported_at"])
+        notices = notices.select(
+            "book_pk",
+            F.when(F.col("still_out"), F.col("exported_at")).alias("opened_at"),
+            F.when(~F.col("still_out"), F.col("exported_at")).alias("closed_at"),
+            F.lit(None).alias("status"),
         )
+        earliest = (F.min(name).alias(name) for name in ("opened_at", "closed_at"))
+        times = self.with_stored(STATUSES, notices).groupBy("book_pk").agg(*earliest)
         problems = {
             "no_checkout": F.col("opened_at").isNull(),
             "no_return": F.col("closed_at").isNull(),
             "return_first": F.col("closed_at") < F.col("opened_at"),
         }
-        return times.withColumn("status", first_label(problems, otherwise="matched"))
-
-    def store(self, batch: DataFrame) -> None:
-        self.tables.replace_keys(STATUSES, batch, "book_pk")
+        statuses = times.withColumn("status", first_label(problems, otherwise="matched"))
+        self.tables.replace_keys(STATUSES, statuses, "book_pk")
 
     def result(self) -> DataFrame:
         return self.tables.read(STATUSES)

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.keys import latest_per_key
-from recordflow.operators.sizing import measured
 from recordflow.plans.keyed import loan_facts
 from recordflow.sources.schemas import VERSION_ORDER
 from recordflow.streaming.feed_job import FeedJob
+from recordflow.workspace import temporary_table
 
 ALERTS = "overdue_alerts"
 VERSIONS = "loan_versions"
+PENDING = "pending_loans"
 
 # Days are handled as their numbers since 1970, because a mistyped period can put a due day
 # millions of years away.
 _EPOCH = date(1970, 1, 1)
 _BEFORE_ALL_DAYS = (date.min - _EPOCH).days - 1
 _CLOSED_DAY = "closed_day"
+_DAYS_PER_RANGE = 31
 
 
 def _received_day() -> Column:
@@ -71,12 +73,17 @@ class OverdueAlertFeed(FeedJob):
     a closed day counts as received on the first open one. A loan needs no further row to be
     alerted, and a later row neither withdraws nor repeats its alert.
 
-    Most batches only append their rows. When days close, just the loans that would fall due on them
-    are looked at again.
+    Versions are kept by loan id, and loans that are still pending by the day on which they would
+    be alerted. When days close, only the loans pending for those days are looked at again.
     """
 
     def store(self, batch: DataFrame) -> None:
-        self.tables.append(VERSIONS, _loan_versions(batch, self._first_open_day()))
+        with temporary_table(_loan_versions(batch, self._first_open_day()), "versions") as versions:
+            self.tables.replace_keys(VERSIONS, self.with_stored(VERSIONS, versions), "book_pk")
+            pending = self.with_stored(PENDING, versions.select("alert_day", "book_pk").dropna())
+            self.tables.replace_keys(
+                PENDING, pending.distinct(), "alert_day", keys_per_range=_DAYS_PER_RANGE
+            )
         (latest_day,) = batch.agg(F.max(_received_day())).first()
         self._close_up_to(_BEFORE_ALL_DAYS if latest_day is None else latest_day - 1)
 
@@ -96,9 +103,8 @@ class OverdueAlertFeed(FeedJob):
         if last_day < first_day and self.tables.exists(ALERTS):
             return
         falls_due = F.col("alert_day").between(first_day, last_day)
-        due_loans = self.tables.read(VERSIONS).where(falls_due).select("book_pk").distinct()
-        their_versions = self.tables.read(VERSIONS, matching=measured(due_loans))
-        alerts = _first_alerts(their_versions).where(falls_due)
+        due = self.tables.read_between(PENDING, first_day, last_day)
+        alerts = _first_alerts(self.tables.read(VERSIONS, due)).where(falls_due)
         self.tables.append(
             ALERTS,
             alerts.select(

@@ -11,11 +11,21 @@ from recordflow.incremental import loan_tables
 from recordflow.incremental.customer_names import NameHistory
 from recordflow.incremental.delivery_checks import DeliveryAudit
 from recordflow.incremental.month_folders import MonthFolders
-from recordflow.plans.keyed import typed_customers, typed_loans
+from recordflow.plans.keyed import loans_per_customer, typed_customers, typed_loans
 from recordflow.quality import duplicates, quarantine
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.deliveries import DayRange
-from tests.support import bag, frame, january, loan, stop_before_commit, tuples
+from tests.support import (
+    SMALL_RANGES,
+    bag,
+    frame,
+    january,
+    loan,
+    settings,
+    stop_before_commit,
+    tuples,
+    unreadable_unless,
+)
 
 
 def days(first: int, last: int) -> DayRange:
@@ -56,8 +66,41 @@ def test_loans_and_summary_follow_deliveries(spark, tmp_path):
     ]
     assert sorted(row[:3] for row in tuples(stored.summary())) == [(2, "Bo", 1), (3, "Cy", 1)]
     assert [row[0] for row in tuples(stored.tables.read(loan_tables.SET_ASIDE))] == [11]
-    rewritten = spark.read.parquet(f"{tmp_path}/{loan_tables.SUMMARY}/*-changed")
-    assert set(tuples(rewritten.select("customer_pk"))) == {(1,), (2,)}
+
+
+def test_the_summary_equals_that_of_the_stored_loans_after_each_of_many_runs(spark, tmp_path):
+    customers = frame(spark, "customers_raw", [("1", "Ann"), ("2", "Bo"), ("3", "Cy")])
+    sent = {day: loan("6", back=f"{20 - day}/01/2025", customer="3") for day in range(2, 17)}
+    sent |= {1: loan("5", customer="1"), 17: loan("5", customer="2")}
+    rows = [(day, january(day), january(day), *row) for day, row in sent.items()]
+    stored = loan_tables.LoanTables(spark, str(tmp_path))
+    stored.create(frame(spark, "loans_raw", []), customers)
+    for day in range(1, 18):
+        stored.apply(frame(spark, "loan_deliveries", rows), days(day, day))
+        expected = [(2, "Bo", 1, date(2025, 1, 1), None)]
+        if day < 17:
+            expected = [(1, "Ann", 1, date(2025, 1, 1), None)]
+        if day > 1:
+            expected.append((3, "Cy", 1, date(2025, 1, 1), date(2025, 1, 20 - min(day, 16))))
+        assert sorted(tuples(stored.summary())) == expected
+    assert bag(loans_per_customer(stored.loans(), typed_customers(customers))) == bag(expected)
+
+
+def test_one_delivered_row_opens_only_the_ranges_of_its_loan_and_customers(spark, tmp_path):
+    extract = frame(spark, "loans_raw", [loan(str(n), customer=str(n)) for n in range(200)])
+    customers = frame(spark, "customers_raw", [(str(n), f"Reader {n}") for n in range(200)])
+    moved = frame(spark, "loan_deliveries", [(1, january(1), january(1), *loan("7", customer="150"))])
+    with settings(spark, SMALL_RANGES):
+        stored = loan_tables.LoanTables(spark, str(tmp_path))
+    stored.create(extract, customers)
+
+    def is_needed(row: dict) -> bool:
+        return row.get("book_pk") == 7 or row.get("customer_pk") in (7, 150)
+
+    with unreadable_unless(tmp_path, is_needed):
+        stored.apply(moved, days(1, 1))
+    counts = {row[0]: row[2] for row in tuples(stored.summary())}
+    assert counts == {n: 1 + (n == 150) for n in range(200) if n != 7}
 
 
 def test_month_refresh_spares_untouched_months_and_finishes_after_a_stop(spark, tmp_path):
@@ -112,6 +155,7 @@ def test_the_next_month_refresh_finishes_a_stopped_one_and_ignores_older_rows(sp
             folders.refresh(delivery(1, 5, "Newer"), "first")
     assert not folders.refresh(delivery(2, 4, "Older"), "second").first().rewritten
     assert sorted(row[:2] for row in tuples(folders.read())) == [(1, "Newer"), (2, "Low Tide")]
+    assert folders.refresh(delivery(3, 6, "Under a Used Name"), "second").first().rewritten
 
 
 def test_a_late_row_revives_a_name_that_had_changed_nothing(spark, tmp_path):

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from datetime import date
-from unittest.mock import patch
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow import filesystem
 from recordflow.definitions import sql_definition
 from recordflow.sources.replay import as_feed
 from recordflow.sources.tables import read_table
 from recordflow.streaming import customers, loans
 from recordflow.streaming.feed_job import FeedJobWithCustomers
 from recordflow.streaming.overdue_alerts import OverdueAlertFeed
-from tests.support import ask, bag, frame, january, loan, run_sql, stop_before_commit, tuples
+from tests.support import (
+    SMALL_RANGES,
+    ask,
+    bag,
+    frame,
+    january,
+    loan,
+    run_sql,
+    settings,
+    stop_after_commit,
+    stop_before_commit,
+    tuples,
+    unreadable_unless,
+)
 
 JOBS = {
     "stream_loan_detail": (loans.LoanDetailFeed, "loan_deliveries"),
@@ -40,20 +50,6 @@ SIDE_TABLES = {
 }
 
 
-@contextmanager
-def stop_after_commit():
-    """Expect the block to die once its batch is stored, before Spark has noted that."""
-    create_file = filesystem.create_file
-
-    def commit_and_die(*arguments):
-        create_file(*arguments)
-        raise RuntimeError("stopped by the test")
-
-    with patch("recordflow.filesystem.create_file", commit_and_die):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_before_and_after_a_commit_change_nothing(spark, awkward_tables, tmp_path, name):
     job_class, table = JOBS[name]
@@ -82,6 +78,29 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward_tables, t
         assert bag(job.tables.read(side_table).select("row_id")) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "job_class", [loans.AuditCountsFeed, loans.ResentRowFilter, loans.ReturnMatcher, OverdueAlertFeed]
+)
+def test_a_later_batch_opens_no_unrelated_history(spark, tmp_path, monkeypatch, job_class):
+    def notice(number: int) -> tuple:
+        sent = january(1) + timedelta(days=2 * number)
+        return number, sent, sent, *loan(str(number), out=f"{sent:%d/%m/%Y}", period="0 days")
+
+    def is_recent(row: dict) -> bool:
+        moment = row.get("hour_start") or row.get("exported_at") or notice(row["book_pk"])[1]
+        return moment >= notice(58)[1]
+
+    monkeypatch.setattr(loans, "_HOURS_PER_RANGE", 5)
+    with settings(spark, SMALL_RANGES):
+        job = job_class(spark, str(tmp_path))
+    batches = [range(60), [60]]
+    feeds = as_feed([frame(spark, "loan_deliveries", map(notice, batch)) for batch in batches])
+    job.catch_up(next(feeds))
+    with unreadable_unless(tmp_path, is_recent):
+        job.catch_up(next(feeds))
+    assert job.result().count() == (60 if job_class is OverdueAlertFeed else 61)
+
+
 def test_an_alert_waits_for_the_end_of_the_day_but_for_no_further_row(spark, tmp_path):
     def notice(row_id, day, hour, id_, back=None):
         return row_id, january(day, hour), january(day, hour), *loan(id_, back=back, period="1 day")
