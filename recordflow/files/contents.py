@@ -44,7 +44,7 @@ def _body() -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add the first record's fields as ``header`` and, normalised, as ``names``; null if none."""
-    header = F.transform(csv_text.raw_fields(csv_text.first_record(_body())), csv_text.field_value)
+    header = csv_text.field_values(csv_text.first_record(_body()))
     names = F.transform("header", normalized_name)
     return evaluate_once(files.withColumn("header", header).withColumn("names", names), "names")
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.files import contents, ingest
+from recordflow.jobs.extracts import report_malformed_records
 from recordflow.operators.sizing import spread
 from recordflow.sinks.warehouse import Warehouse
+from recordflow.sources.inbox import Inbox
 from recordflow.sources.replay import in_arrival_order
 from recordflow.sources.tables import read_table
 from recordflow.workspace import scratch_folder
@@ -66,6 +68,20 @@ def audit_load_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.audit_files(_files(spark, data_dir))
 
 
+def refuse_malformed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report of every cut-off or overlong record in the files, whole and with its line.
+
+    The archived texts are put back into files, and judged by the reader that the batch jobs use. A
+    job that is given one of the files listed here stops before it writes anything.
+    """
+    folder = scratch_folder(spark, "extracts")
+    files = spread(_files(spark, data_dir).dropna(subset=["file_text"]))
+    Inbox(spark, folder).deliver(files.withColumn("file_path", F.format_string("%d.csv", "file_id")))
+    report = report_malformed_records([folder], Warehouse.scratch(spark))
+    file_id = F.regexp_extract("file_path", r"(-?\d+)\.csv\z", 1).cast("long")
+    return report.select(file_id.alias("file_id"), *report.drop("file_path").columns)
+
+
 def folder_ingest_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the archived loan files have come through an inbox in two runs.
 

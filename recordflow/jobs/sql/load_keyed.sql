@@ -1,3 +1,4 @@
 SELECT id, book_name AS books, checkout_text AS book_checkout, returned_text AS book_returned,
-       maximum_days_to_borrow AS days_allowed_to_borrow, customer_text AS customer_id
+       maximum_days_to_borrow AS days_allowed_to_borrow, customer_text AS customer_id,
+       count(*) OVER (PARTITION BY book_pk) AS key_rows
 FROM loans

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.columns import all_present, column, joined_labels
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.sizing import measured
+from recordflow.workspace import materialize
 
 
 def total(value: Column) -> Column:
@@ -45,9 +45,9 @@ def key_statistics(
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` that several rows hold, with their number as ``key_rows``."""
+    """A stored table of the non-null keys that several rows hold, and how many: ``key_rows``."""
     counts = rows.groupBy(column(key)).agg(F.count(column(key)).alias("key_rows"))
-    return measured(counts.where(F.col("key_rows") > 1))
+    return materialize(counts.where(F.col("key_rows") > 1), "repeated-keys")
 
 
 def duplicate_key_rows(rows: DataFrame, key: str) -> DataFrame:

@@ -30,6 +30,23 @@ def read(text: str) -> tuple[list[list[str]], bool]:
     return records, False
 
 
+def faults(text: str) -> list[tuple]:
+    """The line, fault, expected and found fields, and text of every malformed record."""
+    found, width, line_no, record = [], None, 1, ""
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text.removeprefix("\ufeff")):
+        record += line
+        parsed, left_open = read("\n" + record)
+        if left_open:
+            continue
+        for fields in parsed:
+            width = width or len(fields)
+            if len(fields) > width:
+                written = re.sub(r"\r?\n\Z", "", record)
+                found.append((line_no, "too_many_fields", width, len(fields), written))
+        line_no, record = line_no + record.count("\n"), ""
+    return found + [(line_no, "open_quote", None, None, record)] * bool(record)
+
+
 def header_names(text: str | None) -> list[str]:
     records, _ = read(text or "")
     return [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in (records or [[]])[0]]

@@ -13,7 +13,7 @@ from recordflow.functions import csv_text
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.schemas import CUSTOMER_COLUMNS, LOAN_COLUMNS
 from tests import plain_csv
-from tests.support import bag, frame, run_sql, stop_before_commit, tuples
+from tests.support import bag, frame, frame, run_sql, stop_before_commit, tuples
 
 FILES = "file_id bigint, file_path string, file_kind string, file_text string"
 
@@ -132,6 +132,12 @@ def test_audit_per_file(spark, archive):
     assert bag(queries.audit_load_per_file(spark, folder)) == bag(expected)
 
 
+def test_malformed_records(spark, archive):
+    folder, files = archive
+    expected = [(file[0], *fault) for file in files for fault in plain_csv.faults(file[3] or "")]
+    assert expected and bag(queries.refuse_malformed_extracts(spark, folder)) == bag(expected)
+
+
 def test_ingest_of_the_archive(spark, archive):
     folder, files = archive
     first_with_text = {}
@@ -186,6 +192,17 @@ def test_ingest_survives_bad_files_resent_files_and_a_stop(spark, tmp_path):
     assert reasons == {"empty.csv": "empty", "east/garbled.csv": "unreadable"}
 
 
+def test_ingest_can_pass_over_earlier_days_and_lists_in_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.inbox._ENTRIES_PER_BATCH", 2)
+    files = [(f"day-{n % 2}/branch/{n}.csv", f"Id\n{n}\n") for n in range(10)]
+    job = ingest.InboxIngest(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    job.inbox.deliver(frame(spark, "file_path string, file_text string", [*files, ("lost", None)]))
+    for start_at, loaded in [("day-1", range(1, 10, 2)), ("", range(10)), ("day-1", range(10))]:
+        job.run(start_at)
+        assert sorted(row[1] for row in tuples(job.tables.read(ingest.STAGING))) == list(loaded)
+    assert tuples(job.tables.read(ingest.QUARANTINE).select("reason")) == [("unreadable",)]
+
+
 def test_ingest_needs_its_inbox(spark, tmp_path):
     with pytest.raises(SourceError, match="does not exist"):
         ingest.InboxIngest(spark, str(tmp_path / "nowhere"), str(tmp_path / "store")).run()

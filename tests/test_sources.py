@@ -5,20 +5,19 @@ from __future__ import annotations
 import csv
 import random
 from datetime import date
-from unittest.mock import patch
 
 import pytest
 
-from recordflow.errors import SourceError
+from recordflow.errors import ColumnError, SourceError
 from recordflow.sources import replay
-from recordflow.sources.csv import read_csv, try_read_csv
+from recordflow.sources.csv import malformed_records, read_csv, try_read_csv
 from recordflow.sources.deliveries import DayRange
-from recordflow.sources.split_csv import read_records
+from recordflow.sources.split_csv import scan_in_splits
 from recordflow.sources.tables import read_table
 from tests import plain_csv
-from tests.support import bag, frame, january, physical_plan, settings, tuples
+from tests.support import bag, frame, january, settings, tuples
 
-WAYS_TO_READ = [{}, {"multi_line": False}, {"max_task_bytes": 1}]
+WAYS_TO_READ = [{}, {"max_task_bytes": 1}]
 
 
 def splits_of(size: int) -> dict[str, str]:
@@ -41,8 +40,54 @@ def test_quotes_tokens_and_short_records(spark, tmp_path, options):
 def test_parts_with_different_headers_are_refused(spark, tmp_path, options):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n1,2\n")
-    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), **options).collect()
+    with pytest.raises(SourceError, match="have the headers"):
+        read_csv(spark, str(tmp_path), **options)
+
+
+@pytest.mark.parametrize("options", WAYS_TO_READ)
+def test_line_ends_and_stray_quotes_read_alike_at_every_size(spark, tmp_path, options):
+    texts = [
+        "a,b\n1,2\r\n3,4\r\n",
+        'a,b\r\n"kept\r\nwhole",2\r\n',
+        'a,b\n"a"b,c"d"\n',
+        '\ufeff\n\r\n"a",b\nlone\rreturn,2\r',
+        "\ufeffa,b\n1,2\r\n3,4\r",
+        "a,b\na,b\n \n#no comment,\x00",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = [row for text in texts for row in plain_csv.rows(text, "ab")]
+    assert bag(read_csv(spark, str(tmp_path), **options)) == bag(expected)
+
+
+@pytest.mark.parametrize("options", WAYS_TO_READ)
+@pytest.mark.parametrize(
+    ("record", "problem"), [('2,"cut off', "has a quoted field"), ("2,x,", "has more fields")]
+)
+def test_a_malformed_file_is_refused_at_once(spark, tmp_path, options, record, problem):
+    (tmp_path / "a+b (2).csv").write_text(f'a,b\n1,"two\nlines"\n\n{record}\n' + "3,x\n" * 98)
+    with pytest.raises(SourceError, match=rf"a\+b \(2\).csv: line 5 {problem}"):
+        read_csv(spark, str(tmp_path), **options)
+
+
+@pytest.mark.parametrize("options", WAYS_TO_READ)
+def test_malformed_records_of_random_files_are_reported_whole(spark, tmp_path, options):
+    chance, expected = random.Random(3), []
+    for number in range(120):
+        pieces = ["a", "1,2\n", "1,2\r\n", ",", '"', "\n", "\r", "\ufeff"]
+        text = "".join(chance.choices(pieces, k=chance.randrange(25)))
+        (tmp_path / str(number)).write_bytes(text.encode())
+        expected += [(f"file:{tmp_path}/{number}", *fault) for fault in plain_csv.faults(text)]
+    with settings(spark, splits_of(37)):
+        assert bag(malformed_records(spark, [str(tmp_path)], **options)) == bag(expected)
+
+
+def test_blank_headers_are_named_and_equal_ones_refused(spark, tmp_path):
+    (tmp_path / "blank.csv").write_text("a,,\n1,2,3\n")
+    (tmp_path / "equal.csv").write_text("a,A\n")
+    assert read_csv(spark, str(tmp_path / "blank.csv")).columns == ["a", "_c1", "_c2"]
+    with pytest.raises(ColumnError, match="collide"):
+        read_csv(spark, str(tmp_path / "equal.csv"))
 
 
 def test_a_large_file_with_line_breaks_is_read_in_splits(spark, tmp_path):
@@ -61,9 +106,9 @@ def test_stray_quotes_do_not_confuse_the_splits(spark, tmp_path):
     text += '"' if plain_csv.read(text)[1] else ""
     (tmp_path / "noise.csv").write_text(text)
     with settings(spark, splits_of(97)):
-        records = tuples(read_records(spark, str(tmp_path), ["left", "right"]))
+        records = tuples(scan_in_splits(spark, [str(tmp_path)]).records)
     expected, _ = plain_csv.read(text)
-    assert bag(plain_csv.read(record)[0][0] for record, _ in records) == bag(expected)
+    assert bag(plain_csv.read(record)[0][0] for (record,) in records) == bag(expected[1:])
 
 
 @pytest.mark.parametrize("value", ["two\nlines", "three\n\nlines", "a pasted\n7,record\nin it"])
@@ -78,22 +123,6 @@ def test_regular_lines_bypass_the_shuffle_unless_one_lies_inside_quotes(spark, t
     assert (stored.count() < len(rows) / 2) == ("pasted" not in value)
 
 
-@pytest.mark.parametrize(("files", "dealt_out"), [(1, True), (8, False)])
-def test_rows_are_dealt_out_only_if_the_files_leave_cores_idle(spark, tmp_path, files, dealt_out):
-    for number in range(files):
-        (tmp_path / f"{number}.csv").write_text("a,b\n" + '1,"two\nlines"\n' * 50)
-    with patch("recordflow.sources.csv._SIZEABLE_FILE_BYTES", 100):
-        rows = read_csv(spark, str(tmp_path))
-    assert ("Exchange" in physical_plan(rows)) == dealt_out
-    assert tuples(rows) == [("1", "two\nlines")] * 50 * files
-
-
-def test_a_split_read_refuses_a_quote_that_never_closes(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('a,b\n1,"cut\noff')
-    with pytest.raises(Exception, match="still open"):
-        read_csv(spark, str(tmp_path), max_task_bytes=1).collect()
-
-
 def test_absent_and_empty_files_are_reported(spark, tmp_path, caplog):
     (tmp_path / "empty.csv").write_text("")
     for name in ("absent.csv", "empty.csv"):
