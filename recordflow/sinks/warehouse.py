@@ -8,14 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow import filesystem
+from recordflow.errors import TableExistsError
 from recordflow.sinks.base import Sink, count_while_writing
 from recordflow.workspace import scratch_folder
 
+REPLACED_FOLDER = "_replaced"
+
 
 class Warehouse(Sink):
     """Tables of one catalog database, each stored in ``<location>/<name>``.
 
     The tables are external, so a later session finds them even if the catalog itself isn't kept.
+    A new table is written in full before it takes its place, so a failed save changes nothing. The
+    files of a replaced table stay in ``<location>/_replaced`` for your retention policy to remove.
     """
 
     kind = "sql"
@@ -38,22 +43,34 @@ class Warehouse(Sink):
         return f"`{self.database}`.`{self._identifier(name)}`"
 
     def exists(self, name: str) -> bool:
-        stored = filesystem.child_names(self.spark, self._path(name))
-        return any(file.endswith(".parquet") for file in stored)
+        """Whether the catalog knows the table, or its folder holds data files at any depth."""
+        in_catalog = self.spark.catalog.tableExists(self.table_name(name))
+        return in_catalog or filesystem.holds_data(self.spark, self._path(name))
 
     def load(self, name: str) -> DataFrame:
-        table = self.table_name(name)
+        table, path = self.table_name(name), self._path(name)
         if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, self._path(name), "parquet")
+            self.spark.catalog.createTable(table, path, "parquet")
+            if any("=" in entry for entry in filesystem.child_names(self.spark, path)):
+                self.spark.catalog.recoverPartitions(table)
         return self.spark.table(table)
 
     def _write(self, name: str, rows: DataFrame, spark_mode: str) -> int:
-        # Without a table to keep, overwriting also clears what an interrupted first save left.
-        mode = "append" if spark_mode == "append" and self.exists(name) else "overwrite"
         table, path = self.table_name(name), self._path(name)
-        return count_while_writing(
-            rows, lambda writer: writer.saveAsTable(table, "parquet", mode, path=path)
-        )
+        if spark_mode == "append" and self.exists(name):
+            return count_while_writing(rows, lambda writer: writer.insertInto(table))
+
+        version = f"{self._identifier(name)}-{uuid.uuid4().hex}"
+        draft = f"{self.location}/_drafts/{version}"
+        count = count_while_writing(rows, lambda writer: writer.parquet(draft))
+        if spark_mode != "overwrite" and self.exists(name):
+            raise TableExistsError(f"table {name} was created by another job meanwhile")
+        if filesystem.exists(self.spark, path):
+            filesystem.move(self.spark, path, f"{self.location}/{REPLACED_FOLDER}/{version}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        filesystem.move(self.spark, draft, path)
+        self.spark.catalog.createTable(table, path, "parquet", rows.schema)
+        return count
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{self._identifier(name)}"
