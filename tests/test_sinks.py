@@ -11,9 +11,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.errors import ColumnError, PublishError, SourceError, TableExistsError
+from recordflow.errors import (
+    ColumnError,
+    PublishError,
+    RecordflowError,
+    SourceError,
+    TableExistsError,
+)
 from recordflow.sinks.csv_folder import CsvFolder
-from recordflow.sinks.database import Credentials, Database, scratch_database
+from recordflow.sinks.database import Credentials, Database, local_database, scratch_database
+from recordflow.sinks.jdbc import Transaction
 from recordflow.sinks.publishing import Publication, choose_sinks
 from recordflow.sinks.table_group import TableGroup
 from recordflow.sinks.warehouse import Warehouse
@@ -109,17 +116,81 @@ def test_a_warehouse_finds_its_tables_under_a_new_catalog(spark, tmp_path):
     assert spark.sql("SELECT * FROM second_catalog.t").count() == 3
 
 
-def test_a_database_notices_a_task_that_was_stored_twice(spark, monkeypatch):
-    database, insert, repeats = scratch_database(spark), Database._insert, [1, 0, 1]
+def test_a_partitioned_table_is_neither_overwritten_nor_lost(spark, tmp_path):
+    rows = spark.range(100).withColumn("shelf", (F.col("id") % 4).cast("int"))
+    rows.write.partitionBy("shelf").parquet(str(tmp_path / "t"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(TableExistsError):
+        warehouse.save("t", rows.limit(3), "fail")
+    warehouse.save("t", rows.limit(3), "append")
+    assert warehouse.load("t").count() == spark.read.parquet(str(tmp_path / "t")).count() == 103
+
+
+def test_a_table_that_only_the_catalog_knows_is_neither_overwritten_nor_lost(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    spark.range(100).write.saveAsTable(warehouse.table_name("t"), path=str(tmp_path / "elsewhere"))
+    with pytest.raises(TableExistsError):
+        warehouse.save("t", spark.range(3), "fail")
+    warehouse.save("t", spark.range(3), "append")
+    assert warehouse.load("t").count() == 103
+
+
+@pytest.mark.parametrize("make_sink", [Warehouse.scratch, scratch_database])
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_a_failed_save_leaves_the_old_table(spark, make_sink, mode):
+    sink = make_sink(spark)
+    sink.save("t", spark.range(5))
+    breaks_midway = spark.range(100).where("assert_true(id < 99, 'broken row') IS NULL")
+    with pytest.raises(Exception, match="broken row"):
+        sink.save("t", breaks_midway, mode)
+    assert sink.load("t").count() == 5
+
+
+def test_a_task_that_was_stored_twice_never_reaches_the_live_table(spark, monkeypatch):
+    database, insert, repeats = scratch_database(spark), Database._insert, [1, 0, 1, 1]
 
-    def insert_with_a_retried_task(self, name, rows, mode):
-        insert(self, name, rows.union(rows.limit(repeats.pop(0))), mode)
+    def insert_with_a_retried_task(self, table, rows):
+        repeated = repeats.pop(0)
+        return insert(self, table, rows.union(spark.range(repeated))) - repeated
 
     monkeypatch.setattr(Database, "_insert", insert_with_a_retried_task)
     database.save("t", spark.range(5))
-    assert database.load("t").count() == 5
-    with pytest.raises(PublishError, match="gained 6"):
+    with pytest.raises(PublishError, match="5 rows were sent for t, but 6 arrived"):
         database.save("t", spark.range(5), "append")
+    assert database.load("t").count() == 5
+    assert tuples(database.ask("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [
+        ("t",)
+    ]
+
+
+def test_dates_keep_their_type_and_value_for_a_later_session(spark):
+    days = [(1, date(1582, 10, 10)), (2, date(1582, 10, 4)), (3, date.max), (4, None)]
+    database = scratch_database(spark)
+    database.save("t", frame(spark, "id bigint, day date", days))
+    later = Database(spark, database.url)
+    assert sorted(tuples(later.load("t"))) == days
+    assert later.ask('SELECT "day" FROM "t"').dtypes == [("day", "date")]
+
+
+def test_a_table_is_read_in_even_ranges_although_one_id_is_everywhere(spark):
+    rows = [([0, None, n * 10**15][n % 3], n) for n in range(1200)]
+    database = scratch_database(spark)
+    database.save("t", frame(spark, "id bigint, customer bigint", rows))
+    with Transaction.open(spark, database.url, {}) as session:
+        ranges = session.ranges('"t"', ['"id"', '"customer"'], 100)
+        sizes = [session.row_count('"t"', condition) for condition in ranges]
+    assert sum(sizes) == 1200 and max(sizes) == 100
+    assert bag(database.load("t")) == bag(rows)
+
+
+def test_a_database_that_cannot_be_reached_is_an_error(spark, tmp_path, monkeypatch):
+    with pytest.raises(Exception, match="not found"):
+        Database(spark, f"jdbc:derby:{tmp_path}/absent").exists("t")
+    monkeypatch.setattr("recordflow.sinks.database.is_single_process", lambda _: False)
+    with pytest.raises(RecordflowError, match="give a JDBC URL"):
+        local_database(spark)
+    with settings(spark, {"spark.recordflow.database.local": "jdbc:derby:named"}):
+        assert local_database(spark).url == "jdbc:derby:named"
 
 
 def test_credentials_are_not_shown():
@@ -144,35 +215,53 @@ def test_choosing_no_sink_means_both():
         choose_sinks(None, "export")
 
 
-@pytest.mark.parametrize("max_change_folders", [1, 16])
-def test_table_group_applies_changes_by_key(spark, tmp_path, max_change_folders):
+@pytest.mark.parametrize("keys_per_range", [1, 3, 1000])
+def test_table_group_applies_changes_by_key(spark, tmp_path, keys_per_range):
     def rows(*values):
         return frame(spark, "key bigint, value string", values)
 
-    tables = TableGroup(spark, str(tmp_path), max_change_folders)
+    def change(new, clear=None):
+        tables.replace_keys("t", new, "key", clear, keys_per_range)
+
+    tables = TableGroup(spark, str(tmp_path))
     with tables.commit():
-        tables.replace("t", rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d")))
+        change(rows())
+        change(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d"), (-(2**63), "least")))
     first_state = tables.read("t")
     with tables.commit():
-        tables.replace_keys("t", rows((3, "e"), (4, "f"), (5, "g")), "key")
-    with tables.commit():
-        tables.replace_keys("t", rows((4, "h"), (4, "i")), "key", rows((2, ""), (4, ""), (5, "")))
-        tables.set_note("runs", 3)
+        change(rows((3, "e"), (4, "f"), (5, "g")))
     with stop_before_commit(), tables.commit():
-        tables.replace_keys("t", rows((1, "lost")), "key")
+        change(rows((1, "lost")))
         tables.append("log", rows((1, "lost")))
         tables.set_note("runs", 4)
+    with tables.commit():
+        change(rows((4, "h"), (4, "i")), clear=rows((2, ""), (4, ""), (5, "")))
+        tables.set_note("runs", 3)
 
     reader = TableGroup(spark, str(tmp_path))
-    expected = bag([(1, "a"), (1, "a"), (3, "e"), (4, "h"), (4, "i")])
-    assert bag(reader.read("t")) == expected and reader.note("runs") == 3
-    folders = {Path(file).parent.name for file in reader.read("t").inputFiles()}
-    assert sum(name.endswith("changed") for name in folders) == min(2, max_change_folders)
+    expected = [(1, "a"), (1, "a"), (3, "e"), (4, "h"), (4, "i"), (-(2**63), "least")]
+    assert bag(reader.read("t")) == bag(expected) and reader.note("runs") == 3
+    assert bag(reader.read("t", rows((1, ""), (1, ""), (2, "")))) == bag(expected[:2])
+    assert bag(reader.read_between("t", 2, 4)) == bag(expected[2:5])
     with pytest.raises(SourceError):
         reader.read("log")
-    tables.compact("t")
-    assert bag(reader.read("t")) == bag(reader.read_unresolved("t")) == expected
-    assert first_state.count() == 5
+    assert first_state.count() == 6
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_appends_skip_a_stopped_run_and_do_not_grow_the_commit_file(spark, tmp_path, partition_by):
+    tables = TableGroup(spark, str(tmp_path))
+
+    def append(run: int) -> None:
+        with tables.commit():
+            tables.append("t", frame(spark, "day int, run int", [(run % 2, run)]), partition_by)
+
+    with stop_before_commit():
+        append(-1)
+    for run in range(6):
+        append(run)
+    assert sorted(tuples(tables.read("t"))) == sorted((run % 2, run) for run in range(6))
+    assert len({file.stat().st_size for file in tmp_path.glob("_commits/*.json")}) == 1
 
 
 def test_other_threads_do_not_see_an_open_commit(spark, tmp_path):
