@@ -26,6 +26,7 @@ from recordflow.models.returns import LoanDurationModel, OverdueRiskModel
 from recordflow.operators.audit import audit_table
 from recordflow.operators.cleaning import require_columns
 from recordflow.plans.keyed import loan_facts
+from recordflow.sinks.database import Database
 
 MODELS = {"overdue-risk": OverdueRiskModel, "loan-duration": LoanDurationModel}
 
@@ -54,13 +55,20 @@ def query(spark: SparkSession, args: Namespace) -> None:
 @commands.job(
     TARGET,
     Argument("statement", help="Spark SQL, with :name markers for parameters"),
-    Argument("--tables", nargs="+", required=True, help="the saved tables that it reads"),
+    Argument("--tables", nargs="+", help="the saved tables that it reads"),
     Argument("--parameters", type=json.loads, help='a JSON object, such as {"threshold": 2}'),
+    Argument("--in-database", action="store_true", help="let the database run it, in its dialect"),
     OUTPUT,
 )
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL question from tables that a batch job has saved."""
-    answer = sql_sink(spark, args.target).query(args.statement, args.tables, args.parameters)
+    target = sql_sink(spark, args.target)
+    if args.in_database and isinstance(target, Database) and not args.parameters:
+        answer = target.ask(args.statement)
+    elif args.tables and not args.in_database:
+        answer = target.query(args.statement, args.tables, args.parameters)
+    else:
+        raise ValueError("give either --tables, or --in-database with a JDBC URL and no parameters")
     save_or_show(answer, args.output)
 
 

@@ -2,51 +2,48 @@
 
 from __future__ import annotations
 
-import os
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from recordflow.cli.common import CUSTOMERS, LOANS, TARGET, Argument, Commands, sql_sink
-from recordflow.jobs import keyed, strict
-from recordflow.jobs.extracts import load_customer_extract, load_extract, load_loan_extract
+from recordflow.errors import SourceError
+from recordflow.jobs import control_totals, keyed, strict
+from recordflow.jobs.curated import curate_loans
+from recordflow.jobs.extracts import (
+    MALFORMED_TABLE,
+    load_customer_extract,
+    load_extract,
+    load_loan_extract,
+    report_malformed_records,
+)
+from recordflow.jobs.star import save_star
 from recordflow.operators.summaries import preview
-from recordflow.plans.keyed import typed_customers, typed_loans
+from recordflow.plans.keyed import loan_facts, typed_customers, typed_loans
 from recordflow.quality.duplicates import deduplicate_loans
 from recordflow.quality.quarantine import quarantine_loans
 from recordflow.sinks.csv_folder import CsvFolder
-from recordflow.sinks.database import Credentials, Database
+from recordflow.sinks.database import PASSWORD_VARIABLE, Credentials, Database
 from recordflow.sources.schemas import LOAN_COLUMNS, LOAN_KEY
 
-# The password is taken from the environment, so that it shows in no process list.
-PASSWORD_VARIABLE = "RECORDFLOW_DB_PASSWORD"
-
 EXPORTS = Argument("exports", help="folder for CSV exports")
 ONLY = Argument("--only", choices=["sql", "csv"], help="write to one sink instead of both")
-READING = (
-    Argument("--stop-on-unreadable", action="store_true", help="fail on values that don't convert"),
-    Argument(
-        "--single-line",
-        dest="multi_line",
-        action="store_false",
-        help="promise that no value holds a line break, which makes large files cheaper to read",
-    ),
-)
+STOP = Argument("--stop-on-unreadable", action="store_true", help="fail on values that don't convert")
 
 commands = Commands()
 
 
 def _options(args: Namespace) -> keyed.JobOptions:
-    return keyed.JobOptions(stop_on_unreadable=args.stop_on_unreadable, multi_line=args.multi_line)
+    return keyed.JobOptions(stop_on_unreadable=args.stop_on_unreadable)
 
 
-@commands.job(LOANS, TARGET, *READING)
+@commands.job(LOANS, TARGET, STOP)
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Save the typed loans as the staging table books_ideal."""
     keyed.stage_loans(args.loans, sql_sink(spark, args.target), _options(args))
 
 
-@commands.job(LOANS, EXPORTS, *READING)
+@commands.job(LOANS, EXPORTS, STOP)
 def export_loans(spark: SparkSession, args: Namespace) -> None:
     """Export the loans with allowance, duration and flags as CSV."""
     keyed.export_enriched_loans(args.loans, CsvFolder(spark, args.exports), _options(args))
@@ -57,7 +54,7 @@ def export_loans(spark: SparkSession, args: Namespace) -> None:
     CUSTOMERS,
     TARGET,
     Argument("--threshold", type=int, default=keyed.FREQUENT_LOANS, help="loans to exceed"),
-    *READING,
+    STOP,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Save the loan detail and the customer summary, and show some frequent borrowers."""
@@ -66,14 +63,14 @@ def report(spark: SparkSession, args: Namespace) -> None:
     preview(found).show(truncate=False)
 
 
-@commands.job(LOANS, CUSTOMERS, TARGET.as_option(), EXPORTS.as_option(), ONLY, *READING)
+@commands.job(LOANS, CUSTOMERS, TARGET.as_option(), EXPORTS.as_option(), ONLY, STOP)
 def export_summary(spark: SparkSession, args: Namespace) -> None:
     """Send the customer summary to a table, to CSV or to both."""
     table, export = sql_sink(spark, args.target), args.exports and CsvFolder(spark, args.exports)
     keyed.export_summary(args.loans, args.customers, table, export, args.only, _options(args))
 
 
-@commands.job(LOANS, CUSTOMERS, EXPORTS, TARGET.as_option(), ONLY, *READING)
+@commands.job(LOANS, CUSTOMERS, EXPORTS, TARGET.as_option(), ONLY, STOP)
 def export_detail(spark: SparkSession, args: Namespace) -> None:
     """Send the loan detail to a table, to CSV or to both, and export an audit log."""
     table, export = sql_sink(spark, args.target), CsvFolder(spark, args.exports)
@@ -90,23 +87,62 @@ def export_detail(spark: SparkSession, args: Namespace) -> None:
     Argument("--table-name", default=strict.RECORDS_TABLE, help="name of the published table"),
     Argument("--preview", action="store_true", help="show the first ten records"),
     Argument("--report-to", help="folder for a CSV of the rows set aside for an unusable id"),
-    *READING,
+    Argument(
+        "--verify",
+        nargs="?",
+        const=control_totals.MONTHLY_TOTALS_SQL,
+        metavar="SQL",
+        help="then fail unless each database's own monthly totals equal those of the records",
+    ),
+    STOP,
 )
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the complete, labelled loan records to databases."""
-    login = Credentials(args.user, os.environ.get(PASSWORD_VARIABLE))
-    strict.publish_strict_records(
+    login = Credentials.from_environment(args.user)
+    targets = {
+        "local": sql_sink(spark, args.local),
+        "remote": args.remote and Database(spark, args.remote, login),
+    }
+    databases = {role: sink for role, sink in targets.items() if isinstance(sink, Database)}
+    if args.verify and not databases:
+        raise ValueError("--verify needs a JDBC URL to publish to")
+    report_to = args.report_to and CsvFolder(spark, args.report_to)
+    published = strict.publish_strict_records(
         spark,
         args.loans,
         args.customers,
-        local=sql_sink(spark, args.local),
-        remote=args.remote and Database(spark, args.remote, login),
-        report_to=args.report_to and CsvFolder(spark, args.report_to),
+        **targets,
+        report_to=report_to,
         table_name=args.table_name,
         show_preview=args.preview,
         stop_on_unreadable=args.stop_on_unreadable,
-        multi_line=args.multi_line,
     )
+    if args.verify:
+        control_totals.verify_publication(
+            published.records, databases, args.table_name, args.verify, report_to
+        )
+
+
+@commands.job(Argument("paths", nargs="+", help="CSV files or folders of them"), TARGET)
+def check_csv(spark: SparkSession, args: Namespace) -> None:
+    """Save every cut-off or overlong record of some CSV files, and fail if there is one."""
+    if not report_malformed_records(args.paths, sql_sink(spark, args.target)).isEmpty():
+        raise SourceError(f"some files would be refused; see the table {MALFORMED_TABLE}")
+
+
+@commands.job(LOANS, TARGET)
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Save one corrected loan table, the originals of what was changed, and an audit log."""
+    with load_loan_extract(spark, args.loans).stored() as loans:
+        curate_loans(typed_loans(loans.rows), sql_sink(spark, args.target))
+
+
+@commands.job(LOANS, CUSTOMERS, TARGET)
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Save the loans for dashboards as facts with title, customer and calendar dimensions."""
+    loans = loan_facts(load_loan_extract(spark, args.loans).rows)
+    customers = typed_customers(load_customer_extract(spark, args.customers).rows)
+    save_star(loans, customers, sql_sink(spark, args.target))
 
 
 @commands.job(LOANS, CUSTOMERS, TARGET)

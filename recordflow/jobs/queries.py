@@ -1,7 +1,8 @@
 """Each batch job run over a folder of lending tables, with its outputs in the scratch folder.
 
 The jobs that read CSV get the archived extracts back as CSV. Every function returns what was
-stored, read back from the sink.
+stored, read back from the sink. The databases are those that the session's settings name, or else
+embedded ones.
 """
 
 from __future__ import annotations
@@ -9,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.jobs import keyed, saved_tables, strict
+from recordflow.jobs import control_totals, curated, keyed, saved_tables, star, strict
 from recordflow.jobs.extracts import load_extract
 from recordflow.operators.cleaning import normalize_headers
-from recordflow.plans.inputs import read_customers, read_loans
+from recordflow.plans.inputs import read_customers, read_loan_facts, read_loans
+from recordflow.plans.queries import strict_records
 from recordflow.plans.strict import with_plain_names
 from recordflow.sinks.csv_folder import CsvFolder
-from recordflow.sinks.database import scratch_database
+from recordflow.sinks.database import local_database, remote_database
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.csv import read_csv
 from recordflow.sources.replay import as_csv_extract
@@ -33,8 +35,11 @@ def _extract_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def load_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV extract as every keyed job first sees it: plain headers, no rows without an id."""
-    return load_extract(spark, _loans_csv(spark, data_dir), LOAN_KEY).keyed_rows()
+    """The CSV extract as every keyed job first sees it: plain headers, no rows without an id.
+
+    ``key_rows`` reports repeated keys: it is the number of rows that have the row's id.
+    """
+    return load_extract(spark, _loans_csv(spark, data_dir), LOAN_KEY).rows_with_key_counts()
 
 
 def load_in_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +105,46 @@ def audited_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict records as a database holds them after publishing.
+    """The strict records as the remote database holds them after publishing to both.
 
     Only complete rows are published, each labelled overdue or not against two weeks. The stored
     table keeps the files' headers; they are made plain here for ease of use.
     """
-    database = scratch_database(spark)
-    strict.publish_strict_records(spark, *_extract_paths(spark, data_dir), local=database)
-    return with_plain_names(database.load(strict.RECORDS_TABLE))
+    local, remote = local_database(spark), remote_database(spark)
+    paths = _extract_paths(spark, data_dir)
+    strict.publish_strict_records(spark, *paths, local=local, remote=remote)
+    return with_plain_names(remote.load(strict.RECORDS_TABLE))
+
+
+def publish_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly totals that each of two databases reports for the records published to it.
+
+    Each database runs the SQL itself, so only its answer travels. The job fails unless both
+    answers equal the totals of the records that were sent.
+    """
+    databases = local_database(spark), remote_database(spark)
+    return control_totals.publish_and_verify(strict_records(spark, data_dir), *databases)
+
+
+def curated_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected loan table: unique ids, repaired dates, unified titles, no double entries.
+
+    Beside it, the job saves the original of every row that it removed or changed, and an audit log
+    of its four stages.
+    """
+    warehouse = Warehouse.scratch(spark)
+    curated.curate_loans(read_loans(spark, data_dir), warehouse)
+    return warehouse.load(curated.CURATED_TABLE)
+
+
+def dashboard_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table of loans, with the titles and customers that its keys point to.
+
+    The job also saves a calendar, and checks that joining the tables keeps every loan exactly once.
+    """
+    warehouse = Warehouse.scratch(spark)
+    star.save_star(read_loan_facts(spark, data_dir), read_customers(spark, data_dir), warehouse)
+    return star.facts_with_names(warehouse)
 
 
 def loan_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +166,7 @@ def saved_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_tables.save_and_ask(
         read_loans(spark, data_dir),
         read_customers(spark, data_dir),
-        scratch_database(spark),
+        local_database(spark),
         saved_tables.OVERDUE_LOANS_OF_FREQUENT_BORROWERS,
         {"threshold": keyed.FREQUENT_LOANS},
     )

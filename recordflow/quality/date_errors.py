@@ -11,6 +11,8 @@ from recordflow.functions.dates import date_or_null, duration_days
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.ordering import with_sliding_median
 
+LONGEST_REPAIRED_DAYS = 60
+
 
 def checkout_date_outliers(
     loans: DataFrame, reach: int = 10, tolerance_days: int = 120
@@ -27,8 +29,8 @@ def checkout_date_outliers(
     return typical.withColumn("days_off", days_off).where(F.abs("days_off") > tolerance_days)
 
 
-def date_error_repairs(loans: DataFrame, extract_date: date, longest_days: int = 60) -> DataFrame:
-    """For each loan returned before its checkout, the first single slip that would explain it.
+def proposed_repair(extract_date: date, longest_days: int = LONGEST_REPAIRED_DAYS) -> Column:
+    """The first single slip that explains a loan's dates, as ``repair``, ``start`` and ``end``.
 
     A repair must give a loan of 0 to ``longest_days`` days that ended by ``extract_date``.
     """
@@ -45,16 +47,23 @@ def date_error_repairs(loans: DataFrame, extract_date: date, longest_days: int =
         proposal = F.struct(F.lit(repair).alias("repair"), start.alias("start"), end.alias("end"))
         return F.when(plausible, proposal)
 
-    proposal = F.coalesce(
+    return F.coalesce(
         if_plausible("swap_checkout", swapped(checkout), returned),
         if_plausible("swap_return", checkout, swapped(returned)),
         if_plausible("checkout_year", in_year_of(checkout, returned), returned),
         if_plausible("return_year", checkout, in_year_of(returned, checkout)),
     )
+
+
+def date_error_repairs(
+    loans: DataFrame, extract_date: date, longest_days: int = LONGEST_REPAIRED_DAYS
+) -> DataFrame:
+    """Each loan returned before its checkout, with its :func:`proposed_repair` if it has one."""
+    checkout, returned = F.col("book_checkout_date"), F.col("book_returned_date")
     return (
         drop_null_keys(loans, "book_checkout_date", "book_returned_date")
         .where(returned < checkout)
-        .withColumn("proposal", proposal)
+        .withColumn("proposal", proposed_repair(extract_date, longest_days))
         .select(
             "book_pk",
             checkout,

@@ -18,7 +18,14 @@ DISCARDED_TABLE = "loans_discarded"
 
 
 def deduplicate_loans(loans: DataFrame, target: Sink) -> None:
-    """Save one whole row per id of the typed ``loans``, and all other rows in a side table.
+    """Save one whole row per id of the typed ``loans``, and all other rows in a side table."""
+    survivors, discarded = split_by_survival(loans)
+    target.save(DISCARDED_TABLE, discarded)
+    target.save(SURVIVORS_TABLE, survivors)
+
+
+def split_by_survival(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One whole row per id of the typed ``loans``, and all the other rows.
 
     The row with the latest return survives, then that with the latest checkout, then that with the
     smallest customer, title and period; null always loses. ``key_rows`` says how many competed.
@@ -38,8 +45,7 @@ def deduplicate_loans(loans: DataFrame, target: Sink) -> None:
     winners = materialize(winners.select("row_no"), "winners")
     discarded = contested.join(winners, "row_no", "left_anti")
     survivors = alone.unionByName(contested.join(winners, "row_no", "left_semi"))
-    target.save(DISCARDED_TABLE, discarded.select(*TYPED_FIELDS))
-    target.save(SURVIVORS_TABLE, survivors.select(*TYPED_FIELDS, "key_rows"))
+    return survivors.select(*TYPED_FIELDS, "key_rows"), discarded.select(*TYPED_FIELDS)
 
 
 def double_entered_loans(loans: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def run(spark, extracts, small_tables, tmp_path):
 @pytest.mark.parametrize(
     ("command", "made"),
     [
-        ("stage LOANS OUT --single-line", "books_ideal"),
+        ("stage LOANS OUT", "books_ideal"),
         ("export-loans LOANS OUT", "books_ideal"),
         ("report LOANS CUSTOMERS OUT --threshold 1", "books_per_customer"),
         ("export-summary LOANS CUSTOMERS --target OUT --only sql", "books_per_customer"),
@@ -35,6 +35,9 @@ def run(spark, extracts, small_tables, tmp_path):
         ("publish LOANS CUSTOMERS --report-to OUT", "library_records_set_aside"),
         ("quarantine LOANS CUSTOMERS OUT", "loans_quarantine"),
         ("deduplicate LOANS OUT", "loans_discarded"),
+        ("check-csv LOANS CUSTOMERS OUT", "malformed_records"),
+        ("curate LOANS OUT", "loans_curated"),
+        ("star LOANS CUSTOMERS OUT", "fact_loans"),
         ("apply-deliveries TABLES OUT 2025-01-01 2025-01-05", "loans/books_per_customer"),
         ("refresh-months TABLES OUT 2025-01-01 2025-01-05", "checkout_month=2025-01"),
         ("query quality.period_to_days TABLES --output OUT", "_SUCCESS"),
@@ -73,21 +76,31 @@ def test_saved_tables_can_be_asked_and_audited(spark, run, tmp_path):
     assert [entry[-1] for entry in log] == [11, 0, 1, 1]
 
 
+def test_a_database_is_published_to_verified_and_asked(run, tmp_path, capsys):
+    url = f"'jdbc:derby:{tmp_path}/database;create=true'"
+    assert run(f"publish LOANS CUSTOMERS --local {url} --verify") == 0
+    assert run(f"""sql {url} 'SELECT MAX("Id") AS id FROM "library_records"' --in-database""") == 0
+    assert "109" in capsys.readouterr().out
+    assert run("sql OUT 'SELECT 1' --in-database") == 1
+
+
 def test_a_trained_model_scores_an_extract(spark, run, tmp_path):
     assert run("train loan-duration LOANS OUT/model 2024-07-01") == 0
     assert run("score loan-duration LOANS OUT/model --output OUT/scored") == 0
     assert spark.read.parquet(f"{tmp_path}/out/scored").where("predicted_days >= 0").count() == 11
 
 
-def test_a_stream_is_run_closed_compacted_and_shown(spark, run, tmp_path, capsys):
+def test_a_stream_is_run_closed_and_shown(spark, run, tmp_path, capsys):
     notice = (1, january(1), january(1), *loan("1", period="1 day"))
     frame(spark, "loan_deliveries", [notice]).write.parquet(f"{tmp_path}/out/feed")
     assert run("stream overdue-alerts OUT/feed OUT/store --batch-bytes 1000000") == 0
     assert run("close-day OUT/store 2025-01-09") == 0
-    assert run("compact OUT/store") == 0
+    frame(spark, "loan_deliveries", [notice]).write.parquet(f"{tmp_path}/out/feed", "append")
+    assert run("stream overdue-alerts OUT/feed OUT/store") == 0
+    assert run("unused OUT/store") == 0
     unused = capsys.readouterr().out.split()
-    assert len(unused) == 3 and all(folder.endswith("-added") for folder in unused)
+    assert unused and all("/write_no=1/" in folder for folder in unused)
     assert run("show OUT/store") == 0
-    assert capsys.readouterr().out.split() == ["loan_versions", "overdue_alerts"]
+    assert capsys.readouterr().out.split() == ["loan_versions", "overdue_alerts", "pending_loans"]
     assert run("show OUT/store overdue_alerts --output OUT/alerts") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/out/alerts")) == [(1, date(2025, 1, 3), 1, 1, 1)]
