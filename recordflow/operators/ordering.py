@@ -39,18 +39,20 @@ def with_descending_rank(rows: DataFrame, value: str, key: str, name: str) -> Da
     return lookup_join(placed.drop("_position"), ranks, value)
 
 
-def with_sliding_median(
+def with_surroundings(
     rows: DataFrame,
     order: Sequence[ColumnOrName],
     value: str,
     reach: int,
     name: str,
+    within: Sequence[str] = (),
     block_rows: int = _ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add the median ``value`` of each row and up to ``reach`` rows on either side in ``order``.
+    """Add the array of ``value`` over each row and up to ``reach`` rows on either side in ``order``.
 
-    Of two middle values the smaller is taken. The sequence is cut into equal blocks, and rows near
-    an edge are lent to the next block, so that every window is complete inside one of them.
+    Rows that differ in a column of ``within`` never surround each other. However long a sequence
+    is, it is cut into equal blocks, and rows near an edge are lent to the next block, so that every
+    window is complete inside one of them.
     """
     block_rows = max(block_rows, reach)
     position = F.col("_position")
@@ -58,12 +60,25 @@ def with_sliding_median(
     def block(offset: int):
         return F.floor(F.greatest(position + offset, F.lit(0)) / block_rows)
 
-    window = Window.partitionBy("_block").orderBy(position).rowsBetween(-reach, reach)
-    middle = ((F.size("_around") - 1) / 2).cast("int")
+    window = Window.partitionBy("_block", *within).orderBy(position).rowsBetween(-reach, reach)
     return (
-        with_position(rows, order, "_position")
+        with_position(rows, [*within, *order], "_position")
         .withColumn("_block", F.explode(F.sequence(block(-reach), block(reach))))
         .withColumn("_around", F.collect_list(column(value)).over(window))
         .where(F.col("_block") == block(0))
-        .select(*map(column, rows.columns), F.get(F.sort_array("_around"), middle).alias(name))
+        .select(*map(column, rows.columns), F.col("_around").alias(name))
     )
+
+
+def with_sliding_median(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    value: str,
+    reach: int,
+    name: str,
+    block_rows: int = _ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add the median of each row's :func:`with_surroundings`; of two middle values the smaller."""
+    surrounded = with_surroundings(rows, order, value, reach, name, block_rows=block_rows)
+    middle = ((F.size(name) - 1) / 2).cast("int")
+    return surrounded.withColumn(name, F.get(F.sort_array(name), middle))
