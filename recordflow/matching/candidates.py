@@ -1,4 +1,8 @@
-"""The pairs of customer cards whose names are alike enough to be worth scoring."""
+"""Whom each customer card is compared with: the other holders of its name, and of similar names.
+
+A card meets those holders as one pool per name, not one by one. The same rule thus serves a name
+with two holders and one with millions, and the comparisons stay linear in the number of cards.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +14,13 @@ from pyspark.sql import functions as F
 from recordflow.functions.names import name_words
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.joins import lookup_join, with_lookups
-from recordflow.operators.similarity import single_edit_links
+from recordflow.operators.similarity import single_edit_neighbours
 from recordflow.workspace import materialize
 
-PAIR = ["card_a", "card_b"]
+COMPARISON = ["card", "pool"]
 
 # Hardly anyone holds more cards than this, so further holders of a name are namesakes.
 CARDS_PER_PERSON = 4
-# A name with more holders than this is too common to make any pair of them likely.
-COMMON_NAME_HOLDERS = 8
 
 _LETTERS = 27
 
@@ -32,38 +34,41 @@ def card_names(customers: DataFrame) -> DataFrame:
     return drop_null_keys(names, "name").where("name != ''").distinct()
 
 
-def candidate_pairs(names: DataFrame, cards: int) -> DataFrame:
-    """Pairs of the ``cards`` rows of :func:`card_names` with the same name or one a typo apart.
+def candidate_pools(names: DataFrame, cards: int) -> DataFrame:
+    """Each ``card`` with each ``pool``: a name that others hold, equal to its own or a typo away.
 
-    Every holder of an uncommon name is paired. A common name is stood for by its smallest card, so
-    all its holders still appear, but at a cost linear in their number. ``name_rarity`` is minus the
-    log of how many cards would agree that well by chance.
+    ``names`` are the ``cards`` rows of :func:`card_names`. ``other_cards`` counts the pool without
+    the card, which ``is_member`` if it has had that name too. ``name_rarity`` is the log of that
+    count over the number of cards that would agree as well by chance. Of the card's own names, the
+    ``name`` with the rarest agreement counts.
     """
-    rated = _rated_names(names, cards).withColumn("node", F.monotonically_increasing_id())
-    rated = materialize(rated, "rated-names")
-    is_uncommon = F.col("holders") <= COMMON_NAME_HOLDERS
-    holders = lookup_join(names, rated, "name").select(
-        "node",
-        F.struct("card", "name", "rarity").alias("end"),
-        (is_uncommon | (F.col("card") == F.col("smallest_card"))).alias("stands_for_name"),
-    )
-    holders = materialize(holders, "name-holders")
-    partners = holders.where("stands_for_name").select("node", "end")
-
-    same = lookup_join(
-        holders.selectExpr("node", "end AS end_b"), partners.toDF("node", "end_a"), "node"
+    rated = materialize(_rated_names(names, cards), "rated-names")
+    compared = lookup_join(names, _similar_names(rated), "name", "inner")
+    is_same, possible_typos = F.col("name") == F.col("pool"), 2 * _LETTERS * F.length("name")
+    evidence = F.struct(
+        (F.col("rarity") - F.log(F.when(is_same, 1).otherwise(possible_typos))).alias("rarity"),
+        F.when(is_same, "same").otherwise("one_typo").alias("name_agreement"),
+        "name",
     )
-    mistyped = with_lookups(
-        _typo_links(rated), {side: partners.toDF(side, f"end_{side}") for side in ("a", "b")}
+    return (
+        compared.groupBy(*COMPARISON, "holders")
+        .agg(F.max(evidence).alias("evidence"), F.bool_or(is_same).alias("is_member"))
+        .withColumn("other_cards", F.col("holders") - F.col("is_member").cast("long"))
+        .where("other_cards > 0")
+        .select(
+            *COMPARISON,
+            "is_member",
+            "other_cards",
+            "evidence.name",
+            "evidence.name_agreement",
+            (F.col("evidence.rarity") + F.log("other_cards")).alias("name_rarity"),
+        )
     )
-    return _strongest_evidence(same.drop("node").unionByName(mistyped.drop("a", "b")))
 
 
 def _rated_names(names: DataFrame, cards: int) -> DataFrame:
-    """Each name with its holders, its smallest card and minus the log of its expected namesakes."""
-    per_name = names.groupBy("name").agg(
-        F.min("card").alias("smallest_card"), F.count("*").alias("holders")
-    )
+    """Each name with its ``holders`` and its ``rarity``: minus the log of its expected namesakes."""
+    per_name = names.groupBy("name").agg(F.count("*").alias("holders"))
     words = per_name.withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
     uses = words.groupBy("word").agg(F.sum("holders").alias("uses"))
     # A word that no other name has is as likely as its letters typed at random.
@@ -80,27 +85,13 @@ def _rated_names(names: DataFrame, cards: int) -> DataFrame:
     )
 
 
-def _typo_links(rated: DataFrame) -> DataFrame:
+def _similar_names(rated: DataFrame) -> DataFrame:
+    """Each ``name`` with itself and every name one edit away, as a ``pool`` of ``holders``."""
     # A typo in a first letter can change the order of the sorted words.
     reordered = F.array_join(F.reverse(F.split("name", " ")), " ")
-    spellings = rated.select("node", F.explode(F.array("name", reordered)).alias("text"))
-    return materialize(single_edit_links(spellings, "node", "text").distinct(), "typo-links")
-
-
-def _strongest_evidence(ends: DataFrame) -> DataFrame:
-    """One row per pair of cards, for the rarest agreement among all the names they have had."""
-    first, second = F.least("end_a", "end_b"), F.greatest("end_a", "end_b")
-    is_same = first["name"] == second["name"]
-    possible_typos = F.when(is_same, 1).otherwise(2 * _LETTERS * F.length(first["name"]))
-    evidence = F.struct(
-        (F.greatest("end_a.rarity", "end_b.rarity") - F.log(possible_typos)).alias("name_rarity"),
-        F.when(is_same, "same").otherwise("one_typo").alias("name_agreement"),
-        first["name"].alias("name_a"),
-        second["name"].alias("name_b"),
-    )
-    return (
-        ends.where("end_a.card != end_b.card")
-        .groupBy(first["card"].alias("card_a"), second["card"].alias("card_b"))
-        .agg(F.max(evidence).alias("evidence"))
-        .select(*PAIR, "evidence.*")
-    )
+    spellings = rated.select("name", F.explode(F.array("name", reordered)).alias("text"))
+    typos = materialize(single_edit_neighbours(spellings, "name", "text"), "typo-neighbours")
+    ends = {"a": rated.toDF("a", "own_holders", "own_rarity"), "b": rated.withColumnRenamed("name", "b")}
+    mistyped = with_lookups(typos, ends).select("a", "b", "holders", F.greatest("own_rarity", "rarity"))
+    same = rated.selectExpr("name", "name AS pool", "holders", "rarity")
+    return materialize(same.union(mistyped), "similar-names")

@@ -32,10 +32,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_match_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of cards with similar names, and the probability that one person holds both.
+    """For each card and each name like its own, how likely its holder has a card of that name too.
 
     Word order, accents and a single typo are allowed for. A rare name counts for more than a common
-    one, and similar borrowing adds to it.
+    one, and similar borrowing adds to it. The likeliest other card is named for staff to check.
     """
     customers, loans = _all_customer_rows(spark, data_dir), read_loan_facts(spark, data_dir)
-    return scoring.score_card_pairs(customers, loans)
+    return scoring.score_cards(customers, loans)

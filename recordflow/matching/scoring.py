@@ -1,8 +1,8 @@
-"""How likely two customer cards are to belong to one person.
+"""How likely the holder of a customer card is to hold another card of the same or a similar name.
 
-Nobody has labelled the cards, so this is a Fellegi-Sunter model fitted by expectation
-maximisation. A shared name counts for as much as it is unlikely to be shared by chance, and how
-much similar borrowing adds is learned against pairs of unrelated cards.
+This is a Fellegi-Sunter model fitted by expectation maximisation, so it needs no labelled cards. A
+shared name counts for as much as it is unlikely to be shared by chance, and how much similar
+borrowing adds is learned against comparisons with unrelated cards.
 """
 
 from __future__ import annotations
@@ -14,21 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import first_label
-from recordflow.matching.candidates import PAIR, candidate_pairs, card_names
-from recordflow.models.habits import keeping_time
-from recordflow.operators.cleaning import drop_null_keys
-from recordflow.operators.joins import lookup_join
-from recordflow.session import shuffle_partitions
+from recordflow.matching.borrowing import HABIT_LEVELS, compare_borrowing
+from recordflow.matching.candidates import COMPARISON, candidate_pools, card_names
 from recordflow.workspace import materialize
 
-HABIT_LEVELS = {
-    "titles": ("shared", "disjoint", "unknown"),
-    "punctuality": ("alike", "unlike", "unknown"),
-}
 NAME_LEVELS = ("same", "one_typo")
 
 _EM_STEPS = 50
+_COMPARISONS_PER_LOT = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +32,7 @@ class MatchWeights:
 
     @classmethod
     def fit(cls, patterns: pd.DataFrame, cards: int) -> MatchWeights:
-        """Learn from the ``count`` of pairs per comparison pattern, a table of bounded size."""
+        """Learn from the ``count`` of comparisons per pattern, a table of bounded size."""
         candidates = patterns[patterns["is_candidate"]]
         unrelated = patterns[~patterns["is_candidate"]]
 
@@ -69,76 +62,48 @@ class MatchWeights:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def score_card_pairs(customers: DataFrame, loans: DataFrame) -> DataFrame:
-    """Score the cards that ever had the same name, in any word order, or names one typo apart.
+def score_cards(customers: DataFrame, loans: DataFrame) -> DataFrame:
+    """One row per card and ``other_name``: its own in any word order, or any name one typo away.
 
-    Each pair comes with the two names, how their borrowing compares and ``match_probability``.
+    ``any_match_probability`` is that of its holder also holding one of the ``other_cards`` of that
+    name, and ``match_probability`` that for a given one of them. ``likeliest_pk`` says which to
+    check first. The result depends on the data alone, not on how it is partitioned.
     """
     names = materialize(card_names(customers), "card-names")
     cards = names.count()
-    candidates = materialize(candidate_pairs(names, cards), "candidate-cards")
-    pairs = materialize(_compare_habits(_with_unrelated_pairs(candidates), loans), "compared-cards")
+    candidates = materialize(candidate_pools(names, cards), "candidate-pools")
+    comparisons = materialize(_with_unrelated_pools(candidates), "comparisons")
+    compared = materialize(compare_borrowing(comparisons, names, loans), "compared-cards")
     rarity_band = F.least(F.greatest(F.rint("name_rarity"), F.lit(-30)), F.lit(30))
-    patterns = pairs.groupBy(
+    patterns = compared.groupBy(
         "is_candidate", "name_agreement", rarity_band.alias("name_rarity"), *HABIT_LEVELS
     ).count()
-    weights = MatchWeights.fit(patterns.toPandas(), cards)
-    return pairs.where("is_candidate").select(
-        F.col("card_a").alias("customer_pk_a"),
-        F.col("card_b").alias("customer_pk_b"),
-        "name_a",
-        "name_b",
+    weights = MatchWeights.fit(patterns.toPandas().sort_values(patterns.columns), cards)
+    # Rounded, so that the order in which logarithms were added leaves no trace.
+    probability = F.round(weights.probability(), 9)
+    return compared.where("is_candidate").select(
+        F.col("card").alias("customer_pk"),
+        "name",
+        F.col("pool").alias("other_name"),
         "name_agreement",
+        "other_cards",
+        F.col("likeliest").alias("likeliest_pk"),
         *HABIT_LEVELS,
-        weights.probability().alias("match_probability"),
+        probability.alias("any_match_probability"),
+        (probability / F.col("other_cards")).alias("match_probability"),
     )
 
 
-def _with_unrelated_pairs(candidates: DataFrame) -> DataFrame:
-    """Add as many pairs again, in which the same cards have swapped partners at random."""
-    draw = F.xxhash64(*PAIR)
-    lot = F.pmod(draw, F.lit(shuffle_partitions(candidates.sparkSession)))
-    swapped = candidates.select(
-        "card_a", F.lag("card_b").over(Window.partitionBy(lot).orderBy(draw)).alias("card_b")
-    )
-    return candidates.withColumn("is_candidate", F.lit(True)).unionByName(
-        swapped.where("card_a != card_b").withColumn("is_candidate", F.lit(False)),
-        allowMissingColumns=True,
-    )
-
-
-def _compare_habits(pairs: DataFrame, loans: DataFrame) -> DataFrame:
-    """Add whether both cards borrowed one title, and whether they keep books equally long."""
-    borrowed = (
-        drop_null_keys(loans, "book_customer_fk", "title")
-        .groupBy(F.col("book_customer_fk").alias("card"), F.xxhash64("title").alias("title"))
-        .agg(F.avg(keeping_time()).alias("keeping"))
-    )
-    borrowed = materialize(borrowed, "card-titles")
-    profiles = borrowed.groupBy("card").agg(F.count("*").alias("size"), F.avg("keeping"))
-    for end in "ab":
-        profile = profiles.toDF(f"card_{end}", f"size_{end}", f"keeping_{end}")
-        pairs = lookup_join(pairs, profile, f"card_{end}")
-    pairs = materialize(pairs, "profiled-cards")
-
-    # The shorter history is looked up in the longer one.
-    a_is_shorter = F.col("size_a") <= F.col("size_b")
-    lookups = pairs.where(a_is_shorter.isNotNull()).select(
-        *PAIR,
-        F.when(a_is_shorter, F.col("card_a")).otherwise(F.col("card_b")).alias("card"),
-        F.when(a_is_shorter, F.col("card_b")).otherwise(F.col("card_a")).alias("longer"),
-    )
-    asked = lookup_join(lookups, borrowed, "card", "inner", lookup_repeats=True)
-    in_longer = borrowed.withColumnRenamed("card", "longer")
-    found = lookup_join(asked, in_longer, ["longer", "title"], "left_semi")
-    sharing = found.select(*PAIR, F.lit(True).alias("shares")).distinct()
-
-    gap = F.abs(F.col("keeping_a") - F.col("keeping_b"))
-    within_noise = gap < F.sqrt(1 / F.col("size_a") + 1 / F.col("size_b")) / 2
-    titles = {"shared": F.col("shares"), "disjoint": a_is_shorter.isNotNull()}
-    return pairs.join(sharing, PAIR, "left").withColumns(
-        {
-            "titles": first_label(titles, otherwise="unknown"),
-            "punctuality": first_label({"alike": within_noise, "unlike": ~within_noise}, "unknown"),
-        }
+def _with_unrelated_pools(candidates: DataFrame) -> DataFrame:
+    """Add about as many comparisons again, in which the same cards have swapped pools at random."""
+    draw = F.xxhash64(*COMPARISON)
+    lot = F.pmod(draw, F.lit(candidates.count() // _COMPARISONS_PER_LOT + 1))
+    neighbours_pool = F.lag("pool").over(Window.partitionBy(lot).orderBy(draw, *COMPARISON))
+    unrelated = (
+        candidates.select("card", neighbours_pool.alias("pool"))
+        .dropna()
+        .join(candidates, COMPARISON, "left_anti")
+        .withColumns({"is_candidate": F.lit(False), "is_member": F.lit(False)})
     )
+    related = candidates.withColumn("is_candidate", F.lit(True))
+    return related.unionByName(unrelated, allowMissingColumns=True)

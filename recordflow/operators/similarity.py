@@ -11,6 +11,8 @@ from recordflow.operators.keys import duplicate_key_rows
 from recordflow.operators.sizing import measured, spread
 from recordflow.workspace import materialize
 
+_PATTERN = ("pattern_1", "pattern_2")
+
 
 def shared_value_links(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Edges ``a < b`` that connect all nodes having the same non-null ``value``.
@@ -26,10 +28,33 @@ def shared_value_links(rows: DataFrame, node: str, value: str) -> DataFrame:
 def single_edit_links(rows: DataFrame, node: str, text: str) -> DataFrame:
     """Edges ``a < b`` among distinct texts one inserted, deleted or replaced code point apart.
 
-    Each text is written with a blank in place of each of its code points, and with a blank in each
-    gap. Texts that share such a pattern are all one edit from each other, so linking each to the
-    smallest connects exactly what comparing all pairs would. A pattern has at most as many texts
-    as there are characters.
+    Texts that share a pattern are all one edit from each other, so linking each to the smallest
+    connects exactly what comparing all pairs would.
+    """
+    smallest = F.min("b").over(Window.partitionBy(*_PATTERN))
+    return _edit_patterns(rows, node, text).select(smallest.alias("a"), "b").where("a < b")
+
+
+def single_edit_neighbours(rows: DataFrame, node: str, text: str) -> DataFrame:
+    """Each node ``a`` with every other node ``b`` that has a text one edit from one of its own.
+
+    The texts must be distinct. A pattern then has at most as many as there are characters, so a
+    text's neighbours are bounded by its length and the alphabet, whatever the number of texts.
+    """
+    sharing = F.collect_set("b").over(Window.partitionBy(*_PATTERN))
+    return (
+        _edit_patterns(rows, node, text)
+        .withColumn("sharing", sharing)
+        .select(F.explode("sharing").alias("a"), "b")
+        .where("a != b")
+        .distinct()
+    )
+
+
+def _edit_patterns(rows: DataFrame, node: str, text: str) -> DataFrame:
+    """Each node, as ``b``, with the patterns of its text that it may share with another.
+
+    A pattern is the text with a blank in place of one of its code points, or in one of its gaps.
 
     Patterns are compared by two 64-bit hashes. A text is first cut into stretches, and blanks are
     tried only in those outside which it agrees with another text. A text of length n thus costs
@@ -58,12 +83,10 @@ def single_edit_links(rows: DataFrame, node: str, text: str) -> DataFrame:
     contested = duplicate_key_rows(stretches, "outside_1")
     blank = F.col("blank")
     around = [blank, F.left("inside", blank), F.substr("inside", blank + 1 + filled)]
-    patterns = contested.withColumn(
+    return contested.withColumn(
         "blank", F.explode(F.sequence(F.lit(0), F.col("blanks") - 1))
     ).select(
         "b",
         F.xxhash64("outside_1", *around).alias("pattern_1"),
         F.xxhash64("outside_2", *around).alias("pattern_2"),
     )
-    smallest = F.min("b").over(Window.partitionBy("pattern_1", "pattern_2"))
-    return patterns.select(smallest.alias("a"), "b").where("a < b")

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.matching.queries import customer_match_scoring
-from recordflow.matching.scoring import score_card_pairs
+from recordflow.matching.scoring import score_cards
 from recordflow.models import demand, queries, segments
 from recordflow.models.metrics import probability_quality
-from recordflow.models.recommendations import backtest_recommendations
+from recordflow.models.recommendations import TitleRecommender, backtest_recommendations
 from recordflow.models.returns import LoanDurationModel, OverdueRiskModel
 from recordflow.plans import keyed
 from recordflow.plans.inputs import read_loan_facts
-from tests.support import ask, bag, frame, loan, tuples
+from tests.support import ask, bag, frame, loan, settings, tuples
 
 CUTOFF = date(2024, 7, 1)
 
@@ -137,6 +138,19 @@ def test_a_reader_of_nearly_everything_is_offered_all_the_rest(spark):
     assert sorted(offered) == [("volume 03",), ("volume 17",), ("volume 29",)]
 
 
+def test_long_histories_give_the_links_of_a_plain_window(spark):
+    chance, rows, links = random.Random(1), [], Counter()
+    for customer in range(5):
+        titles = [str(n) for n in sorted(range(2500), key=lambda n: n + 12 * chance.random())]
+        for place, title in enumerate(titles):
+            rows.append((customer, title, date(2000, 1, 1) + timedelta(place)))
+            links.update((title, other) for other in titles[max(place - 6, 0) : place + 7])
+    history = frame(spark, "book_customer_fk bigint, title string, first_checkout date", rows)
+    expected = [(*pair, count) for pair, count in links.items() if count > 1 and len({*pair}) > 1]
+    assert bag(TitleRecommender(history).links()) == bag(expected)
+    assert max(Counter(link[0] for link in expected).values()) > 15
+
+
 def test_segments_are_compact(spark, medium_tables):
     borrowers = queries.borrower_segments(spark, medium_tables)
     assert bag(borrowers.drop("segment")) == bag(
@@ -197,21 +211,60 @@ def test_planted_second_cards_outscore_namesakes(spark):
     cards = frame(spark, "customer_pk bigint, customer_name string", enumerate(names))
     history = [loan("1", f"V{n}", back="09/01/2025", customer=str(n)) for n in range(99)]
     loans = facts(spark, history)
-    scores = {row[:2]: row[-1] for row in tuples(score_card_pairs(cards, loans))}
-    assert all(scores.pop(pair) > 0.9 for pair in [(0, 1), (2, 3), (4, 5)])
-    assert len(scores) == 16 * 9 and max(scores.values()) < 0.1
+    scores = scores_by_pair(cards, loans)
+    assert all(scores.pop((card, card ^ 1)) > 0.9 for card in range(6))
+    assert len(scores) == 16 * 10 and max(scores.values()) < 0.1
+
+
+def scores_by_pair(cards, loans, score="match_probability") -> dict[tuple[int, int], float]:
+    scored = score_cards(cards, loans).select("customer_pk", "likeliest_pk", score)
+    return {row[:2]: row[2] for row in tuples(scored)}
 
 
-def test_all_holders_of_a_rare_name_are_paired_and_a_placeholder_proves_nothing(spark):
+def test_every_holder_is_compared_with_all_others_and_with_every_name_one_edit_away(spark):
+    # Names made up for the test.
+    holders = {"dan smith": 1, "ian smith": 1, "jan smith": 2, "eight times": 8, "nine times": 9}
+    names = [name for name, count in holders.items() for _ in range(count)]
+    cards = frame(spark, "customer_pk bigint, customer_name string", enumerate(names))
+    history = [loan("1", f"Volume {min(card, 19)}", customer=str(card)) for card in range(21)]
+    history += [loan("1", f"Other {n}", customer="99") for n in range(500)]
+    scored = tuples(score_cards(cards, facts(spark, history)))
+    assert bag((row[0], row[2], row[4]) for row in scored) == bag(
+        (card, other, count - (other == name))
+        for card, name in enumerate(names)
+        for other, count in holders.items()
+        if other[1:] == name[1:] and count - (other == name)
+    )
+    assert {(row[0], row[5]) for row in scored if row[6] != "by_chance"} == {(19, 20), (20, 19)}
+
+
+def test_a_rare_name_proves_much_and_a_placeholder_little(spark):
     # Names made up for the test.
     names = ["Quillon Vashti"] * 3 + ["Unnamed Visitor"] * 60
+    names += [f"Single {n}{n}{n}" for n in range(500)]
     cards = frame(spark, "customer_pk bigint, customer_name string", enumerate(names))
-    scores = {row[:2]: row[-1] for row in tuples(score_card_pairs(cards, facts(spark, [])))}
-    assert all(scores.pop(pair) > 0.9 for pair in [(0, 1), (0, 2), (1, 2)])
-    assert len(scores) == 59 and max(scores.values()) < 0.01
+    scores = scores_by_pair(cards, facts(spark, []), "any_match_probability")
+    assert all(scores.pop(pair) > 0.9 for pair in [(0, 1), (1, 0), (2, 0)])
+    assert len(scores) == 60 and max(scores.values()) < 0.01
+
+
+def test_scores_do_not_depend_on_partitions(spark, medium_tables):
+    scored = bag(customer_match_scoring(spark, medium_tables))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert bag(customer_match_scoring(spark, medium_tables)) == scored
+
+
+def test_high_scores_are_confirmed_by_identity_checks_far_more_often(spark, large_tables):
+    checks = "SELECT TRY_CAST(customer_id AS BIGINT), min(document_no) FROM card_checks GROUP BY 1"
+    person = {card: document for card, document in ask(large_tables, checks) if document}
+    scored = tuples(customer_match_scoring(spark, large_tables))
+    known = [row for row in scored if row[0] in person and row[5] in person]
+    confirmed = np.array([person[row[0]] == person[row[5]] for row in known])
+    is_likely = np.array([row[-1] > 0.5 for row in known])
+    assert confirmed[is_likely].mean() > 2 * confirmed[~is_likely].mean()
 
 
-def test_card_pairs_are_listed_once_with_a_probability(spark, awkward_tables):
-    pairs = tuples(customer_match_scoring(spark, awkward_tables))
-    assert len({row[:2] for row in pairs}) == len(pairs) > 0
-    assert all(row[0] < row[1] and 0 <= row[-1] <= 1 for row in pairs)
+def test_each_card_and_name_is_listed_once_with_a_probability(spark, awkward_tables):
+    scored = tuples(customer_match_scoring(spark, awkward_tables))
+    assert len({(row[0], row[2]) for row in scored}) == len(scored) > 0
+    assert all(row[5] not in (row[0], None) and 0 <= row[-1] <= 1 for row in scored)
