@@ -9,6 +9,7 @@ from recordflow.functions.dates import month_label, month_number
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.cooccurrence import frequent_pairs
 from recordflow.operators.joins import lookup_join, with_lookups
+from recordflow.operators.sizing import measured
 from recordflow.operators.summaries import top_per_group
 from recordflow.workspace import materialize
 
@@ -52,21 +53,20 @@ def top_titles_per_month(loans: DataFrame, places: int = 10) -> DataFrame:
     )
     counts = materialize(counts, "title-months")
     chart = top_per_group(counts, ["month"], [F.desc("loan_count"), F.asc("title")], places)
+    chart = materialize(chart, "title-chart")
     standing = F.struct((-F.col("loan_count")).alias("fewer_loans"), "title")
     month_before = counts.select((F.col("month") + 1).alias("month"), standing.alias("standing"))
 
-    # What is broadcast below has at most ``places`` rows per calendar month.
-    charted_before = month_before.withColumn("title", F.col("standing.title")).join(
-        F.broadcast(chart), ["month", "title"]
-    )
+    titled = month_before.withColumn("title", F.col("standing.title"))
+    charted_before = lookup_join(titled, chart, ["month", "title"], "inner")
     targets = charted_before.select("month", "place", F.col("standing").alias("own_standing"))
     previous_places = (
-        month_before.join(F.broadcast(targets), "month")
+        lookup_join(month_before, measured(targets), "month", "inner")
         .where(F.col("standing") <= F.col("own_standing"))
         .groupBy("month", "place")
         .agg(F.count("*").alias("previous_place"))
     )
-    return chart.join(F.broadcast(previous_places), ["month", "place"], "left").select(
+    return chart.join(previous_places, ["month", "place"], "left").select(
         month_label("month").alias("checkout_month"),
         "place",
         "title",
