@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.exact_dedup import drop_exact_duplicates
-from recordflow.llm.queries import fit_toxicity, packing_manifest
+from recordflow.llm.packing import pack_pieces
+from recordflow.llm.queries import checksummed_pieces, fit_toxicity
 from recordflow.llm.secret_scan import SecretLedger
 from recordflow.llm.simhash import drop_near_duplicates
 from recordflow.sources.tables import read_for_parsing
@@ -39,8 +40,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and give each of its pieces a place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenise every row, and return each piece's place in a training sequence and its ``ids``."""
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -45,9 +45,11 @@ EXACT_DUPLICATES_SQL = (files(__package__) / "sql" / "exact_duplicates.sql").rea
 URL_VERDICTS_SQL = (files(__package__) / "sql" / "url_verdicts.sql").read_text("utf-8")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2,048 tokens."""
-    return packing_manifest(_documents(spark, data_dir))
+    return pack_pieces(checksummed_pieces(_documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,11 +165,11 @@ def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(docs, labels.where(~_held_out_of_toxicity()))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, each with a checksum in place of its ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces into which ``docs`` are cut for packing, each with a checksum of its ``ids``."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
