@@ -62,7 +62,8 @@ class BpeCodec:
         """Replace code points ``start`` up to ``end`` of each text, and encode only near there.
 
         The text, ``ids`` and ``last_tokens`` come out as if the new text had been encoded whole.
-        Positions count from 0 and are clipped to the text; null stands for its end.
+        Positions count from 0 and are clipped to the text; null stands for its end. A null table is
+        worked out first.
         """
         length = F.length(or_empty(text))
         first = F.greatest(F.least(start, length), F.lit(0))
@@ -127,10 +128,11 @@ class _BatchCodec:
         return self._editable((text, self._bpe.table(text)) for text in texts.to_pylist())[1:]
 
     def edit(self, *arrays: pa.Array) -> list[pa.Array]:
-        return self._editable(
-            self._bpe.edit(text, np.frombuffer(table, TOKEN_ID).tolist(), *change)
-            for text, table, *change in zip(*(array.to_pylist() for array in arrays))
-        )
+        def edited(text: str, packed: bytes | None, *change) -> tuple[str, list[int]]:
+            table = np.frombuffer(packed, TOKEN_ID).tolist() if packed else self._bpe.table(text)
+            return self._bpe.edit(text, table, *change)
+
+        return self._editable(map(edited, *(array.to_pylist() for array in arrays)))
 
     def _editable(self, tabulated: Iterable[tuple[str, list[int]]]) -> list[pa.Array]:
         rows = [

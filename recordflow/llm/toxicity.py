@@ -84,9 +84,9 @@ class ToxicityModel:
         lexicons = _learn_lexicons(examples, sizes, training.max_terms)
         features = _features(examples, lexicons, F.col("text"), F.col("fold"))
         measured = examples.select("lot", "fold", "label", features.alias("features"))
-        # The sample is bounded, and in one fixed order the trees are the same on any cluster.
-        measured = materialize(measured, "toxicity-features").coalesce(1)
-        measured = measured.sortWithinPartitions("lot", "label")
+        measured = materialize(measured, "toxicity-features")
+        # In one fixed order, the bounded sample gives the same trees on any cluster.
+        measured = measured.orderBy("lot", "label").limit(training.max_rows)
         can_spare_a_fold = sizes[0].all() and sizes[1:].sum(axis=0).all()
         return cls(lexicons, _fit_scorer(measured, can_spare_a_fold, training), base_rate)
 
