@@ -52,12 +52,17 @@ class BpeCodec:
         return self._add(docs, _BatchCodec.round_trip, results, or_empty(text))
 
     def encode_editable(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``ids`` and the table of ``last_tokens``, one per byte, that :meth:`edit` works on."""
+        """Add ``ids``, and for :meth:`edit` the table of ``last_tokens``, one per byte."""
         results = {"ids": "binary", "last_tokens": "binary"}
         return self._add(docs, _BatchCodec.tabulate, results, or_empty(text))
 
     def edit(
-        self, editable: DataFrame, start: Column, end: Column, replacement: Column, text: str = "text"
+        self,
+        editable: DataFrame,
+        start: Column,
+        end: Column,
+        replacement: Column,
+        text: str = "text",
     ) -> DataFrame:
         """Replace code points ``start`` up to ``end`` of each text, and encode only near there.
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.pigeonhole import BITS, SearchPlan, flips, mask_of
@@ -41,16 +41,16 @@ def hamming_links(
         for batch in batches:
             yield from plan.probes(batch["fingerprint"].to_numpy())
 
-    probes = prints.select("fingerprint").mapInArrow(probe, "part int, bucket long, fingerprint long")
+    def is_partner(other: Column) -> Column:
+        # The smaller fingerprint of a pair is sure to find the greater, so it alone reports it.
+        return (other > seeker) & (F.bit_count(other.bitwiseXOR(seeker)) <= distance)
+
     seeker = F.col("fingerprint")
-    # The smaller fingerprint of a pair is sure to find the greater, so that side alone reports it.
-    partners = F.filter(
-        "members", lambda other: (other > seeker) & (F.bit_count(other.bitwiseXOR(seeker)) <= distance)
-    )
-    found = (
-        lookup_join(probes, index, _BUCKET, "inner", spread_by="fingerprint")
-        .select(seeker.alias("a"), F.explode(F.coalesce(partners, F.array(F.lit(None)))).alias("b"))
-    )
+    probes = prints.select(seeker).mapInArrow(probe, "part int, bucket long, fingerprint long")
+    # A null partner says that the seeker met a crowded bucket.
+    partners = F.coalesce(F.filter("members", is_partner), F.array(F.lit(None)))
+    met = lookup_join(probes, index, _BUCKET, "inner", spread_by="fingerprint")
+    found = met.select(seeker.alias("a"), F.explode(partners).alias("b"))
     links = materialize(found, "near-fingerprints")
     if in_crowds is not None:
         crowd = in_crowds.union(links.where("b IS NULL").select("a")).distinct()

@@ -87,15 +87,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, key: str = "doc_id") ->
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}")
 
-    # The plan has a few rows for each possible length, whatever the number of pieces.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, window))))
+    # The plan's size is bounded by the window, whatever the number of pieces, so it is broadcast.
+    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, window)))
     order = ["length", F.xxhash64("id", "start"), "id", "start", "row"]
     rank = F.col("position") - F.col("first_position")
     sequence_id = F.col("first_sequence") + F.call_function("div", rank, F.col("copies"))
     offset = F.col("offset") + rank % F.col("copies") * F.col("length")
     places = (
         with_position(narrow, order, "position")
-        .join(slots, "length")
+        .join(F.broadcast(slots), "length")
         .where((rank >= 0) & (F.col("position") < F.col("end_position")))
         .select("row", F.struct(sequence_id.alias("sequence_id"), offset.alias("offset")))
     )

@@ -119,7 +119,7 @@ class SearchPlan:
 
 
 def allocate_thresholds(costs: Sequence[np.ndarray]) -> np.ndarray:
-    """The cheapest valid thresholds, where ``costs[p][row, t]`` is that of ``t`` in partition ``p``.
+    """Each row's cheapest valid thresholds; ``t`` in partition ``p`` costs ``costs[p][row, t]``.
 
     A threshold ``t`` takes ``t + 1`` of ``distance + 1`` units, and -1 costs nothing. The dynamic
     programme finds the best way to spend each number of units on the first partitions.
@@ -197,7 +197,8 @@ def _count_chunks(prints: DataFrame, groups: list[list[int]], distance: int) ->
         .count()
     )
     owners, values, counts = (array.to_numpy() for array in counted.toArrow().columns)
-    return [
-        [_Chunk.of(mask, values[owners == mask], counts[owners == mask], distance) for mask in group]
-        for group in masks
-    ]
+
+    def chunk(mask: int) -> _Chunk:
+        return _Chunk.of(mask, values[owners == mask], counts[owners == mask], distance)
+
+    return [list(map(chunk, group)) for group in masks]

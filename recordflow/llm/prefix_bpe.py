@@ -70,7 +70,7 @@ class PrefixBpe:
     def edit(
         self, text: str, table: list[int], start: int, end: int, replacement: str
     ) -> tuple[str, list[int]]:
-        """The text and table after replacing ``text[start:end]``; only words it touches are redone."""
+        """The text and table after replacing ``text[start:end]``, redoing only the words there."""
         before = regex.compile(_FIRM_BOUNDARY, regex.REVERSE).search(text, 0, start)
         after = regex.compile(_FIRM_BOUNDARY).search(text, end + 1)
         left, right = before.start() if before else 0, after.start() if after else len(text)

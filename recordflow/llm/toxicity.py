@@ -40,7 +40,7 @@ _TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds of a fit: at most ``max_rows`` labelled ids, chosen by hash, and ``max_terms`` terms."""
+    """A fit uses at most ``max_rows`` labelled rows, chosen by hash, and keeps ``max_terms``."""
 
     max_rows: int = 50_000
     max_terms: int = 50_000
@@ -51,7 +51,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``scorer`` holds the trees and their calibration; without it, all scores are ``base_rate``."""
+    """``scorer`` is the trees and their calibration; without it, all scores are ``base_rate``."""
 
     lexicons: dict[str, Lexicon]
     scorer: PipelineModel | None
@@ -158,7 +158,8 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> d
     def evidence(view: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != view]
         clean, toxic = (sum(F.col("texts")[2 * fold + label] for fold in folds) for label in (0, 1))
-        return _evidence(clean, toxic, float((sizes[folds, 1].sum() + 1) / (sizes[folds].sum() + 2)))
+        base_rate = (sizes[folds, 1].sum() + 1) / (sizes[folds].sum() + 2)
+        return _evidence(clean, toxic, float(base_rate))
 
     terms = (
         examples.select("text", "fold", "label")

@@ -98,7 +98,7 @@ def _unmask(word: str) -> str:
 
 
 def count_terms(texts: pa.Array, groups: np.ndarray, group_count: int) -> pa.Table:
-    """Each ``kind`` and ``term`` in the batch, with the number of ``texts`` of each group it is in."""
+    """Each ``kind`` and ``term`` in the batch, and how many ``texts`` of each group have it."""
     words, tables = Words(texts), []
     for kind, terms in words.terms.items():
         encoded = terms.dictionary_encode()
@@ -106,7 +106,8 @@ def count_terms(texts: pa.Array, groups: np.ndarray, group_count: int) -> pa.Tab
         pairs = np.sort(words.owners * size + words.per_word(encoded.indices))
         owners, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
         counts = np.bincount(codes * group_count + groups[owners], minlength=size * group_count)
-        by_group = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * group_count, counts)
+        starts = np.arange(size + 1, dtype=np.int32) * group_count
+        by_group = pa.ListArray.from_arrays(starts, counts)
         terms = encoded.dictionary.cast(pa.string())
         tables.append(pa.table({"kind": pa.repeat(kind, size), "term": terms, "texts": by_group}))
     return pa.concat_tables(tables)

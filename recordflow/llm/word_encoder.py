@@ -99,7 +99,8 @@ class _Merges:
         for width in range(sizes.max(initial=0), 0, -1):
             joining = np.flatnonzero(sizes == width)
             owners = np.concatenate([owners, joining])
-            rows = np.vstack([rows.reshape(-1, width), tokens[starts[joining, None] + range(width)]])
+            spelt_out = tokens[starts[joining, None] + np.arange(width)]
+            rows = np.vstack([rows.reshape(-1, width), spelt_out])
 
             at, rank = self._earliest_merges(rows)
             goes_on = rank < len(self._pairs)

@@ -44,6 +44,11 @@ def prose(seed: int, length: int = 80, syllables: str = "ka lo mi ren tu sha vo
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 3))) for _ in range(length))
 
 
+def insulting(seed: int) -> str:
+    insult = ("gribbler", "snorfwit", "blatherskunk")[seed % 3]
+    return f"{prose(seed, 30)} you {insult}! {prose(seed + 1000, 10 + seed % 90)}"
+
+
 LONG_TEXT = prose(0, length=150_000)
 
 

@@ -25,7 +25,9 @@ FRAGMENTS = ["the", "ing", "e", "r", "'", "l", " ", " ", "\n", "\u00a0", "42", "
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 

@@ -6,8 +6,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations_with_replacement
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,6 +17,7 @@ from recordflow.llm import queries
 from recordflow.llm.batches import tokenizer_file
 from recordflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from recordflow.llm.packing_plan import filling_combinations, plan_packing, solve_repeats
+from recordflow.llm.word_encoder import WordEncoder
 from recordflow.sources.tables import read_table
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import NO_BROADCAST, bag, frame, settings, tuples
@@ -74,6 +77,17 @@ def test_a_plan_pads_next_to_nothing(typical_length):
     assert lengths.sum() / (2048 * sequences) > 0.998
 
 
+def test_words_are_encoded_as_by_the_library_whatever_their_letters():
+    chance, characters = random.Random(1), [*map(chr, range(0x180)), *"aeinst .," * 60, "\u0301"]
+    texts = ["".join(chance.choices(characters, k=chance.randrange(200))) for _ in range(2000)]
+    texts += [letter * count + "." for letter in "aßÉ" for count in range(40)]
+    definition = Path(tokenizer_file(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8")
+    encoded = WordEncoder(definition).encode(pa.array(texts)).to_pylist()
+    assert [[*np.frombuffer(ids, "<u4"), 1] for ids in encoded] == library_ids(
+        queries.PACKING_TOKENIZER, texts
+    )
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_documents_can_be_read_back_from_the_sequences(spark, name):
     texts = [*ODD_TEXTS, LONG_TEXT, "a " * 63, "a " * 64, *(prose(n, n) for n in range(60))]
@@ -85,7 +99,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, name):
         sequences[sequence_id] = np.frombuffer(ids, "<u4").tolist()
         assert sequences[sequence_id][sum(lengths) :] == [7] * (64 - sum(lengths))
 
-    places = tuples(packed.select("doc_id", "doc_tokens", "start", "sequence_id", "offset", "length"))
+    columns = ["doc_id", "doc_tokens", "start", "sequence_id", "offset", "length"]
+    places = tuples(packed.select(columns))
     assert max(sequence_lengths([place[3:] for place in places])) == 64
     assert bag(
         (*document, tuple(sequences[sequence_id][offset : offset + length]))

@@ -17,7 +17,9 @@ from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, with_clashin
 from tests.support import NO_BROADCAST, bag, frame, settings, tuples
 
 ACCESS, HEX = "AKIA" + "MADEUP0123456789", "0123456789abcdef" * 2
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 VERSIONS = "path string, revision int, text string"
 
 
@@ -60,7 +62,7 @@ def test_further_formats(spark):
         "bearer": "made-up-for-this-test-only",
         "url_password": "made-up",
     }
-    text = "{private_key} {jwt} Bearer {bearer} db://reader:{url_password}@host:1/".format(**secrets)
+    text = "{private_key} {jwt} Bearer {bearer} db://me:{url_password}@host:1/".format(**secrets)
     ((_, _, findings),) = tuples(SecretLedger(spark).scan(documents(spark, [text])))
     assert {kind: text[start:end] for kind, start, end in spans(findings)} == secrets
 
@@ -75,7 +77,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
         report = tuples(ledger.scan(frame(spark, VERSIONS, versions)))
         pairs = tuples(ledger.entries().select("blob_id", F.explode("rule_versions")))
         assert len(set(pairs)) == len(pairs) and len(report) == len(versions)
-        return len(pairs), {row[:2]: [span[0] for span in spans(row[3])] for row in report if row[3]}
+        return len(pairs), {row[:2]: [span["kind"] for span in row[3]] for row in report if row[3]}
 
     def in_both_leaks(*kinds: str) -> dict:
         return {("a.txt", 1): list(kinds), ("copy.txt", 1): list(kinds)}

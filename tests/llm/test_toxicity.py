@@ -15,15 +15,18 @@ from recordflow.llm.toxicity import ToxicityModel, Training
 from recordflow.llm.toxicity_features import FEATURES, Lexicon, count_terms, measure
 from recordflow.sources.tables import read_table
 from recordflow.workspace import scratch_scope
-from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents,
+    insulting,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag, frame, tuples
 
 LABELS = "doc_id bigint, toxic int"
-INSULTS = ("gribbler", "snorfwit", "blatherskunk")
-
-
-def insulting(seed: int) -> str:
-    return f"{prose(seed, 30)} you {INSULTS[seed % 3]}! {prose(seed + 1000, 10 + seed % 90)}"
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +115,8 @@ def test_one_class_or_none_gives_one_score(spark, labels, max_rows, scores):
 
 def test_two_labels_are_enough_to_fit(spark):
     docs = documents(spark, ["", None, "LOUD!"])
-    model = ToxicityModel.fit(docs, frame(spark, LABELS, [(0, 0), (1, 1)]), training=Training(trees=2))
+    labels = frame(spark, LABELS, [(0, 0), (1, 1)])
+    model = ToxicityModel.fit(docs, labels, training=Training(trees=2))
     assert all(0 <= score <= 1 for (score,) in tuples(model.score(docs).select("score")))
 
 
