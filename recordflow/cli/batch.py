@@ -28,7 +28,7 @@ from recordflow.sources.schemas import LOAN_COLUMNS, LOAN_KEY
 
 EXPORTS = Argument("exports", help="folder for CSV exports")
 ONLY = Argument("--only", choices=["sql", "csv"], help="write to one sink instead of both")
-STOP = Argument("--stop-on-unreadable", action="store_true", help="fail on values that don't convert")
+STOP = Argument("--stop-on-unreadable", action="store_true", help="fail on unreadable values")
 
 commands = Commands()
 

@@ -76,7 +76,8 @@ def refuse_malformed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "extracts")
     files = spread(_files(spark, data_dir).dropna(subset=["file_text"]))
-    Inbox(spark, folder).deliver(files.withColumn("file_path", F.format_string("%d.csv", "file_id")))
+    name = F.format_string("%d.csv", "file_id")
+    Inbox(spark, folder).deliver(files.withColumn("file_path", name))
     report = report_malformed_records([folder], Warehouse.scratch(spark))
     file_id = F.regexp_extract("file_path", r"(-?\d+)\.csv\z", 1).cast("long")
     return report.select(file_id.alias("file_id"), *report.drop("file_path").columns)

@@ -43,7 +43,7 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> Iterator[s
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file at or anywhere below ``path`` that Spark would not take for hidden."""
+    """Whether a file that is not hidden from Spark lies at or anywhere below ``path``."""
     system, location = resolve(spark, path)
     if not system.isDirectory(location):
         return system.exists(location)

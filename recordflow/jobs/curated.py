@@ -79,7 +79,7 @@ def _deduplicate_ids(loans: DataFrame) -> DataFrame:
 
 def _repair_dates(loans: DataFrame, extract_date: date) -> DataFrame:
     checkout, returned = F.col("book_checkout_date"), F.col("book_returned_date")
-    proposed = loans.withColumn("proposal", F.when(returned < checkout, proposed_repair(extract_date)))
+    proposal = F.when(returned < checkout, proposed_repair(extract_date))
     repaired = {
         "repair": F.when(returned < checkout, F.coalesce("proposal.repair", F.lit("none"))),
         "book_checkout_date": F.coalesce("proposal.start", checkout),
@@ -87,13 +87,16 @@ def _repair_dates(loans: DataFrame, extract_date: date) -> DataFrame:
         "title": fold_text("book_name"),
         "fate": F.when(F.col("proposal").isNotNull(), _CHANGED),
     }
-    return proposed.withColumns(repaired).drop("proposal")
+    return loans.withColumn("proposal", proposal).withColumns(repaired).drop("proposal")
 
 
 def _unify_titles(loans: DataFrame) -> DataFrame:
     mistyped = title_variant_clusters(loans).where("title != canonical_title")
     canonical = F.col("canonical_title")
-    unified = {"title": F.coalesce(canonical, "title"), "fate": F.when(canonical.isNotNull(), _CHANGED)}
+    unified = {
+        "title": F.coalesce(canonical, "title"),
+        "fate": F.when(canonical.isNotNull(), _CHANGED),
+    }
     joined = lookup_join(loans, measured(mistyped.select("title", canonical)), "title")
     return materialize(joined.withColumns(unified).drop("canonical_title"), "unified-loans")
 

@@ -59,7 +59,7 @@ def save_star(loans: DataFrame, customers: DataFrame, target: Sink) -> None:
 
 
 def check_star(target: Sink) -> None:
-    """Raise :class:`PublishError` unless every key of a stored fact has exactly one row to go to."""
+    """Raise :class:`PublishError` unless each key of a stored fact points to exactly one row."""
     used = target.load(FACTS).unpivot([], list(_REFERENCES), "role", "key")
     parts = [used.withColumn("is_use", F.lit(True))]
     for role, (table, key) in _REFERENCES.items():

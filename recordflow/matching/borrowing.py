@@ -35,7 +35,11 @@ def compare_borrowing(comparisons: DataFrame, names: DataFrame, loans: DataFrame
     profiled = materialize(_with_profiles(comparisons, members, borrowed), "profiled-cards")
 
     excess = (F.col("shared") - F.col("expected")) / F.sqrt(F.col("expected") + 0.1)
-    titles = {"far_above_chance": excess > 2, "above_chance": excess > 0.5, "by_chance": excess <= 0.5}
+    titles = {
+        "far_above_chance": excess > 2,
+        "above_chance": excess > 0.5,
+        "by_chance": excess.isNotNull(),
+    }
     noise = F.sqrt(1 / F.col("own_titles") + 1 / F.col("pool_titles")) / 2
     punctuality = {"alike": F.col("gap") < noise, "unlike": F.col("gap") >= noise}
     overlaps = _title_overlaps(profiled, members, borrowed)
@@ -75,14 +79,15 @@ def _with_profiles(comparisons: DataFrame, members: DataFrame, borrowed: DataFra
 
 
 def _title_overlaps(profiled: DataFrame, members: DataFrame, borrowed: DataFrame) -> DataFrame:
-    """Per comparison, the titles ``shared``, those ``expected`` by chance, and the best ``sharer``."""
+    """Per comparison: titles ``shared``, those ``expected`` by chance, and the best ``sharer``."""
     compared = profiled.dropna(subset=["own_titles", "pool_titles"])
     compared = compared.select(*COMPARISON, "pool_titles").distinct()
     pooled = materialize(lookup_join(borrowed, members, "card", "inner"), "pool-titles")
     holders = _two_smallest_cards(pooled, ["pool", "title"])
     shares = borrowed.groupBy("title").agg((F.count("*") / max(borrowed.count(), 1)).alias("share"))
 
-    asked = lookup_join(lookup_join(borrowed, shares, "title"), compared, "card", "inner", probe=borrowed)
+    weighed = lookup_join(borrowed, shares, "title")
+    asked = lookup_join(weighed, compared, "card", "inner", probe=borrowed)
     asked = materialize(asked.drop("keeping"), "compared-titles")
     sharer = F.expr("IF(first = card, second, first)")
     return (
@@ -99,5 +104,5 @@ def _title_overlaps(profiled: DataFrame, members: DataFrame, borrowed: DataFrame
 def _two_smallest_cards(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per group the ``first`` and ``second`` card: for any card, one is the smallest other one."""
     smallest = rows.groupBy(*keys).agg(F.min("card").alias("first"))
-    later = F.when(F.col("card") > F.col("first"), F.col("card"))
-    return lookup_join(rows, smallest, keys).groupBy(*keys, "first").agg(F.min(later).alias("second"))
+    second = F.min(F.when(F.col("card") > F.col("first"), F.col("card"))).alias("second")
+    return lookup_join(rows, smallest, keys).groupBy(*keys, "first").agg(second)

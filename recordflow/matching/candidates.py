@@ -67,7 +67,7 @@ def candidate_pools(names: DataFrame, cards: int) -> DataFrame:
 
 
 def _rated_names(names: DataFrame, cards: int) -> DataFrame:
-    """Each name with its ``holders`` and its ``rarity``: minus the log of its expected namesakes."""
+    """Each name's ``holders``, and its ``rarity``: minus the log of its expected namesakes."""
     per_name = names.groupBy("name").agg(F.count("*").alias("holders"))
     words = per_name.withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
     uses = words.groupBy("word").agg(F.sum("holders").alias("uses"))
@@ -91,7 +91,8 @@ def _similar_names(rated: DataFrame) -> DataFrame:
     reordered = F.array_join(F.reverse(F.split("name", " ")), " ")
     spellings = rated.select("name", F.explode(F.array("name", reordered)).alias("text"))
     typos = materialize(single_edit_neighbours(spellings, "name", "text"), "typo-neighbours")
-    ends = {"a": rated.toDF("a", "own_holders", "own_rarity"), "b": rated.withColumnRenamed("name", "b")}
-    mistyped = with_lookups(typos, ends).select("a", "b", "holders", F.greatest("own_rarity", "rarity"))
+    own = rated.selectExpr("name AS a", "rarity AS own")
+    mistyped = with_lookups(typos, {"a": own, "b": rated.withColumnRenamed("name", "b")})
+    mistyped = mistyped.select("a", "b", "holders", F.greatest("own", "rarity"))
     same = rated.selectExpr("name", "name AS pool", "holders", "rarity")
     return materialize(same.union(mistyped), "similar-names")

@@ -48,7 +48,7 @@ def with_surroundings(
     within: Sequence[str] = (),
     block_rows: int = _ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add the array of ``value`` over each row and up to ``reach`` rows on either side in ``order``.
+    """Add an array of ``value`` for each row and up to ``reach`` rows on either side in ``order``.
 
     Rows that differ in a column of ``within`` never surround each other. However long a sequence
     is, it is cut into equal blocks, and rows near an edge are lent to the next block, so that every

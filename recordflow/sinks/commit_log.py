@@ -31,7 +31,7 @@ class CommitLog:
 
     @contextmanager
     def commit(self) -> Iterator[None]:
-        """Commit the block's changes if it ends without an error. Its own reads already see them."""
+        """Commit the block's changes unless it fails. Its own reads already see them."""
         number = self._latest()
         notes = self._open.notes = self._read(number)
         try:

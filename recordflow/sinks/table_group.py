@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
@@ -88,7 +87,7 @@ class TableGroup(CommitLog):
         clear: DataFrame | None = None,
         keys_per_range: int | None = None,
     ) -> None:
-        """Let ``rows`` replace the stored rows of their non-null ``key`` and of those in ``clear``."""
+        """Replace the stored rows of each non-null ``key`` in ``rows`` or ``clear`` by ``rows``."""
         stored = self._table(table, _Table(rows.schema.jsonValue(), key, [(LOWEST_KEY, None)]))
         if stored.key != key or not stored.ranges:
             raise ValueError(f"{table} is not kept by ranges of {key}")
@@ -131,7 +130,7 @@ class TableGroup(CommitLog):
         return lookup_join(rows, matching, stored.key, "left_semi", lookup_repeats=True)
 
     def read_between(self, table: str, first: int, last: int) -> DataFrame:
-        """The rows with keys from ``first`` to ``last``, opening only the ranges that hold those."""
+        """The rows with keys from ``first`` to ``last``, opening only their ranges."""
         stored = self._table(table)
         lowest = max(start for start, _ in stored.ranges if start <= first)
         wanted = [start for start, _ in stored.ranges if lowest <= start <= last]
@@ -182,17 +181,17 @@ class TableGroup(CommitLog):
     def _write_folder(self, table: str, number: int) -> str:
         return f"{self.folder}/{table}/{_WRITE}={number}"
 
-    def _folders(self, table: str, stored: _Table, wanted: Iterable[int] | None = None) -> list[str]:
+    def _folders(self, table: str, stored: _Table, wanted: list[int] | None = None) -> list[str]:
         """Where the ``wanted`` partitions lie, or all of them."""
         if writes := dict(stored.ranges):
-            starts = [start for start in (writes if wanted is None else wanted) if writes.get(start)]
+            starts = filter(writes.get, writes if wanted is None else wanted)
             return [f"{self._write_folder(table, writes[s])}/{_RANGE}={s}" for s in starts]
         if wanted is None:
             return [f"{self.folder}/{table}"]
         folders = (f"{self.folder}/{table}/{stored.key}={value}" for value in wanted)
         return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
-    def _scan(self, table: str, stored: _Table, wanted: Iterable[int] | None = None) -> DataFrame:
+    def _scan(self, table: str, stored: _Table, wanted: list[int] | None = None) -> DataFrame:
         schema, folders = StructType.fromJson(stored.schema), self._folders(table, stored, wanted)
         if stored.ranges:
             return self.spark.read.schema(schema).parquet(*folders)

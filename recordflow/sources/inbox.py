@@ -42,8 +42,8 @@ class Inbox:
 
         Names directly in the inbox that sort before ``start_at`` are passed over. As everywhere in
         Spark, names that start with a dot or an underscore are hidden, so a sender can upload under
-        such a name and rename the file when it is complete. A mounted folder's entries are streamed;
-        of a remote store, Arrow hands over one folder's at a time.
+        such a name and rename the file when it is complete. The entries of a mounted folder are
+        streamed; of a remote store, Arrow hands over one folder's at a time.
         """
         if not filesystem.exists(self.spark, self.folder):
             raise SourceError(f"the inbox {self.folder} does not exist")

@@ -86,7 +86,9 @@ class FeedJob(ABC):
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
         """``rows`` and, once ``table`` exists, its rows with the same keys."""
-        return rows.unionByName(self.tables.read(table, rows)) if self.tables.exists(table) else rows
+        if not self.tables.exists(table):
+            return rows
+        return rows.unionByName(self.tables.read(table, rows))
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.note(_LAST_BATCH, -1):

@@ -89,7 +89,7 @@ def test_the_summary_equals_that_of_the_stored_loans_after_each_of_many_runs(spa
 def test_one_delivered_row_opens_only_the_ranges_of_its_loan_and_customers(spark, tmp_path):
     extract = frame(spark, "loans_raw", [loan(str(n), customer=str(n)) for n in range(200)])
     customers = frame(spark, "customers_raw", [(str(n), f"Reader {n}") for n in range(200)])
-    moved = frame(spark, "loan_deliveries", [(1, january(1), january(1), *loan("7", customer="150"))])
+    moved = (1, january(1), january(1), *loan("7", customer="150"))
     with settings(spark, SMALL_RANGES):
         stored = loan_tables.LoanTables(spark, str(tmp_path))
     stored.create(extract, customers)
@@ -98,7 +98,7 @@ def test_one_delivered_row_opens_only_the_ranges_of_its_loan_and_customers(spark
         return row.get("book_pk") == 7 or row.get("customer_pk") in (7, 150)
 
     with unreadable_unless(tmp_path, is_needed):
-        stored.apply(moved, days(1, 1))
+        stored.apply(frame(spark, "loan_deliveries", [moved]), days(1, 1))
     counts = {row[0]: row[2] for row in tuples(stored.summary())}
     assert counts == {n: 1 + (n == 150) for n in range(200) if n != 7}
 

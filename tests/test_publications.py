@@ -62,7 +62,8 @@ def test_the_star_keeps_each_loan_once_and_notices_a_broken_dimension(spark):
     days = sorted(row[0] for row in tuples(warehouse.load(star.CALENDAR)))
     assert days == [0, 20240228, 20240229, 20240301]
 
-    warehouse.save(star.TITLES, frame(spark, "title_key bigint, title string", [(2, "c")]), "append")
+    doubled = frame(spark, "title_key bigint, title string", [(2, "c")])
+    warehouse.save(star.TITLES, doubled, "append")
     with pytest.raises(PublishError, match="title_key 2 has 2 rows"):
         star.check_star(warehouse)
     warehouse.save(star.TITLES, warehouse.load(star.TITLES).where("title_key < 2"))

@@ -166,7 +166,8 @@ def test_a_task_that_was_stored_twice_never_reaches_the_live_table(spark, monkey
 def test_dates_keep_their_type_and_value_for_a_later_session(spark):
     days = [(1, date(1582, 10, 10)), (2, date(1582, 10, 4)), (3, date.max), (4, None)]
     database = scratch_database(spark)
-    database.save("t", frame(spark, "id bigint, day date", days))
+    for rows in (days[:1], days[1:]):
+        database.save("t", frame(spark, "id bigint, day date", rows), "append")
     later = Database(spark, database.url)
     assert sorted(tuples(later.load("t"))) == days
     assert later.ask('SELECT "day" FROM "t"').dtypes == [("day", "date")]

@@ -79,7 +79,8 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward_tables, t
 
 
 @pytest.mark.parametrize(
-    "job_class", [loans.AuditCountsFeed, loans.ResentRowFilter, loans.ReturnMatcher, OverdueAlertFeed]
+    "job_class",
+    [loans.AuditCountsFeed, loans.ResentRowFilter, loans.ReturnMatcher, OverdueAlertFeed],
 )
 def test_a_later_batch_opens_no_unrelated_history(spark, tmp_path, monkeypatch, job_class):
     def notice(number: int) -> tuple:
