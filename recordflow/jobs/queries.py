@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from recordflow.jobs import control_totals, curated, keyed, saved_tables, star, strict
 from recordflow.jobs.extracts import load_extract
 from recordflow.operators.cleaning import normalize_headers
-from recordflow.plans.inputs import read_customers, read_loan_facts, read_loans
-from recordflow.plans.queries import strict_records
-from recordflow.plans.strict import with_plain_names
+from recordflow.plans.inputs import (
+    read_customers,
+    read_loan_facts,
+    read_loans,
+    read_strict_customers,
+    read_strict_loans,
+)
+from recordflow.plans.strict import strict_records, with_plain_names
 from recordflow.sinks.csv_folder import CsvFolder
 from recordflow.sinks.database import local_database, remote_database
 from recordflow.sinks.warehouse import Warehouse
@@ -122,8 +127,9 @@ def publish_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Each database runs the SQL itself, so only its answer travels. The job fails unless both
     answers equal the totals of the records that were sent.
     """
+    complete = read_strict_loans(spark, data_dir), read_strict_customers(spark, data_dir)
     databases = local_database(spark), remote_database(spark)
-    return control_totals.publish_and_verify(strict_records(spark, data_dir), *databases)
+    return control_totals.publish_and_verify(strict_records(*complete), *databases)
 
 
 def curated_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:

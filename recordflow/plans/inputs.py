@@ -1,10 +1,11 @@
-"""The archived extracts under the keyed rules, which is where most queries start."""
+"""The archived extracts under either set of rules, which is where most queries start."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans import keyed
+from recordflow.plans import keyed, strict
+from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS
 from recordflow.sources.tables import read_for_parsing, read_table
 
 
@@ -18,3 +19,12 @@ def read_loan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_customers(spark: SparkSession, data_dir: str, table: str = "customers_raw") -> DataFrame:
     return keyed.typed_customers(read_table(spark, data_dir, table))
+
+
+def read_strict_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strict.strict_loans(read_for_parsing(spark, data_dir, "loans_raw").toDF(*LOAN_HEADERS))
+
+
+def read_strict_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "customers_raw")
+    return strict.strict_customers(raw.toDF(*CUSTOMER_HEADERS))

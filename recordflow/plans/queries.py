@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans import keyed, strict
-from recordflow.plans.inputs import read_customers, read_loans
-from recordflow.sources.schemas import CUSTOMER_HEADERS, LOAN_HEADERS
-from recordflow.sources.tables import read_for_parsing, read_table
+from recordflow.plans.inputs import (
+    read_customers,
+    read_loans,
+    read_strict_customers,
+    read_strict_loans,
+)
 
 
 def typed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,28 +36,19 @@ def loans_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.loans_per_customer(typed_loans(spark, data_dir), typed_customers(spark, data_dir))
 
 
-def _strict_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strict.strict_loans(read_for_parsing(spark, data_dir, "loans_raw").toDF(*LOAN_HEADERS))
-
-
-def _strict_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "customers_raw")
-    return strict.strict_customers(raw.toDF(*CUSTOMER_HEADERS))
-
-
 def strict_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete loans, labelled overdue against the fixed two weeks."""
-    return strict.with_plain_names(_strict_loans(spark, data_dir))
+    return strict.with_plain_names(read_strict_loans(spark, data_dir))
 
 
 def strict_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer rows that have both a numeric id and a name."""
-    return strict.with_plain_names(_strict_customers(spark, data_dir))
+    return strict.with_plain_names(read_strict_customers(spark, data_dir))
 
 
 def strict_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete loans with their borrowers' names, as the strict job would publish them."""
-    loans, customers = _strict_loans(spark, data_dir), _strict_customers(spark, data_dir)
+    loans, customers = read_strict_loans(spark, data_dir), read_strict_customers(spark, data_dir)
     return strict.with_plain_names(strict.strict_records(loans, customers))
 
 
@@ -64,5 +58,5 @@ def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The records are ordered by loan number and then by their other fields, so the same ten appear
     however the input is ordered or split.
     """
-    loans, customers = _strict_loans(spark, data_dir), _strict_customers(spark, data_dir)
+    loans, customers = read_strict_loans(spark, data_dir), read_strict_customers(spark, data_dir)
     return strict.with_plain_names(strict.preview_records(loans, customers))
