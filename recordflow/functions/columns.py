@@ -8,7 +8,7 @@ from operator import and_
 from typing import Literal, TypeVar
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -23,6 +23,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col("`" + value.replace("`", "``") + "`")
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that ``rows`` doesn't use in any case of letters."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Keep the expressions that ``build`` returns for as long as the Spark context lives.
 

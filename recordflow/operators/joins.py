@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import ColumnOrName, all_present, column
+from recordflow.functions.columns import ColumnOrName, all_present, column, spare_name
 from recordflow.operators.sizing import fits_broadcast
 from recordflow.session import shuffle_partitions
 
@@ -118,9 +118,10 @@ def lookup_join(
     elif lookup_repeats:
         hot_in_lookup = HotKeys.find(lookup, values)
     if hot_in_rows:
-        rows = hot_in_rows.scatter(rows, "_row_salt", spread_by)
-        lookup = hot_in_rows.replicate(lookup, "_row_salt")
-        keys = [*keys, "_row_salt"]
+        salt = spare_name(rows, "row_salt")
+        rows = hot_in_rows.scatter(rows, salt, spread_by)
+        lookup = hot_in_rows.replicate(lookup, salt)
+        keys = [*keys, salt]
     return _join_spreading_lookup(rows, lookup, keys, how, hot_in_lookup).select(*columns)
 
 
