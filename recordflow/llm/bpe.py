@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import column
+from recordflow.functions.columns import column, spare_name
 from recordflow.llm.batches import TOKEN_ID, Memo, map_slices, once_per_worker
 from recordflow.llm.prefix_bpe import PrefixBpe
-from recordflow.llm.rows import columns_with, or_empty, spare_name
+from recordflow.llm.rows import columns_with, or_empty
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import column
+from recordflow.functions.columns import column, spare_name
 from recordflow.llm.batches import map_slices, once_per_worker, slices
-from recordflow.llm.rows import columns_with, or_empty, spare_name
+from recordflow.llm.rows import columns_with, or_empty
 from recordflow.workspace import materialize
 
 UNDETERMINED = "und"

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import column
+from recordflow.functions.columns import column, spare_name
 from recordflow.llm.batches import TOKEN_ID, map_slices, once_per_worker
 from recordflow.llm.packing_plan import Pattern, plan_packing
-from recordflow.llm.rows import columns_with, numbered, or_empty, spare_name
+from recordflow.llm.rows import columns_with, numbered, or_empty
 from recordflow.llm.word_encoder import WordEncoder
 from recordflow.operators.ordering import with_position
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.rows import columns_with, or_empty, spare_name, words_of
+from recordflow.functions.columns import spare_name
+from recordflow.llm.rows import columns_with, or_empty, words_of
 
 # Log ratios are whole numbers of these units, so their sums are exact on every machine.
 _UNITS_PER_NAT = 10_000

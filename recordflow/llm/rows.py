@@ -25,15 +25,6 @@ def words_of(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\t-\r]", " "), " "), "")
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that ``rows`` doesn't use in any case of letters."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def columns_with(
     rows: DataFrame, results: Mapping[str, Column], inside: str | None = None
 ) -> list[Column]:

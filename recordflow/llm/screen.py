@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import column
-from recordflow.llm.rows import identity, spare_name
+from recordflow.functions.columns import column, spare_name
+from recordflow.llm.rows import identity
 from recordflow.operators.joins import lookup_join
 from recordflow.workspace import materialize
 

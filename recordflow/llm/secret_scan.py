@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow import filesystem
-from recordflow.functions.columns import column
-from recordflow.llm.rows import columns_with, or_empty, spare_name
+from recordflow.functions.columns import column, spare_name
+from recordflow.llm.rows import columns_with, or_empty
 from recordflow.llm.screen import Screen
 from recordflow.operators.joins import lookup_join
 from recordflow.workspace import materialize, materialize_if_any, scratch_folder
@@ -98,7 +98,7 @@ class SecretLedger:
         self._rules = tuple(dict.fromkeys(rules))
 
     def entries(self) -> DataFrame:
-        """One row per scan of a blob: ``blob_id``, the ``rule_versions`` run and their ``spans``."""
+        """A row per scan of a blob: ``blob_id``, the ``rule_versions`` run and their ``spans``."""
         paths = [self._folder] if filesystem.exists(self._spark, self._folder) else []
         return self._spark.read.schema(_LEDGER).parquet(*paths)
 
@@ -172,11 +172,12 @@ class SecretLedger:
         def finding(span: Column) -> Column:
             return F.struct(F.element_at(kinds, span["rule"]), span["start"], span["end"])
 
+        rule_number = F.array_position(self._versions(), F.col("rule_version"))
         in_order = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
         findings = (
             self.entries()
             .select("blob_id", F.inline("spans"))
-            .withColumn("rule", F.array_position(self._versions(), F.col("rule_version")).cast("int"))
+            .withColumn("rule", rule_number.cast("int"))
             .where("rule > 0")
             .groupBy("blob_id")
             .agg(F.transform(in_order, finding).cast(_FINDINGS).alias("findings"))

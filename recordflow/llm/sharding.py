@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import column
-from recordflow.llm.rows import columns_with, numbered, spare_name
+from recordflow.functions.columns import column, spare_name
+from recordflow.llm.rows import columns_with, numbered
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.ordering import with_position
 from recordflow.workspace import materialize

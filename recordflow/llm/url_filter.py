@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.rows import columns_with, or_empty, spare_name
+from recordflow.functions.columns import spare_name
+from recordflow.llm.rows import columns_with, or_empty
 from recordflow.operators.joins import lookup_join
 from recordflow.workspace import materialize
 
@@ -34,10 +35,11 @@ def judge_urls(
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it and the ``verdict``.
 
-    ``rules`` has a ``verdict``, a ``host`` and a ``path`` and may name any number of hosts. A rule
-    fits its host and all subdomains where the URL's path starts with its own. The longest wins,
-    then the one with the longer host, then a block. With no rule, the verdict is ``default``. A
-    rule without a verdict or host is ignored, and one without a path fits every path.
+    ``rules`` has a ``verdict``, a ``host`` and a ``path``. A rule fits its host and all subdomains
+    where the URL's path starts with its own. The longest wins, then the one with the longer host,
+    then a block. With no rule, the verdict is ``default``. A rule without a verdict or host is
+    ignored, and one without a path fits every path. There may be rules for any number of hosts; a
+    URL is compared only with the paths of the rules on its own stack.
 
     The host follows the first ``://``, with A-Z lower-cased; the path ends at ``?`` or ``#``. Both
     are empty for a null URL or one without ``://``. Every row comes back once, repeated rows too,
