@@ -30,6 +30,7 @@ class PrefixBpe:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+        self._longest = max(map(len, ranks))
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_to)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
@@ -83,7 +84,7 @@ class PrefixBpe:
     def _extend(self, piece: bytes, table: list[int]) -> list[int]:
         """Complete the ``table`` of a prefix of ``piece``."""
         rank_of, beginnings, may_follow = self._ranks.get, self._beginnings, self._may_follow
-        earliest = 0
+        earliest = max(len(table) - self._longest, 0)
         for end in range(len(table) + 1, len(piece) + 1):
             while piece[earliest:end] not in beginnings:
                 earliest += 1
