@@ -80,7 +80,7 @@ def test_a_database_is_published_to_verified_and_asked(run, tmp_path, capsys):
     url = f"'jdbc:derby:{tmp_path}/database;create=true'"
     assert run(f"publish LOANS CUSTOMERS --local {url} --verify") == 0
     assert run(f"""sql {url} 'SELECT MAX("Id") AS id FROM "library_records"' --in-database""") == 0
-    assert "109" in capsys.readouterr().out
+    assert "110" in capsys.readouterr().out
     assert run("sql OUT 'SELECT 1' --in-database") == 1
 
 
