@@ -48,10 +48,17 @@ def _cell(key: Column) -> tuple[Column, Column]:
 
 
 def rows_with_keys(docs: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not null and occurs in ``wanted``."""
-    keys = wanted.select(column(key).cast(docs.schema[key].dataType).alias(key))
-    likely, _ = Screen(keys, column(key)).split(docs, column(key))
-    return lookup_join(likely, keys.distinct(), key, "left_semi", probe=docs.select(column(key)))
+    """The rows of ``docs`` whose ``key`` is not null and occurs in ``wanted``.
+
+    The screen's mistakes are found from the keys alone and put into a second screen. Only the rows
+    that pass both are in doubt, and have to be shuffled.
+    """
+    value = column(key)
+    keys = wanted.select(value.cast(docs.schema[key].dataType).alias(key)).distinct()
+    likely, _ = Screen(keys, value).split(docs, value)
+    mistaken = likely.select(value).distinct().join(keys, key, "left_anti")
+    doubtful, certain = Screen(mistaken, value).split(likely, value)
+    return certain.union(lookup_join(doubtful, keys, key, "left_semi", probe=docs.select(value)))
 
 
 def keep_winners(docs: DataFrame, verdicts: DataFrame, key: str, text: str) -> DataFrame:
