@@ -113,12 +113,12 @@ class SecretLedger:
         """
         address, found = spare_name(versions, "blob"), spare_name(versions, "findings")
         paths = materialize(versions.withColumn(address, blob_id(text)).drop(text), "blob-paths")
-        self._update(paths.select(F.col(address).alias("blob_id")), versions, text)
+        findings = self._findings(paths.select(F.col(address).alias("blob_id")), versions, text)
         results = {
             "blob_id": F.col(address),
             "findings": F.coalesce(found, F.array().cast(_FINDINGS)),
         }
-        joined = lookup_join(paths, self._findings().toDF(address, found), address)
+        joined = lookup_join(paths, findings.toDF(address, found), address)
         return joined.select(*columns_with(paths.drop(address), results))
 
     def redact(
@@ -133,8 +133,7 @@ class SecretLedger:
         Rows without findings, null texts included, stay as they are. In the others, only the text
         changes and those columns of ``docs`` that ``recompute`` derives from the masked text.
         """
-        self._update(docs.select(blob_id(text).alias("blob_id")), docs, text)
-        findings = self._findings()
+        findings = self._findings(docs.select(blob_id(text).alias("blob_id")), docs, text)
         suspects, clean = Screen(findings, F.col("blob_id")).split(docs, blob_id(text))
         address, found = spare_name(docs, "blob"), spare_name(docs, "findings")
         suspects = materialize(suspects.withColumn(address, blob_id(text)), "suspect-texts")
@@ -146,27 +145,10 @@ class SecretLedger:
                 joined = joined.withColumn(name, value)
         return clean.union(joined.drop(address, found))
 
-    def _update(self, addresses: DataFrame, versions: DataFrame, text: str) -> None:
-        """Scan the pairs of blob and rule version that the ledger lacks, and append them to it."""
-        seen = self.entries().groupBy("blob_id")
-        seen = seen.agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-        missing = F.array_except(self._versions(), F.coalesce("seen", F.array()))
-        unseen = (
-            addresses.distinct()
-            .join(seen, "blob_id", "left")
-            .select("blob_id", missing.alias("rule_versions"))
-            .where(F.size("rule_versions") > 0)
-        )
-        unseen = materialize_if_any(unseen, "unseen-blobs")
-        if unseen is None:
-            return
-        blobs = versions.select(blob_id(text).alias("blob_id"), or_empty(text).alias("text"))
-        blobs, _ = Screen(unseen, F.col("blob_id")).split(blobs, F.col("blob_id"))
-        pending = blobs.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
-        _scan_blobs(pending, self._rules).write.mode("append").parquet(self._folder)
-
-    def _findings(self) -> DataFrame:
-        """The blobs in which the present rules found anything, with those ``findings``."""
+    def _findings(self, addresses: DataFrame, versions: DataFrame, text: str) -> DataFrame:
+        """Those blobs of ``versions`` in which the rules find anything, with their ``findings``."""
+        wanted = materialize(addresses.distinct(), "blobs")
+        self._scan_unseen(wanted, versions, text)
         kinds = F.lit([rule.kind for rule in self._rules])
 
         def finding(span: Column) -> Column:
@@ -175,7 +157,7 @@ class SecretLedger:
         rule_number = F.array_position(self._versions(), F.col("rule_version"))
         in_order = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
         findings = (
-            self.entries()
+            lookup_join(self.entries().where(F.size("spans") > 0), wanted, "blob_id", "left_semi")
             .select("blob_id", F.inline("spans"))
             .withColumn("rule", rule_number.cast("int"))
             .where("rule > 0")
@@ -184,6 +166,31 @@ class SecretLedger:
         )
         return materialize(findings, "secret-findings")
 
+    def _scan_unseen(self, wanted: DataFrame, versions: DataFrame, text: str) -> None:
+        """Run on each ``wanted`` blob the rule versions that the ledger lacks, and append them."""
+        blobs = versions.select(blob_id(text).alias("blob_id"), or_empty(text).alias("text"))
+        if not filesystem.exists(self._spark, self._folder):
+            every_rule = self._versions().alias("rule_versions")
+            pending = blobs.dropDuplicates(["blob_id"]).select("*", every_rule)
+        elif (unseen := materialize_if_any(self._unseen(wanted), "unseen-blobs")) is not None:
+            # Most texts are known by now, and need not be shuffled to find that out.
+            blobs, _ = Screen(unseen, F.col("blob_id")).split(blobs, F.col("blob_id"))
+            pending = blobs.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
+        else:
+            return
+        _scan_blobs(pending, self._rules).write.mode("append").parquet(self._folder)
+
+    def _unseen(self, wanted: DataFrame) -> DataFrame:
+        """The ``wanted`` blobs that have yet to meet some ``rule_versions``, and which."""
+        seen = lookup_join(self.entries(), wanted, "blob_id", "left_semi").groupBy("blob_id")
+        seen = seen.agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
+        missing = F.array_except(self._versions(), F.coalesce("seen", F.array()))
+        return (
+            wanted.join(seen, "blob_id", "left")
+            .select("blob_id", missing.alias("rule_versions"))
+            .where(F.size("rule_versions") > 0)
+        )
+
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
 
