@@ -51,9 +51,11 @@ class LoanTables:
             self.tables.replace_keys(SET_ASIDE, keyless_loans(received), "row_id")
             versions = keyed.typed_loans(received, keep=VERSION_ORDER)
             newer = newer_versions(versions, self.tables.read(LOANS, versions), "book_pk")
+            if not self.tables.exists(SUMMARY):
+                self.tables.replace_keys(LOANS, newer, "book_pk")
+                return
             with temporary_table(newer, "newer-loans") as winners:
-                if self.tables.exists(SUMMARY):
-                    self._follow(self.tables.read(LOANS, winners), winners)
+                self._follow(self.tables.read(LOANS, winners), winners)
                 self.tables.replace_keys(LOANS, winners, "book_pk")
 
     def loans(self) -> DataFrame:

@@ -28,14 +28,25 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
 
 
-def spread(rows: DataFrame, *by: Column, min_bytes: int = 0) -> DataFrame:
-    """Deal out a stored table over all cores if it is too small to be scanned by half of them.
+def leaves_cores_idle(table: DataFrame, min_bytes: int = 0, task_bytes: int | None = None) -> bool:
+    """Whether a stored table has ``min_bytes``, yet too few to give half of the cores a task.
 
-    Compressed text takes far more work per byte than Spark's split size assumes. A table of more
-    than a few megabytes per core, or below ``min_bytes``, is returned as it is, without a shuffle.
+    A task reads up to ``task_bytes``; by default, Spark's smallest split.
     """
-    spark = rows.sparkSession
+    spark = table.sparkSession
+    task_bytes = task_bytes or size_setting(spark, "spark.sql.files.openCostInBytes")
     cores = spark.sparkContext.defaultParallelism
-    smallest_split = size_setting(spark, "spark.sql.files.openCostInBytes")
-    too_few_splits = min_bytes <= estimated_bytes(rows) < smallest_split * cores // 2
-    return rows.repartition(cores, *by) if too_few_splits else rows
+    return min_bytes <= estimated_bytes(table) < task_bytes * cores // 2
+
+
+def spread(
+    rows: DataFrame, *by: Column, min_bytes: int = 0, task_bytes: int | None = None
+) -> DataFrame:
+    """Deal out a stored table over all cores if it :func:`leaves_cores_idle`.
+
+    Compressed text takes far more work per byte than Spark's split size assumes. A table of more
+    than a few megabytes per core is returned as it is, without a shuffle.
+    """
+    if leaves_cores_idle(rows, min_bytes, task_bytes):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows

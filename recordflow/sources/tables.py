@@ -16,8 +16,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_for_parsing(
+    spark: SparkSession, folder: str, name: str, task_bytes: int | None = None
+) -> DataFrame:
     """:func:`read_table` for jobs that parse every row: a small table still uses all cores."""
     rows = read_table(spark, folder, name)
     row_index = rows.metadataColumn("_metadata")["row_index"]
-    return spread(rows, row_index, min_bytes=_WORTH_SPREADING_BYTES)
+    return spread(rows, row_index, min_bytes=_WORTH_SPREADING_BYTES, task_bytes=task_bytes)

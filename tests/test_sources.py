@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -15,7 +16,7 @@ from recordflow.sources.deliveries import DayRange
 from recordflow.sources.split_csv import scan_in_splits
 from recordflow.sources.tables import read_table
 from tests import plain_csv
-from tests.support import bag, frame, january, settings, tuples
+from tests.support import bag, frame, january, physical_plan, settings, tuples
 
 WAYS_TO_READ = [{}, {"max_task_bytes": 1}]
 
@@ -123,6 +124,16 @@ def test_regular_lines_bypass_the_shuffle_unless_one_lies_inside_quotes(spark, t
     assert (stored.count() < len(rows) / 2) == ("pasted" not in value)
 
 
+@pytest.mark.parametrize(("files", "dealt_out"), [(1, True), (8, False)])
+def test_rows_are_dealt_out_only_if_the_files_leave_cores_idle(spark, tmp_path, files, dealt_out):
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text("a,b\n" + '1,"two\nlines"\n' * 50)
+    with patch.multiple("recordflow.sources.csv", _WORTH_DEALING_OUT_BYTES=1, MAX_TASK_BYTES=1000):
+        rows = read_csv(spark, str(tmp_path))
+    assert ("Exchange" in physical_plan(rows)) == dealt_out
+    assert tuples(rows) == [("1", "two\nlines")] * 50 * files
+
+
 def test_absent_and_empty_files_are_reported(spark, tmp_path, caplog):
     (tmp_path / "empty.csv").write_text("")
     for name in ("absent.csv", "empty.csv"):
