@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.exact_dedup import drop_exact_duplicates
 from recordflow.llm.packing import pack_pieces
-from recordflow.llm.queries import checksummed_pieces, fit_toxicity
+from recordflow.llm.queries import checksummed_pieces, fit_toxicity, read_documents
 from recordflow.llm.secret_scan import SecretLedger
 from recordflow.llm.simhash import drop_near_duplicates
-from recordflow.sources.tables import read_for_parsing
 from recordflow.workspace import materialize
 
 
@@ -56,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the clean, distinct documents; every stage is stored for the next."""
-    docs = read_for_parsing(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

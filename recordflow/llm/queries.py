@@ -49,12 +49,12 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2,048 tokens."""
-    return pack_pieces(checksummed_pieces(_documents(spark, data_dir), tokenizer_dir).drop("ids"))
+    return pack_pieces(checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document that a chain of near copies leads to."""
-    found = find_near_duplicates(_documents(spark, data_dir))
+    found = find_near_duplicates(read_documents(spark, data_dir))
     return found.withColumn("fingerprint", F.lpad(_hex("fingerprint"), 16, "0"))
 
 
@@ -69,7 +69,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of them and of their decoding."""
     codec = BpeCodec(spark, read_ranks(tokenizer_file(BPE_RANKS, tokenizer_dir)))
-    return codec.round_trip(_documents(spark, data_dir)).select(
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -85,14 +85,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; a third of the labels are held out to judge that by."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     scored = fit_toxicity(docs, data_dir).score(docs)
     return scored.select("doc_id", _held_out_of_toxicity().alias("held_out"), "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of junk, and whether it is enough like those labelled good."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     ratio = LikelihoodRatio.fit(rows_with_keys(docs, good, "doc_id"), docs)
     return judge_quality(docs, ratio).select(
@@ -131,7 +131,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language; a quarter of the documents are held out to judge that by."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     predicted = LanguageFilter.fit(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -172,8 +172,9 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "documents")
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out over all cores if they are only a row group or two."""
+    return read_for_parsing(spark, data_dir, "documents", task_bytes=8 << 20)
 
 
 def _in_fold(fold: int, of: int) -> Column:
