@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import Any, Tuple, TypeVar
@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.errors import RecordflowError
+from recordflow.session import set_if_open
 
 T = TypeVar("T")
 
@@ -25,12 +26,20 @@ TOKEN_ID = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
+def _slices(values: pa.Array) -> Iterator[slice]:
     """Cut a batch of strings or bytes into runs of a few megabytes; no value is ever cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
     blocks = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+    for start, end in pairwise([*starts, len(values)]):
+        yield slice(start, end)
+    # Workers outlive their tasks, and would each hold on to the most they ever needed.
+    pa.default_memory_pool().release_unused()
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of whole texts take far more memory than the work on them does."""
+    set_if_open(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES)})
 
 
 def map_slices(function: Callable[..., pa.Array], return_type: str, *inputs: Column) -> Column:
@@ -39,12 +48,27 @@ def map_slices(function: Callable[..., pa.Array], return_type: str, *inputs: Col
     def over_slices(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(arrays[0]):
+            for part in _slices(arrays[0]):
                 yield function(*(array[part] for array in arrays))
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, return_type)(*inputs)
 
 
+def summarise_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """All the rows that ``function`` makes of ``rows``, which it gets sliced by their ``text``."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch["text"]):
+                yield from function(batch[part])
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(over_slices, schema)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[Any], T], model: Any) -> Callable[[], T]:
     """Broadcast a ``model`` of fixed size, and return a getter of ``build(model)`` for tasks.
 

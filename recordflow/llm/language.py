@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import column, spare_name
-from recordflow.llm.batches import map_slices, once_per_worker, slices
+from recordflow.llm.batches import map_slices, once_per_worker, summarise_slices
 from recordflow.llm.rows import columns_with, or_empty
 from recordflow.workspace import materialize
 
@@ -149,18 +149,15 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 def _count_n_grams(labelled: DataFrame, orders: Sequence[int]) -> DataFrame:
     letters = once_per_worker(labelled.sparkSession, _Letters, tuple(orders))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], name))
-                for part in slices(texts):
-                    blocks = [hashes for _, hashes in letters().n_grams(texts[part])]
-                    if blocks:
-                        hashes, counts = np.unique(np.concatenate(blocks), return_counts=True)
-                        names = pa.repeat(name, len(hashes))
-                        yield pa.record_batch({"lang": names, "hash": hashes, "count": counts})
-
-    partial = labelled.mapInArrow(count, "lang string, hash long, count long")
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for name in batch["lang"].unique():
+            texts = batch["text"].filter(pc.equal(batch["lang"], name))
+            if blocks := [hashes for _, hashes in letters().n_grams(texts)]:
+                hashes, counts = np.unique(np.concatenate(blocks), return_counts=True)
+                names = pa.repeat(name, len(hashes))
+                yield pa.record_batch({"lang": names, "hash": hashes, "count": counts})
+
+    partial = summarise_slices(labelled, count, "lang string, hash long, count long")
     return partial.groupBy("lang", "hash").agg(F.sum("count").alias("count"))
 
 

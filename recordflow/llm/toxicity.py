@@ -7,7 +7,6 @@ the trees would trust every rare word of a toxic text. One fold is kept from the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import column
-from recordflow.llm.batches import map_slices, once_per_worker, slices
+from recordflow.llm.batches import map_slices, once_per_worker, summarise_slices
 from recordflow.llm.rows import columns_with, or_empty, words_of
 from recordflow.llm.toxicity_features import FEATURES, TERM_KINDS, Lexicon, count_terms, measure
 from recordflow.operators.cleaning import evaluate_once
@@ -149,11 +148,9 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> d
     """The terms that mark toxic text in any view; ``sizes`` counts texts by fold and label."""
     groups = sizes.size
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-            for part in slices(batch["text"]):
-                yield from count_terms(batch["text"][part], group[part], groups).to_batches()
+    def count(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        group = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
+        return count_terms(batch["text"], group, groups).to_batches()
 
     def evidence(view: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != view]
@@ -162,8 +159,7 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> d
         return _evidence(clean, toxic, float(base_rate))
 
     terms = (
-        examples.select("text", "fold", "label")
-        .mapInArrow(count, "kind string, term string, texts array<bigint>")
+        summarise_slices(examples, count, "kind string, term string, texts array<bigint>")
         .where("term != ''")
         .groupBy("kind", "term")
         .agg(F.array(*(F.sum(F.col("texts")[group]) for group in range(groups))).alias("texts"))

@@ -38,7 +38,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_library = Memo(self._encode_one)
+        self._by_library = Memo(self._encode_one, capacity=100_000)
         self.encode = self._encode_each
 
         model = json.loads(definition)["model"]
