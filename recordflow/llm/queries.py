@@ -49,7 +49,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every piece of every document with its place in a training sequence of 2,048 tokens."""
-    return pack_pieces(checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
+    pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
