@@ -1,19 +1,20 @@
-"""Allow and block rules for URLs, applied by a sort-merge range join. DataFrame functions only.
+"""Allow and block rules for URLs, applied by sort-merge range joins. DataFrame functions only.
 
-With its labels reversed, ``www.example.com`` becomes the key ``com.example.www.``. A host and all
-its subdomains then fill one interval of keys, and two such intervals are nested or apart. Sweeping
-over the sorted interval ends and host keys, the rules that fit a host are those still on the stack.
+With its labels reversed, ``www.example.com`` becomes the key ``com.example.www.``, a prefix of the
+keys of all its subdomains. A first sweep finds the ruled hosts above each host. A second, over keys
+made of a ruled host and a path, finds the longest rule of each of those that fits the path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import spare_name
+from recordflow.llm.prefix_sweep import all_prefixes, longest_prefix
 from recordflow.llm.rows import columns_with, or_empty
 from recordflow.operators.joins import lookup_join
 from recordflow.workspace import materialize
@@ -21,7 +22,7 @@ from recordflow.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_RULES = "array<struct<length:int,host_length:int,verdict:string,path:string,name:string>>"
+_RULE = "struct<length:int,host_length:int,verdict:string,name:string>"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -38,8 +39,8 @@ def judge_urls(
     ``rules`` has a ``verdict``, a ``host`` and a ``path``. A rule fits its host and all subdomains
     where the URL's path starts with its own. The longest wins, then the one with the longer host,
     then a block. With no rule, the verdict is ``default``. A rule without a verdict or host is
-    ignored, and one without a path fits every path. There may be rules for any number of hosts; a
-    URL is compared only with the paths of the rules on its own stack.
+    ignored, and one without a path fits every path. There may be any number of rules, also for one
+    host: they are sorted along with the URLs, and never gathered or tried one by one.
 
     The host follows the first ``://``, with A-Z lower-cased; the path ends at ``?`` or ``#``. Both
     are empty for a null URL or one without ``://``. Every row comes back once, repeated rows too,
@@ -47,20 +48,21 @@ def judge_urls(
     """
     host = _lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
     path = F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
-    host_name, path_name, stack = (spare_name(pages, stem) for stem in ("host", "path", "stack"))
-    parsed = pages.withColumns({host_name: host, path_name: path})
-
-    # Each host takes part in the sweep once, however many pages it has.
-    hosts = pages.select(host.alias("host")).distinct()
-    stacks = materialize(_sweep(hosts, _intervals(rules)), "host-rules").toDF(host_name, stack)
-    winner = F.array_max(F.filter(stack, lambda rule: F.startswith(path_name, rule["path"])))
+    rules = materialize(_keyed(rules), "url-rules")
+    levels, reach = rules.agg(F.collect_set("level"), F.max("path_length")).first()
+
+    # URLs that agree as far as the longest rule reaches share a verdict, and are swept as one.
+    visitor = F.struct(host.alias("host"), F.substring(path, 1, reach or 0).alias("path"))
+    places = materialize(pages.select(visitor.alias("visitor")).distinct(), "url-places")
+    place, winner = spare_name(pages, "place"), spare_name(pages, "winner")
+    winners = materialize(_winners(places, rules, sorted(levels) or [1]), "url-winners")
+    joined = lookup_join(pages.withColumn(place, visitor), winners.toDF(place, winner), place)
     results = {
-        "host": F.col(host_name),
-        "path": F.col(path_name),
-        "rule": winner["name"],
-        "verdict": F.coalesce(winner["verdict"], F.lit(default)),
+        "host": host,
+        "path": path,
+        "rule": F.col(winner)["name"],
+        "verdict": F.coalesce(F.col(winner)["verdict"], F.lit(default)),
     }
-    joined = lookup_join(parsed, stacks, host_name)
     return joined.select(*columns_with(pages, results))
 
 
@@ -68,70 +70,46 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _reversed_host(host: Column, ending: str) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(ending))
+def _host_key(host: Column) -> Column:
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+
+
+def _path_key(host_key: Column, path: Column) -> Column:
+    # Neither the host nor the path of a URL holds a question mark.
+    return F.concat(host_key, F.lit("?"), path)
 
 
-def _intervals(rules: DataFrame) -> DataFrame:
-    """Per ruled host: its ``rules``, its ``level`` on the stack, and keys ``start`` to ``end``."""
+def _keyed(rules: DataFrame) -> DataFrame:
+    """Per ``host_key`` and ``key``: the strongest rule as ``value``, and the sizes of its parts."""
     host, path = _lower_ascii(F.col("host")), or_empty("path")
     name = F.concat(host, path)
-    rule = F.struct(F.length(name), F.length(host), "verdict", path, name)
     return (
         rules.dropna(subset=["verdict", "host"])
-        .groupBy(host.alias("ruled"))
-        .agg(F.collect_set(rule).cast(_RULES).alias("rules"))
-        .select(
-            "rules",
-            F.size(F.split("ruled", r"\.")).alias("level"),
-            _reversed_host(F.col("ruled"), ".").alias("start"),
-            # The slash is the character after the dot.
-            _reversed_host(F.col("ruled"), "/").alias("end"),
+        .groupBy(
+            _host_key(host).alias("host_key"),
+            _path_key(_host_key(host), path).alias("key"),
+            F.size(F.split(host, r"\.")).alias("level"),
+            F.length(path).alias("path_length"),
         )
+        .agg(F.max(F.struct(F.length(name), F.length(host), "verdict", name)).alias("value"))
+        .withColumn("value", F.col("value").cast(_RULE))
     )
 
 
-def _sweep(hosts: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each ``host`` that lies in any interval, with the ``stack`` of rules that are active there.
-
-    The start of an interval pushes its rules onto the level of the stack that is its number of
-    labels, and its end clears that level. Every task sweeps one range of keys.
-    """
-    no_rules = F.array().cast(_RULES)
-    pushes = intervals.select(F.col("start").alias("key"), "level", "rules")
-    pops = intervals.select(F.col("end").alias("key"), "level", no_rules.alias("rules"))
-    visits = hosts.select(_reversed_host(F.col("host"), ".").alias("key"), "host")
-    events = pushes.union(pops).unionByName(visits, allowMissingColumns=True)
-    events = events.repartitionByRange("key").withColumn("range", F.spark_partition_id())
-    events = materialize(events, "sweep-events")
-
-    ends = events.where("level IS NOT NULL")
-    levels = sorted(level for (level,) in ends.select("level").distinct().collect())
-    so_far = (
-        Window.partitionBy("range")
-        .orderBy("key", F.asc_nulls_first("host"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _winners(places: DataFrame, rules: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each ``visitor``, a host and a path, that any rule fits, with the strongest such rule."""
+    places = places.select("visitor", "visitor.host")
+    hosts = places.select("host").distinct()
+    stacks = all_prefixes(
+        hosts.select(_host_key(F.col("host")).alias("key"), F.col("host").alias("visitor")),
+        rules.select("host_key", "host_key", "level").toDF("key", "value", "level").distinct(),
+        levels,
     )
-    stack = [
-        F.coalesce(F.last(F.when(F.col("level") == n, F.col("rules")), True).over(so_far), no_rules)
-        for n in levels
-    ]
-    return (
-        events.unionByName(_carried_over(ends), allowMissingColumns=True)
-        .select("host", F.concat(no_rules, *stack).alias("stack"))
-        .where("host IS NOT NULL AND size(stack) > 0")
-    )
-
-
-def _carried_over(ends: DataFrame) -> DataFrame:
-    """The pushes that a range leaves open, repeated in each later range up to that of their pop."""
-    last = F.max_by(F.struct("key", "rules"), "key").alias("last")
-    popped_in = F.lead("range").over(Window.partitionBy("level").orderBy("range"))
-    return (
-        ends.groupBy("level", "range")
-        .agg(last)
-        .select("level", "range", "last.*", popped_in.alias("popped_in"))
-        .where(F.size("rules") > 0)
-        .withColumn("range", F.explode(F.sequence(F.col("range") + 1, "popped_in")))
-        .drop("popped_in")
+    stacks = materialize(stacks.toDF("host", "stack"), "ruled-hosts")
+    visits = (
+        lookup_join(places, stacks, "host", "inner", spread_by="visitor")
+        .select("visitor", F.explode("stack").alias("host_key"))
+        .withColumn("key", _path_key(F.col("host_key"), F.col("visitor.path")))
     )
+    fitting = longest_prefix(visits, rules.select("key", "value"))
+    return fitting.groupBy("visitor").agg(F.max("value").alias("rule"))

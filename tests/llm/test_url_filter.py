@@ -78,6 +78,17 @@ def test_nested_rules_that_span_many_ranges(spark, session):
         assert bag(judged) == bag(brute_force(url, rules) for url in urls)
 
 
+def test_one_host_with_very_many_and_deeply_nested_rules(spark):
+    rules = [("block", "wiki.org", f"/page/{n}/") for n in range(0, 60_000, 2)]
+    rules += [(("allow", "block")[n % 2], "wiki.org", "/" + "a" * n) for n in range(1, 600)]
+    flat = {f"/page/{n}/x": None if n % 2 else f"wiki.org/page/{n}/" for n in range(60_000)}
+    nested = {f"/{'a' * n}{end}": f"wiki.org/{'a' * n}" for n in range(1, 600) for end in "0z🦉"}
+    urls = pages(spark, [f"https://en.wiki.org{path}" for path in flat | nested])
+    with settings(spark, MANY_RANGES):
+        judged = judge_urls(urls, frame(spark, RULES, rules))
+        assert bag(judged.select("path", "rule")) == bag((flat | nested).items())
+
+
 def test_incomplete_and_contradicting_rules(spark):
     rules = [(None, "org", "/"), ("block", None, "/"), ("allow", "NET", None)]
     rules += [("allow", "com", "/"), ("block", "com", "/")]
