@@ -147,7 +147,7 @@ class SecretLedger:
 
     def _findings(self, addresses: DataFrame, versions: DataFrame, text: str) -> DataFrame:
         """Those blobs of ``versions`` in which the rules find anything, with their ``findings``."""
-        wanted = materialize(addresses.distinct(), "blobs")
+        wanted = materialize(addresses.groupBy("blob_id").count(), "blobs")
         self._scan_unseen(wanted, versions, text)
         kinds = F.lit([rule.kind for rule in self._rules])
 
@@ -170,12 +170,9 @@ class SecretLedger:
         """Run on each ``wanted`` blob the rule versions that the ledger lacks, and append them."""
         blobs = versions.select(blob_id(text).alias("blob_id"), or_empty(text).alias("text"))
         if not filesystem.exists(self._spark, self._folder):
-            every_rule = self._versions().alias("rule_versions")
-            pending = blobs.dropDuplicates(["blob_id"]).select("*", every_rule)
+            pending = _once_each(blobs, wanted).withColumn("rule_versions", self._versions())
         elif (unseen := materialize_if_any(self._unseen(wanted), "unseen-blobs")) is not None:
-            # Most texts are known by now, and need not be shuffled to find that out.
-            blobs, _ = Screen(unseen, F.col("blob_id")).split(blobs, F.col("blob_id"))
-            pending = blobs.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
+            pending = _with_due_rules(blobs, wanted, unseen)
         else:
             return
         _scan_blobs(pending, self._rules).write.mode("append").parquet(self._folder)
@@ -195,11 +192,36 @@ class SecretLedger:
         return F.lit([rule.version for rule in self._rules])
 
 
+def _once_each(blobs: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per ``blob_id``. A text with a ``count`` of 1 is left in the task that reads it."""
+    address = F.col("blob_id")
+    copied, single = Screen(counts.where("count > 1"), address).split(blobs, address)
+    return single.union(copied.dropDuplicates(["blob_id"]))
+
+
+def _with_due_rules(blobs: DataFrame, wanted: DataFrame, unseen: DataFrame) -> DataFrame:
+    """One row for each ``wanted`` blob that is ``unseen``, with the ``rule_versions`` it lacks.
+
+    Nearly all blobs lack the same: nothing, or else a rule that has just changed. Only the texts
+    of the others are joined.
+    """
+    address, due = F.col("blob_id"), F.coalesce("rule_versions", F.array())
+    lacking = wanted.join(unseen, "blob_id", "left").select(address, due.alias("rule_versions"))
+    lacking = materialize(lacking, "due-rules")
+    commonest, _ = lacking.groupBy("rule_versions").count().orderBy(F.desc("count")).first()
+    usual = F.lit(commonest).cast("array<string>")
+    others, alike = Screen(lacking.where(due != usual), address).split(blobs, address)
+    pending = others.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
+    if commonest:
+        pending = pending.union(_once_each(alike, wanted).withColumn("rule_versions", usual))
+    return pending
+
+
 def _scan_blobs(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Ledger rows for ``blobs``, each with a ``text`` and the ``rule_versions`` to run on it.
 
     Spark's regular expressions return no offsets, so a match's end is the running total of the
-    lengths of all matches and gaps up to it. The rows stay partitioned by blob throughout.
+    lengths of all matches and gaps up to it. Only those lengths are shuffled, and only once.
     """
     matches = F.flatten(F.array(*map(_matches, rules)))
     so_far = Window.partitionBy("blob_id", "rule_version").orderBy("index")
@@ -207,6 +229,7 @@ def _scan_blobs(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     span = F.struct((end - F.col("length")).alias("start"), end, "rule_version")
     return (
         blobs.select("blob_id", "rule_versions", F.inline_outer(matches))
+        .repartition("blob_id")
         .withColumn("end", F.sum("advance").over(so_far))
         .groupBy("blob_id", "rule_versions")
         .agg(F.collect_list(F.when(F.col("counts"), span)).alias("spans"))

@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.llm import queries
+from recordflow.llm import queries, screen
 from recordflow.llm.secret_scan import BASE_RULES, SecretLedger, SecretRule
 from recordflow.sources.tables import read_table
 from tests.llm.corpus import DOCS, LONG_TEXT, ODD_TEXTS, documents, with_clashing_columns
@@ -92,6 +92,19 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert run([replace(pin, min_length=6), hex_rule], history) == (7, in_both_leaks("hex"))
 
 
+@pytest.mark.parametrize("screen_words", [1, screen.SCREEN_WORDS])
+def test_new_texts_and_a_new_rule_at_once(spark, tmp_path, monkeypatch, screen_words):
+    # A screen of one word is full at once, and lets every text through.
+    monkeypatch.setattr(screen, "SCREEN_WORDS", screen_words)
+    texts = [f"{n % 400} {ACCESS} {HEX}" for n in range(450)]
+    SecretLedger(spark, f"{tmp_path}/ledger", BASE_RULES[:2]).scan(documents(spark, texts[:300]))
+    ledger = SecretLedger(spark, f"{tmp_path}/ledger", BASE_RULES)
+    found = tuples(ledger.scan(documents(spark, texts)).orderBy("doc_id").select("findings"))
+    assert [spans(findings) for (findings,) in found] == list(map(plain_findings, texts))
+    pairs = tuples(ledger.entries().select("blob_id", F.explode("rule_versions")))
+    assert len(set(pairs)) == len(pairs) == 400 * len(BASE_RULES)
+
+
 def test_redaction_masks_secrets_and_nothing_else(spark):
     masked = {
         f"{ACCESS} 🦉 password: 'made-up' é {HEX}": "# 🦉 password: '#' é #",
