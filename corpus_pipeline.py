@@ -7,15 +7,21 @@ texts of any length are taken whole, ids may be null or repeated, and no rows gi
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow import filesystem
+from recordflow.cli.common import DATA, summary
 from recordflow.llm.exact_dedup import drop_exact_duplicates
-from recordflow.llm.packing import pack_pieces
+from recordflow.llm.packing import assemble_sequences, pack_pieces
 from recordflow.llm.queries import checksummed_pieces, fit_toxicity, read_documents
 from recordflow.llm.secret_scan import SecretLedger
 from recordflow.llm.simhash import drop_near_duplicates
-from recordflow.workspace import materialize
+from recordflow.session import build_session
+from recordflow.workspace import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Clean a corpus, and save it as padded training sequences."""
+    parser = argparse.ArgumentParser(description=summary(main))
+    parser.add_argument(DATA.name, **DATA.settings)
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = spark or build_session()
+    if filesystem.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

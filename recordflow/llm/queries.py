@@ -78,9 +78,13 @@ def bpe_round_trip(
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, and by which rule."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule.
+
+    A Parquet table of ``verdict``, ``host`` and ``path`` at ``rules_path`` replaces ``URL_RULES``.
+    """
+    rules = spark.read.parquet(rules_path) if rules_path else rule_table(spark, URL_RULES)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
