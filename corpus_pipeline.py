@@ -25,8 +25,11 @@ from recordflow.workspace import materialize, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from the folder's ``labels`` rejects; repeated rows fare alike."""
-    return fit_toxicity(docs, sf_dir).drop_toxic(docs)
+    """Drop what a model learnt from the folder's labelled documents rejects.
+
+    Only their texts decide on ``docs``, so they need no labels, and repeated rows fare alike.
+    """
+    return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,8 +90,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = No
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; a third of the labels are held out to judge that by."""
-    docs = read_documents(spark, data_dir)
-    scored = fit_toxicity(docs, data_dir).score(docs)
+    scored = fit_toxicity(spark, data_dir).score(read_documents(spark, data_dir))
     return scored.select("doc_id", _held_out_of_toxicity().alias("held_out"), "score", "predicted")
 
 
@@ -164,10 +163,10 @@ def secret_findings(
     )
 
 
-def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model learnt from those of ``docs`` that have a label and are not held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return ToxicityModel.fit(docs, labels.where(~_held_out_of_toxicity()))
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from those of the folder's documents that are labelled and not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_of_toxicity())
+    return ToxicityModel.fit(read_documents(spark, data_dir), labels)
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
