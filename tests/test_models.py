@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -151,6 +152,45 @@ def test_long_histories_give_the_links_of_a_plain_window(spark):
     assert max(Counter(link[0] for link in expected).values()) > 15
 
 
+def history_of(spark, histories: list[list[str]]):
+    rows = [
+        (customer, title, date(2000, 1, 1) + timedelta(place))
+        for customer, titles in enumerate(histories)
+        for place, title in enumerate(titles)
+    ]
+    return frame(spark, "book_customer_fk bigint, title string, first_checkout date", rows)
+
+
+def test_a_title_with_thousands_of_readers_keeps_every_supported_link(spark):
+    histories = [["hit"], *(["hit", f"{n // 2:04}"] for n in range(2000))]
+    links = TitleRecommender(history_of(spark, histories)).links().where("title = 'hit'")
+    assert bag(links) == bag(("hit", f"{n:04}", 2) for n in range(1000))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_recommendations_equal_the_plain_sums_of_all_links(spark, broadcast_limit):
+    chance, stock = random.Random(1), [f"{n:03}" for n in range(400)]
+    appeal = [1 / (n + 1) for n in range(400)]
+    drawn = (chance.choices(stock, appeal, k=chance.randint(0, 14)) for _ in range(2000))
+    histories = [[*dict.fromkeys(titles), "hit"] for titles in drawn]
+    histories += [stock[:size] for size in (40, 70, 200, 395)]
+    readers, links = Counter(title for own in histories for title in own), defaultdict(Counter)
+    for own in histories:
+        for place, title in enumerate(own):
+            links[title].update(own[max(place - 6, 0) : place + 7])
+    expected = []
+    for customer, own in enumerate(histories):
+        scores = dict.fromkeys(readers.keys() - set(own), 0)
+        for title in own:
+            for other, count in links[title].items():
+                if count > 1 and other in scores:
+                    scores[other] += math.ceil(count / readers[title] * 1e6)
+        best = sorted(scores, key=lambda title: (-scores[title], -readers[title], title))[:10]
+        expected += [(customer, n, title, scores[title] / 1e6) for n, title in enumerate(best, 1)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert bag(TitleRecommender(history_of(spark, histories)).recommend()) == bag(expected)
+
+
 def test_segments_are_compact(spark, medium_tables):
     borrowers = queries.borrower_segments(spark, medium_tables)
     assert bag(borrowers.drop("segment")) == bag(
