@@ -3,6 +3,9 @@
 Words and word pairs are hashed into buckets, and the trusted documents and the raw corpus each give
 a multinomial over them (Xie et al., 2023). A document's score is the mean log ratio of the two over
 its n-grams: near 0 for ordinary text, and negative for what trusted text lacks.
+
+Copies of a text count once, so they move no score. A mass of near copies still shifts the scores of
+all other documents, so the threshold is taken from those of the trusted texts, which shift too.
 """
 
 from __future__ import annotations
@@ -11,12 +14,15 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import spare_name
 from recordflow.llm.rows import columns_with, or_empty, words_of
+from recordflow.llm.screen import Screen
+from recordflow.workspace import materialize
 
 # Log ratios are whole numbers of these units, so their sums are exact on every machine.
 _UNITS_PER_NAT = 10_000
@@ -28,19 +34,23 @@ _POSITION_BITS = 31
 class QualityRules:
     """The limits of :func:`judge_quality`.
 
-    By default a document goes if its n-grams are on average over 5% rarer in trusted text.
+    Without a ``min_score``, the threshold that was fitted with the likelihood ratio applies.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = math.log(0.95)
+    min_score: float | None = None
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each hash bucket, the log of its share in trusted text over its share in the corpus."""
+    """For each hash bucket, the log of its share in trusted text over its share in the corpus.
+
+    A text that scores below the ``threshold`` is unlike the trusted ones.
+    """
 
     weights: tuple[int, ...]
+    threshold: float = -math.inf
 
     @classmethod
     def fit(
@@ -50,20 +60,33 @@ class LikelihoodRatio:
         text: str = "text",
         buckets: int = 1 << 14,
         smoothing: float = 10.0,
+        quantile: float = 0.01,
+        min_words: int = QualityRules.min_words,
     ) -> LikelihoodRatio:
-        """Count every n-gram of both tables; only ``buckets`` totals of each are collected.
+        """Count every n-gram of both tables' distinct texts; only totals are collected.
 
         The trusted multinomial is drawn towards the raw one by ``smoothing`` n-grams a bucket, so
         little trusted text gives cautious scores, and none at all gives 0 throughout.
+
+        The threshold is the ``quantile`` of the scores of all trusted texts with ``min_words`` or
+        more. About that share of good text falls below it, or 1 in n + 1 with only n trusted texts.
         """
-        target = _bucket_counts(trusted, text, buckets)
-        raw = [count + 1 for count in _bucket_counts(corpus, text, buckets)]
+        trusted = materialize(trusted.select(or_empty(text).alias("text")), "trusted-texts")
+        trusted = _distinct_texts(trusted, "text")
+        target = _bucket_counts(trusted, buckets)
+        raw = [count + 1 for count in _bucket_counts(_distinct_texts(corpus, text), buckets)]
         prior, target_total, raw_total = smoothing * buckets, sum(target), sum(raw)
-        ratios = (
-            (in_target * raw_total / in_raw + prior) / (target_total + prior)
-            for in_target, in_raw in zip(target, raw)
-        )
-        return cls(tuple(round(math.log(ratio) * _UNITS_PER_NAT) for ratio in ratios))
+
+        def weights(counts: list[int]) -> tuple[int, ...]:
+            ratios = (
+                (in_target * raw_total / in_raw + prior) / (target_total + prior)
+                for in_target, in_raw in zip(counts, raw)
+            )
+            return tuple(round(math.log(ratio) * _UNITS_PER_NAT) for ratio in ratios)
+
+        # A trusted n-gram must not vouch for itself, or equally good unseen text would fall short.
+        as_if_unseen = cls(weights([max(count - 1, 0) for count in target]))
+        return cls(weights(target), _score_quantile(trusted, as_if_unseen, quantile, min_words))
 
     def score(self, words: Column) -> Column:
         """The mean log ratio of the n-grams in a column of ``words``; 0 if there are none."""
@@ -91,7 +114,7 @@ def judge_quality(
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words inside any three-word window that occurs more than once;
     - ``base_failed``: too few words, or too many of them repeated;
-    - ``quality_score``, and ``kept`` if the base rules pass and it reaches ``rules.min_score``.
+    - ``quality_score``, and ``kept`` if the base rules pass and it reaches the threshold.
 
     Null and empty texts count 0 throughout and so fail. A text of n words takes O(n log n). Equal
     texts get equal results, no rows give no rows, and columns with these names are replaced.
@@ -111,7 +134,8 @@ def judge_quality(
     results["base_failed"] = (results["n_words"] < rules.min_words) | (
         100 * results["n_repeat_words"] > rules.max_repeat_percent * results["n_words"]
     )
-    results["kept"] = ~results["base_failed"] & (results["quality_score"] >= rules.min_score)
+    threshold = ratio.threshold if rules.min_score is None else rules.min_score
+    results["kept"] = ~results["base_failed"] & (results["quality_score"] >= threshold)
     # Filters stop at a generator; otherwise one on `kept` would inline every step into its lambdas.
     measured = measured.withColumn(measures, F.explode(F.array(measures)))
     return measured.select(*columns_with(docs, results))
@@ -123,10 +147,33 @@ def _buckets(word: Column, next_word: Column, buckets: int) -> list[Column]:
     return [F.pmod(value, F.lit(buckets)).cast("int") for value in hashes]
 
 
-def _bucket_counts(docs: DataFrame, text: str, buckets: int) -> list[int]:
+def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each ``text`` once. Only texts whose hash may be repeated are shuffled and compared."""
+    hashed = docs.select(or_empty(text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    doubtful, single = Screen(repeated, F.col("hash")).split(hashed, F.col("hash"))
+    return single.select("text").union(doubtful.select("text").distinct())
+
+
+def _score_quantile(
+    texts: DataFrame, ratio: LikelihoodRatio, quantile: float, min_words: int
+) -> float:
+    """The nearest-rank quantile in whole units, so the weights' range bounds the histogram."""
+    words = F.col("words")
+    units = F.when(F.size(words) >= min_words, F.floor(ratio.score(words) * _UNITS_PER_NAT))
+    scored = texts.select(words_of("text").alias("words")).select(units.alias("units"))
+    histogram = dict(scored.groupBy("units").count().collect())
+    histogram.pop(None, None)
+    rank = quantile * sum(histogram.values())
+    scores = sorted(histogram)
+    ranks = zip(scores, accumulate(map(histogram.get, scores)))
+    return next((score / _UNITS_PER_NAT for score, up_to in ranks if up_to >= rank), -math.inf)
+
+
+def _bucket_counts(texts: DataFrame, buckets: int) -> list[int]:
     n_grams = _buckets(F.col("word"), F.get("words", F.col("index") + 1), buckets)
     counts = dict(
-        docs.select(words_of(text).alias("words"))
+        texts.select(words_of("text").alias("words"))
         .select("words", F.posexplode_outer("words").alias("index", "word"))
         .where(F.col("word").isNotNull())
         .select(F.explode(F.array(*n_grams)).alias("bucket"))

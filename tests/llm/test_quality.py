@@ -94,6 +94,39 @@ def test_held_out_junk_goes_and_good_text_stays(spark, medium_tables):
     assert kept[1] >= 0.97 and kept[0] <= 0.2
 
 
+def good_and_junk() -> tuple[list[str], list[str], str]:
+    # Prose, junk and spam made up for the test.
+    good = [prose(seed) for seed in range(60)]
+    junk = [f"{prose(seed, 60)} {prose(seed, 20, 'zz qx')}" for seed in range(60, 80)]
+    return good, junk, prose(0, 400, "buy now win")
+
+
+def test_copies_change_neither_the_weights_nor_the_threshold(spark):
+    good, junk, spam = good_and_junk()
+    corpus, copies = [*good, *junk, spam], good[:1] * 20
+    once = LikelihoodRatio.fit(documents(spark, good), documents(spark, corpus))
+    flooded = documents(spark, corpus + copies + [spam] * 50)
+    assert LikelihoodRatio.fit(documents(spark, good + copies), flooded) == once
+
+
+def kept_among_spam(spark, ending: str) -> list[int]:
+    """The ids that stay of 60 good texts, 20 of junk and 40 of one spam with this ``ending``."""
+    good, junk, spam = good_and_junk()
+    texts = [*good, *junk, *(spam + ending.format(n) for n in range(40))]
+    docs = documents(spark, texts).repartition(2)
+    ratio = LikelihoodRatio.fit(documents(spark, good), docs, "text", 4096, 1.0)
+    return sorted(n for (n,) in tuples(judge_quality(docs, ratio).where("kept").select("doc_id")))
+
+
+def test_junk_goes_although_a_third_of_the_rows_are_copies_of_spam(spark):
+    assert kept_among_spam(spark, "") == list(range(60))
+
+
+@pytest.mark.xfail(strict=True, reason="near copies each count, so 1 junk text of the 20 stays")
+def test_junk_goes_although_a_third_of_the_rows_are_near_copies_of_spam(spark):
+    assert kept_among_spam(spark, " offer{}") == list(range(60))
+
+
 def test_judging_splits_each_text_once_and_needs_no_shuffle_or_python(spark, small_tables):
     plan = physical_plan(queries.quality_verdicts(spark, small_tables).where("kept"))
     assert plan.count("array_remove") == 1 and not re.search("Exchange|Python|Arrow", plan)
