@@ -15,6 +15,7 @@ from recordflow.functions.names import name_words
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.joins import lookup_join, with_lookups
 from recordflow.operators.similarity import single_edit_neighbours
+from recordflow.operators.sizing import measured, spread
 from recordflow.workspace import materialize
 
 COMPARISON = ["card", "pool"]
@@ -87,12 +88,52 @@ def _rated_names(names: DataFrame, cards: int) -> DataFrame:
 
 def _similar_names(rated: DataFrame) -> DataFrame:
     """Each ``name`` with itself and every name one edit away, as a ``pool`` of ``holders``."""
-    # A typo in a first letter can change the order of the sorted words.
-    reordered = F.array_join(F.reverse(F.split("name", " ")), " ")
-    spellings = rated.select("name", F.explode(F.array("name", reordered)).alias("text"))
-    typos = materialize(single_edit_neighbours(spellings, "name", "text"), "typo-neighbours")
+    typos = _letter_typos(rated).union(_space_typos(rated)).distinct()
+    typos = materialize(typos, "typo-neighbours")
     own = rated.selectExpr("name AS a", "rarity AS own")
     mistyped = with_lookups(typos, {"a": own, "b": rated.withColumnRenamed("name", "b")})
     mistyped = mistyped.select("a", "b", "holders", F.greatest("own", "rarity"))
     same = rated.selectExpr("name", "name AS pool", "holders", "rarity")
     return materialize(same.union(mistyped), "similar-names")
+
+
+def _letter_typos(names: DataFrame) -> DataFrame:
+    """Names ``a`` and ``b`` that differ by one edit in a word, wherever that makes it sort."""
+    text = F.concat_ws(" ", "word", "others").alias("text")
+    return single_edit_neighbours(_by_word(names).select("name", text), "name", "text")
+
+
+def _space_typos(names: DataFrame) -> DataFrame:
+    """Names ``a`` and ``b`` of which one has a space where the other has nothing or a letter."""
+    word, cut, replaced = F.col("word"), F.col("cut"), F.col("replaced")
+    halves = F.array(F.left(word, cut), F.substr(word, cut + replaced + 1))
+    parted = F.array_join(F.sort_array(F.concat("others", halves)), " ")
+    known_words = _by_word(names).select(word.alias("half"))
+    cuts = (
+        _by_word(names)
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .where(cut < F.length(word))
+        .withColumn("half", F.left(word, cut))
+    )
+    spellings = (
+        lookup_join(cuts, measured(known_words.distinct()), "half", "left_semi")
+        .withColumn("replaced", F.explode(F.lit([0, 1])))
+        .where(cut + replaced < F.length(word))
+        .select(F.col("name").alias("a"), parted.alias("b"))
+    )
+    spellings = materialize(spellings, "parted-names")
+    pairs = lookup_join(spellings, names.selectExpr("name AS b"), "b", "left_semi")
+    return pairs.union(pairs.select("b", "a"))
+
+
+def _by_word(names: DataFrame) -> DataFrame:
+    """Each ``name`` once for each distinct ``word`` in it, with the ``others`` still sorted."""
+    words, place = F.col("words"), F.col("place")
+    others = F.concat(F.slice(words, 1, place - 1), F.slice(words, place + 1, F.size(words)))
+    return (
+        spread(names.select("name"))
+        .withColumn("words", F.split("name", " "))
+        .withColumn("word", F.explode(F.array_distinct(words)))
+        .withColumn("place", F.array_position(words, F.col("word")).cast("int"))
+        .select("name", "word", others.alias("others"))
+    )
