@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.joins import HotKeys, left_join_keys, left_join_using, lookup_join
 from recordflow.operators.keys import duplicate_key_rows
+from recordflow.workspace import materialize
 from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings, tuples
 
 
@@ -70,6 +71,15 @@ def test_a_small_batch_narrows_a_large_lookup_before_it_is_shuffled(spark, how):
         assert bag(joined) == bag(batch.join(lookup, "key", how).select(*joined.columns))
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast_row_by_row(spark):
+    rows = materialize(spark.range(2_000_000).selectExpr("id % 10 AS id"), "repetitive")
+    lookup = spark.range(500_000).withColumn("double", F.col("id") * 2)
+    limits = {"autoBroadcastJoinThreshold": "1m", "maxBroadcastTableSize": "16m"}
+    with settings(spark, {f"spark.sql.{name}": size for name, size in limits.items()}):
+        counts = lookup_join(rows, lookup, "id").groupBy("double").count()
+        assert bag(counts) == bag((2 * key, 200_000) for key in range(10))
+
+
 def test_a_lookup_that_proves_small_spares_the_rows_their_shuffle(spark):
     rows = spark.range(200_000).withColumn("key", F.greatest("id", F.lit(5)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):

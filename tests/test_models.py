@@ -19,7 +19,7 @@ from recordflow.models.recommendations import TitleRecommender, backtest_recomme
 from recordflow.models.returns import LoanDurationModel, OverdueRiskModel
 from recordflow.plans import keyed
 from recordflow.plans.inputs import read_loan_facts
-from tests.support import ask, bag, frame, loan, settings, tuples
+from tests.support import ask, bag, frame, loan, physical_plan, settings, tuples
 
 CUTOFF = date(2024, 7, 1)
 
@@ -191,6 +191,16 @@ def test_recommendations_equal_the_plain_sums_of_all_links(spark, broadcast_limi
         assert bag(TitleRecommender(history_of(spark, histories)).recommend()) == bag(expected)
 
 
+def test_lists_that_compress_well_are_not_broadcast_to_a_larger_catalogue(spark):
+    history = spark.range(20_000).selectExpr(
+        "id % 500 AS book_customer_fk", "md5(string(id)) AS title", "DATE '2000' AS first_checkout"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        lists = TitleRecommender(history).most_popular().where("title IS NOT NULL")
+        assert "BroadcastExchange" not in physical_plan(lists)
+        assert lists.count() == 5000
+
+
 def test_segments_are_compact(spark, medium_tables):
     borrowers = queries.borrower_segments(spark, medium_tables)
     assert bag(borrowers.drop("segment")) == bag(
