@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import column, spare_name
 from recordflow.llm.rows import identity
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.screening import filter_words, split_by_filter
 from recordflow.workspace import materialize
 
 SCREEN_WORDS = 1 << 20
@@ -23,28 +22,11 @@ class Screen:
     """
 
     def __init__(self, rows: DataFrame, key: Column):
-        word, bits = _cell(key)
-        words = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        self._words = materialize(words, "screen")
+        self._words = materialize(filter_words(rows, key, SCREEN_WORDS), "screen")
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``key`` may be one of the screen's, and those whose key is surely not."""
-        word, bits = _cell(key)
-        stored_word, stored_bits = spare_name(rows, "word"), spare_name(rows, "bits")
-        words = F.broadcast(self._words.toDF(stored_word, stored_bits))
-        looked_up = rows.join(words, word == F.col(stored_word), "left")
-        passes = F.col(stored_bits).bitwiseAND(bits).eqNullSafe(bits)
-        return (
-            looked_up.where(passes).drop(stored_word, stored_bits),
-            looked_up.where(~passes).drop(stored_word, stored_bits),
-        )
-
-
-def _cell(key: Column) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return F.pmod(hashed, F.lit(SCREEN_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+        return split_by_filter(rows, key, self._words, SCREEN_WORDS)
 
 
 def rows_with_keys(docs: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

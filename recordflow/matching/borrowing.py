@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import first_label
-from recordflow.matching.candidates import COMPARISON
 from recordflow.models.habits import keeping_time
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.joins import lookup_join, with_lookups
+from recordflow.operators.summaries import top_per_group
 from recordflow.workspace import materialize
 
 HABIT_LEVELS = {
@@ -17,6 +17,9 @@ HABIT_LEVELS = {
     "punctuality": ("alike", "unlike", "unknown"),
 }
 
+# Rows per title are the bulk of the work, so they carry a pool's number rather than its name.
+_COMPARISON = ["card", "pool_no"]
+
 
 def compare_borrowing(comparisons: DataFrame, names: DataFrame, loans: DataFrame) -> DataFrame:
     """Add a level of each habit in ``HABIT_LEVELS``, and the pool's ``likeliest`` card.
@@ -31,7 +34,10 @@ def compare_borrowing(comparisons: DataFrame, names: DataFrame, loans: DataFrame
         .agg(F.avg(keeping_time()).alias("keeping"))
     )
     borrowed = materialize(borrowed, "card-titles")
-    members = names.withColumnRenamed("name", "pool")
+    pools = comparisons.select("pool").distinct()
+    pools = materialize(pools.withColumn("pool_no", F.monotonically_increasing_id()), "pools")
+    members = lookup_join(names.withColumnRenamed("name", "pool"), pools, "pool", "inner")
+    members = materialize(members, "pool-members")
     profiled = materialize(_with_profiles(comparisons, members, borrowed), "profiled-cards")
 
     excess = (F.col("shared") - F.col("expected")) / F.sqrt(F.col("expected") + 0.1)
@@ -43,7 +49,7 @@ def compare_borrowing(comparisons: DataFrame, names: DataFrame, loans: DataFrame
     noise = F.sqrt(1 / F.col("own_titles") + 1 / F.col("pool_titles")) / 2
     punctuality = {"alike": F.col("gap") < noise, "unlike": F.col("gap") >= noise}
     overlaps = _title_overlaps(profiled, members, borrowed)
-    return profiled.join(overlaps, COMPARISON, "left").select(
+    return profiled.join(overlaps, _COMPARISON, "left").select(
         *comparisons.columns,
         first_label(titles, otherwise="unknown").alias("titles"),
         first_label(punctuality, otherwise="unknown").alias("punctuality"),
@@ -52,12 +58,22 @@ def compare_borrowing(comparisons: DataFrame, names: DataFrame, loans: DataFrame
 
 
 def _with_profiles(comparisons: DataFrame, members: DataFrame, borrowed: DataFrame) -> DataFrame:
-    """Add the titles of the card and of its pool, null for none, and their ``gap`` in keeping."""
+    """Add the titles of the card and of its pool, null for none, and their ``gap`` in keeping.
+
+    ``marks`` has the :func:`_title_mark` of every title in the pool.
+    """
     figures = {"titles": F.count("*"), "timed": F.count("keeping"), "keeping": F.sum("keeping")}
-    of_card = borrowed.groupBy("card").agg(*(value.alias(name) for name, value in figures.items()))
+    of_card = borrowed.groupBy("card").agg(
+        *(value.alias(name) for name, value in figures.items()),
+        F.bit_or(_title_mark()).alias("marks"),
+    )
     of_card = materialize(of_card.fillna(0), "card-profiles")
     of_pool = lookup_join(members, of_card, "card").groupBy("pool")
-    of_pool = of_pool.agg(F.struct(*(F.sum(name).alias(name) for name in figures)).alias("all"))
+    of_pool = of_pool.agg(
+        F.struct(*(F.sum(name).alias(name) for name in figures)).alias("all"),
+        F.bit_or("marks").alias("marks"),
+        F.min("pool_no").alias("pool_no"),
+    )
     lookups = {
         "card": of_card.select("card", F.struct(*figures).alias("own")),
         "pool": of_pool.join(_two_smallest_cards(members, ["pool"]), "pool"),
@@ -71,6 +87,8 @@ def _with_profiles(comparisons: DataFrame, members: DataFrame, borrowed: DataFra
     own_mean, other_mean = (F.try_divide(side["keeping"], side["timed"]) for side in (own, others))
     return with_lookups(comparisons, lookups).select(
         *comparisons.columns,
+        "pool_no",
+        "marks",
         own["titles"].alias("own_titles"),
         F.nullif(others["titles"], F.lit(0)).alias("pool_titles"),
         F.abs(own_mean - other_mean).alias("gap"),
@@ -80,29 +98,60 @@ def _with_profiles(comparisons: DataFrame, members: DataFrame, borrowed: DataFra
 
 def _title_overlaps(profiled: DataFrame, members: DataFrame, borrowed: DataFrame) -> DataFrame:
     """Per comparison: titles ``shared``, those ``expected`` by chance, and the best ``sharer``."""
-    compared = profiled.dropna(subset=["own_titles", "pool_titles"])
-    compared = compared.select(*COMPARISON, "pool_titles").distinct()
-    pooled = materialize(lookup_join(borrowed, members, "card", "inner"), "pool-titles")
-    holders = _two_smallest_cards(pooled, ["pool", "title"])
-    shares = borrowed.groupBy("title").agg((F.count("*") / max(borrowed.count(), 1)).alias("share"))
-
-    weighed = lookup_join(borrowed, shares, "title")
-    asked = lookup_join(weighed, compared, "card", "inner", probe=borrowed)
-    asked = materialize(asked.drop("keeping"), "compared-titles")
+    titles = materialize(_compared_titles(profiled, members, borrowed), "compared-titles")
+    holders = _two_smallest_cards(titles.where("holds"), ["pool_no", "title"])
     sharer = F.expr("IF(first = card, second, first)")
-    return (
-        lookup_join(asked, holders, ["pool", "title"])
-        .groupBy(*COMPARISON)
+    shared = (
+        lookup_join(titles.where("may_share"), holders, ["pool_no", "title"], "inner")
+        .withColumn("sharer", sharer)
+        .where(F.col("sharer").isNotNull())
+        .groupBy(*_COMPARISON)
         .agg(
-            F.count(sharer).alias("shared"),
-            F.sum(1 - F.exp(-F.col("pool_titles") * F.col("share"))).alias("expected"),
-            F.min_by(sharer, F.when(sharer.isNotNull(), F.struct("share", sharer))).alias("sharer"),
+            F.count("*").alias("shared"),
+            F.min(F.struct("readers", "sharer"))["sharer"].alias("sharer"),
         )
     )
+    share = F.col("readers") / max(borrowed.count(), 1)
+    return (
+        titles.where(F.col("pool_titles").isNotNull())
+        .groupBy(*_COMPARISON)
+        .agg(F.sum(1 - F.exp(-F.col("pool_titles") * share)).alias("expected"))
+        .join(shared, _COMPARISON, "left")
+        .fillna(0, "shared")
+    )
+
+
+def _compared_titles(profiled: DataFrame, members: DataFrame, borrowed: DataFrame) -> DataFrame:
+    """A card's titles, once for each pool whose name it ``holds`` or with which it is compared.
+
+    Only a comparison has ``pool_titles``. It ``may_share`` a title if the pool has its mark.
+    """
+    compared = profiled.dropna(subset=["own_titles", "pool_titles"])
+    held = members.select(*_COMPARISON, F.lit(True).alias("holds"))
+    roles = (
+        compared.select(*_COMPARISON, "pool_titles", "marks")
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(*_COMPARISON)
+        .agg(*(F.max(name).alias(name) for name in ("pool_titles", "marks", "holds")))
+    )
+    readers = borrowed.groupBy("title").agg(F.count("*").alias("readers"))
+    weighed = lookup_join(borrowed, readers, "title")
+    may_share = (F.col("marks").bitwiseAND(_title_mark()) != 0).alias("may_share")
+    return lookup_join(weighed, roles, "card", "inner", probe=borrowed).select(
+        *_COMPARISON, "title", "readers", "pool_titles", "holds", may_share
+    )
+
+
+def _title_mark() -> Column:
+    """One of 64 bits, chosen by the hashed ``title``."""
+    return F.expr("shiftleft(1L, int(title & 63))")
 
 
 def _two_smallest_cards(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group the ``first`` and ``second`` card: for any card, one is the smallest other one."""
-    smallest = rows.groupBy(*keys).agg(F.min("card").alias("first"))
-    second = F.min(F.when(F.col("card") > F.col("first"), F.col("card"))).alias("second")
-    return lookup_join(rows, smallest, keys).groupBy(*keys, "first").agg(second)
+    """Per group the ``first`` and ``second`` card: for any card, one is the smallest other one.
+
+    A card must occur only once in a group.
+    """
+    second = F.min(F.when(F.col("place") == 2, F.col("card"))).alias("second")
+    smallest = top_per_group(rows, keys, [F.asc("card")], 2)
+    return smallest.groupBy(*keys).agg(F.min("card").alias("first"), second)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.names import name_words
 from recordflow.operators.cleaning import drop_null_keys
 from recordflow.operators.joins import lookup_join, with_lookups
+from recordflow.operators.screening import screened_join
 from recordflow.operators.similarity import single_edit_neighbours
 from recordflow.operators.sizing import measured, spread
 from recordflow.workspace import materialize
@@ -98,9 +99,20 @@ def _similar_names(rated: DataFrame) -> DataFrame:
 
 
 def _letter_typos(names: DataFrame) -> DataFrame:
-    """Names ``a`` and ``b`` that differ by one edit in a word, wherever that makes it sort."""
-    text = F.concat_ws(" ", "word", "others").alias("text")
-    return single_edit_neighbours(_by_word(names).select("name", text), "name", "text")
+    """Names ``a`` and ``b`` that differ by one edit in a word, wherever that makes it sort.
+
+    Edits are found among the distinct words, which are far fewer than their uses. Each is tried
+    from the rarer word only, so the names with a common word don't try all its misspellings.
+    """
+    words = materialize(_by_word(names).groupBy("word").count(), "name-words")
+    words = words.select(F.struct("count", "word").alias("use"), "word")
+    edits = single_edit_neighbours(words, "use", "word").where("a < b")
+    edits = materialize(edits.selectExpr("a.word", "b.word AS edited"), "word-edits")
+    respelt = F.array_join(F.sort_array(F.array_append("others", F.col("edited"))), " ")
+    spellings = lookup_join(_by_word(names), edits, "word", "inner")
+    spellings = spellings.select(F.col("name").alias("a"), respelt.alias("b"))
+    pairs = screened_join(spellings, names.selectExpr("name AS b"), "b", "left_semi")
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)")
 
 
 def _space_typos(names: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from itertools import permutations
+from unittest.mock import patch
 
+from recordflow.matching import candidates
 from recordflow.matching.candidates import candidate_pools, card_names
 from tests.support import bag, frame
 
@@ -41,3 +43,13 @@ def test_pools_equal_those_of_trying_every_edit_in_every_word_order(spark):
         for other in names
         if other != name and edits[name] & edits[other]
     )
+
+
+def test_edits_are_searched_once_per_word_however_many_names_use_it(spark):
+    # Names made up for the test: every pair of twenty words, and one typo.
+    names = [f"{first * 4} {last * 6}" for first in "abcdefghij" for last in "klmnopqrst"]
+    neighbours = candidates.single_edit_neighbours
+    with patch.object(candidates, "single_edit_neighbours", wraps=neighbours) as search:
+        found = pools(spark, [*names, "zaaa kkkkkk"])
+    assert found == bag([(0, "kkkkkk zaaa"), (100, "aaaa kkkkkk")])
+    assert search.call_args.args[0].count() == 21
