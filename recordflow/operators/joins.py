@@ -82,6 +82,7 @@ def lookup_join(
     probe: DataFrame | None = None,
     spread_by: str | None = None,
     broadcast_rows: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` on equally named keys, keeping the column order.
 
@@ -96,6 +97,9 @@ def lookup_join(
 
     Turn ``broadcast_rows`` off for rows that compress so well that a small file says nothing about
     their number. They are then never gathered in one place, whatever Spark estimates.
+
+    ``tasks`` fixes the number of partitions of a shuffled join, which Spark would otherwise merge
+    by their compressed size alone.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -128,6 +132,8 @@ def lookup_join(
         rows = hot_in_rows.scatter(rows, salt, spread_by)
         lookup = hot_in_rows.replicate(lookup, salt)
         keys = [*keys, salt]
+    if tasks:
+        rows, lookup = (side.repartition(tasks, *map(column, keys)) for side in (rows, lookup))
     if not broadcast_rows:
         rows = rows.hint("merge")
     return _join_spreading_lookup(rows, lookup, keys, how, hot_in_lookup).select(*columns)

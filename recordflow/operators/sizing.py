@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
 from recordflow.session import size_setting
@@ -28,6 +30,12 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
 
 
+def tasks_for(table: DataFrame, task_bytes: int = 16 << 20) -> int:
+    """Enough tasks for all cores, and for each to hold at most ``task_bytes`` of a stored table."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(estimated_bytes(table) / task_bytes))
+
+
 def leaves_cores_idle(table: DataFrame, min_bytes: int = 0, task_bytes: int | None = None) -> bool:
     """Whether a stored table has ``min_bytes``, yet too few to give half of the cores a task.
 

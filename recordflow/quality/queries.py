@@ -12,6 +12,7 @@ from recordflow.functions.columns import OnError
 from recordflow.functions.numbers import exact_integer
 from recordflow.operators import audit, cleaning, keys, profiling, sampling
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.sizing import tasks_for
 from recordflow.plans import keyed
 from recordflow.plans.inputs import read_customers, read_loan_facts, read_loans
 from recordflow.quality import date_errors, duplicates, quarantine, reconciliation, spellings
@@ -128,8 +129,10 @@ def audit_other_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), "o_orderdate"
     )
+    lines = read_table(spark, data_dir, "lineitem")
+    # The tasks of the join also count the keys, for which each holds all of its lines in memory.
     return audit.audit_table(
-        lookup_join(read_table(spark, data_dir, "lineitem"), orders, "l_orderkey"),
+        lookup_join(lines, orders, "l_orderkey", tasks=tasks_for(lines)),
         label="lineitem",
         keys=["l_orderkey", "l_linenumber"],
         start="o_orderdate",
