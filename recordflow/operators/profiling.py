@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from recordflow.functions.text import (
 from recordflow.operators.keys import total
 from recordflow.workspace import materialize
 
+_SHAPES_HELD = 10_000
+
 
 def column_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row of ``column_name`` and ``value`` per cell, so that one pass serves all columns."""
@@ -69,10 +72,16 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def value_shape_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The formats in which each column was typed, with their share and the smallest example."""
+    cells = present_values(rows, names).select(
+        "column_name",
+        value_shape("value").alias("shape"),
+        F.lit(1).cast("long").alias("row_count"),
+        F.col("value").alias("example"),
+    )
     shapes = (
-        present_values(rows, names)
-        .groupBy("column_name", value_shape("value").alias("shape"))
-        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+        _combined_in_tasks(cells)
+        .groupBy("column_name", "shape")
+        .agg(F.sum("row_count").alias("row_count"), F.min("example").alias("example"))
     )
     shapes = materialize(shapes, "shapes")
     one_per_column = shapes.groupBy("column_name").agg(F.sum("row_count").alias("present"))
@@ -80,3 +89,24 @@ def value_shape_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return shapes.join(F.broadcast(one_per_column), "column_name").select(
         "column_name", "shape", "row_count", share, "example"
     )
+
+
+def _combined_in_tasks(shapes: DataFrame) -> DataFrame:
+    """Add up each task's rows of one shape as they pass, holding about ``_SHAPES_HELD`` at most.
+
+    Spark finds a smallest text by sorting, for which a task would hold every cell that it reads.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held = ["column_name", "shape"], []
+        for batch in batches:
+            groups = pa.Table.from_batches([*held, batch]).group_by(keys, use_threads=False)
+            totals = groups.aggregate([("row_count", "sum"), ("example", "min")])
+            totals = totals.select([*keys, "row_count_sum", "example_min"])
+            held = pa.table(totals.columns, schema=batch.schema).to_batches()
+            if totals.num_rows >= _SHAPES_HELD:
+                yield from held
+                held = []
+        yield from held
+
+    return shapes.mapInArrow(combine, shapes.schema)

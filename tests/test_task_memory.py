@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from recordflow.operators import profiling
 from recordflow.operators.sizing import tasks_for
 from recordflow.quality import queries
-from tests.support import NO_BROADCAST, physical_plan, settings, tuples
+from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings, tuples
 
 
 def test_the_audit_takes_more_tasks_for_a_larger_table(spark, monkeypatch):
@@ -25,3 +28,21 @@ def test_the_audit_takes_more_tasks_for_a_larger_table(spark, monkeypatch):
         assert [row[-1] for row in sorted(tuples(small))] == [400, 0, 200, 100]
         partitions = re.findall(r"hashpartitioning\(.*?, (\d+)\)", physical_plan(large))
     assert many > few and partitions == [str(many)] * 2
+
+
+@pytest.mark.parametrize("shapes_held", [2, 1000])
+def test_shapes_are_combined_before_anything_is_sorted(spark, monkeypatch, shapes_held):
+    monkeypatch.setattr(profiling, "materialize", lambda rows, _label: rows)
+    monkeypatch.setattr(profiling, "_SHAPES_HELD", shapes_held)
+    values = ["71", "é🦉b", None, "09", "é🦉Z", "NaN", "3\0", "70", "1\0", "09"] * 5
+    rows = frame(spark, "id string", [(value,) for value in values])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        profile = profiling.value_shape_profile(rows, ["id"])
+        assert re.findall("Sort |MapInArrow", physical_plan(profile))[-1] == "MapInArrow"
+        assert bag(profile) == bag(
+            [
+                ("id", "99", 20, 0.5, "09"),
+                ("id", "é🦉a", 10, 0.25, "é🦉Z"),
+                ("id", "9\0", 10, 0.25, "1\0"),
+            ]
+        )
