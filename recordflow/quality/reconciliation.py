@@ -18,20 +18,27 @@ from recordflow.sources.schemas import LOAN_COLUMNS
 def orphan_customer_ids(
     loans: DataFrame, customers: DataFrame, delivered_customers: DataFrame
 ) -> DataFrame:
-    """Customer ids that loans use but ``customers`` lacks, and whether a delivery supplies them."""
-    borrower = "book_customer_fk"
-    delivered = keyed.known_customer_ids(delivered_customers)
+    """Customer ids that loans use but ``customers`` lacks, and whether a delivery supplies them.
+
+    The three tables meet in one aggregation, so no task holds a table of all known ids.
+    """
+    borrower, checkout = "book_customer_fk", "book_checkout_date"
+    lent = drop_null_keys(loans, borrower).select(borrower, checkout, F.lit(True).alias("lent"))
+    known = keyed.known_customer_ids(customers).withColumn("known", F.lit(True))
+    delivered = keyed.known_customer_ids(delivered_customers).withColumn("delivered", F.lit(True))
     return (
-        drop_null_keys(loans, borrower)
+        lent.unionByName(known, allowMissingColumns=True)
+        .unionByName(delivered, allowMissingColumns=True)
         .groupBy(borrower)
         .agg(
-            F.count("*").alias("loan_count"),
-            F.min("book_checkout_date").alias("first_checkout_date"),
-            F.max("book_checkout_date").alias("last_checkout_date"),
+            F.count("lent").alias("loan_count"),
+            F.min(checkout).alias("first_checkout_date"),
+            F.max(checkout).alias("last_checkout_date"),
+            (F.count("delivered") > 0).alias("delivered_later"),
+            F.count("known").alias("known"),
         )
-        .join(keyed.known_customer_ids(customers), borrower, "left_anti")
-        .join(delivered.withColumn("delivered_later", F.lit(True)), borrower, "left")
-        .fillna({"delivered_later": False})
+        .where("loan_count > 0 AND known = 0")
+        .drop("known")
     )
 
 

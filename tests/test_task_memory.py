@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from recordflow.operators import profiling
 from recordflow.operators.sizing import tasks_for
-from recordflow.quality import queries
+from recordflow.quality import queries, reconciliation
 from tests.support import NO_BROADCAST, bag, frame, physical_plan, settings, tuples
 
 
@@ -46,3 +47,15 @@ def test_shapes_are_combined_before_anything_is_sorted(spark, monkeypatch, shape
                 ("id", "9\0", 10, 0.25, "1\0"),
             ]
         )
+
+
+def test_orphans_are_found_without_holding_the_known_ids_for_a_join(spark):
+    early, late = date(2024, 1, 1), date(2024, 6, 1)
+    lent = [(1, early), (2, late), (2, early), (2, None), (3, None), (None, late)]
+    orphans = reconciliation.orphan_customer_ids(
+        frame(spark, "book_customer_fk bigint, book_checkout_date date", lent),
+        frame(spark, "customer_pk bigint", [(1,), (1,), (4,), (None,)]),
+        frame(spark, "customer_pk bigint", [(1,), (2,), (2,), (5,), (None,)]),
+    )
+    assert not re.search("Join|Sort", physical_plan(orphans))
+    assert bag(orphans) == bag([(2, 3, early, late, True), (3, 1, None, None, False)])
