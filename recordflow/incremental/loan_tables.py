@@ -37,7 +37,7 @@ class LoanTables:
         if self.tables.exists(LOANS):
             return
         with self.tables.commit():
-            self.tables.replace_keys(LOANS, unversioned(keyed.typed_loans(raw_loans)), "book_pk")
+            self.tables.create(LOANS, unversioned(keyed.typed_loans(raw_loans)), "book_pk")
             if raw_customers is not None:
                 customers = keyed.typed_customers(raw_customers)
                 self.tables.replace_keys(CUSTOMERS, customers, "customer_pk")
@@ -69,17 +69,16 @@ class LoanTables:
         """Take the ``replaced`` loans from their customers, and give the ``winners`` to theirs."""
         changes = _loan_dates(replaced, -1).unionByName(_loan_dates(winners, 1))
         with temporary_table(changes, "date-changes") as changes:
-            self._summarise(self.tables.read(LOAN_DATES, changes).unionByName(changes), changes)
+            self._summarise(changes, affected=changes)
 
     def _summarise(self, loan_dates: DataFrame, affected: DataFrame | None) -> None:
-        """Store the ``loan_dates`` and the summary of the ``affected`` customers, or of all.
+        """Count in the ``loan_dates``, and summarise the ``affected`` customers anew, or all.
 
         A replaced loan may have held a customer's first or last date, which no arithmetic on the
         summary could take back. So each customer's loans are also counted per pair of dates.
         """
-        counted = loan_dates.groupBy("customer_pk", *_DATES).agg(F.sum("loans").alias("loans"))
-        self.tables.replace_keys(LOAN_DATES, counted.where("loans > 0"), "customer_pk", affected)
-        totals = self.tables.read(LOAN_DATES, affected).groupBy("customer_pk")
+        self.tables.add_counts(LOAN_DATES, loan_dates, "customer_pk", "loans")
+        totals = self.tables.read_around(LOAN_DATES, affected).groupBy("customer_pk")
         totals = totals.agg(
             F.sum("loans").alias("loan_count"),
             F.min("book_checkout_date").alias("first_checkout_date"),

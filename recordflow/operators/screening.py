@@ -36,6 +36,11 @@ def split_by_filter(
     )
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_by_filter` by the values of ``key`` in ``keys``, where it has the same type."""
+    return split_by_filter(rows, key, filter_words(keys, key, _FILTER_WORDS), _FILTER_WORDS)
+
+
 def screened_join(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join that shuffles only the rows that may have a partner."""
     key = column(on)
@@ -43,8 +48,7 @@ def screened_join(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFr
     hash_alike = rows.select(key).dtypes == keys.dtypes
     if fits_broadcast(keys) or fits_broadcast(rows) or not hash_alike:
         return lookup_join(rows, keys, on, how, lookup_repeats=True)
-    words = filter_words(keys, key, _FILTER_WORDS)
-    likely, unmatched = split_by_filter(rows, key, words, _FILTER_WORDS)
+    likely, unmatched = split_by_keys(rows, keys, key)
     joined = lookup_join(likely, keys, on, how, lookup_repeats=True, probe=rows)
     return unmatched.unionByName(joined) if how == "left_anti" else joined
 

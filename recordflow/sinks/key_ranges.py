@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 LOWEST_KEY = -(1 << 63)
 
+# Up to so many ranges are told apart by nested conditions, which Spark compiles, unlike a loop.
+_NESTED_RANGES = 64
+
 
 def starts_a_range(key: Column, keys_per_range: int) -> Column:
     return F.pmod(F.xxhash64(key.cast("long")), F.lit(keys_per_range)) == 0
@@ -25,6 +28,10 @@ def range_start(key: Column, starts: Iterable[int]) -> Column:
     starts = sorted(starts)
     if len(starts) == 1:
         return F.lit(starts[0])
+    if 1 < len(starts) <= _NESTED_RANGES:
+        lower, upper = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+        start = F.when(key >= upper[0], range_start(key, upper)).otherwise(range_start(key, lower))
+        return start.cast("long")
     # Spark folds this into one array constant; a literal per range would take far longer.
     bounds = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
     halvings = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])

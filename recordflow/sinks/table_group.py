@@ -6,13 +6,13 @@ from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import filesystem
-from recordflow.errors import SourceError
-from recordflow.operators.joins import lookup_join
+from recordflow.errors import SourceError, TableExistsError
+from recordflow.operators.screening import screened_join, split_by_keys
 from recordflow.sinks.commit_log import CommitLog
 from recordflow.sinks.key_ranges import LOWEST_KEY, range_start, starts_a_range
 from recordflow.workspace import temporary_table
@@ -88,46 +88,68 @@ class TableGroup(CommitLog):
         keys_per_range: int | None = None,
     ) -> None:
         """Replace the stored rows of each non-null ``key`` in ``rows`` or ``clear`` by ``rows``."""
-        stored = self._table(table, _Table(rows.schema.jsonValue(), key, [(LOWEST_KEY, None)]))
-        if stored.key != key or not stored.ranges:
-            raise ValueError(f"{table} is not kept by ranges of {key}")
+        stored = self._ranged_table(table, rows, key)
         changes = rows.withColumn("_is_row", F.lit(True))
         if clear is not None:
             changes = changes.unionByName(clear.select(key), allowMissingColumns=True)
 
         starts = Observation()
-        is_start = starts_a_range(F.col(key), keys_per_range or self._keys_per_range)
-        old = F.collect_set(range_start(F.col(key), dict(stored.ranges)))
-        new = F.collect_set(F.when(is_start, F.col(key).cast("long")))
-        changes = changes.observe(starts, F.array_join(F.array_union(old, new), " ").alias("all"))
-        with temporary_table(changes, "changes") as changes:
+        listed = F.array_join(self._touched_starts(stored, keys_per_range), " ").alias("all")
+        with temporary_table(changes.observe(starts, listed), "changes") as changes:
             touched = [int(start) for start in starts.get["all"].split()]
-            rows = changes.where("_is_row").drop("_is_row")
-            if len(touched) > 1:
-                rows = rows.withColumn(_RANGE, range_start(F.col(key), touched))
-                rows = rows.hint("rebalance", _RANGE).drop(_RANGE)
+            rows = _gathered(changes.where("_is_row").drop("_is_row"), key, touched)
             if self._folders(table, stored, touched):
                 before = self._scan(table, stored, touched)
-                kept = lookup_join(before, changes, key, "left_anti", lookup_repeats=True)
-                rows = kept.unionByName(rows)
+                rows = screened_join(before, changes, key, "left_anti").unionByName(rows)
             self._write_ranges(table, stored, rows, touched)
 
+    def create(self, table: str, rows: DataFrame, key: str) -> None:
+        """Start a table by ranges of the non-null ``key``, without first storing a copy of it.
+
+        The keys are computed twice instead, so ``rows`` must be the same each time.
+        """
+        if self.exists(table):
+            raise TableExistsError(f"{self.folder} already has a table {table}")
+        stored = self._ranged_table(table, rows, key)
+        (touched,) = rows.agg(self._touched_starts(stored)).first()
+        self._write_ranges(table, stored, _gathered(rows, key, touched), touched)
+
+    def add_counts(self, table: str, rows: DataFrame, key: str, amount: str) -> None:
+        """Add each row's signed ``amount`` to the stored row that equals it in all other columns.
+
+        ``rows`` is a stored table. A row whose amount comes to zero is dropped. Stored rows that
+        nothing is added to are copied, nearly all of them without a shuffle.
+        """
+        groups = [name for name in rows.columns if name != amount]
+        stored = self._ranged_table(table, rows, key)
+        (touched,) = rows.agg(self._touched_starts(stored)).first()
+
+        def summed(parts: DataFrame) -> DataFrame:
+            counts = parts.groupBy(*groups).agg(F.sum(amount).alias(amount))
+            return _gathered(counts.where(F.col(amount) != 0), key, touched)
+
+        if self._folders(table, stored, touched):
+            before = self._scan(table, stored, touched)
+            likely, unchanged = split_by_keys(before, rows, F.xxhash64(*groups))
+            counts = unchanged.unionByName(summed(likely.unionByName(rows)))
+        else:
+            counts = summed(rows)
+        self._write_ranges(table, stored, counts, touched)
+
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows as of now; later commits don't affect the result.
 
         ``matching`` keeps only the rows whose key it has too, and no other partition is opened.
         """
         stored = self._table(table)
-        if matching is None:
-            return self._scan(table, stored)
-        wanted, key = None, F.col(stored.key)
-        if len(stored.ranges) != 1:
-            partition = range_start(key, dict(stored.ranges)) if stored.ranges else key
-            wanted = [value for (value,) in matching.select(partition).distinct().collect()]
-        rows = self._scan(table, stored, wanted)
-        if not stored.ranges:
+        rows = self._scan_around(table, stored, matching)
+        if matching is None or not stored.ranges:
             return rows
-        return lookup_join(rows, matching, stored.key, "left_semi", lookup_repeats=True)
+        return screened_join(rows, matching, stored.key, "left_semi")
+
+    def read_around(self, table: str, matching: DataFrame | None) -> DataFrame:
+        """All rows of the partitions that :meth:`read` would open, which takes no join."""
+        return self._scan_around(table, self._table(table), matching)
 
     def read_between(self, table: str, first: int, last: int) -> DataFrame:
         """The rows with keys from ``first`` to ``last``, opening only their ranges."""
@@ -150,6 +172,19 @@ class TableGroup(CommitLog):
             raise SourceError(f"{self.folder} has no table {table} yet")
         return _Table(**saved) if saved else default
 
+    def _ranged_table(self, table: str, rows: DataFrame, key: str) -> _Table:
+        stored = self._table(table, _Table(rows.schema.jsonValue(), key, [(LOWEST_KEY, None)]))
+        if stored.key != key or not stored.ranges:
+            raise ValueError(f"{table} is not kept by ranges of {key}")
+        return stored
+
+    def _touched_starts(self, stored: _Table, keys_per_range: int | None = None) -> Column:
+        """An aggregate: the starts of the ranges that the keys fall into, or newly begin."""
+        key = F.col(stored.key)
+        is_start = starts_a_range(key, keys_per_range or self._keys_per_range)
+        old = F.collect_set(range_start(key, dict(stored.ranges)))
+        return F.array_union(old, F.collect_set(F.when(is_start, key.cast("long"))))
+
     def _record(self, table: str, stored: _Table) -> None:
         self.set_note("tables", {**self.note("tables", {}), table: asdict(stored)})
 
@@ -191,6 +226,14 @@ class TableGroup(CommitLog):
         folders = (f"{self.folder}/{table}/{stored.key}={value}" for value in wanted)
         return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
+    def _scan_around(self, table: str, stored: _Table, matching: DataFrame | None) -> DataFrame:
+        if matching is None or len(stored.ranges) == 1:
+            return self._scan(table, stored)
+        key = F.col(stored.key)
+        partition = range_start(key, dict(stored.ranges)) if stored.ranges else key
+        wanted = [value for (value,) in matching.select(partition).distinct().collect()]
+        return self._scan(table, stored, wanted)
+
     def _scan(self, table: str, stored: _Table, wanted: list[int] | None = None) -> DataFrame:
         schema, folders = StructType.fromJson(stored.schema), self._folders(table, stored, wanted)
         if stored.ranges:
@@ -199,3 +242,11 @@ class TableGroup(CommitLog):
         reader = self.spark.read.schema(schema.add(_WRITE, "long"))
         rows = reader.option("basePath", f"{self.folder}/{table}").parquet(*folders)
         return rows.where((write <= stored.last_write) & ~write.isin(stored.stopped)).select(names)
+
+
+def _gathered(rows: DataFrame, key: str, starts: list[int]) -> DataFrame:
+    """Bring the rows of each range together, so that it is written as a few large files."""
+    if len(starts) <= 1:
+        return rows
+    by_range = rows.withColumn(_RANGE, range_start(F.col(key), starts))
+    return by_range.hint("rebalance", _RANGE).drop(_RANGE)

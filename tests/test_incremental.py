@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date
 from unittest.mock import patch
 
@@ -13,9 +14,11 @@ from recordflow.incremental.delivery_checks import DeliveryAudit
 from recordflow.incremental.month_folders import MonthFolders
 from recordflow.plans.keyed import loans_per_customer, typed_customers, typed_loans
 from recordflow.quality import duplicates, quarantine
+from recordflow.sinks import table_group
 from recordflow.sinks.warehouse import Warehouse
 from recordflow.sources.deliveries import DayRange
 from tests.support import (
+    NO_BROADCAST,
     SMALL_RANGES,
     bag,
     frame,
@@ -103,6 +106,30 @@ def test_one_delivered_row_opens_only_the_ranges_of_its_loan_and_customers(spark
     assert counts == {n: 1 + (n == 150) for n in range(200) if n != 7}
 
 
+def test_no_scratch_copy_is_made_of_the_extract_or_a_customers_history(spark, tmp_path):
+    extract = [loan(str(n), out=f"01/01/{1900 + n}") for n in range(100)]
+    moved = (1, january(1), january(1), *loan("0", customer="2"))
+    temporary_table, copied = table_group.temporary_table, []
+
+    @contextmanager
+    def counted(rows, label):
+        with temporary_table(rows, label) as table:
+            copied.append(table.count())
+            yield table
+
+    with settings(spark, SMALL_RANGES | NO_BROADCAST):
+        stored = loan_tables.LoanTables(spark, str(tmp_path))
+        with patch.object(table_group, "temporary_table", counted):
+            customers = frame(spark, "customers_raw", [("1", "Ann"), ("2", "Bo")])
+            stored.create(frame(spark, "loans_raw", extract), customers)
+            stored.apply(frame(spark, "loan_deliveries", [moved]), days(1, 1))
+    assert max(copied) <= 4 and stored.loans().count() == 100
+    assert sorted(tuples(stored.summary())) == [
+        (1, "Ann", 99, date(1901, 1, 1), None),
+        (2, "Bo", 1, date(2025, 1, 1), None),
+    ]
+
+
 def test_month_refresh_spares_untouched_months_and_finishes_after_a_stop(spark, tmp_path):
     folders = MonthFolders(spark, str(tmp_path))
     checkouts = {"1": "01/10/2024", "2": "01/11/2024", "3": "01/12/2024", "4": "02/12/2024"}
